@@ -1,0 +1,81 @@
+"""Iterative graph algorithms on edge tables. Every iteration is saved to the shared folder."""
+
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
+
+from hubbub.functions.columns import or_zero
+from hubbub.operators.skew import lookup
+from hubbub.sources.scratch import checkpoint, materialize, materialize_measured
+
+EDGES_PER_SHARD = 100_000
+
+
+def page_rank(edges: DataFrame, iterations: int, damping: float, edges_per_shard: int = EDGES_PER_SHARD) -> DataFrame:
+    """``(node, rank, incoming)``: weighted PageRank over ``(source, target, weight)``.
+
+    The edges are partitioned once and then stay put; an iteration moves only one value per node. A
+    node with very many edges has them split into shards and sends its value to each. Nodes without
+    outgoing edges give theirs to all alike, which is whatever is missing from the sum received.
+    """
+    edges = materialize(edges)
+    ends = edges.selectExpr("stack(2, source, weight, 0L, target, 0L, weight) AS (node, outgoing, incoming)")
+    nodes, size = materialize_measured(
+        ends.groupBy("node").agg(
+            F.sum("outgoing").alias("outgoing"),
+            F.sum("incoming").alias("incoming"),
+            (F.floor(F.count_if(F.col("outgoing") > 0) / edges_per_shard) + 1).alias("shards"),
+        ),
+        F.count("*"),
+    )
+    links = (
+        lookup(edges.withColumnRenamed("source", "node"), nodes, ["node"])
+        .selectExpr("node", "pmod(xxhash64(target), shards) AS shard", "target", "weight / outgoing AS share")
+        .repartition("node", "shard")
+        .sortWithinPartitions("node", "shard")
+        .persist()
+    )
+    idle = nodes.select("node", F.lit(0.0).alias("received"), "shards", "incoming")
+    ranks = nodes.withColumn("rank", F.lit(1 / max(size, 1)))
+    try:
+        for _ in range(iterations if size else 0):
+            senders = ranks.selectExpr("node", "explode(sequence(0, shards - 1)) AS shard", "rank")
+            sent = links.join(senders, ["node", "shard"]).selectExpr("target AS node", "rank * share AS received")
+            received = sent.unionByName(idle, allowMissingColumns=True).groupBy("node").agg(
+                *(F.sum(name).alias(name) for name in ("received", "shards", "incoming"))
+            )
+            mass = Observation()
+            received = checkpoint(received.observe(mass, or_zero(F.sum("received")).alias("total")))
+            even_share = (1 - damping * mass.get["total"]) / size
+            ranks = received.withColumn("rank", F.col("received") * damping + even_share)
+    finally:
+        links.unpersist()
+    return ranks.select("node", "rank", "incoming")
+
+
+def connected_components(pairs: DataFrame) -> DataFrame:
+    """``(node, component)`` for undirected ``(high, low)`` pairs; a component is named by its least node.
+
+    This alternates the large-star and small-star steps of Kiveris et al., "Connected Components in
+    MapReduce and Beyond". They never add edges, and flatten even a long chain in few iterations.
+    """
+    moved = True
+    while moved:
+        pairs, moved = materialize_measured(_small_star(_large_star(pairs)), F.count_if("moved"))
+    centres = pairs.selectExpr("low AS node", "low AS component").distinct()
+    return centres.union(pairs.select("high", "low"))
+
+
+def _large_star(pairs: DataFrame) -> DataFrame:
+    """Move the lower end of each edge on to that node's own least neighbor."""
+    onward = pairs.groupBy("high").agg(F.min("low")).toDF("low", "least")
+    joined = lookup(pairs, onward, ["low"], "left")
+    return joined.selectExpr("high", "coalesce(least, low) AS low", "least IS NOT NULL AS moved")
+
+
+def _small_star(pairs: DataFrame) -> DataFrame:
+    """Tie each node and all its lower neighbors to the least of them."""
+    least = pairs.groupBy("high").agg(F.min("low").alias("least"))
+    tied = lookup(pairs, least, ["high"]).selectExpr(
+        "if(low = least, high, low) AS high", "least AS low", "moved OR low <> least AS moved"
+    )
+    return tied.groupBy("high", "low").agg(F.max("moved").alias("moved"))
