@@ -42,13 +42,12 @@ def activity_rollup(comments: DataFrame) -> DataFrame:
 def quiet_hours(comments: DataFrame, min_comments: int = 20, quiet_length: int = 6) -> DataFrame:
     """Each community's regulars by the UTC hour in which their quietest stretch of the day begins."""
     timed = merged_comments(comments, "author", "subreddit", "created_utc").dropna(subset=["author", "created_utc"])
-    stretches = ", ".join(f"count_if(pmod(hour - {start}, 24) < {quiet_length:d})" for start in range(24))
     regulars = (
         timed.withColumn("hour", F.hour("created_utc"))
         .groupBy("author")
         .agg(
             F.count("*").alias("comments"),
-            F.expr(f"array({stretches})").alias("stretches"),
+            hourly_stretches(quiet_length).alias("stretches"),
             F.collect_set("subreddit").alias("communities"),
         )
         .where(F.col("comments") >= min_comments)
@@ -62,6 +61,12 @@ def quiet_hours(comments: DataFrame, min_comments: int = 20, quiet_length: int =
     return counts.withColumn("share", F.col("regulars") / F.sum("regulars").over(Window.partitionBy("subreddit")))
 
 
+def hourly_stretches(length: int) -> Column:
+    """Aggregate: for each hour of the day, the rows whose ``hour`` is among the ``length`` from it on."""
+    counts = ", ".join(f"count_if(pmod(hour - {start}, 24) < {length:d})" for start in range(24))
+    return F.expr(f"array({counts})")
+
+
 def author_retention(comments: DataFrame) -> DataFrame:
     """How many of each month's newcomers to a community are ``active`` there so many ``months_later``."""
     visits = _monthly_rows(comments).select("subreddit", "author", "month").distinct()

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from hubbub.functions.text import words
 from hubbub.functions.times import TimeRange, day_of, period_key, seconds_between
 from hubbub.operators.copies import merged_comments
+from hubbub.operators.periods import Periods
 from hubbub.operators.profiles import by_author
 from hubbub.operators.replies import with_parents
 from hubbub.operators.watchlist import Watchlist
@@ -87,14 +88,14 @@ def reply_delay(comments: DataFrame) -> DataFrame:
 
 
 def frequent_phrases(comments: DataFrame, span: TimeRange, support: float = 0.001) -> DataFrame:
-    """Each month's two-word phrases that make up at least ``support`` of all its phrases.
+    """For each month of the range, the two-word phrases that make up at least ``support`` of all.
 
     A frequent-items sketch with ``10 / support`` counters never counts too few, and at most 0.35
     times the threshold too many. So no frequent phrase is missed, and no rare one is reported.
     """
     texts = (
         merged_comments(comments, "body", "created_utc")
-        .where(span.contains("created_utc"))
+        .where(Periods(span, "month").coverage().contains("created_utc"))
         .select(period_key("created_utc", "month").alias("period"), words("body").alias("words"))
     )
     phrases = (

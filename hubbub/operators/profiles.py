@@ -79,10 +79,17 @@ def count_by_dow_hour(rows: DataFrame, key: str, zone: str = "UTC") -> DataFrame
     return rows.groupBy(key, *dow_hour(local_time("created_utc", zone))).count()
 
 
+def weekly_counts(cells: DataFrame, key: str) -> DataFrame:
+    """Per key, the ``total`` and a ``week`` map from the hour of the week (0 to 167) to its count."""
+    slot = F.col("dow") * 24 + F.col("hour")
+    entries = F.collect_list(F.when(slot.isNotNull(), F.struct(slot, "count")))
+    return cells.groupBy(key).agg(F.map_from_entries(entries).alias("week"), F.sum("count").alias("total"))
+
+
 def pivot_schedule(cells: DataFrame, key: str, compat: bool = False) -> DataFrame:
     """Turn weekday and hour cells into seven rows of ``dow, h1..h24`` per key, Sunday first."""
     labels = F.lit(list(COMPAT_DAY_LABELS if compat else DAY_LABELS))
-    days = _weeks(cells, key).select(key, "week", F.posexplode(labels).alias("day", "dow"))
+    days = weekly_counts(cells, key).select(key, "week", F.posexplode(labels).alias("day", "dow"))
     hours = (f"coalesce(week[day * 24 + {hour}], 0) AS {name}" for hour, name in enumerate(HOUR_COLUMNS))
     return days.selectExpr(key, "dow", *hours)
 
@@ -100,7 +107,7 @@ def community_schedule(comments: DataFrame, zone: str) -> DataFrame:
         .groupBy(F.lower("subreddit").alias("subreddit"), "id")
         .agg(F.min("created_utc").alias("created_utc"))
     )
-    weeks = _weeks(count_by_dow_hour(timed, "subreddit", zone), "subreddit")
+    weeks = weekly_counts(count_by_dow_hour(timed, "subreddit", zone), "subreddit")
     slots = weeks.withColumn("slot", F.explode(F.sequence(F.lit(0), F.lit(HOURS_PER_WEEK - 1))))
     count = or_zero(F.expr("week[slot]"))
     return slots.select(
@@ -185,10 +192,3 @@ def _profile_rows(
         for rows in (history, comments)
     )
     return own, filter_communities(shared, registry)
-
-
-def _weeks(cells: DataFrame, key: str) -> DataFrame:
-    """Per key, the ``total`` and a ``week`` map from the hour of the week (0 to 167) to its count."""
-    slot = F.col("dow") * 24 + F.col("hour")
-    entries = F.collect_list(F.when(slot.isNotNull(), F.struct(slot, "count")))
-    return cells.groupBy(key).agg(F.map_from_entries(entries).alias("week"), F.sum("count").alias("total"))

@@ -5,9 +5,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from hubbub.plans import authors, communities, discussions, live, loads, timelines, topics, trends, upkeep
+from hubbub.plans import authors, communities, discussions, learning, live, loads, timelines, topics, trends, upkeep
 
-_MODULES = (trends, topics, authors, communities, discussions, timelines, loads, upkeep, live)
+_MODULES = (trends, topics, authors, communities, discussions, timelines, loads, upkeep, live, learning)
 
 PLANS: dict[str, Callable[..., DataFrame]] = {
     name: function

@@ -1,6 +1,6 @@
 """The live feed as a stream: its source, its clock and the running of queries over it."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -10,6 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from hubbub.functions.times import from_micros, to_micros
 from hubbub.operators.selection import filter_communities
+from hubbub.session import settings
 from hubbub.sources import files, schemas
 from hubbub.sources.landed import read_landed, reader_options
 
@@ -82,15 +83,29 @@ def close_feed(spark: SparkSession, feed: Feed) -> None:
 
 
 def for_each_batch(
-    stream: DataFrame, feed: Feed, name: str, handle: Callable[[DataFrame, int], None], mode: str = "append"
+    stream: DataFrame,
+    feed: Feed,
+    name: str,
+    handle: Callable[[DataFrame, int], None],
+    mode: str = "append",
+    tuning: Mapping[str, str] | None = None,
 ) -> StreamingQuery:
-    """Run ``handle`` on every micro-batch. It may see a batch again after a failure."""
-    return _start(stream.writeStream.outputMode(mode).foreachBatch(handle), feed, name)
+    """Run ``handle`` on every micro-batch. It may see a batch again after a failure.
+
+    ``tuning`` holds Spark settings for this query alone.
+    """
+    with settings(stream.sparkSession, tuning or {}):
+        query = _triggered(stream.writeStream.outputMode(mode).foreachBatch(handle), feed, name).start()
+    return _awaited(query, feed)
 
 
-def append_to_table(stream: DataFrame, feed: Feed, name: str, output: str) -> StreamingQuery:
+def append_to_table(
+    stream: DataFrame, feed: Feed, name: str, output: str, tuning: Mapping[str, str] | None = None
+) -> StreamingQuery:
     """Append the stream's rows to a Parquet table exactly once."""
-    return _start(stream.writeStream.format("parquet").option("path", output), feed, name)
+    with settings(stream.sparkSession, tuning or {}):
+        query = _triggered(stream.writeStream.format("parquet"), feed, name).start(output)
+    return _awaited(query, feed)
 
 
 def check_output(spark: SparkSession, feed: Feed, name: str, output: str) -> None:
@@ -115,12 +130,14 @@ def replay(deliveries: DataFrame, landing: str, polls: int) -> Iterator[bool]:
         yield high is None
 
 
-def _start(writer: DataStreamWriter, feed: Feed, name: str) -> StreamingQuery:
+def _triggered(writer: DataStreamWriter, feed: Feed, name: str) -> DataStreamWriter:
     writer = writer.option("checkpointLocation", f"{feed.checkpoint}/{name}")
-    if feed.interval:
-        return writer.trigger(processingTime=feed.interval).start()
-    query = writer.trigger(availableNow=True).start()
-    query.awaitTermination()
+    return writer.trigger(processingTime=feed.interval) if feed.interval else writer.trigger(availableNow=True)
+
+
+def _awaited(query: StreamingQuery, feed: Feed) -> StreamingQuery:
+    if not feed.interval:
+        query.awaitTermination()
     return query
 
 

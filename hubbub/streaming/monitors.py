@@ -29,7 +29,12 @@ REPLY_PAIRS = "id string, parent_comment string, author string, parent_author st
 FEED_HEALTH = "hour_start timestamp_ntz, deliveries long, replays long, late long, max_lag_seconds double"
 
 _HOUR_SECONDS = 3600
-_MERGE_SESSIONS_BEFORE_SHUFFLE = "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition"
+
+# Merging sessions within each task first keeps a busy author from flooding one task.
+_MERGE_BEFORE_SHUFFLE = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
+
+# Both sides of the reply join are the same feed, so a lull in replies must not hold the watermark back.
+_FOLLOW_LEADING_WATERMARK = {"spark.sql.streaming.multipleWatermarkPolicy": "max"}
 
 
 def hot_threads(spark: SparkSession, path: str) -> ResultTable:
@@ -84,7 +89,6 @@ def detect_bursts(
     counted afterwards from the recorded comments. :func:`close_feed` ends the bursts still open.
     """
     check_output(spark, feed, "bursts", output)
-    spark.conf.set(_MERGE_SESSIONS_BEFORE_SHUFFLE, "true")
     intake, comments = first_delivery_stream(spark, feed, ["author", "link_id"])
     posts = comments.select(author_key().alias("author"), "arrived_at").dropna()
     bursts = (
@@ -104,7 +108,7 @@ def detect_bursts(
         with _computed_once(batch) as ended:
             posting_bursts(batch.sparkSession, output).update(batch_id, _with_threads(ended, recorded, gap_minutes))
 
-    return [intake, for_each_batch(bursts, feed, "bursts", add_threads)]
+    return [intake, for_each_batch(bursts, feed, "bursts", add_threads, tuning=_MERGE_BEFORE_SHUFFLE)]
 
 
 def pair_replies(
@@ -135,7 +139,7 @@ def pair_replies(
     )
     delay = seconds_between("parent_created_utc", "created_utc").alias("delay_seconds")
     pairs = replies.join(parents, paired).select("id", "parent_comment", "author", "parent_author", delay)
-    return [intake, append_to_table(pairs, feed, "pairs", output)]
+    return [intake, append_to_table(pairs, feed, "pairs", output, tuning=_FOLLOW_LEADING_WATERMARK)]
 
 
 def monitor_feed(spark: SparkSession, feed: Feed, output: str) -> list[StreamingQuery]:

@@ -27,9 +27,9 @@ def connect(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
     return connection
 
 
-def assert_same(actual: DataFrame, data_dir: str | Path, sql: str) -> None:
-    """The DataFrame has the statement's columns, types and rows, in any order of rows."""
-    got, expected = actual.toArrow(), connect(data_dir).sql(sql).to_arrow_table()
+def assert_same(got: pa.Table, data_dir: str | Path, sql: str) -> None:
+    """The table has the statement's columns, types and rows, in any order of rows."""
+    expected = connect(data_dir).sql(sql).to_arrow_table()
     assert got.column_names == expected.column_names
     assert list(map(_kind, got.schema.types)) == list(map(_kind, expected.schema.types))
     assert got.num_rows == expected.num_rows

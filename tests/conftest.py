@@ -6,6 +6,9 @@ from pathlib import Path
 import pytest
 
 from hubbub.session import build_session
+from tests.awkward_data import write_awkward_folder
+
+pytest.register_assert_rewrite("tests.comparison")
 
 
 @pytest.fixture(scope="session")
@@ -16,6 +19,7 @@ def spark(tmp_path_factory):
         "local[*]",
         {
             "spark.sql.shuffle.partitions": "8",
+            "spark.ui.showConsoleProgress": "false",
             "spark.sql.session.timeZone": "America/New_York",
             "spark.sql.warehouse.dir": str(folder / "warehouse"),
             "spark.checkpoint.dir": str(folder / "shared"),
@@ -31,3 +35,11 @@ def spark(tmp_path_factory):
 def data_root() -> Path:
     """The folder that holds the sample data at its several sizes."""
     return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory) -> Path:
+    """A small data folder full of nulls, repeats, ties and boundary cases."""
+    folder = tmp_path_factory.mktemp("awkward")
+    write_awkward_folder(folder)
+    return folder
