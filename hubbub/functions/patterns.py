@@ -11,7 +11,6 @@ from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column
-from pyspark.sql import functions as F
 
 # A pattern, or {"and": [searches]}, {"or": [searches]} or {"not": search}.
 Search = str | Mapping[str, object]

@@ -54,7 +54,10 @@ def words(text: ColumnOrName) -> Column:
 
 def message_text(body: ColumnOrName = "body") -> Column:
     """The lowercased body with its white space evened out, so that pasted copies are equal."""
-    return F.trim(F.regexp_replace(F.lower(body), r"[ \t\r\n]{2,}|[\t\r\n]", " "))
+    body = column(body)
+    # Most bodies are evenly spaced already, and these tests cost far less than the replacement.
+    uneven = body.contains("\n") | body.contains("  ") | body.contains("\t") | body.contains("\r")
+    return F.trim(F.lower(F.when(uneven, F.regexp_replace(body, r"[ \t\r\n]+", " ")).otherwise(body)))
 
 
 def canonical_link(url: ColumnOrName) -> Column:

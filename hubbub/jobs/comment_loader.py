@@ -2,11 +2,13 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from hubbub.jobs.maintenance import add_to_registry
 from hubbub.operators.loading import classify, load_summary, new_rows, with_status
+from hubbub.session import side_by_side
 from hubbub.sources import files, schemas
 from hubbub.sources.quarantine import set_aside
 from hubbub.sources.tables import append_comments, read_or_empty
@@ -48,8 +50,14 @@ class CommentLoader:
 
         with files.write_ahead(self.spark, f"{self.log}/_journal-{batch}", judge) as (classified, repeated):
             inserted = with_status(classified, "inserted")
-            append_comments(new_rows(inserted, stored) if repeated else inserted, self.target)
-            set_aside(with_status(classified, "failed"), self.quarantine, self.order)
-            if self.registry:
-                add_to_registry(inserted, self.registry)
-            files.write_once(load_summary(classified, ["subreddit"], extra_figures), self.counts_folder(batch))
+            missing = new_rows(inserted, stored) if repeated else inserted
+            counts = load_summary(classified, ["subreddit"], extra_figures)
+            with files.staged(self.spark, self.counts_folder(batch)) as entry:
+                writes = [
+                    partial(append_comments, missing, self.target),
+                    partial(set_aside, with_status(classified, "failed"), self.quarantine, self.order),
+                    partial(counts.write.parquet, entry),
+                ]
+                if self.registry:
+                    writes.append(partial(add_to_registry, inserted, self.registry))
+                side_by_side(self.spark, *writes)

@@ -11,6 +11,7 @@ from hubbub.operators.cleaning import normalize_history, normalize_submissions,
 from hubbub.operators.loading import HISTORY_LENGTH, classify, load_summary, new_rows, recent_history, with_status
 from hubbub.operators.selection import filter_authors
 from hubbub.operators.submissions import submissions_in_range
+from hubbub.session import side_by_side
 from hubbub.sources import schemas
 from hubbub.sources.landed import read_landed
 from hubbub.sources.quarantine import set_aside
@@ -40,10 +41,14 @@ def load_submissions(
     rows = normalize_submissions(submissions_in_range(raw, span, communities))
     stored = read_or_empty(spark, target, schemas.SUBMISSIONS)
     classified = materialize(classify(rows, stored, ["result_id"], schemas.SUBMISSION_LIMITS))
-    set_aside(with_status(classified, "failed"), quarantine, ["result_id"])
-    append_submissions(with_status(classified, "inserted"), target)
     summary = load_summary(classified)
-    log.info("loaded submissions into %s: %s", target, summary.first().asDict())
+    counts, *_ = side_by_side(
+        spark,
+        summary.first,
+        lambda: set_aside(with_status(classified, "failed"), quarantine, ["result_id"]),
+        lambda: append_submissions(with_status(classified, "inserted"), target),
+    )
+    log.info("loaded submissions into %s: %s", target, counts.asDict())
     return summary
 
 
@@ -62,8 +67,11 @@ def load_author_history(
     """
     raw = read_landed(spark, source, schemas.HISTORY_LISTINGS, source_format)
     sound, rejected = split_rejects(filter_authors(normalize_history(raw), authors), schemas.HISTORY_LIMITS)
-    set_aside(rejected, quarantine, ["listing_id"])
-    kept = materialize(recent_history(sound, length))
+    kept, _ = side_by_side(
+        spark,
+        lambda: materialize(recent_history(sound, length)),
+        lambda: set_aside(rejected, quarantine, ["listing_id"]),
+    )
     append_history(new_rows(kept, read_or_empty(spark, target, schemas.HISTORY)), target)
     return kept.groupBy(F.lower("author").alias("author")).agg(F.count("*").alias("listed"))
 

@@ -10,7 +10,7 @@ from hubbub.operators.copies import best_copies
 from hubbub.operators.selection import name_table
 from hubbub.operators.trends import community_series, union_series
 from hubbub.sources import schemas
-from hubbub.sources.scratch import materialize
+from hubbub.sources.scratch import cached, materialize
 from hubbub.sources.tables import read_or_empty, read_table, scan_comments, scan_community_tables, write_clustered
 from hubbub.sources.versions import new_version
 
@@ -30,7 +30,9 @@ def register_communities(spark: SparkSession, comments: str, registry: str) -> D
 def add_to_registry(comments: DataFrame, registry: str) -> None:
     """Append the lowercased names of the comments' communities that the registry lacks."""
     missing = community_series(comments).join(_registered(comments.sparkSession, registry), "subreddit", "left_anti")
-    missing.write.mode("append").parquet(registry)
+    with cached(missing) as size:
+        if size:
+            missing.hint("rebalance").write.mode("append").parquet(registry)
 
 
 def consolidate_community_tables(spark: SparkSession, store: str, target: str) -> DataFrame:

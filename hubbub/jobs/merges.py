@@ -20,7 +20,7 @@ from hubbub.operators.trends import union_series
 from hubbub.sources import schemas
 from hubbub.sources.landed import read_landed
 from hubbub.sources.schemas import FLAG, INT, LONG, TEXT, struct
-from hubbub.sources.scratch import materialize, materialize_measured
+from hubbub.sources.scratch import materialize_measured
 from hubbub.sources.tables import read_table, scan_comments
 from hubbub.sources.versions import PartitionedTable
 
@@ -31,7 +31,7 @@ _TEXTS = struct(id=TEXT, body=TEXT, bucket=LONG)
 _DAILY_COUNTS = struct(subreddit=TEXT, day=DateType(), comments=LONG, mentions=LONG, refreshed=FLAG, month=TEXT)
 
 _ID_BUCKETS = 256
-_DIGITS_WITHIN_BUCKET = 5
+_LEADING_DIGITS = 2
 
 
 def votes_table(spark: SparkSession, path: str) -> PartitionedTable:
@@ -159,8 +159,8 @@ def _count_days(sources: dict[str, DataFrame]) -> DataFrame:
 
 def _with_bucket(rows: DataFrame) -> DataFrame:
     """Ids are issued in sequence and recent ones change most, so neighbors share a bucket."""
-    block = F.left("id", F.length("id") - _DIGITS_WITHIN_BUCKET)
-    return rows.withColumn("bucket", F.pmod(F.xxhash64(block), F.lit(_ID_BUCKETS)))
+    block = F.xxhash64(F.left("id", F.lit(_LEADING_DIGITS)))
+    return rows.withColumn("bucket", F.pmod(block, F.lit(_ID_BUCKETS)))
 
 
 def _beside_current(incoming: DataFrame, table: PartitionedTable) -> DataFrame:

@@ -9,6 +9,7 @@ from hubbub.functions.text import author_key
 from hubbub.jobs.loads import load_author_history
 from hubbub.operators.profiles import author_activity, profile_summary, user_breakdown, user_schedule
 from hubbub.operators.selection import Names
+from hubbub.session import side_by_side
 from hubbub.sources import schemas
 from hubbub.sources.tables import read_table, scan_comments
 from hubbub.sources.versions import current_folder, new_version, write_report
@@ -54,8 +55,11 @@ def user_stats(
     """
     listed = load_author_history(spark, source, history, quarantine, authors, source_format=source_format)
     profiled = listed.select(author_key()) if authors is None else authors
-    schedule = report_user_schedule(spark, history, comments, registry, f"{output}/schedule", profiled)
-    breakdown = report_user_breakdown(spark, history, f"{output}/breakdown", profiled)
+    schedule, breakdown = side_by_side(
+        spark,
+        lambda: report_user_schedule(spark, history, comments, registry, f"{output}/schedule", profiled),
+        lambda: report_user_breakdown(spark, history, f"{output}/breakdown", profiled),
+    )
     return profile_summary(schedule, breakdown)
 
 

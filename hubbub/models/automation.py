@@ -10,6 +10,7 @@ from hubbub.functions.times import PLAUSIBLE_TIMES, day_of, seconds_between
 from hubbub.operators.communities import hourly_stretches
 from hubbub.operators.copies import authored, merged_comments
 from hubbub.operators.replies import with_parents
+from hubbub.sources.scratch import materialize
 
 # How sure each signal, at its strongest, makes us by itself. These are judgments, not fitted values.
 SIGNAL_WEIGHTS = {"sleeplessness": 0.6, "pace": 0.5, "reply_speed": 0.7, "repetition": 0.8}
@@ -29,7 +30,7 @@ def automation_scores(comments: DataFrame, history: DataFrame) -> DataFrame:
     * ``repetition``: the share of their comments that repeat an earlier wording, numbers aside.
 
     Every signal is damped while it rests on few comments, and any strong one raises the score. The
-    score orders accounts for a person to review; it is not a calibrated probability.
+    score orders accounts for a person to look at; it is not a calibrated probability.
     """
     signals = _own_signals(comments, history).join(_reply_speed(comments), "author", "left")
     doubt = math.prod(1 - F.col(name) * weight for name, weight in SIGNAL_WEIGHTS.items())
@@ -39,22 +40,24 @@ def automation_scores(comments: DataFrame, history: DataFrame) -> DataFrame:
 
 def _own_signals(comments: DataFrame, history: DataFrame) -> DataFrame:
     template = F.xxhash64(F.regexp_replace(message_text(), r"\d+", "0"))
-    posts = (
+    posts = materialize(
         authored(comments, history, "id", "created_utc", "body")
         .groupBy("author", "id")
         .agg(
             F.min(F.when(PLAUSIBLE_TIMES.contains("created_utc"), F.col("created_utc"))).alias("time"),
             F.min(F.when(~F.col("body").isin("", *DELETED_BODIES), template)).alias("wording"),
         )
-        .withColumn("hour", F.hour("time"))
+        .select("author", day_of("time").alias("day"), F.hour("time").alias("hour"), "wording")
     )
-    timed, worded = F.count("time"), F.count("wording")
-    daily = F.try_divide(timed, F.count_distinct(day_of("time")))
-    return posts.groupBy("author").agg(
-        F.count("*").alias("comments"),
-        _damped(F.array_min(hourly_stretches(_NIGHT_HOURS)) * (24 / _NIGHT_HOURS), timed).alias("sleeplessness"),
-        _damped(timed * daily / (daily + _BUSY_DAY_COMMENTS), timed).alias("pace"),
-        _damped(worded - F.count_distinct("wording"), worded).alias("repetition"),
+    timed, worded = F.count("hour"), F.count("wording")
+    daily = F.try_divide(timed, F.count_distinct("day"))
+    nightly = F.array_min(hourly_stretches(_NIGHT_HOURS)) * (24 / _NIGHT_HOURS)
+    # In one aggregation, the two distinct counts would have all 24 counters shuffled thrice per comment.
+    authors = posts.groupBy("author")
+    return (
+        authors.agg(F.count("*").alias("comments"), _damped(nightly, timed).alias("sleeplessness"))
+        .join(authors.agg(_damped(timed * daily / (daily + _BUSY_DAY_COMMENTS), timed).alias("pace")), "author")
+        .join(authors.agg(_damped(worded - F.count_distinct("wording"), worded).alias("repetition")), "author")
     )
 
 

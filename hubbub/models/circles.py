@@ -86,23 +86,33 @@ def _move_nodes(ties: DataFrame, seed: str) -> tuple[DataFrame, bool]:
 
 
 def _sweep(ties: DataFrame, state: DataFrame, total: int, seed: str) -> DataFrame:
-    """Find each node's best circle. Only a random half move there, lest neighbors swap places forever."""
+    """Move nodes to their best circle: always to a much larger one, but otherwise only a random half of them.
+
+    If all moved at once, neighbors could swap places forever.
+    """
     neighbors = state.selectExpr("node AS neighbor", "circle")
-    reached = lookup(ties, neighbors, ["neighbor"]).selectExpr(
-        "node", "circle", "if(node = neighbor, 0, weight) AS pull"
+    pulls = (
+        lookup(ties, neighbors, ["neighbor"])
+        .selectExpr("node", "circle", "if(node = neighbor, 0, weight) AS pull")
+        .union(state.selectExpr("node", "circle", "0"))
+        .groupBy("node", "circle")
+        .agg(F.sum("pull").alias("pull"))
     )
-    pulls = reached.union(state.selectExpr("node", "circle", "0")).groupBy("node", "circle").agg(F.sum("pull").alias("pull"))
     volumes = state.groupBy("circle").agg(F.sum("degree").alias("volume"))
-    offers = lookup(lookup(pulls, volumes, ["circle"]), state.selectExpr("node", "degree", "circle AS home"), ["node"])
-
-    degree, at_home = F.col("degree"), F.col("circle") == F.col("home")
-    others = F.col("volume") - F.when(at_home, degree).otherwise(0)
-    worth = F.col("pull") - degree * (others / total)
-    choices = offers.groupBy("node", "degree", "home").agg(
-        leader("circle", worth).alias("best"), (F.max(worth) - F.max(F.when(at_home, worth))).alias("gain")
+    homes = state.selectExpr("node", "degree", "circle AS home")
+    offers = lookup(lookup(pulls, volumes, ["circle"]), homes, ["node"])
+
+    degree, volume, at_home = F.col("degree"), F.col("volume"), F.col("circle") == F.col("home")
+    worth = F.col("pull") - degree * (F.when(at_home, volume - degree).otherwise(volume) / total)
+    offer = F.struct(worth.alias("worth"), "volume", "circle")
+    choices = (
+        offers.groupBy("node", "degree")
+        .agg(F.max(offer).alias("best"), F.max(F.when(at_home, offer)).alias("home"))
+        .withColumn("gain", F.col("best.worth") - F.col("home.worth"))
     )
-    moves = (F.col("gain") > 0) & (F.xxhash64("node", F.lit(seed)) > 0)
-    return choices.select("node", "degree", F.when(moves, F.col("best")).otherwise(F.col("home")).alias("circle"), "gain")
+    may_move = (F.col("best.volume") > F.col("home.volume") * 2) | (F.xxhash64("node", F.lit(seed)) > 0)
+    circle = F.when((F.col("gain") > 0) & may_move, F.col("best.circle")).otherwise(F.col("home.circle"))
+    return choices.select("node", "degree", circle.alias("circle"), "gain")
 
 
 def _with_circles(ties: DataFrame, circles: DataFrame) -> DataFrame:

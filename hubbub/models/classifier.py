@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from hubbub.functions.text import DELETED_BODIES, words
 from hubbub.functions.times import time_literal
-from hubbub.models.outputs import report_quality, save_and_reload
+from hubbub.models.outputs import report_quality, save_and_reload, without_training
 from hubbub.operators.copies import merged_comments
 from hubbub.sources.scratch import materialize
 from hubbub.sources.versions import write_report
@@ -19,6 +19,8 @@ from hubbub.sources.versions import write_report
 # The model has one weight per community and word bucket, and every task holds a copy of it.
 MAX_WEIGHTS = 1 << 25
 
+_PREDICTIONS = "id string, subreddit string, predicted string, confidence double"
+
 
 def classify_comments(comments: DataFrame, cutoff: datetime, output: str, word_buckets: int = 1 << 14) -> DataFrame:
     """Learn each community's language from the comments before ``cutoff``, and place the later ones.
@@ -35,7 +37,7 @@ def classify_comments(comments: DataFrame, cutoff: datetime, output: str, word_b
     largest = sizes.orderBy(F.desc("count"), "subreddit").take(MAX_WEIGHTS // word_buckets)
     communities = [row.subreddit for row in largest]
     if not communities:
-        raise ValueError(f"there are no comments before {cutoff} to learn from")
+        return without_training(texts.where(~is_earlier), _PREDICTIONS)
 
     model = save_and_reload(comments.sparkSession, _train(texts.where(is_earlier), communities, word_buckets), output)
     scored = predict_communities(model, texts.where(~is_earlier))

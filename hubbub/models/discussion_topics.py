@@ -1,6 +1,6 @@
 """Discovering what threads are about, with latent Dirichlet allocation."""
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import Pipeline
 from pyspark.ml.clustering import LDA
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
@@ -19,7 +19,6 @@ from hubbub.sources.versions import write_report
 _LABEL_WORDS = 8
 _ITERATIONS = 20
 _THREADS_PER_ITERATION = 2000
-_LEAST_SHARE_PER_ITERATION = 0.05
 
 
 def discover_topics(
@@ -43,24 +42,17 @@ def discover_topics(
     threads, size = materialize_measured(_threads(texts), F.count("*"))
     uses = materialize(word_uses(texts, "thread"))
     vocabulary = _vocabulary(uses, size * max_thread_share, vocabulary_size)
-    documents = materialize(_documents(uses, vocabulary))
-    model = save_and_reload(comments.sparkSession, _train(documents, size, vocabulary, topics, seed), output)
-
-    top_words = F.transform("termIndices", lambda index: text_array(vocabulary)[index])
-    described = model.stages[-1].describeTopics(_LABEL_WORDS)
-    labels = write_report(described.select("topic", F.array_join(top_words, " ").alias("label")), f"{output}/topics")
-    main_topics = (
-        model.transform(documents)
-        .select("thread", vector_to_array("topicDistribution").alias("shares"))
-        .withColumn("strength", F.array_max("shares"))
-        .selectExpr("thread", "int(array_position(shares, strength)) - 1 AS topic", "strength")
-    )
+    if vocabulary:
+        main_topics, labels = _learn(materialize(_documents(uses, vocabulary)), size, vocabulary, topics, seed, output)
+    else:
+        main_topics = comments.sparkSession.createDataFrame([], "thread string, topic int, strength double")
+        labels = comments.sparkSession.createDataFrame([], "topic int, label string")
     chart = (
         threads.join(main_topics, "thread", "left")
         .groupBy("topic", "subreddit", "period")
         .agg(F.count("*").alias("threads"), F.sum("comments").alias("comments"), F.avg("strength").alias("strength"))
         .join(labels, "topic", "left")
-        .select("topic", "label", "subreddit", "period", "threads", "comments", F.round("strength", 6).alias("strength"))
+        .selectExpr("topic", "label", "subreddit", "period", "threads", "comments", "round(strength, 6) AS strength")
     )
     return write_report(chart, f"{output}/chart")
 
@@ -91,10 +83,7 @@ def _threads(texts: DataFrame) -> DataFrame:
 def _vocabulary(uses: DataFrame, max_threads: float, size: int) -> list[str]:
     """The most widespread of the words that are not too common to tell threads apart."""
     spread = uses.groupBy("word").count().where(F.col("count") <= max(max_threads, 1))
-    vocabulary = [row.word for row in spread.orderBy(F.desc("count"), "word").take(size)]
-    if not vocabulary:
-        raise ValueError("the threads have no words that tell them apart")
-    return vocabulary
+    return [row.word for row in spread.orderBy(F.desc("count"), "word").take(size)]
 
 
 def _documents(uses: DataFrame, vocabulary: list[str]) -> DataFrame:
@@ -103,11 +92,26 @@ def _documents(uses: DataFrame, vocabulary: list[str]) -> DataFrame:
     known = F.broadcast(spark.range(1).select(F.explode(text_array(vocabulary)).alias("word")))
     repeated = F.array_repeat("word", (F.floor(F.log2("uses")) + 1).cast("int"))
     spread = uses.join(known, "word").repartition(shuffle_partitions(spark), "thread")
-    return spread.groupBy("thread").agg(F.flatten(F.collect_list(repeated)).alias("words")).sortWithinPartitions("thread")
+    bags = spread.groupBy("thread").agg(F.flatten(F.collect_list(repeated)).alias("words"))
+    # The seed only fixes the training batches if the threads lie in a fixed order.
+    return bags.sortWithinPartitions("thread")
 
 
-def _train(documents: DataFrame, size: int, vocabulary: list[str], topics: int, seed: int) -> PipelineModel:
-    share = min(max(_THREADS_PER_ITERATION / size, _LEAST_SHARE_PER_ITERATION), 1.0)
+def _learn(
+    documents: DataFrame, size: int, vocabulary: list[str], topics: int, seed: int, output: str
+) -> tuple[DataFrame, DataFrame]:
+    """Fit and save the model. Returns ``(thread, topic, strength)`` and ``(topic, label)``."""
+    share = min(max(_THREADS_PER_ITERATION / size, 1 / _ITERATIONS), 1.0)
     counter = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="words", outputCol="features")
     allocation = LDA(k=topics, maxIter=_ITERATIONS, subsamplingRate=share, learningOffset=1.0, seed=seed)
-    return Pipeline(stages=[counter, allocation]).fit(documents)
+    model = save_and_reload(documents.sparkSession, Pipeline(stages=[counter, allocation]).fit(documents), output)
+
+    top_words = F.transform("termIndices", lambda index: text_array(vocabulary)[index])
+    labels = model.stages[-1].describeTopics(_LABEL_WORDS).select("topic", F.array_join(top_words, " ").alias("label"))
+    main_topics = (
+        model.transform(documents)
+        .select("thread", vector_to_array("topicDistribution").alias("shares"))
+        .withColumn("strength", F.array_max("shares"))
+        .selectExpr("thread", "int(array_position(shares, strength)) - 1 AS topic", "strength")
+    )
+    return main_topics, write_report(labels, f"{output}/topics")

@@ -46,15 +46,10 @@ def schedule_lookalikes(
     The similarity is the exact cosine of the two schedules. More ``probes`` search more cells, which
     makes it less likely that a better neighbor is missed.
     """
-    weeks = weekly_counts(count_by_dow_hour(times, "author"), "author").where(F.col("total") >= min_comments)
-    schedules = materialize(
-        weeks.withColumn("norm", F.expr("sqrt(aggregate(map_values(week), 0D, (sum, n) -> sum + pow(n, 2)))")).selectExpr(
-            "author", f"transform(sequence(0, {HOURS_PER_WEEK - 1}), slot -> coalesce(week[slot], 0) / norm) AS vector"
-        )
-    )
+    schedules = materialize(_unit_schedules(times, min_comments))
     # Authors with the very same schedule tie, so count + 1 of them serve as well as all.
-    is_first = F.col("rank") == 1
-    candidates, distinct = materialize_measured(top_k(schedules, ["vector"], ["author"], count + 1), F.count_if(is_first))
+    candidates, is_first = top_k(schedules, ["vector"], ["author"], count + 1), F.col("rank") == 1
+    candidates, distinct = materialize_measured(candidates, F.count_if(is_first))
     centers = _cell_centers(candidates.where(is_first), distinct, seed)
     members = _with_nearest_cells(candidates, centers, 1).withColumn("seeks", F.lit(False))
     seekers = _with_nearest_cells(schedules, centers, max(probes, count + 1)).withColumn("seeks", F.lit(True))
@@ -64,6 +59,14 @@ def schedule_lookalikes(
     return best.select("author", "rank", "neighbor", "similarity")
 
 
+def _unit_schedules(times: DataFrame, min_comments: int) -> DataFrame:
+    """``(author, vector)``: each active author's 168 counts, scaled to length one."""
+    weeks = weekly_counts(count_by_dow_hour(times, "author"), "author").where(F.col("total") >= min_comments)
+    length = "sqrt(aggregate(map_values(week), 0D, (squares, n) -> squares + pow(n, 2)))"
+    vector = f"transform(sequence(0, {HOURS_PER_WEEK - 1}), slot -> coalesce(week[slot], 0) / length)"
+    return weeks.withColumn("length", F.expr(length)).select("author", F.expr(vector).alias("vector"))
+
+
 def _cell_centers(schedules: DataFrame, size: int, seed: int) -> np.ndarray:
     """For ``size`` different schedules, the centers of about its square root of cells, none empty."""
     cells = min(math.isqrt(size), MAX_CELLS)

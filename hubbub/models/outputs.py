@@ -22,6 +22,13 @@ def load_model(spark: SparkSession, output: str) -> PipelineModel:
     return PipelineModel.load(current_folder(spark, f"{output}/model"))
 
 
+def without_training(unscored: DataFrame, schema: str) -> DataFrame:
+    """The result when there is nothing to learn from, which is an error unless nothing needs a score."""
+    if not unscored.isEmpty():
+        raise ValueError("there is nothing before the cutoff to learn from")
+    return unscored.sparkSession.createDataFrame([], schema)
+
+
 def report_quality(figures: DataFrame, output: str) -> None:
     """Publish and log one row of quality figures."""
     log.info("quality of %s: %s", output, write_report(figures, f"{output}/quality").first().asDict())

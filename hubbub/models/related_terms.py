@@ -19,7 +19,9 @@ _MIN_PAIR_COUNT = 2
 _MIN_TERM_LENGTH = 3
 
 
-def suggest_terms(comments: DataFrame, watchlist: Watchlist, top: int = 10, window: int = 2, min_uses: int = 5) -> DataFrame:
+def suggest_terms(
+    comments: DataFrame, watchlist: Watchlist, top: int = 10, window: int = 2, min_uses: int = 5
+) -> DataFrame:
     """``(topic, term, rank, word, similarity, uses, pattern)`` for each word in the watched patterns.
 
     ``similarity`` is the cosine of the two words' contexts, ``uses`` how often the suggested word

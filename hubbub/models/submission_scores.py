@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from hubbub.functions.columns import or_zero
 from hubbub.functions.text import author_key
 from hubbub.functions.times import time_literal
-from hubbub.models.outputs import report_quality, save_and_reload
+from hubbub.models.outputs import report_quality, save_and_reload, without_training
 from hubbub.operators.copies import merged_submissions
 from hubbub.operators.skew import lookup
 from hubbub.sources.scratch import materialize
@@ -35,7 +35,7 @@ def predict_scores(submissions: DataFrame, comments: DataFrame, cutoff: datetime
     is_earlier = F.col("created_utc") < time_literal(cutoff)
     size, mean = examples.where(is_earlier).agg(F.count("*"), F.avg("actual")).first()
     if not size:
-        raise ValueError(f"there are no scored submissions before {cutoff} to learn from")
+        return without_training(examples, "id string, actual double, predicted double")
 
     model = save_and_reload(submissions.sparkSession, _train(examples.where(is_earlier), size), output)
     scored = model.transform(examples.where(~is_earlier))

@@ -27,7 +27,8 @@ def shared_members(memberships: DataFrame, member: str, item: str, tile_side: in
         item_sets.where(size > 0)
         .withColumn("row", F.explode(F.sequence(F.lit(1), size, step)))
         .withColumn("column", F.explode(F.sequence("row", size, step)))
-        .select(F.slice("items", "row", step).alias("rows"), F.slice("items", "column", step).alias("columns"), "weight")
+        .withColumns({"rows": F.slice("items", "row", step), "columns": F.slice("items", "column", step)})
+        .select("rows", "columns", "weight")
         .repartition(shuffle_partitions(memberships.sparkSession), "rows", "columns")
     )
     cells = (

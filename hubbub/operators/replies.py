@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from hubbub.functions.text import parent_comment
 from hubbub.functions.times import seconds_between
+from hubbub.operators.components import connected_components
 from hubbub.operators.copies import merged_comments
-from hubbub.operators.graph import connected_components, page_rank
+from hubbub.operators.page_rank import page_rank
 from hubbub.operators.skew import lookup
 from hubbub.sources.scratch import materialize
 

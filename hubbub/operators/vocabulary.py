@@ -71,7 +71,7 @@ def coordinated_posting(comments: DataFrame, min_authors: int = 3, min_length: i
     """
     posts = (
         by_author(comments)
-        .where(F.col("created_utc").isNotNull() & (F.octet_length("body") * 2 >= min_length))
+        .where(F.col("created_utc").isNotNull() & (F.octet_length("body") >= min_length))
         .withColumns({"day": day_of("created_utc"), "message": message_text()})
         .withColumn("digest", F.xxhash64("day", "message"))
     )

@@ -32,7 +32,7 @@ class Watchlist:
 
     def names(self) -> Column:
         """All topics as one ascending array, for reports that have a row for each of them."""
-        topics = [topic for (topic,) in self.topics().take(MAX_REPORTED_TOPICS + 1)]
+        topics = self._patterns or [topic for (topic,) in self.topics().take(MAX_REPORTED_TOPICS + 1)]
         if len(topics) > MAX_REPORTED_TOPICS:
             raise ValueError(f"a report with rows for all topics takes at most {MAX_REPORTED_TOPICS} of them")
         return text_array(sorted(topics))
@@ -40,28 +40,24 @@ class Watchlist:
     def mentions(self, rows: DataFrame, text: str = "body") -> DataFrame:
         """Each row, without its text, once for every ``topic`` that the text mentions."""
         lowered = rows.withColumn("_text", F.lower(text)).drop(text)
-        if self._inline_topics is None:
-            tagged = self._tag_by_join(lowered)
-        else:
-            tagged = lowered.withColumn("_topics", self._inline_topics)
-        # For a plain explode, Spark would infer a filter that runs every pattern a second time.
-        exploded = tagged.withColumn("topic", F.explode_outer("_topics"))
-        return exploded.where(F.col("topic").isNotNull()).drop("_text", "_topics")
+        if self._patterns is None:
+            return self._mentions_by_join(lowered)
+        outcomes = F.array(*(match_any_term(F.col("_text"), listed) for listed in self._patterns.values()))
+        hits = lowered.select("*", F.posexplode(outcomes.cast("array<boolean>")).alias("_index", "_hit")).where("_hit")
+        return hits.withColumn("topic", text_array(self._patterns)[F.col("_index")]).drop("_text", "_index", "_hit")
 
     @cached_property
-    def _inline_topics(self) -> Column | None:
-        """The topics that ``_text`` mentions, or None if the list is too long for one expression."""
+    def _patterns(self) -> dict[str, list[str]] | None:
+        """The patterns of each topic in ascending order, or None if the list is too long to inline."""
         terms = self.terms.take(self.max_inline + 1)
         if len(terms) > self.max_inline:
             return None
         patterns = defaultdict(list)
         for topic, pattern in sorted(set(terms)):
             patterns[topic].append(pattern)
-        text = F.col("_text")
-        hits = (F.when(match_any_term(text, listed), topic) for topic, listed in patterns.items())
-        return F.array_compact(F.array(*hits).cast("array<string>"))
+        return patterns
 
-    def _tag_by_join(self, rows: DataFrame) -> DataFrame:
+    def _mentions_by_join(self, rows: DataFrame) -> DataFrame:
         """Test each distinct text against just the patterns whose anchor it contains."""
         keyed = rows.where(F.col("_text").isNotNull()).withColumn("_digest", F.unhex(F.sha2("_text", 256)))
         texts = keyed.select("_digest", "_text").distinct()
@@ -71,7 +67,7 @@ class Watchlist:
         anchors = texts.select("_digest", F.explode(F.array_distinct(F.concat(*pieces))).alias("anchor"))
         candidates = lookup(anchors, patterns, ["anchor"])
         matched = lookup(candidates, texts, ["_digest"]).where(F.like("_text", "pattern"))
-        topics = matched.groupBy("_digest").agg(F.collect_set("topic").alias("_topics"))
+        topics = matched.select("_digest", "topic").distinct()
         return lookup(keyed.drop("_text"), topics, ["_digest"]).drop("_digest")
 
     def _anchored_patterns(self) -> DataFrame:

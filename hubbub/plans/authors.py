@@ -7,7 +7,6 @@ from hubbub.operators import habits, profiles
 from hubbub.operators.copies import posting_times
 from hubbub.plans.data_folder import DataFolder
 from hubbub.sources.scratch import scratch_folder
-from hubbub.sources.tables import append_history
 
 
 def user_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,11 +29,10 @@ def user_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
 def user_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the listed histories into a copy of the history table, then profile their authors."""
     data, work = DataFolder(spark, data_dir), scratch_folder(spark, "user-stats")
-    append_history(data.history, f"{work}/history")
     return jobs.user_stats(
         spark,
         source=data.path("history_listings"),
-        history=f"{work}/history",
+        history=data.writable_copy("user_comments", work).path,
         comments=data.path("community_comments"),
         registry=data.path("community_registry"),
         quarantine=f"{work}/quarantine",

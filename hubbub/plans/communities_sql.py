@@ -65,7 +65,9 @@ FROM visits a JOIN visits b ON a.author = b.author AND a.subreddit < b.subreddit
 """
 
 COMMUNITY_MIGRATION = f"""
-WITH homes AS (SELECT author, month, first(subreddit ORDER BY size DESC, subreddit) AS home FROM {_MONTHLY} GROUP BY ALL)
+WITH homes AS (
+    SELECT author, month, first(subreddit ORDER BY size DESC, subreddit) AS home FROM {_MONTHLY} GROUP BY ALL
+)
 SELECT strftime(later.month, '%Y%m') AS period, earlier.home AS from_subreddit, later.home AS to_subreddit,
        count(*) AS authors
 FROM homes earlier JOIN homes later ON later.author = earlier.author AND later.month = earlier.month + INTERVAL 1 MONTH

@@ -1,11 +1,13 @@
 """The tables of a data folder."""
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from hubbub.operators.skew import lookup
 from hubbub.operators.watchlist import Watchlist
 from hubbub.sources import schemas
-from hubbub.sources.tables import read_table
+from hubbub.sources.tables import append_history, read_table
 
 # The year that reports cover unless they are given another range. Its first ISO week starts a day late.
 YEAR_START = "20170101000000"
@@ -15,6 +17,21 @@ YEAR_END = "20171231235959"
 _SCHEMAS = schemas.STORED_TABLES | schemas.LANDED_TABLES
 
 
+class TableCopy:
+    """A fresh copy of a table, which can tell later what was appended to it."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType):
+        self.spark, self.path, self.schema = spark, path, schema
+        self._copied_files = self._files()
+
+    def added_rows(self) -> DataFrame:
+        """The rows of the files that the table has gained since it was copied."""
+        return self.spark.read.schema(self.schema).parquet(*(self._files() - self._copied_files))
+
+    def _files(self) -> set[str]:
+        return set(map(unquote, read_table(self.spark, self.path, self.schema).inputFiles()))
+
+
 class DataFolder:
     """A folder that holds each table as ``<name>.parquet``."""
 
@@ -54,12 +71,11 @@ class DataFolder:
         """The watched topics."""
         return Watchlist(self.table("watch_terms"))
 
-    def writable_copy(self, name: str, work: str) -> str:
-        """Copy a table into a work folder and return the copy's path."""
-        self.table(name).write.parquet(f"{work}/{name}")
-        return f"{work}/{name}"
-
-    def added_rows(self, name: str, copy: str) -> DataFrame:
-        """The rows of a writable copy whose ids the original table lacks."""
-        rows = read_table(self.spark, copy, _SCHEMAS[name])
-        return lookup(rows, self.table(name).select("id").distinct(), ["id"], "left_anti")
+    def writable_copy(self, name: str, work: str) -> TableCopy:
+        """Copy a table into a work folder."""
+        path = f"{work}/{name}"
+        if name == "user_comments":
+            append_history(self.history, path)
+        else:
+            self.table(name).write.parquet(path)
+        return TableCopy(self.spark, path, _SCHEMAS[name])

@@ -26,7 +26,9 @@ def schedule_lookalikes(spark: SparkSession, data_dir: str, *, count: int = 5, s
     return lookalikes.schedule_lookalikes(posting_times(data.comments, data.history), count, seed=seed)
 
 
-def schedule_clusters(spark: SparkSession, data_dir: str, *, clusters: int = 4, keep_in: str | None = None) -> DataFrame:
+def schedule_clusters(
+    spark: SparkSession, data_dir: str, *, clusters: int = 4, keep_in: str | None = None
+) -> DataFrame:
     """The active authors, grouped into types by the hours of the day in which they post."""
     data = DataFolder(spark, data_dir)
     return cluster_schedules(posting_times(data.comments, data.history), _folder(spark, keep_in), clusters)

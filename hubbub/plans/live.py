@@ -20,8 +20,8 @@ def ingest_comment_stream(spark: SparkSession, data_dir: str, *, polls: int = PO
     data, work = DataFolder(spark, data_dir), scratch_folder(spark, "ingest")
     target = data.writable_copy("community_comments", work)
     for feed in _polls(data, work, polls):
-        ingest.ingest_stream(spark, feed, target, f"{work}/quarantine")
-    return data.added_rows("community_comments", target)
+        ingest.ingest_stream(spark, feed, target.path, f"{work}/quarantine")
+    return target.added_rows()
 
 
 def stream_load_counts(spark: SparkSession, data_dir: str, *, polls: int = POLLS) -> DataFrame:
@@ -29,7 +29,7 @@ def stream_load_counts(spark: SparkSession, data_dir: str, *, polls: int = POLLS
     data, work = DataFolder(spark, data_dir), scratch_folder(spark, "ingest")
     target = data.writable_copy("community_comments", work)
     for feed in _polls(data, work, polls):
-        ingest.ingest_stream(spark, feed, target, f"{work}/quarantine", counts=f"{work}/result")
+        ingest.ingest_stream(spark, feed, target.path, f"{work}/quarantine", counts=f"{work}/result")
     return ingest.stream_counts(spark, f"{work}/result").read()
 
 

@@ -89,7 +89,8 @@ WITH cells AS (
                    author_flair_css_class, replace(body, chr(0), '')]) AS text
     FROM comment_feed
 ), faults AS (
-    SELECT *, CASE WHEN id IS NULL THEN 1 WHEN length(text) > longest THEN 2 WHEN contains(text, chr(0)) THEN 3 END AS kind
+    SELECT *, CASE WHEN id IS NULL THEN 1 WHEN length(text) > longest THEN 2
+                   WHEN contains(text, chr(0)) THEN 3 END AS kind
     FROM cells
 )
 SELECT delivery_id, id, ['null_id', 'too_long', 'nul_character'][kind] AS reason, column_name

@@ -13,7 +13,9 @@ from hubbub.sources.scratch import scratch_folder
 
 def community_trend_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly mentions of one word in each community, from January to November."""
-    return report_community_trend(spark, *_paths(spark, data_dir), ["% zorvath %"], "week", YEAR_START, "20171130235959")
+    return report_community_trend(
+        spark, *_paths(spark, data_dir), ["% zorvath %"], "week", YEAR_START, "20171130235959"
+    )
 
 
 def community_trend_weekly_compat(spark: SparkSession, data_dir: str) -> DataFrame:

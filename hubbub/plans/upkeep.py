@@ -12,7 +12,7 @@ def register_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The registry after the newly collected communities are added to it."""
     data = DataFolder(spark, data_dir)
     registry = data.writable_copy("community_registry", scratch_folder(spark, "registry"))
-    return maintenance.register_communities(spark, data.path("community_comments"), registry)
+    return maintenance.register_communities(spark, data.path("community_comments"), registry.path)
 
 
 def compact_comments(spark: SparkSession, data_dir: str) -> DataFrame:

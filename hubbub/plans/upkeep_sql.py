@@ -35,7 +35,8 @@ FROM merged
 
 MERGE_COMMENT_EDITS = """
 WITH stored AS (
-    SELECT id, coalesce(max(body) FILTER (edited), max(body)) AS old, true AS present FROM community_comments GROUP BY id
+    SELECT id, coalesce(max(body) FILTER (edited), max(body)) AS old, true AS present
+    FROM community_comments GROUP BY id
 ), changes AS (
     SELECT id, replace(last(body ORDER BY arrived_at, delivery_id), chr(0), '') AS text
     FROM comment_feed WHERE id IS NOT NULL AND body IS NOT NULL GROUP BY id
@@ -88,8 +89,10 @@ FROM threads FULL JOIN counts USING (link_id)
 
 COMMENT_INTEGRITY_AUDIT = f"""
 WITH per_id AS (
-    SELECT lower(subreddit) AS subreddit, id, count(*) AS copies, count(DISTINCT (author, created_utc, body)) AS variants,
-           bool_or(starts_with(parent_id, 't1_') AND parent_id[4:] NOT IN (SELECT id FROM community_comments)) AS orphan,
+    SELECT lower(subreddit) AS subreddit, id, count(*) AS copies,
+           count(DISTINCT (author, created_utc, body)) AS variants,
+           bool_or(starts_with(parent_id, 't1_')
+                   AND parent_id[4:] NOT IN (SELECT id FROM community_comments)) AS orphan,
            count(*) FILTER (created_utc IS NULL) AS untimed, count(*) FILTER (NOT {PLAUSIBLE}) AS odd
     FROM community_comments GROUP BY 1, 2
 )

@@ -1,20 +1,49 @@
-"""The stored tables in a relational database."""
+"""The stored tables in a relational database that speaks standard SQL, such as PostgreSQL.
 
+Times cross the connection as text and are cast inside the database. JDBC would otherwise pass them
+through the time zone of each JVM, which shifts them or loses the hour in which the clocks change.
+"""
+
+import uuid
 from collections.abc import Mapping
+from contextlib import closing
 from dataclasses import dataclass, field
 from itertools import pairwise
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from hubbub.sources.schemas import TIME
+
 SETTINGS_PREFIX = "spark.hubbub.jdbc."
 
+_ROWS_PER_BATCH = 5000
+_ATTEMPTS = 3
+
+
+class _TimeCasts(NamedTuple):
+    """SQL templates that turn a column from text into a timestamp, and back."""
+
+    from_text: str
+    to_text: str
+
+
+_STANDARD_CASTS = _TimeCasts("CAST({0} AS TIMESTAMP)", "CAST({0} AS VARCHAR(29))")
+
+# Derby's casts go through a Java calendar, which skips some hours and days. Its functions do not.
+_DERBY_CASTS = _TimeCasts(
+    "TIMESTAMP(CAST({0} AS VARCHAR(29)))",
+    "SUBSTR(CHAR({0}), 1, 8) || TRIM(CHAR(DAY({0}))) || ' ' || CHAR(TIME({0})) || SUBSTR(CHAR({0}), 20)",
+)
+
 
 @dataclass(frozen=True)
 class Database:
     """Spark's JDBC options for one database, such as ``url``, ``user`` and ``password``.
 
-    They are kept out of the object's printed form, and Spark redacts them in plans and event logs.
+    They are kept out of the object's printed form, and Spark redacts them in query plans.
     """
 
     options: Mapping[str, str] = field(repr=False)
@@ -22,32 +51,58 @@ class Database:
     @classmethod
     def from_settings(cls, spark: SparkSession) -> "Database | None":
         """The database that the ``spark.hubbub.jdbc.*`` settings describe, if they give a ``url``."""
-        settings = spark.conf.getAll.items()
-        options = {key.removeprefix(SETTINGS_PREFIX): value for key, value in settings if key.startswith(SETTINGS_PREFIX)}
+        options = {
+            key.removeprefix(SETTINGS_PREFIX): value
+            for key, value in spark.conf.getAll.items()
+            if key.startswith(SETTINGS_PREFIX)
+        }
         return cls(options) if "url" in options else None
 
+    @property
+    def time_casts(self) -> _TimeCasts:
+        """How this database converts between text and times."""
+        return _DERBY_CASTS if self.options["url"].startswith("jdbc:derby:") else _STANDARD_CASTS
+
 
-def write_jdbc(rows: DataFrame, database: Database, table: str, connections: int = 8, batch_size: int = 5000) -> None:
-    """Append rows to a table in batches, creating it if need be. Each connection is one transaction."""
-    writer = rows.write.format("jdbc").options(**database.options)
-    writer.options(dbtable=table, numPartitions=connections, batchsize=batch_size).mode("append").save()
+def write_jdbc(rows: DataFrame, database: Database, table: str, connections: int = 8) -> None:
+    """Append rows to a table, all or nothing, creating it if need be.
+
+    A task whose executor is lost just after it commits is run again and inserts its rows twice. So the
+    batches go to a staging table, and move on from there in one statement only if their count is right.
+    """
+    spark, size = rows.sparkSession, rows.count()
+    as_text = rows.withColumns({c.name: F.col(c.name).cast("string") for c in rows.schema if c.dataType == TIME})
+    names = ", ".join(f'"{name}"' for name in rows.columns)
+    values = _select_list(rows.schema, database.time_casts.from_text)
+    _insert(rows.limit(0), database, table, 1)
+    for _ in range(_ATTEMPTS):
+        staging = f"staging_{uuid.uuid4().hex}"
+        _insert(as_text.limit(0), database, staging, 1)
+        try:
+            _insert(as_text, database, staging, connections)
+            if _select(spark, database, f'SELECT COUNT(*) AS "size" FROM {staging}').first()[0] == size:
+                _execute(spark, database, f"INSERT INTO {table} ({names}) SELECT {values} FROM {staging}")
+                return
+        finally:
+            _execute(spark, database, f"DROP TABLE {staging}")
+    raise RuntimeError(f"rows were lost or repeated on the way to {table} {_ATTEMPTS} times; nothing was appended")
 
 
-def read_jdbc(spark: SparkSession, database: Database, table: str, schema: StructType, connections: int = 8) -> DataFrame:
+def read_jdbc(
+    spark: SparkSession, database: Database, table: str, schema: StructType, connections: int = 8
+) -> DataFrame:
     """Read a table, in parallel if it has a ``created_utc`` to divide it by."""
-    properties = {**database.options, "preferTimestampNTZ": "true", "fetchsize": "5000"}
-    url = properties.pop("url")
-    predicates = None
+    columns, predicates = _select_list(schema, database.time_casts.to_text), None
     if connections > 1 and "created_utc" in schema.names:
-        day = 'CAST("created_utc" AS DATE)'
-        daily = f'(SELECT {day} AS "day", COUNT(*) AS "size" FROM {table} GROUP BY {day}) daily'
-        days = spark.read.jdbc(url, daily, properties=properties).dropna().collect()
-        predicates = _even_parts(sorted(days), connections)
-    rows = spark.read.jdbc(url, table, predicates=predicates, properties=properties)
-    return rows.selectExpr(*(f"CAST({column.name} AS {column.dataType.simpleString()})" for column in schema))
+        dated = f'(SELECT CAST(CAST("created_utc" AS DATE) AS CHAR(10)) AS "day" FROM {table}) dated'
+        days = _select(spark, database, f'SELECT "day", COUNT(*) AS "size" FROM {dated} GROUP BY "day"')
+        predicates = _even_parts(sorted(days.dropna().collect()), connections)
+        columns += ', "created_utc" AS "moment"'
+    rows = _select(spark, database, f"SELECT {columns} FROM {table}", predicates)
+    return rows.select(*(F.col(column.name).cast(column.dataType) for column in schema))
 
 
-def _even_parts(days: list[tuple], parts: int) -> list[str] | None:
+def _even_parts(days: list[tuple[str, int]], parts: int) -> list[str] | None:
     """Conditions that cut a table between days into parts of similar size, and miss no row.
 
     Equal stretches of time would not do, as a few stray dates would leave most readers idle.
@@ -61,7 +116,30 @@ def _even_parts(days: list[tuple], parts: int) -> list[str] | None:
     if not cuts:
         return None
     return [
-        f'"created_utc" IS NULL OR "created_utc" < {cuts[0]}',
-        *(f'"created_utc" >= {low} AND "created_utc" < {high}' for low, high in pairwise(cuts)),
-        f'"created_utc" >= {cuts[-1]}',
+        f'"moment" IS NULL OR "moment" < {cuts[0]}',
+        *(f'"moment" >= {low} AND "moment" < {high}' for low, high in pairwise(cuts)),
+        f'"moment" >= {cuts[-1]}',
     ]
+
+
+def _select_list(schema: StructType, time_cast: str) -> str:
+    templates = {TIME: time_cast + " AS {0}"}
+    return ", ".join(templates.get(column.dataType, "{0}").format(f'"{column.name}"') for column in schema)
+
+
+def _insert(rows: DataFrame, database: Database, table: str, connections: int) -> None:
+    options = {"batchsize": _ROWS_PER_BATCH, **database.options, "dbtable": table, "numPartitions": connections}
+    rows.write.format("jdbc").options(**options).mode("append").save()
+
+
+def _select(spark: SparkSession, database: Database, query: str, predicates: list[str] | None = None) -> DataFrame:
+    properties = {"fetchsize": str(_ROWS_PER_BATCH), **database.options}
+    return spark.read.jdbc(properties.pop("url"), f"({query}) chosen", predicates=predicates, properties=properties)
+
+
+def _execute(spark: SparkSession, database: Database, statement: str) -> None:
+    properties = spark._jvm.java.util.Properties()
+    for key, value in database.options.items():
+        properties.setProperty(key, value)
+    with closing(spark._jvm.java.sql.DriverManager.getConnection(database.options["url"], properties)) as connection:
+        connection.createStatement().executeUpdate(statement)

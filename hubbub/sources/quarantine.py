@@ -11,6 +11,8 @@ def set_aside(rows: DataFrame, path: str, keys: Sequence[str]) -> None:
     """Append rows to a quarantine, except those it has. ``keys`` name the landed row that each one was."""
     spark = rows.sparkSession
     if files.exists(spark, path):
+        if rows.isEmpty():
+            return
         present = spark.read.schema(rows.select(*keys).schema).parquet(path)
         rows = rows.join(present, list(keys), "left_anti").select(*rows.columns)
     rows.hint("rebalance").write.mode("append").parquet(path)

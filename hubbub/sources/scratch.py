@@ -1,10 +1,13 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from hubbub.session import is_local
 from hubbub.sources import files
 
 
@@ -13,7 +16,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if context.getCheckpointDir() is None:
-        if not configured and not context.master.startswith("local"):
+        if not configured and not is_local(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
         context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="hubbub-"))
     return configured or context.getCheckpointDir()
@@ -43,6 +46,19 @@ def materialize_measured(rows: DataFrame, measure: Column) -> tuple[DataFrame, A
     return stored, observation.get["value"]
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[int]:
+    """Keep rows on the executors for the length of a block, and yield their number.
+
+    They are computed once and the optimizer knows their size. The lineage stays, so what a lost
+    executor held is computed again, and nothing piles up on disk under a long-running stream.
+    """
+    try:
+        yield rows.persist().count()
+    finally:
+        rows.unpersist()
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """A reliable checkpoint, which is lighter than :func:`materialize` for rows read only once."""
     shared_folder(rows.sparkSession)

@@ -1,5 +1,6 @@
 """The live feed as a stream: its source, its clock and the running of queries over it."""
 
+import threading
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
@@ -10,12 +11,14 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from hubbub.functions.times import from_micros, to_micros
 from hubbub.operators.selection import filter_communities
-from hubbub.session import settings
+from hubbub.session import SHUFFLE_PARTITIONS, settings, shuffle_partitions
 from hubbub.sources import files, schemas
 from hubbub.sources.landed import read_landed, reader_options
 
 ARRIVAL_ORDER = ("arrived_at", "delivery_id")
 
+_STARTING = threading.Lock()
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -23,7 +26,8 @@ class Feed:
 
     Files must land in order of arrival, give or take ``disorder``. ``checkpoint`` holds all that the
     job needs to resume. With an ``interval``, such as "30 seconds", the job polls until it is
-    stopped; without one it works through what has landed and returns.
+    stopped; without one it works through what has landed and returns. ``files_per_batch`` divides a
+    backlog into batches, oldest files first.
     """
 
     landing: str
@@ -31,12 +35,15 @@ class Feed:
     communities: Sequence[str] | None = None
     source_format: str = "parquet"
     interval: str | None = None
+    files_per_batch: int | None = None
     disorder: str = "10 minutes"
 
 
 def comment_stream(spark: SparkSession, feed: Feed) -> DataFrame:
     """The raw deliveries of the feed's communities. A poll that finds no new file starts no batch."""
     reader = spark.readStream.format(feed.source_format).options(**reader_options(feed.source_format))
+    if feed.files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", feed.files_per_batch)
     return filter_communities(reader.schema(schemas.COMMENT_FEED).load(feed.landing), feed.communities)
 
 
@@ -94,18 +101,14 @@ def for_each_batch(
 
     ``tuning`` holds Spark settings for this query alone.
     """
-    with settings(stream.sparkSession, tuning or {}):
-        query = _triggered(stream.writeStream.outputMode(mode).foreachBatch(handle), feed, name).start()
-    return _awaited(query, feed)
+    return _run(stream.sparkSession, stream.writeStream.outputMode(mode).foreachBatch(handle), feed, name, tuning)
 
 
 def append_to_table(
     stream: DataFrame, feed: Feed, name: str, output: str, tuning: Mapping[str, str] | None = None
 ) -> StreamingQuery:
     """Append the stream's rows to a Parquet table exactly once."""
-    with settings(stream.sparkSession, tuning or {}):
-        query = _triggered(stream.writeStream.format("parquet"), feed, name).start(output)
-    return _awaited(query, feed)
+    return _run(stream.sparkSession, stream.writeStream.format("parquet").option("path", output), feed, name, tuning)
 
 
 def check_output(spark: SparkSession, feed: Feed, name: str, output: str) -> None:
@@ -130,12 +133,14 @@ def replay(deliveries: DataFrame, landing: str, polls: int) -> Iterator[bool]:
         yield high is None
 
 
-def _triggered(writer: DataStreamWriter, feed: Feed, name: str) -> DataStreamWriter:
-    writer = writer.option("checkpointLocation", f"{feed.checkpoint}/{name}")
-    return writer.trigger(processingTime=feed.interval) if feed.interval else writer.trigger(availableNow=True)
-
-
-def _awaited(query: StreamingQuery, feed: Feed) -> StreamingQuery:
+def _run(
+    spark: SparkSession, writer: DataStreamWriter, feed: Feed, name: str, tuning: Mapping[str, str] | None
+) -> StreamingQuery:
+    trigger = {"processingTime": feed.interval} if feed.interval else {"availableNow": True}
+    writer = writer.option("checkpointLocation", f"{feed.checkpoint}/{name}").trigger(**trigger)
+    # A query copies the session's settings as it starts, so they only need changing for that moment.
+    with _STARTING, settings(spark, {SHUFFLE_PARTITIONS: str(shuffle_partitions(spark)), **(tuning or {})}):
+        query = writer.start()
     if not feed.interval:
         query.awaitTermination()
     return query

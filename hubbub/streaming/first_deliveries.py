@@ -8,50 +8,68 @@ those folders are the memory of what was seen. Stateful jobs read them as a stre
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from hubbub.operators.cleaning import normalize_comments
 from hubbub.operators.loading import first_of_each_id, new_rows
-from hubbub.sources import files
-from hubbub.sources.landed import read_landed, reader_options
+from hubbub.sources import files, schemas
+from hubbub.sources.landed import reader_options
 from hubbub.streaming.feed import ARRIVAL_ORDER, Feed, comment_stream, for_each_batch
 
+# The ids of so many batches are bundled into a few sorted files, which is all that later batches open.
+BATCHES_PER_BUNDLE = 200
+
+_IDS = schemas.struct(id=schemas.TEXT)
+
 
 def for_first_deliveries(
     spark: SparkSession, feed: Feed, name: str, columns: Sequence[str], handle: Callable[[DataFrame, int], None]
 ) -> StreamingQuery:
     """Run ``handle`` on the cleaned comments that each batch delivers for the first time.
 
-    They have their id, their times and the given ``columns``. A repeated batch has the same rows.
+    They have their id, their times, their ``batch`` and the given ``columns``. A repeated batch has the
+    same rows.
     """
-    deliveries, seen = _deliveries(spark, feed, columns), _seen(feed)
-    files.make_folder(spark, seen)
+    files.make_folder(spark, _recorded(feed))
 
     def record(batch: DataFrame, batch_id: int) -> None:
-        session, folder = batch.sparkSession, f"{seen}/batch={batch_id}"
-        unseen = new_rows(batch, recorded_first_deliveries(session, feed, batch.schema))
-        files.write_once(first_of_each_id(unseen, ARRIVAL_ORDER), folder)
-        handle(read_landed(session, folder, batch.schema), batch_id)
+        session = batch.sparkSession
+        unseen = new_rows(batch, _ids_before(session, feed, batch_id))
+        firsts = first_of_each_id(unseen, ARRIVAL_ORDER).withColumn("batch", F.lit(batch_id).cast("long"))
+        files.write_once(firsts, f"{_recorded(feed)}/{batch_id}")
+        handle(recorded_batches(session, feed, firsts.schema, [batch_id]), batch_id)
 
-    return for_each_batch(deliveries, feed, name, record)
+    return for_each_batch(_deliveries(spark, feed, columns), feed, name, record)
 
 
 def first_delivery_stream(spark: SparkSession, feed: Feed, columns: Sequence[str]) -> tuple[StreamingQuery, DataFrame]:
     """Start recording first deliveries. Returns that query, and the stream of what it records."""
     intake = for_first_deliveries(spark, feed, "intake", columns, lambda comments, batch_id: None)
-    reader = spark.readStream.schema(_deliveries(spark, feed, columns).schema)
-    return intake, reader.options(**reader_options("parquet")).parquet(_seen(feed))
+    schema = StructType([*_deliveries(spark, feed, columns).schema, StructField("batch", schemas.LONG)])
+    return intake, spark.readStream.schema(schema).options(**reader_options("parquet")).parquet(_recorded(feed))
+
+
+def recorded_batches(spark: SparkSession, feed: Feed, schema: StructType, batch_ids: Sequence[int]) -> DataFrame:
+    """The first deliveries of the given batches."""
+    return spark.read.schema(schema).parquet(*(f"{_recorded(feed)}/{batch_id}" for batch_id in batch_ids))
 
 
-def recorded_first_deliveries(spark: SparkSession, feed: Feed, schema: StructType) -> DataFrame:
-    """All first deliveries recorded so far."""
-    return read_landed(spark, _seen(feed), schema)
+def _ids_before(spark: SparkSession, feed: Feed, batch_id: int) -> DataFrame:
+    """The ids of all earlier batches. The batch that follows a full bundle writes that bundle."""
+    full, loose = divmod(batch_id, BATCHES_PER_BUNDLE)
+    bundles = [f"{feed.checkpoint}/seen_ids/{number}" for number in range(full)]
+    if full and not loose:
+        ids = recorded_batches(spark, feed, _IDS, range(batch_id - BATCHES_PER_BUNDLE, batch_id))
+        files.write_once(ids.repartitionByRange("id").sortWithinPartitions("id"), bundles[-1])
+    recent = recorded_batches(spark, feed, _IDS, range(batch_id - loose, batch_id))
+    return spark.read.schema(_IDS).parquet(*bundles).union(recent)
 
 
 def _deliveries(spark: SparkSession, feed: Feed, columns: Sequence[str]) -> DataFrame:
     return normalize_comments(comment_stream(spark, feed)).select(*ARRIVAL_ORDER, "id", "created_utc", *columns)
 
 
-def _seen(feed: Feed) -> str:
+def _recorded(feed: Feed) -> str:
     return f"{feed.checkpoint}/first_deliveries"

@@ -1,8 +1,5 @@
 """Stateful jobs that watch the feed by arrival time. A watermark releases each one's state."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -11,6 +8,7 @@ from hubbub.functions.text import author_key, parent_comment
 from hubbub.functions.times import MICROS_PER_SECOND, from_epoch, seconds_between, to_micros
 from hubbub.operators.skew import lookup
 from hubbub.sources import schemas
+from hubbub.sources.scratch import cached
 from hubbub.sources.tables import read_table
 from hubbub.streaming.feed import (
     Feed,
@@ -22,7 +20,7 @@ from hubbub.streaming.feed import (
     with_clock,
     with_heartbeats,
 )
-from hubbub.streaming.first_deliveries import first_delivery_stream, recorded_first_deliveries
+from hubbub.streaming.first_deliveries import first_delivery_stream, recorded_batches
 from hubbub.streaming.results import ResultTable
 
 REPLY_PAIRS = "id string, parent_comment string, author string, parent_author string, delay_seconds double"
@@ -63,10 +61,10 @@ def flag_hot_threads(
         .select("link_id", clock_time(F.col("window.start")).alias("window_start"), "comments")
     )
 
-    def add_titles(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
+    def add_titles(windows: DataFrame, batch_id: int) -> None:
+        session = windows.sparkSession
         threads = read_table(session, submissions, schemas.SUBMISSIONS).withColumnRenamed("name", "link_id")
-        with _computed_once(batch) as windows:
+        with cached(windows):
             wanted = lookup(threads, windows.select("link_id").distinct(), ["link_id"], "left_semi")
             titles = wanted.groupBy("link_id").agg(F.max("title").alias("title"))
             hot_threads(session, output).update(batch_id, windows.join(titles, "link_id", "left"))
@@ -86,11 +84,11 @@ def detect_bursts(
     """Write each run of an author's comments that arrive at most ``gap_minutes`` apart, once it ends.
 
     A bot's burst may never end, so the state holds only its ends and its count. Its threads are
-    counted afterwards from the recorded comments. :func:`close_feed` ends the bursts still open.
+    counted afterwards from the batches it spans. :func:`close_feed` ends the bursts still open.
     """
     check_output(spark, feed, "bursts", output)
     intake, comments = first_delivery_stream(spark, feed, ["author", "link_id"])
-    posts = comments.select(author_key().alias("author"), "arrived_at").dropna()
+    posts = comments.select(author_key().alias("author"), "arrived_at", "batch").dropna()
     bursts = (
         with_clock(with_heartbeats(posts, feed), feed.disorder)
         .groupBy("author", F.session_window("clock", f"{gap_minutes} minutes"))
@@ -98,15 +96,20 @@ def detect_bursts(
             F.min("arrived_at").alias("started"),
             F.max("arrived_at").alias("ended"),
             F.count("author").alias("comments"),
+            F.min("batch").alias("first_batch"),
+            F.max("batch").alias("last_batch"),
         )
         .where(F.col("comments") >= min_comments)
         .drop("session_window")
     )
 
-    def add_threads(batch: DataFrame, batch_id: int) -> None:
-        recorded = recorded_first_deliveries(batch.sparkSession, feed, comments.schema)
-        with _computed_once(batch) as ended:
-            posting_bursts(batch.sparkSession, output).update(batch_id, _with_threads(ended, recorded, gap_minutes))
+    def add_threads(ended: DataFrame, batch_id: int) -> None:
+        session = ended.sparkSession
+        with cached(ended) as size:
+            first, last = ended.agg(F.min("first_batch"), F.max("last_batch")).first() if size else (0, -1)
+            posted = recorded_batches(session, feed, comments.schema, range(first, last + 1))
+            counted = _with_threads(ended.drop("first_batch", "last_batch"), posted, gap_minutes)
+            posting_bursts(session, output).update(batch_id, counted)
 
     return [intake, for_each_batch(bursts, feed, "bursts", add_threads, tuning=_MERGE_BEFORE_SHUFFLE)]
 
@@ -157,9 +160,9 @@ def monitor_feed(spark: SparkSession, feed: Feed, output: str) -> list[Streaming
         F.window("clock", "2 hours", "1 hour"), "delivery_id", "arrived_at", "id", "lag"
     )
     hour_start = clock_time(F.col("window.start")) + F.expr("INTERVAL 1 HOUR")
-    arrived, lag = F.col("arrived_at"), F.col("lag")
-    in_hour = F.when(F.col("delivery_id").isNotNull(), arrived >= hour_start)
-    per_id = windowed.groupBy("window", "id").agg(
+    arrived, lag, in_hour = F.col("arrived_at"), F.col("lag"), F.col("in_hour")
+    placed = windowed.withColumn("in_hour", F.when(F.col("delivery_id").isNotNull(), arrived >= hour_start))
+    per_id = placed.groupBy("window", "id").agg(
         F.count_if(in_hour).alias("deliveries"),
         seconds_between(F.max(F.when(~in_hour, arrived)), F.min(F.when(in_hour, arrived))).alias("silence"),
         F.count_if(in_hour & (lag > _HOUR_SECONDS)).alias("late"),
@@ -195,13 +198,3 @@ def _with_threads(bursts: DataFrame, comments: DataFrame, gap_minutes: int) -> D
     posts = comments.select(author_key().alias("author"), slot("arrived_at").alias("slot"), "link_id")
     joined = lookup(posts, slots, ["author", "slot"])
     return joined.groupBy(*bursts.columns).agg(F.count_distinct("link_id").alias("threads"))
-
-
-@contextmanager
-def _computed_once(batch: DataFrame) -> Iterator[DataFrame]:
-    """Cache a stateful batch, so that its state is committed once and its true size is known."""
-    batch.persist().count()
-    try:
-        yield batch
-    finally:
-        batch.unpersist()

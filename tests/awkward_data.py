@@ -9,7 +9,7 @@ from datetime import datetime, timedelta
 from pathlib import Path
 
 from hubbub.sources import schemas
-from tests.builders import epoch, write_rows
+from tests.builders import at, epoch, write_rows
 
 COMMUNITIES = ["velmarnews", "VelmarNews", "tech", "TECH", "café", "a/b=c", " padded ", "", "007", "unlisted"]
 AUTHORS = ["ann", "Ann", "bob", "BOB", "cyd", "Émile", "dee", "eve", "fay", "gus", "🚀", "～", "", "None", "NONE"]
@@ -18,9 +18,12 @@ PHRASES = [
     *("glim_9", "glim🚀9", "100% thrum", "an ulvane one", "edit: no", "line\nbreak", "tab\there", "back\\slash"),
     *('say "hi", then', "森 雲", "café", " ", "42", "\r\n", "#hash"),
 ]
-WHOLE_BODIES = ["", "[deleted]", "[removed]", "Share this  one message\twith everyone ", "share this one message with everyone"]
+WHOLE_BODIES = [
+    *("", "[deleted]", "[removed]"),
+    *("Share this  one message\twith everyone ", "share this one message with everyone"),
+]
 FLAIRS = ["", "fan", "Fan", "fan "]
-LINKS = ["https://a.example/x", "https://a.example/x/", "https://a.example/x?q#f", "https://a.example/X//#f?q", "", "/", "?q"]
+LINKS = [*(f"https://a.example/{rest}" for rest in ("x", "x/", "x?q#f", "X//#f?q")), "", "/", "?q"]
 WATCH_TERMS = [
     *(("zorvath", "% zorvath %"), ("zorvath", "% zorvath %"), ("zorvath", "zorvath%"), ("quenlo", "%quenlo%")),
     *(("glim", "%glim_9%"), ("glim/build", "%glim\\_9%"), ("thrum", "%100\\% thr\\um%"), ("shouted", "%BRIMTAX%")),
@@ -33,7 +36,7 @@ MOMENTS = [
     *(datetime(2017, 12, 4), datetime(2018, 1, 1), datetime(2010, 1, 1), datetime(2031, 1, 1)),
 ]
 OFFSETS = [-3600, -1800, -1, -0.5, 0, 0, 0.000001, 600, 1800, 1800.000001, 3599.5, 3600, 7 * 3600]
-FAR_MOMENTS = [datetime(1, 1, 10), datetime(1582, 10, 10), datetime(1969, 12, 31, 23, 59, 59, 500000), datetime(9999, 12, 31)]
+FAR_MOMENTS = [at("0001-01-10"), at("1582-10-10"), at("1969-12-31 23:59:59.5"), at("9999-12-31")]
 ARRIVAL_STEPS = [0, 0, 0.000001, 1, 60, 60, 60, 120, 300, 300, 600, 900, 3600]
 
 
@@ -56,7 +59,9 @@ class _Maker(random.Random):
             "community_registry": [{"subreddit": name} for name in [*COMMUNITIES[:-1], "Tech", "silent", None]],
             "watch_terms": [{"topic": topic, "pattern": pattern} for topic, pattern in WATCH_TERMS],
             "comment_feed": self.feed(),
-            "history_listings": self.landed("listing_id", [self.raw_comment(self.randrange(700, 1300)) for _ in range(300)]),
+            "history_listings": self.landed(
+                "listing_id", [self.raw_comment(self.randrange(700, 1300)) for _ in range(300)]
+            ),
             "submission_results": self.landed("result_id", [self.raw_submission() for _ in range(150)]),
             "thread_docs": self.landed("fetch_id", [{"doc": doc} for doc in self.documents()]),
             "timeline_pages": self.landed("page_id", [self.page() for _ in range(40)]),
@@ -152,12 +157,15 @@ class _Maker(random.Random):
         for _ in range(self.randint(0, 3) if depth < 4 else 0):
             raw = self.raw_comment(self.randrange(800, 1200)) | {"edited": self.choice([False, True, 0, 1.5e9])}
             node = {name: raw[name] for name in schemas.RAW_COMMENT.names if self.random() < 0.97}
-            nodes.append(self.choice([{"kind": "more", "id": "stub"}, node, *[node | {"replies": self.nodes(depth + 1)}] * 4]))
+            answered = node | {"replies": self.nodes(depth + 1)}
+            nodes.append(self.choice([{"kind": "more", "id": "stub"}, node, *[answered] * 4]))
         return nodes
 
     def documents(self) -> list[str | None]:
         threads = [self.raw_submission() | {"comments": self.nodes(0)} for _ in range(50)]
-        docs = [json.dumps(thread, ensure_ascii=self.random() < 0.5, indent=self.choice([None, 1])) for thread in threads]
+        docs = [
+            json.dumps(thread, ensure_ascii=self.random() < 0.5, indent=self.choice([None, 1])) for thread in threads
+        ]
         return [*docs, docs[0], docs[1][:-9], f"{docs[2]} x", f"[{docs[3]}]", "{}", "7", "", "<html>", None]
 
     def page(self) -> dict:

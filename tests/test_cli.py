@@ -48,5 +48,6 @@ def test_a_plan_can_be_saved(spark, paths, tmp_path):
 def test_a_streaming_job_takes_the_feed_as_options(spark, tmp_path):
     row = {"delivery_id": 1, "arrived_at": at("2018-01-01"), "id": "a", "subreddit": "news"}
     write_rows(tmp_path / "landing", schemas.COMMENT_FEED, [row])
-    main(["ingest-stream", *(f"--{name}={tmp_path / name}" for name in ("landing", "checkpoint", "target", "quarantine"))])
+    folders = ("landing", "checkpoint", "target", "quarantine")
+    main(["ingest-stream", *(f"--{name}={tmp_path / name}" for name in folders)])
     assert spark.read.parquet(str(tmp_path / "target")).count() == 1

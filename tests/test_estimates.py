@@ -24,13 +24,14 @@ def folder(request, spark, data_root, tmp_path_factory) -> str:
     folder = tmp_path_factory.mktemp("crowded")
     write_awkward_folder(folder)
     word = "'w' || floor(exp(pmod(hash(id, {}), 10000) / 1000))"
+    moment = F.expr("TIMESTAMP_NTZ '2017-05-01' + INTERVAL 35 SECOND * id")
     crowd = spark.range(150_000).select(
         F.expr("'m' || id").alias("id"),
         F.expr("'crowd' || id % 2").alias("subreddit"),
         F.expr("'t1_m' || floor(id / 2)").alias("parent_id"),
         F.lit("t3_m").alias("link_id"),
         F.expr("'a' || id % 90001").alias("author"),
-        *(F.expr("TIMESTAMP_NTZ '2017-05-01' + INTERVAL 35 SECOND * id").alias(name) for name in ("created", "created_utc")),
+        *(moment.alias(name) for name in ("created", "created_utc")),
         *(F.lit("").alias(name) for name in ("author_flair_text", "author_flair_css")),
         F.lit(False).alias("edited"),
         F.expr(f"concat_ws(' ', {word.format(1)}, {word.format(2)}, if(id % 3 = 0, 'quenlo', 'glim_9'))").alias("body"),
@@ -65,7 +66,8 @@ def test_any_span_of_days_is_answered_from_the_sketches(spark, folder):
 
 def test_topic_audiences_overlap_about_as_they_really_do(spark, folder):
     found = connect(folder).sql(f"""
-        SELECT topic, list(author) FROM {KNOWN} JOIN watch_terms ON {mentions("body")} WHERE author <> 'none' GROUP BY ALL
+        SELECT topic, list(author) FROM {KNOWN} JOIN watch_terms ON {mentions("body")}
+        WHERE author <> 'none' GROUP BY ALL
     """).fetchall()
     audiences = {topic: set(authors) for topic, authors in found}
     estimated = tuples(topics.approx_topic_audience_overlap(spark, folder))

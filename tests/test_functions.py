@@ -50,7 +50,8 @@ def test_a_null_text_matches_neither_a_term_nor_its_negation(spark):
 
 
 @pytest.mark.parametrize(
-    "search", [None, {}, ["%a%"], {"xor": ["%a%"]}, {"and": []}, {"or": "%a%"}, {"not": ["%a%"]}, {"and": [1], "or": []}]
+    "search",
+    [None, {}, ["%a%"], {"xor": ["%a%"]}, {"and": []}, {"or": "%a%"}, {"not": ["%a%"]}, {"and": [1], "or": []}],
 )
 def test_malformed_searches_are_refused(spark, search):
     with pytest.raises(ValueError):

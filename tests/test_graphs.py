@@ -6,7 +6,9 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from hubbub.operators import graph, trees
+from hubbub.operators import trees
+from hubbub.operators.components import connected_components
+from hubbub.operators.page_rank import page_rank
 from hubbub.sources import schemas
 from tests.builders import frame
 from tests.comparison import tuples
@@ -53,7 +55,7 @@ def test_components_of_a_shuffled_chain_a_star_and_a_pair(spark):
     chain = [f"n{number:03}" for number in random.Random(2).sample(range(200), 200)]
     pairs = [*zip(chain, chain[1:]), *((f"s{number:02}", "s99") for number in range(60)), ("x", "y")]
     edges = frame(spark, "high string, low string", [(max(pair), min(pair)) for pair in pairs])
-    members = tuples(graph.connected_components(edges))
+    members = tuples(connected_components(edges))
     assert Counter(component for _, component in members) == {"n000": 200, "s00": 61, "x": 2}
     assert len(dict(members)) == len(members)
 
@@ -71,6 +73,6 @@ def test_page_rank_with_a_sharded_hub_equals_the_matrix_form(spark):
 
     rows = [(int(source), int(target), int(weights[source, target])) for source, target in zip(*weights.nonzero())]
     edges = frame(spark, "source int, target int, weight long", rows)
-    _, ranks, incoming = zip(*tuples(graph.page_rank(edges, 7, 0.85, edges_per_shard=4)))
+    _, ranks, incoming = zip(*tuples(page_rank(edges, 7, 0.85, links_per_shard=4)))
     assert ranks == pytest.approx(expected, rel=1e-12)
     assert list(incoming) == weights.sum(axis=0).tolist()

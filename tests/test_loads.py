@@ -27,7 +27,8 @@ def thread(*comments: dict, **fields) -> str:
 
 
 def land(folder, *docs: str | None, first_id: int = 0) -> str:
-    return write_rows(folder, schemas.THREAD_DOCS, [{"fetch_id": n, "doc": doc} for n, doc in enumerate(docs, first_id)])
+    rows = [{"fetch_id": number, "doc": doc} for number, doc in enumerate(docs, first_id)]
+    return write_rows(folder, schemas.THREAD_DOCS, rows)
 
 
 def ids_in(spark, path) -> list[str]:
@@ -109,7 +110,8 @@ def test_submissions_load_once_from_json_lines(spark, tmp_path):
         {"id": "s3", "created_utc": epoch("2017-12-31 23:59:59.5")},
         {"id": "s4", "subreddit": "tech"},
     ]
-    lines = (json.dumps({"result_id": n, "subreddit": "News", "created_utc": JUNE} | row) for n, row in enumerate(results))
+    usual = {"subreddit": "News", "created_utc": JUNE}
+    lines = (json.dumps({"result_id": n} | usual | row) for n, row in enumerate(results))
     (tmp_path / "results.json").write_text("\n".join(lines))
     paths = [str(tmp_path / name) for name in ("results.json", "submissions", "quarantine")]
     load = partial(loads.load_submissions, spark, *paths, *YEAR, communities=["news"], source_format="json")
@@ -118,12 +120,14 @@ def test_submissions_load_once_from_json_lines(spark, tmp_path):
     assert tuples(load()) == [(0, 4, 0)]
     stored = tables.read_table(spark, paths[1], schemas.SUBMISSIONS).select("subreddit", "title", "created_utc")
     assert tuples(stored) == [("News", title, at("2017-06-01")) for title in ("first sound copy", "same second")]
-    assert tuples(spark.read.parquet(paths[2]).select("result_id", "reason", "column_name")) == [(0, "too_long", "title")]
+    failed = spark.read.parquet(paths[2]).select("result_id", "reason", "column_name")
+    assert tuples(failed) == [(0, "too_long", "title")]
 
 
 def test_stored_comments_use_up_places_in_a_history(spark, tmp_path):
     listed = [("old", "Ann", 1), ("kept", "ann", 2), ("stored", "ANN", 3), ("untimed", "ann", None), (None, "ann", 4)]
-    rows = [{"listing_id": n, "id": i, "author": a, "created_utc": t} for n, (i, a, t) in enumerate([*listed, ("b", "bob", 1)])]
+    listed.append(("unasked", "bob", 1))
+    rows = [{"listing_id": n, "id": i, "author": a, "created_utc": t} for n, (i, a, t) in enumerate(listed)]
     source = write_rows(tmp_path / "listings", schemas.HISTORY_LISTINGS, rows)
     target, quarantine = str(tmp_path / "history"), str(tmp_path / "quarantine")
     tables.append_history(frame(spark, schemas.HISTORY, [{"id": "stored"}]), target)

@@ -82,7 +82,8 @@ def test_clusters_are_settled_and_beat_grouping_by_the_busiest_quarter(spark, fo
     authors, schedules = weekly_schedules(folder)
     hourly = schedules.reshape(-1, 7, 24).sum(axis=1)
     profiles = hourly / hourly.sum(axis=1, keepdims=True)
-    names, comments, clusters, distances = zip(*tuples(learning.schedule_clusters(spark, folder, keep_in=str(tmp_path))))
+    result = learning.schedule_clusters(spark, folder, keep_in=str(tmp_path))
+    names, comments, clusters, distances = zip(*tuples(result))
     assert (list(names), list(comments), set(clusters)) == (authors, hourly.sum(axis=1).tolist(), {0, 1, 2, 3})
 
     means = np.array([profiles[np.equal(clusters, cluster)].mean(axis=0) for cluster in range(4)])
@@ -136,7 +137,8 @@ def test_recommendations_are_new_to_each_author_and_beat_popularity(spark, folde
     baseline = {author: [name for name in popular if (author, name) not in earlier][:5] for author, _ in earlier}
 
     suggested = defaultdict(dict)
-    for author, rank, community, score in tuples(learning.community_recommendations(spark, folder, keep_in=str(tmp_path))):
+    result = learning.community_recommendations(spark, folder, keep_in=str(tmp_path))
+    for author, rank, community, score in tuples(result):
         assert community in audience and (author, community) not in earlier
         assert rank == len(suggested[author]) + 1 and all(score <= other for other in suggested[author].values())
         suggested[author][community] = score
@@ -160,7 +162,8 @@ def test_forecasts_cover_every_community_and_beat_repeating_the_last_week(spark,
 
     last_week = {day: date(2017, 11, 27) + timedelta(day.weekday()) for day in days}
     figures = quality(spark, tmp_path)
-    assert figures.baseline_squared_error == sum((volume[c, last_week[d]] - actual) ** 2 for c, d, actual, _ in forecasts)
+    errors = (volume[name, last_week[day]] - actual for name, day, actual, _ in forecasts)
+    assert figures.baseline_squared_error == sum(error**2 for error in errors)
     assert folder != sample or figures.squared_error < figures.baseline_squared_error
 
 
@@ -190,7 +193,8 @@ def test_scores_are_predicted_without_hindsight(spark, folder, sample, tmp_path)
     data = DataFolder(spark, folder)
     returned = F.col("id").isin([name for name, _ in expected])
     counts = {name: F.when(returned, 7).otherwise(F.col(name)) for name in ("score", "ups", "downs", "num_comments")}
-    afterwards = data.comments.withColumns({"id": F.expr("id || 'x'"), "created_utc": F.expr("TIMESTAMP_NTZ '+10001-01-01'")})
+    after_all = F.expr("TIMESTAMP_NTZ '+10001-01-01'")
+    afterwards = data.comments.withColumns({"id": F.expr("id || 'x'"), "created_utc": after_all})
     again = predict_scores(data.submissions.withColumns(counts), data.comments.union(afterwards), CUTOFF, str(tmp_path))
     assert [row[2] for row in tuples(again)] == pytest.approx([row[2] for row in predictions], abs=1e-5)
 
@@ -232,7 +236,9 @@ def test_discovered_topics_separate_planted_themes(spark, tmp_path):
 def test_a_word_used_in_the_same_places_is_suggested_first(spark):
     chance = random.Random(6)
     uses = {"tax": "money", "levy": "money", "duty": "money", "cat": "pet", "dog": "pet"}
-    bodies = [f"{field}{chance.randrange(9)} {word} {field}{chance.randrange(9)} the" for word, field in [*uses.items()] * 60]
+    bodies = [
+        f"{field}{chance.randrange(9)} {word} {field}{chance.randrange(9)} the" for word, field in [*uses.items()] * 60
+    ]
     comments = frame(spark, "body string", [(body,) for body in [*bodies, "", None]])
     terms = frame(spark, schemas.WATCH_TERMS, [("taxes", "% tax %"), ("taxes", "%duty%"), ("unheard", "%xyzzy%")])
     best = suggest_terms(comments, Watchlist(terms), top=1).select("topic", "term", "pattern")
@@ -245,8 +251,8 @@ def test_a_planted_bot_outscores_everyone_and_a_newcomer_is_not_suspected(spark,
     for number in range(200):
         asked = SUNDAY + timedelta(hours=number)
         rows.append({"id": f"q{number}", "author": f"asker{number}", "created_utc": asked, "body": "why?"})
-        answer = {"id": f"r{number}", "author": "HelperBot", "parent_id": f"t1_q{number}", "body": f"See page {number}."}
-        rows.append(answer | {"created_utc": asked + timedelta(seconds=3)})
+        answer = {"id": f"r{number}", "author": "HelperBot", "parent_id": f"t1_q{number}"}
+        rows.append(answer | {"created_utc": asked + timedelta(seconds=3), "body": f"See page {number}."})
     data = DataFolder(spark, awkward_dir)
     scores = automation_scores(data.comments.union(frame(spark, schemas.COMMENTS, rows)), data.history)
     ranked = scores.orderBy(F.desc("score")).collect()

@@ -11,7 +11,11 @@ from tests.comparison import tuples
 from tests.query_plans import plan_of
 from tests.small_forum import COMMENTS, HISTORY, REGISTRY
 
-TABLES = {"history": (schemas.HISTORY, HISTORY), "comments": (schemas.COMMENTS, COMMENTS), "registry": (schemas.REGISTRY, REGISTRY)}
+TABLES = {
+    "history": (schemas.HISTORY, HISTORY),
+    "comments": (schemas.COMMENTS, COMMENTS),
+    "registry": (schemas.REGISTRY, REGISTRY),
+}
 
 
 @pytest.fixture(scope="module")
@@ -67,7 +71,9 @@ def test_schedules_add_cell_by_cell(tables):
 
 def test_a_breakdown_of_966_comments(spark):
     sizes = [475, 76, 52, 47, 34, 34, 26, *[25] * 8, 22]
-    rows = [{"author": "Sam", "subreddit": f"s{i}", "id": f"{i}-{n}"} for i, size in enumerate(sizes) for n in range(size)]
+    rows = [
+        {"author": "Sam", "subreddit": f"s{i}", "id": f"{i}-{n}"} for i, size in enumerate(sizes) for n in range(size)
+    ]
     history = frame(spark, schemas.HISTORY, rows + rows[:50])
     top = tuples(profiles.user_breakdown(history, ["sAM"]).select("rank", "total", "percent_label"))[:7]
     assert [label for _, _, label in top] == ["49.2%", " 7.9%", " 5.4%", " 4.9%", " 3.5%", " 3.5%", " 2.7%"]
@@ -84,7 +90,7 @@ def test_one_authors_activity_is_read_from_one_folder(spark, paths, tmp_path):
 
 
 def test_user_stats_reports_on_the_updated_history_and_can_be_repeated(spark, paths, tmp_path):
-    listing = {"listing_id": 1, "id": "n1", "author": "BOB", "subreddit": "Art", "created_utc": epoch("2017-01-01 02:00")}
+    listing = {"listing_id": 1, "id": "n1", "author": "BOB", "subreddit": "Art", "created_utc": epoch("2017-01-01T02")}
     source = write_rows(tmp_path / "listings", schemas.HISTORY_LISTINGS, [listing])
     week = [int(slot in (2, 24 + 23, 5 * 24 + 8)) for slot in range(168)]
     for _ in range(2):
@@ -92,4 +98,5 @@ def test_user_stats_reports_on_the_updated_history_and_can_be_repeated(spark, pa
         assert tuples(summary) == [("bob", 2, "art", 1, week)]
         assert spark.read.parquet(paths["history"]).count() == len(HISTORY) + 1
     assert read_report(spark, str(tmp_path / "out/schedule")).count() == 7
-    assert tuples(read_report(spark, str(tmp_path / "out/breakdown")).select("subreddit", "rank")) == [("art", 1), ("news", 2)]
+    breakdown = read_report(spark, str(tmp_path / "out/breakdown"))
+    assert tuples(breakdown.select("subreddit", "rank")) == [("art", 1), ("news", 2)]

@@ -72,7 +72,8 @@ def test_medians_from_a_histogram_are_exact(spark):
 
 def test_overlaps_do_not_depend_on_the_tile_size(spark, awkward_dir):
     visits = DataFolder(spark, awkward_dir).history
-    assert tuples(shared_members(visits, "author", "subreddit", 3)) == tuples(shared_members(visits, "author", "subreddit"))
+    tiled, whole = (tuples(shared_members(visits, "author", "subreddit", side)) for side in (3, 256))
+    assert tiled == whole
 
 
 @pytest.mark.parametrize(("allowed_bytes", "is_broadcast"), [(loading.MAX_BROADCAST_BYTES, True), (100, False)])
@@ -84,7 +85,9 @@ def test_a_batch_is_broadcast_only_if_it_measures_small(spark, as_if_large, awkw
     assert tuples(known.distinct()) == [("c10",), ("c12",)]
 
 
-@pytest.mark.parametrize("name", ["trend_matrix", "stacked_term_trend", "watchlist_trend", "topic_spikes", "topic_spread"])
+@pytest.mark.parametrize(
+    "name", ["trend_matrix", "stacked_term_trend", "watchlist_trend", "topic_spikes", "topic_spread"]
+)
 def test_a_trend_reads_and_lowercases_each_body_once_in_the_jvm(spark, awkward_dir, name):
     plan = plan_of(PLANS[name](spark, str(awkward_dir)))
     assert len(re.findall(r"ReadSchema: .*body", plan)) == 1

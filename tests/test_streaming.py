@@ -1,6 +1,7 @@
 """Streaming jobs across batch boundaries, failures and restarts."""
 
 import json
+import time
 from dataclasses import replace
 from datetime import timedelta
 from itertools import count
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from hubbub.jobs import comment_loader
 from hubbub.session import settings
 from hubbub.sources import schemas
-from hubbub.streaming import ingest, monitors, tallies
+from hubbub.streaming import first_deliveries, ingest, monitors, tallies
 from hubbub.streaming.feed import Feed, append_to_table, close_feed, comment_stream, dedupe_stream
 from hubbub.streaming.results import ResultTable
 from tests.builders import at, epoch, frame, write_rows
@@ -98,6 +99,18 @@ def test_cheap_deduplication_keeps_late_comments(spark, feed, output):
     assert ids_in(spark, output) == ["a", "late"]
 
 
+def test_replays_are_recognized_after_their_ids_were_bundled(spark, feed):
+    for number, names in enumerate(["ab", "bc", "ad", "ce", "abcdef"]):
+        land(feed, *(delivery(name, number) for name in names))
+        time.sleep(0.02)
+    passed = []
+    with patch.object(first_deliveries, "BATCHES_PER_BUNDLE", 2):
+        first_deliveries.for_first_deliveries(
+            spark, replace(feed, files_per_batch=1), "firsts", [], lambda rows, _: passed.append(rows.collect())
+        )
+    assert ["".join(sorted(row.id for row in batch)) for batch in passed] == ["ab", "c", "d", "e", "f"]
+
+
 def test_a_late_comment_corrects_its_hour_and_a_replayed_batch_does_not(spark, feed, output, tmp_path):
     terms = write_rows(tmp_path / "terms", schemas.WATCH_TERMS, [{"topic": "tax", "pattern": "%tax%"}])
     land(feed, delivery("a", 0, body="TAX"), delivery("b", 1, body="nothing"), delivery("b", 2, body="tax"))
@@ -162,7 +175,7 @@ def test_replies_wait_exactly_a_day_for_their_parents(spark, feed, output):
     day = 24 * 60
     land(feed, delivery("parent", 0), delivery("early", 0, parent_id="t1_slow"))
     monitors.pair_replies(spark, feed, output, salts=2)
-    answers = (delivery(name, arrival, parent_id="t1_parent") for name, arrival in [("just", day), ("over", day + 0.001)])
+    answers = delivery("just", day, parent_id="t1_parent"), delivery("over", day + 0.001, parent_id="t1_parent")
     land(feed, *answers, delivery("slow", day, author=None), delivery("last", 9 * day))
     assert rows_in_state(monitors.pair_replies(spark, feed, output, salts=2)) == 2
     assert tuples(spark.read.parquet(output)) == [

@@ -30,7 +30,9 @@ def comments(spark):
         pytest.param([CIA, FBI], FOUR_DAYS, [1, 1, 0, 1], [0, 1, 0, 0], id="two hits count once"),
         pytest.param(["% CIA %"], FOUR_DAYS, [0] * 4, [0] * 4, id="capitals never match"),
         pytest.param([CIA], Periods.parse("20170108000000", "20170101000000", "week"), [1, 1], [0, 1], id="reversed"),
-        pytest.param([CIA], Periods.parse("20170101000000", "20170108000000", "week", True), [1, 2], [1, 0], id="compat"),
+        pytest.param(
+            [CIA], Periods.parse("20170101000000", "20170108000000", "week", compat=True), [1, 2], [1, 0], id="compat"
+        ),
         pytest.param([CIA], Periods.parse("20170102120000", "20170102130000", "day"), [1], [1], id="whole day counts"),
         pytest.param([CIA], Periods.parse("20170102093000", "20170102110000", "hour"), [0, 0], [0, 0], id="first hour"),
         pytest.param([CIA], Periods.parse("20170102080000", "20170102090000", "hour"), [0, 1], [0, 1], id="last hour"),
@@ -48,7 +50,8 @@ def test_community_trend(comments, patterns, periods, news, tech):
 def test_terms_stack_in_the_order_given(comments):
     trend = trends.term_trend(comments, ["news"], [FBI, CIA], FOUR_DAYS)
     stacked = trends.stack_series(trend, ["period"], "term_position").where("period_position = 2")
-    assert tuples(stacked.select("term", "period", "bottom", "top")) == [("cia", "20170102", 1, 2), ("fbi", "20170102", 0, 1)]
+    segments = tuples(stacked.select("term", "period", "bottom", "top"))
+    assert segments == [("cia", "20170102", 1, 2), ("fbi", "20170102", 0, 1)]
 
 
 def test_a_matrix_has_a_column_for_every_period(comments):
@@ -59,7 +62,12 @@ def test_a_matrix_has_a_column_for_every_period(comments):
 
 def test_axes_list_series_as_given_and_periods_ascending(spark):
     axes = trends.trend_axes(spark, ["tech", "news", "tech"], Periods.parse("20170101000000", "20170102000000", "week"))
-    assert tuples(axes) == [("period", 1, "201652"), ("period", 2, "201701"), ("series", 1, "tech"), ("series", 2, "news")]
+    assert tuples(axes) == [
+        ("period", 1, "201652"),
+        ("period", 2, "201701"),
+        ("series", 1, "tech"),
+        ("series", 2, "news"),
+    ]
 
 
 def test_the_spine_holds_the_whole_hours_of_a_range(spark):
@@ -71,7 +79,8 @@ def test_the_spine_holds_the_whole_hours_of_a_range(spark):
 @pytest.mark.parametrize(("grain", "compat"), [*((grain, False) for grain in GRAINS), ("week", True)])
 def test_periods_are_those_of_the_hourly_spine(spark, grain, compat):
     periods = Periods.parse("20161130233000", "20190101003000", grain, compat)
-    assert spark.range(1).select(periods.keys()).first()[0] == [key for (key,) in tuples(periods_in_range(spark, periods))]
+    from_spine = [key for (key,) in tuples(periods_in_range(spark, periods))]
+    assert spark.range(1).select(periods.keys()).first()[0] == from_spine
 
 
 def test_a_report_lists_silent_communities_and_is_replaced_by_the_next(spark, comments, tmp_path):

@@ -25,7 +25,8 @@ def target(tmp_path) -> str:
 
 
 def deliveries(folder, *rows: dict) -> str:
-    landed = [{"delivery_id": n, "arrived_at": at("2018-01-01"), "subreddit": "news"} | row for n, row in enumerate(rows)]
+    usual = {"arrived_at": at("2018-01-01"), "subreddit": "news"}
+    landed = [{"delivery_id": n} | usual | row for n, row in enumerate(rows)]
     return write_rows(folder, schemas.COMMENT_FEED, landed)
 
 
@@ -82,7 +83,8 @@ def test_edits_rewrite_only_their_buckets_and_can_empty_one(spark, target, tmp_p
     feed = deliveries(tmp_path / "feed", {"id": "a000001", "body": "new"}, {"id": "b000001", "body": "[removed]"})
     for _ in range(2):
         merges.merge_comment_edits(spark, feed, target)
-        assert tuples(merges.texts_table(spark, target).read().drop("bucket")) == [("a000001", "new"), ("c000001", "old")]
+        texts = merges.texts_table(spark, target).read().drop("bucket")
+        assert tuples(texts) == [("a000001", "new"), ("c000001", "old")]
     assert versions(spark, target) == [0, 1]
     assert len(files.partition_values(spark, f"{target}/version=1", "bucket")) == 2
 
