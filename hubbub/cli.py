@@ -28,6 +28,7 @@ JOBS = (
     loads.screen_comments,
     trends.report_community_trend,
     trends.report_term_trend,
+    trends.report_stacked_terms,
     trends.report_search_trend,
     profiles.report_user_schedule,
     profiles.report_user_breakdown,
@@ -48,6 +49,7 @@ JOBS = (
     ingest.ingest_stream,
     tallies.track_topics,
     tallies.track_schedules,
+    monitors.count_comments,
     monitors.flag_hot_threads,
     monitors.detect_bursts,
     monitors.pair_replies,

@@ -48,7 +48,7 @@ class CommentLoader:
         def judge() -> DataFrame:
             return classify(cleaned_rows(), stored, self.order, schemas.COMMENT_LIMITS)
 
-        with files.write_ahead(self.spark, f"{self.log}/_journal-{batch}", judge) as (classified, repeated):
+        with files.write_ahead(self.spark, self.log, batch, judge) as (classified, repeated):
             inserted = with_status(classified, "inserted")
             missing = new_rows(inserted, stored) if repeated else inserted
             counts = load_summary(classified, ["subreddit"], extra_figures)

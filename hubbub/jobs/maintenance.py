@@ -9,7 +9,7 @@ from hubbub.functions.times import month_label
 from hubbub.operators.copies import best_copies
 from hubbub.operators.selection import name_table
 from hubbub.operators.trends import community_series, union_series
-from hubbub.sources import schemas
+from hubbub.sources import files, schemas
 from hubbub.sources.scratch import cached, materialize
 from hubbub.sources.tables import read_or_empty, read_table, scan_comments, scan_community_tables, write_clustered
 from hubbub.sources.versions import new_version
@@ -32,7 +32,7 @@ def add_to_registry(comments: DataFrame, registry: str) -> None:
     missing = community_series(comments).join(_registered(comments.sparkSession, registry), "subreddit", "left_anti")
     with cached(missing) as size:
         if size:
-            missing.hint("rebalance").write.mode("append").parquet(registry)
+            files.appender(missing.hint("rebalance")).parquet(registry)
 
 
 def consolidate_community_tables(spark: SparkSession, store: str, target: str) -> DataFrame:

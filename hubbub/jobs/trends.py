@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hubbub.functions.patterns import Search
 from hubbub.operators.periods import Periods
 from hubbub.operators.selection import Names
-from hubbub.operators.trends import community_trend, search_trend, stack_series, term_trend
+from hubbub.operators.trends import community_trend, search_trend, stack_series, term_labels, term_trend, trend_axes
 from hubbub.sources.tables import scan_comments
 from hubbub.sources.versions import write_report
 
@@ -43,19 +43,31 @@ def report_term_trend(
     communities: Names = None,
     compat: bool = False,
     zone: str = "UTC",
-    stacked: bool = False,
 ) -> DataFrame:
-    """Count the comments that match each of the patterns, per community and period.
-
-    ``stacked`` adds the axis positions and segment ends that a stacked bar chart needs.
-    """
+    """Count the comments that match each of the patterns, per community and period."""
     periods = Periods.parse(start, end, grain, compat, zone)
     trend = term_trend(*_scope(spark, comments, communities, periods), patterns, periods)
-    if stacked:
-        return write_report(stack_series(trend, ["subreddit", "period"], "term_position"), output)
     return write_report(trend.drop("term_position", "period_position"), output)
 
 
+def report_stacked_terms(
+    spark: SparkSession,
+    comments: str,
+    output: str,
+    patterns: Sequence[str],
+    grain: str,
+    start: str,
+    end: str,
+    communities: Names = None,
+    zone: str = "UTC",
+) -> DataFrame:
+    """Write a stacked bar chart of the patterns for each community, as its ``segments`` and ``axes``."""
+    periods = Periods.parse(start, end, grain, zone=zone)
+    trend = term_trend(*_scope(spark, comments, communities, periods), patterns, periods)
+    write_report(trend_axes(spark, term_labels(patterns), periods), f"{output}/axes")
+    return write_report(stack_series(trend, ["subreddit", "period"], "term_position"), f"{output}/segments")
+
+
 def report_search_trend(
     spark: SparkSession,
     comments: str,

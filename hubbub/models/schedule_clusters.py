@@ -36,7 +36,7 @@ def cluster_schedules(times: DataFrame, output: str, clusters: int = 4, min_comm
             break
 
     means = members.groupBy("cluster").agg(F.count("*").alias("authors"), F.expr(_MEAN_PROFILE).alias("mean"))
-    placed = members.join(write_report(means, f"{output}/mean_profiles"), "cluster")
+    placed = members.join(F.broadcast(write_report(means, f"{output}/mean_profiles")), "cluster")
     return placed.selectExpr("author", "comments", "cluster", f"sqrt({_squared_distance('mean')}) AS distance")
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hubbub.functions.columns import ColumnOrName
-from hubbub.functions.times import TimeRange, check_grain, local_time, period_key, time_literal
+from hubbub.functions.times import PLAUSIBLE_TIMES, TimeRange, check_grain, local_time, period_key, time_literal
 from hubbub.session import shuffle_partitions
 
 _HOUR = timedelta(hours=1)
@@ -34,8 +34,14 @@ class Periods:
 
     @classmethod
     def parse(cls, start: str, end: str, grain: str, compat: bool = False, zone: str = "UTC") -> "Periods":
-        """The periods between two ``yyyyMMddHHmmss`` times, given in either order."""
-        return cls(TimeRange.parse(start, end), grain, compat, zone)
+        """The periods between two ``yyyyMMddHHmmss`` times, given in either order.
+
+        Older charts also stop at the ends of the plausible years, so ``compat`` does the same.
+        """
+        span = TimeRange.parse(start, end)
+        if compat:
+            span = TimeRange(max(span.start, PLAUSIBLE_TIMES.start), min(span.end, PLAUSIBLE_TIMES.end))
+        return cls(span, grain, compat, zone)
 
     def key(self, moment: ColumnOrName) -> Column:
         """The label of the period in which a UTC time falls."""

@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hubbub.functions.text import parent_comment
-from hubbub.functions.times import PLAUSIBLE_TIMES, hour_number, hour_start
+from hubbub.functions.times import PLAUSIBLE_TIMES, hour_number, hour_start, month_label
+from hubbub.operators.copies import merged_comments
+from hubbub.operators.selection import filter_communities
 from hubbub.operators.skew import lookup
 
 
@@ -83,6 +85,37 @@ def integrity_audit(comments: DataFrame) -> DataFrame:
     )
 
 
+def missing_parents(comments: DataFrame) -> DataFrame:
+    """The comments known only from replies to them, with the thread in which to fetch each again."""
+    return (
+        orphaned_replies(comments)
+        .groupBy("parent")
+        .agg(
+            F.min(F.lower("subreddit")).alias("subreddit"),
+            F.min("link_id").alias("link_id"),
+            F.count_distinct("id").alias("replies"),
+            F.min("created_utc").alias("first_reply"),
+        )
+        .withColumnRenamed("parent", "id")
+    )
+
+
+def collector_recall(comments: DataFrame, history: DataFrame, registry: DataFrame) -> DataFrame:
+    """Per registered community and month, the share of comments that its collector caught.
+
+    Authors' histories are fetched independently of the communities, so they serve as a test sample:
+    ``recall`` is the share of the ``listed`` comments that were also ``caught``.
+    """
+    listed = filter_communities(merged_comments(history, "subreddit", "created_utc"), registry)
+    caught = comments.select("id", F.lit(True).alias("caught")).distinct()
+    return (
+        listed.join(caught, "id", "left")
+        .groupBy("subreddit", month_label("created_utc").alias("month"))
+        .agg(F.count("*").alias("listed"), F.count("caught").alias("caught"))
+        .withColumn("recall", F.col("caught") / F.col("listed"))
+    )
+
+
 def orphaned_replies(comments: DataFrame) -> DataFrame:
     """The rows that answer a comment, their ``parent``, which is stored nowhere in the table."""
     replies = comments.withColumn("parent", parent_comment()).where(F.col("parent").isNotNull())

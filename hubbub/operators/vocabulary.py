@@ -23,8 +23,11 @@ def word_uses(rows: DataFrame, group: str) -> DataFrame:
     """
     keys = [group, "id"]
     texts = rows.where(F.col("body").isNotNull()).select(*keys, "body")
-    merged = texts.groupBy(*keys).agg(F.min("body").alias("body"), F.max("body").alias("other"))
-    same = F.col("body") == F.col("other")
+    digest = F.xxhash64("body")
+    merged = texts.groupBy(*keys).agg(
+        F.min("body").alias("body"), F.min(digest).alias("least"), F.max(digest).alias("greatest")
+    )
+    same = (digest == F.col("least")) & (digest == F.col("greatest"))
     word = F.explode(F.array_distinct(words("body"))).alias("word")
     reworded = lookup(texts, merged.where(~same).select(*keys), keys, "left_semi")
     held = merged.where(same).select(group, word).union(reworded.select(*keys, word).distinct().drop("id"))

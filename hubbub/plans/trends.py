@@ -41,6 +41,13 @@ def community_trend_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def community_trend_local_days(spark: SparkSession, data_dir: str, *, zone: str = "America/Chicago") -> DataFrame:
+    """Daily mentions of one word in each community, with days as the clocks of a time zone divide them."""
+    return report_community_trend(
+        spark, *_paths(spark, data_dir), ["% zorvath %"], "day", YEAR_START, YEAR_END, zone=zone
+    )
+
+
 def term_trend_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily mentions of five terms, side by side within each community."""
     patterns = ["% zorvath %", "%quenlo%", "% o'drevan %", "%glim_9%", "% DASKEL %"]

@@ -5,7 +5,9 @@ from hubbub.plans.shared_sql import COMMUNITIES, REGISTERED
 _ZORVATH = "('zorvath', '% zorvath %')"
 
 
-def _trend(terms: str, label: str, first_hour: str, last_hour: str, communities: str = COMMUNITIES) -> str:
+def _trend(
+    terms: str, label: str, first_hour: str, last_hour: str, communities: str = COMMUNITIES, clock: str = "created_utc"
+) -> str:
     """Zero-filled counts for ``(term, pattern)`` rows, in the periods of the hours between two."""
     return f"""(
     WITH terms(term, pattern) AS (VALUES {terms}),
@@ -14,7 +16,7 @@ def _trend(terms: str, label: str, first_hour: str, last_hour: str, communities:
         FROM generate_series(TIMESTAMP '{first_hour}', TIMESTAMP '{last_hour}', INTERVAL 1 HOUR) hours(base)
     ),
     hits AS (
-        SELECT lower(subreddit) AS subreddit, term, strftime(created_utc, '{label}') AS period, id
+        SELECT lower(subreddit) AS subreddit, term, strftime({clock}, '{label}') AS period, id
         FROM community_comments JOIN terms ON lower(body) LIKE pattern
     )
     SELECT subreddit, term, period, count(DISTINCT id) AS count
@@ -43,6 +45,14 @@ COMMUNITY_TREND_HOURLY = "SELECT subreddit, period, count FROM " + _trend(
     "('zorvath', '%zorvath%')", "%Y%m%d%H", "2017-03-01 10:00:00", "2017-03-31 23:00:00"
 )
 
+COMMUNITY_TREND_LOCAL_DAYS = "SELECT subreddit, period, count FROM " + _trend(
+    _ZORVATH,
+    "%Y%m%d",
+    "2017-01-01 00:00:00",
+    "2017-12-31 23:00:00",
+    clock="timezone('America/Chicago', timezone('UTC', created_utc))",
+)
+
 TERM_TREND_DAILY = "SELECT subreddit, term, period, count FROM " + _trend(
     """('zorvath', '% zorvath %'), ('quenlo', '%quenlo%'), ('odrevan', '% o''drevan %'),
        ('glim_9', '%glim_9%'), ('DASKEL', '% DASKEL %')""",

@@ -57,3 +57,14 @@ def thread_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def comment_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per community: repeats, conflicting copies, missing parents and unusable times."""
     return quality.integrity_audit(DataFolder(spark, data_dir).comments)
+
+
+def missing_parent_comments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The comments that were answered but never collected: a work list for fetching them by id."""
+    return quality.missing_parents(DataFolder(spark, data_dir).comments)
+
+
+def collector_recall(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each community's comments its collector caught, judged by the authors' histories."""
+    data = DataFolder(spark, data_dir)
+    return quality.collector_recall(data.comments, data.history, data.table("community_registry"))

@@ -101,3 +101,21 @@ SELECT subreddit, sum(copies)::BIGINT AS row_count, count(*) AS ids, count(*) FI
        sum(untimed)::BIGINT AS null_times, sum(odd)::BIGINT AS odd_times
 FROM per_id GROUP BY subreddit
 """
+
+MISSING_PARENT_COMMENTS = """
+SELECT parent_id[4:] AS id, min(lower(subreddit)) AS subreddit, min(link_id) AS link_id,
+       count(DISTINCT reply.id) AS replies, min(created_utc) AS first_reply
+FROM community_comments reply
+WHERE starts_with(parent_id, 't1_') AND parent_id NOT IN (SELECT 't1_' || id FROM community_comments)
+GROUP BY parent_id
+"""
+
+COLLECTOR_RECALL = f"""
+SELECT subreddit, coalesce(strftime(created_utc, '%Y%m'), 'unknown') AS month, count(*) AS listed,
+       count(*) FILTER (is_stored) AS caught, caught / listed AS recall
+FROM (
+    SELECT id IN (SELECT id FROM community_comments) AS is_stored, min(lower(subreddit)) AS subreddit,
+           min(created_utc) AS created_utc
+    FROM user_comments GROUP BY id
+) WHERE subreddit IN {REGISTERED} GROUP BY 1, 2
+"""

@@ -13,6 +13,8 @@ SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Jobs that repeat a few dozen stages per batch or iteration outgrow the default of 100.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression makes planning much slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -1,11 +1,12 @@
 """Folders on any file system that Spark can reach, and writes that appear in one step."""
 
 import posixpath
+import secrets
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import closing, contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -14,6 +15,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def has_content(spark: SparkSession, path: str) -> bool:
+    """Whether a folder is there and holds anything."""
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location) and len(file_system.listStatus(location)) > 0
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents, unless they exist."""
     file_system, location = _locate(spark, path)
@@ -37,23 +44,25 @@ def partition_values(spark: SparkSession, path: str, name: str) -> list[str]:
 
 
 @contextmanager
-def staged(spark: SparkSession, path: str) -> Iterator[str]:
+def staged(spark: SparkSession, path: str, replace: bool = False) -> Iterator[str]:
     """Yield a hidden folder to fill, which becomes ``path`` by one rename if the block succeeds.
 
-    Readers see all of the content or none, provided that the file system renames folders
-    atomically. If the block fails, the hidden folder is removed and ``path`` is never touched.
+    Readers see all of the content or none, provided that the file system renames folders atomically.
+    If the block fails, the hidden folder is removed and ``path`` is never touched. With ``replace``,
+    whatever was at ``path`` is kept beside it under a name that starts with ``_replaced``.
     """
-    hidden = f"{posixpath.dirname(path)}/_staging-{uuid.uuid4().hex}"
-    file_system, source = _locate(spark, hidden)
-    _, destination = _locate(spark, path)
+    parent, name = posixpath.split(path.rstrip("/"))
+    hidden = posixpath.join(parent, f"_staging-{uuid.uuid4().hex}")
     try:
         yield hidden
-        if file_system.exists(destination):
-            raise FileExistsError(f"{path} was written by another run in the meantime")
-        if not file_system.rename(source, destination):
-            raise OSError(f"could not rename {hidden} to {path}")
+        if exists(spark, path):
+            if not replace:
+                raise FileExistsError(f"{path} was written by another run in the meantime")
+            _rename(spark, path, posixpath.join(parent, f"_replaced-{name}-{uuid.uuid4().hex}"))
+        _rename(spark, hidden, path)
     except BaseException:
-        file_system.delete(source, True)
+        file_system, location = _locate(spark, hidden)
+        file_system.delete(location, True)
         raise
 
 
@@ -64,19 +73,32 @@ def write_once(rows: DataFrame, path: str) -> None:
             rows.write.parquet(hidden)
 
 
+def appender(rows: DataFrame) -> DataFrameWriter:
+    """A writer that appends just these rows.
+
+    Hadoop's committer publishes all finished tasks that it finds under its attempt number, including
+    those of an application that was killed. A number of its own keeps their rows from coming along.
+    """
+    return rows.write.mode("append").option("mapreduce.job.application.attempt.id", secrets.randbits(30) + 1)
+
+
 @contextmanager
-def write_ahead(spark: SparkSession, path: str, compute: Callable[[], DataFrame]) -> Iterator[tuple[DataFrame, bool]]:
-    """Save rows before acting on them. Yields them, and whether they stem from an interrupted attempt.
+def write_ahead(
+    spark: SparkSession, folder: str, step: int, compute: Callable[[], DataFrame]
+) -> Iterator[tuple[DataFrame, bool]]:
+    """Journal a step's rows before acting on them. Yields them, and whether an earlier attempt saved them.
 
-    Rows saved by this call are removed once the block succeeds, and kept for the next attempt if not.
+    A journal that this call wrote is removed once the block succeeds, and kept for the next attempt if not.
     """
-    if exists(spark, path):
-        yield spark.read.parquet(path), True
+    journal = f"{folder}/_journal-{step}"
+    if exists(spark, journal):
+        yield spark.read.parquet(f"{journal}/rows"), True
         return
     rows = compute()
-    write_once(rows, path)
-    yield spark.read.schema(rows.schema).parquet(path), False
-    file_system, location = _locate(spark, path)
+    with staged(spark, journal) as hidden:
+        rows.write.parquet(f"{hidden}/rows")
+    yield spark.read.schema(rows.schema).parquet(f"{journal}/rows"), False
+    file_system, location = _locate(spark, journal)
     file_system.delete(location, True)
 
 
@@ -94,6 +116,12 @@ def read_text(spark: SparkSession, path: str) -> str:
         return bytes(stream.readAllBytes()).decode()
 
 
+def _rename(spark: SparkSession, path: str, new_path: str) -> None:
+    file_system, source = _locate(spark, path)
+    if not file_system.rename(source, _locate(spark, new_path)[1]):
+        raise OSError(f"could not rename {path} to {new_path}")
+
+
 def _locate(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -15,4 +15,4 @@ def set_aside(rows: DataFrame, path: str, keys: Sequence[str]) -> None:
             return
         present = spark.read.schema(rows.select(*keys).schema).parquet(path)
         rows = rows.join(present, list(keys), "left_anti").select(*rows.columns)
-    rows.hint("rebalance").write.mode("append").parquet(path)
+    files.appender(rows.hint("rebalance")).parquet(path)

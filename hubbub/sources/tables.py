@@ -91,7 +91,7 @@ def append_history(rows: DataFrame, path: str) -> None:
     """Append to the history table, all or nothing: a load is one folder that appears in one step."""
     rows = rows.select(*schemas.HISTORY.names)
     if _is_plain_folder(rows, path, "load"):
-        rows.write.mode("append").parquet(path)
+        files.appender(rows).parquet(path)
     else:
         files.write_once(rows, f"{path}/load={uuid.uuid4()}")
 
@@ -99,10 +99,10 @@ def append_history(rows: DataFrame, path: str) -> None:
 def _append_by_month(rows: DataFrame, path: str) -> None:
     folder = current_folder(rows.sparkSession, path)
     if _is_plain_folder(rows, folder, "month"):
-        rows.hint("rebalance").write.mode("append").parquet(folder)
+        files.appender(rows.hint("rebalance")).parquet(folder)
         return
     balanced = _with_layout(rows).hint("rebalance", "month").sortWithinPartitions(*_SORT_ORDER)
-    balanced.write.mode("append").partitionBy("month").parquet(folder)
+    files.appender(balanced).partitionBy("month").parquet(folder)
 
 
 def _with_layout(rows: DataFrame) -> DataFrame:

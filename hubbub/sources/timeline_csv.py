@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hubbub.sources import files
 from hubbub.sources.schemas import EPOCH, INT, TEXT, struct
 
 TIMELINE = struct(
@@ -33,12 +34,14 @@ _DIALECT = {
 def write_timeline_csv(tweets: DataFrame, path: str) -> None:
     """Replace the folder's content with CSV files that have a header and quote only where needed.
 
-    Epochs are written as plain decimals such as ``1483228800.0``, never with an exponent.
+    Epochs are written as plain decimals such as ``1483228800.0``, never with an exponent. A failed
+    export leaves the last one in place.
     """
     digits = F.col("created_at_utc").cast("decimal(18,6)").cast("string")
     plain = tweets.withColumn("created_at_utc", F.regexp_replace(digits, "0{1,5}$", ""))
     headed = plain.select(*TIMELINE.names).withColumnsRenamed(HEADINGS)
-    headed.write.mode("overwrite").options(**_DIALECT, emptyValue="").csv(path)
+    with files.staged(tweets.sparkSession, path, replace=True) as folder:
+        headed.write.options(**_DIALECT, emptyValue="").csv(folder)
 
 
 def read_timeline_csv(spark: SparkSession, path: str) -> DataFrame:

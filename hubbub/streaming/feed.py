@@ -68,7 +68,7 @@ def dedupe_stream(stream: DataFrame, horizon: str) -> DataFrame:
     delivery, however long ago it came, use :mod:`hubbub.streaming.first_deliveries` instead.
     """
     identified = stream.where(F.col("id").isNotNull())
-    return with_clock(identified, horizon).dropDuplicatesWithinWatermark(["id"]).drop("clock")
+    return with_clock(identified, horizon).dropDuplicatesWithinWatermark(["id"])
 
 
 def with_heartbeats(stream: DataFrame, feed: Feed) -> DataFrame:
@@ -86,7 +86,7 @@ def close_feed(spark: SparkSession, feed: Feed) -> None:
     """
     landed = read_landed(spark, feed.landing, schemas.COMMENT_FEED, feed.source_format)
     beat = landed.selectExpr("max(arrived_at) + INTERVAL 1 DAY AS arrived_at").dropna()
-    beat.write.mode("append").parquet(_heartbeats(feed))
+    files.appender(beat).parquet(_heartbeats(feed))
 
 
 def for_each_batch(
@@ -111,11 +111,15 @@ def append_to_table(
     return _run(stream.sparkSession, stream.writeStream.format("parquet").option("path", output), feed, name, tuning)
 
 
-def check_output(spark: SparkSession, feed: Feed, name: str, output: str) -> None:
-    """Refuse a result table from another checkpoint, whose batch numbers would mask the new ones."""
-    if files.exists(spark, output) and not files.exists(spark, f"{feed.checkpoint}/{name}"):
-        raise ValueError(f"{output} was not written from the checkpoint {feed.checkpoint}; use a new folder")
-    files.make_folder(spark, f"{feed.checkpoint}/{name}")
+def claim_output(spark: SparkSession, feed: Feed, name: str, output: str) -> None:
+    """Tie a result table to a checkpoint for good, since the table relies on its batch numbers."""
+    claim = f"{feed.checkpoint}/{name}.output"
+    if not files.exists(spark, claim):
+        if files.has_content(spark, output) or files.exists(spark, f"{feed.checkpoint}/{name}"):
+            raise ValueError(f"{output} was not written from the checkpoint {feed.checkpoint}; start both afresh")
+        files.write_text(spark, claim, output)
+    elif (claimed := files.read_text(spark, claim)) != output:
+        raise ValueError(f"the checkpoint {feed.checkpoint} belongs to {claimed}, not to {output}")
 
 
 def replay(deliveries: DataFrame, landing: str, polls: int) -> Iterator[bool]:
@@ -129,7 +133,7 @@ def replay(deliveries: DataFrame, landing: str, polls: int) -> Iterator[bool]:
     for low, high in pairwise([None, *cuts, None]):
         part = deliveries if low is None else deliveries.where(arrival > low)
         part = part if high is None else part.where(arrival <= high)
-        part.write.mode("append").parquet(landing)
+        files.appender(part).parquet(landing)
         yield high is None
 
 

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from hubbub.jobs.comment_loader import CommentLoader
 from hubbub.operators.cleaning import normalize_comments
-from hubbub.streaming.feed import ARRIVAL_ORDER, Feed, check_output, comment_stream, for_each_batch
+from hubbub.streaming.feed import ARRIVAL_ORDER, Feed, claim_output, comment_stream, for_each_batch
 from hubbub.streaming.results import ResultTable
 
 _QUERY = "ingest"
@@ -28,7 +28,7 @@ def ingest_stream(
     ``counts``, the running totals per community are published there after every batch.
     """
     if counts:
-        check_output(spark, feed, _QUERY, counts)
+        claim_output(spark, feed, _QUERY, counts)
 
     def append_stream(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession

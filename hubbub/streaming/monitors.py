@@ -13,9 +13,10 @@ from hubbub.sources.tables import read_table
 from hubbub.streaming.feed import (
     Feed,
     append_to_table,
-    check_output,
+    claim_output,
     clock_time,
     comment_stream,
+    dedupe_stream,
     for_each_batch,
     with_clock,
     with_heartbeats,
@@ -35,6 +36,32 @@ _MERGE_BEFORE_SHUFFLE = {"spark.sql.streaming.sessionWindow.merge.sessions.in.lo
 _FOLLOW_LEADING_WATERMARK = {"spark.sql.streaming.multipleWatermarkPolicy": "max"}
 
 
+def comment_volume(spark: SparkSession, path: str) -> ResultTable:
+    """The comments that arrived for each community in each hour."""
+    schema = "subreddit string, hour_start timestamp_ntz, comments long"
+    return ResultTable(spark, path, schema, ["subreddit", "hour_start"])
+
+
+def count_comments(spark: SparkSession, feed: Feed, output: str, horizon: str = "7 days") -> list[StreamingQuery]:
+    """Keep each community's arrivals per hour for a live display, without consulting any table.
+
+    Replays within the ``horizon`` count once, in the hour of any one of their deliveries.
+    """
+    claim_output(spark, feed, "volume", output)
+    hourly = (
+        dedupe_stream(comment_stream(spark, feed), horizon)
+        .groupBy(F.lower("subreddit").alias("subreddit"), F.window("clock", "1 hour"))
+        .agg(F.count("*").alias("comments"))
+        .select("subreddit", clock_time(F.col("window.start")).alias("hour_start"), "comments")
+    )
+
+    def publish(changed: DataFrame, batch_id: int) -> None:
+        with cached(changed):
+            comment_volume(changed.sparkSession, output).update(batch_id, changed)
+
+    return [for_each_batch(hourly, feed, "volume", publish, mode="update")]
+
+
 def hot_threads(spark: SparkSession, path: str) -> ResultTable:
     """The windows in which a thread drew many comments."""
     schema = "link_id string, window_start timestamp_ntz, comments long, title string"
@@ -51,7 +78,7 @@ def flag_hot_threads(
     slide: str = "15 minutes",
 ) -> list[StreamingQuery]:
     """Flag each sliding window in which a thread gets ``min_comments``, as soon as it does."""
-    check_output(spark, feed, "windows", output)
+    claim_output(spark, feed, "windows", output)
     intake, comments = first_delivery_stream(spark, feed, ["link_id"])
     flagged = (
         with_clock(comments.where(F.col("link_id").isNotNull()), feed.disorder)
@@ -86,7 +113,7 @@ def detect_bursts(
     A bot's burst may never end, so the state holds only its ends and its count. Its threads are
     counted afterwards from the batches it spans. :func:`close_feed` ends the bursts still open.
     """
-    check_output(spark, feed, "bursts", output)
+    claim_output(spark, feed, "bursts", output)
     intake, comments = first_delivery_stream(spark, feed, ["author", "link_id"])
     posts = comments.select(author_key().alias("author"), "arrived_at", "batch").dropna()
     bursts = (
@@ -121,7 +148,7 @@ def pair_replies(
 
     The replies to one comment are spread over ``salts`` tasks, each with its own copy of that comment.
     """
-    check_output(spark, feed, "pairs", output)
+    claim_output(spark, feed, "pairs", output)
     intake, comments = first_delivery_stream(spark, feed, ["parent_id", "author"])
     answers = comments.withColumn("parent_comment", parent_comment()).where(F.col("parent_comment") != F.col("id"))
     replies = with_clock(answers, feed.disorder).select(
@@ -153,7 +180,7 @@ def monitor_feed(spark: SparkSession, feed: Feed, output: str) -> list[Streaming
     hour before. So each id is summed up over windows of those two hours, and then forgotten.
     :func:`close_feed` finishes the last hour.
     """
-    check_output(spark, feed, "health", output)
+    claim_output(spark, feed, "health", output)
     lag = seconds_between(from_epoch("created_utc"), "arrived_at")
     deliveries = comment_stream(spark, feed).select("delivery_id", "arrived_at", "id", lag.alias("lag"))
     windowed = with_clock(with_heartbeats(deliveries, feed), feed.disorder).select(

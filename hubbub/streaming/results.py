@@ -27,9 +27,10 @@ class ResultTable:
     merge: Callable[[str], Column] = F.max
     fold_every: int = 50
 
-    def start_from(self, rows: DataFrame) -> None:
-        """Set the content before the first batch, unless that was done."""
-        files.write_once(rows, f"{self.path}/version=0")
+    @property
+    def starting_folder(self) -> str:
+        """Where the table's content before the first batch is, if it has any."""
+        return f"{self.path}/version=0"
 
     def update(self, batch_id: int, rows: DataFrame) -> None:
         """Merge in the rows of one batch."""

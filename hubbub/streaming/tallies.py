@@ -15,10 +15,12 @@ from hubbub.operators.profiles import count_by_dow_hour
 from hubbub.operators.watchlist import Watchlist
 from hubbub.sources import files, schemas
 from hubbub.sources.tables import read_table, scan_comments
-from hubbub.streaming.feed import Feed, check_output
+from hubbub.streaming.feed import Feed, claim_output
 from hubbub.streaming.first_deliveries import for_first_deliveries
 from hubbub.streaming.results import ResultTable
 
+_STARTING_IDS = "_counted/ids"
+
 
 def topic_counts(spark: SparkSession, path: str) -> ResultTable:
     """The comments that mention each topic, per community and hour."""
@@ -28,7 +30,7 @@ def topic_counts(spark: SparkSession, path: str) -> ResultTable:
 
 def track_topics(spark: SparkSession, feed: Feed, watch_terms: str, output: str) -> list[StreamingQuery]:
     """Keep hourly mention counts of the watched topics, upserting the changed hours after each batch."""
-    check_output(spark, feed, "topics", output)
+    claim_output(spark, feed, "topics", output)
     watchlist = Watchlist(read_table(spark, watch_terms, schemas.WATCH_TERMS))
 
     def upsert(comments: DataFrame, batch_id: int) -> None:
@@ -56,20 +58,20 @@ def track_schedules(spark: SparkSession, feed: Feed, comments: str, output: str)
     The ids stored at the start are set down with the counts. Asking the live table instead would lose
     the comments that the ingest job happens to store before this one sees them.
     """
-    check_output(spark, feed, "schedules", output)
-    starting_ids = f"{output}/starting_ids"
-    if not files.exists(spark, output):
+    claim_output(spark, feed, "schedules", output)
+    start = author_schedules(spark, output).starting_folder
+    if not files.exists(spark, start):
         stored = scan_comments(spark, comments)
         times = stored.groupBy(author_key(strip_nul("author")).alias("author"), "id").agg(
             F.min("created_utc").alias("created_utc")
         )
-        with files.staged(spark, output) as folder:
-            stored.select("id").write.parquet(f"{folder}/starting_ids")
-            author_schedules(spark, folder).start_from(_cells(times, from_feed=False))
+        with files.staged(spark, start) as folder:
+            _cells(times, from_feed=False).write.parquet(folder)
+            stored.select("id").write.parquet(f"{folder}/{_STARTING_IDS}")
 
     def merge(arrivals: DataFrame, batch_id: int) -> None:
         session = arrivals.sparkSession
-        added = new_rows(arrivals, session.read.schema("id string").parquet(starting_ids))
+        added = new_rows(arrivals, session.read.schema("id string").parquet(f"{start}/{_STARTING_IDS}"))
         cells = _cells(added.withColumn("author", author_key()), from_feed=True)
         author_schedules(session, output).update(batch_id, cells)
 

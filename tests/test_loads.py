@@ -84,7 +84,7 @@ def test_a_stopped_run_keeps_its_batches_when_more_documents_land(spark, run_bac
 
 def test_a_batch_repeated_after_a_crash_is_neither_stored_nor_counted_twice(spark, run_backfill, tmp_path):
     land(tmp_path / "docs", thread(node("a"), node("k1"), node(None)))
-    with patch.object(comment_loader, "load_summary", side_effect=OSError), pytest.raises(OSError):
+    with patch.object(comment_loader, "set_aside", side_effect=OSError), pytest.raises(OSError):
         run_backfill()
     assert ids_in(spark, tmp_path / "comments") == ["a", "k1"]
     assert tuples(run_backfill()) == [(1, "news", 1, 1, 1)]
@@ -92,6 +92,13 @@ def test_a_batch_repeated_after_a_crash_is_neither_stored_nor_counted_twice(spar
     assert ids_in(spark, tmp_path / "quarantine/comments") == [None]
 
 
+def test_an_append_does_not_publish_what_a_killed_run_left_behind(spark, tmp_path):
+    left_behind = tmp_path / "_temporary/0/task_202401010000000000_0001_m_000000/month=unknown"
+    write_rows(left_behind, schemas.COMMENTS, [{"id": "a"}])
+    tables.append_comments(frame(spark, schemas.COMMENTS, [{"id": "a"}]), str(tmp_path))
+    assert ids_in(spark, tmp_path) == ["a"]
+
+
 def test_threads_nest_without_limit(spark):
     levels = 12_000
     doc = '{"subreddit": "deep", "comments": [' + '{"id": "x", "replies": [' * levels + "]}" * (levels + 1)

@@ -13,13 +13,14 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from hubbub.jobs import comment_loader
+from hubbub.plans import live
 from hubbub.session import settings
 from hubbub.sources import schemas
 from hubbub.streaming import first_deliveries, ingest, monitors, tallies
 from hubbub.streaming.feed import Feed, append_to_table, close_feed, comment_stream, dedupe_stream
 from hubbub.streaming.results import ResultTable
 from tests.builders import at, epoch, frame, write_rows
-from tests.comparison import tuples
+from tests.comparison import connect, tuples
 
 # The clocks of the test session's time zone go forward during the following day.
 START = at("2018-03-10 12:00")
@@ -70,7 +71,7 @@ def test_ingest_stores_each_id_once_through_a_crash_and_a_new_checkpoint(spark,
     assert tuples(ingest.stream_counts(spark, counts).read()) == [("news", 1, 1, 1, minute(31))]
 
     land(feed, delivery("b", 60), delivery("a", 9000), delivery("late", 9001, created_utc=epoch("2016-01-01")))
-    with patch.object(comment_loader, "load_summary", side_effect=OSError), pytest.raises(StreamingQueryException):
+    with patch.object(comment_loader, "set_aside", side_effect=OSError), pytest.raises(StreamingQueryException):
         ingest.ingest_stream(spark, feed, *paths, counts)
     assert rows_in_state(ingest.ingest_stream(spark, feed, *paths, counts)) == 0
     assert tuples(ingest.stream_counts(spark, counts).read()) == [("news", 3, 2, 1, minute(9001))]
@@ -80,8 +81,8 @@ def test_ingest_stores_each_id_once_through_a_crash_and_a_new_checkpoint(spark,
 
 
 def test_a_running_ingest_picks_up_json_files_of_its_communities(spark, feed, output, tmp_path):
-    live = replace(feed, communities=["NEWS"], source_format="json", interval="100 milliseconds")
-    (query,) = ingest.ingest_stream(spark, live, output, str(tmp_path / "quarantine"))
+    polling = replace(feed, communities=["NEWS"], source_format="json", interval="100 milliseconds")
+    (query,) = ingest.ingest_stream(spark, polling, output, str(tmp_path / "quarantine"))
     try:
         for name, community in [("elsewhere", "tech"), ("wanted", "news")]:
             (tmp_path / name).write_text(json.dumps(delivery(name, 0, subreddit=community), default=str))
@@ -99,6 +100,15 @@ def test_cheap_deduplication_keeps_late_comments(spark, feed, output):
     assert ids_in(spark, output) == ["a", "late"]
 
 
+def test_live_volume_counts_each_comment_in_an_hour_in_which_it_arrived(spark, awkward_dir):
+    volume = tuples(live.stream_comment_volume(spark, str(awkward_dir), polls=3))
+    places = "SELECT list(DISTINCT (lower(subreddit), date_trunc('hour', arrived_at))) FROM comment_feed"
+    arrivals = [cells for (cells,) in connect(awkward_dir).sql(f"{places} WHERE id NOT NULL GROUP BY id").fetchall()]
+    assert sum(comments for *_, comments in volume) == len(arrivals)
+    for community, hour, comments in volume:
+        assert arrivals.count([(community, hour)]) <= comments <= sum((community, hour) in cells for cells in arrivals)
+
+
 def test_replays_are_recognized_after_their_ids_were_bundled(spark, feed):
     for number, names in enumerate(["ab", "bc", "ad", "ce", "abcdef"]):
         land(feed, *(delivery(name, number) for name in names))
@@ -143,7 +153,7 @@ def test_schedules_count_a_comment_that_the_ingest_job_stored_first(spark, feed,
 
 def test_a_result_table_reads_the_same_after_folding(spark, output):
     table = ResultTable(spark, output, "key string, total long", ["key"], merge=F.sum, fold_every=2)
-    table.start_from(frame(spark, table.schema, [("a", 100)]))
+    frame(spark, table.schema, [("a", 100)]).write.parquet(table.starting_folder)
     for batch_id in (0, 1, 1, 2):
         table.update(batch_id, frame(spark, table.schema, [("a", 1), (str(batch_id), 5)]).coalesce(1))
     assert tuples(table.read()) == [("0", 5), ("1", 5), ("2", 5), ("a", 103)]
