@@ -8,7 +8,6 @@ matches, and ``% word %`` misses the word at the start of a text or beside punct
 import operator
 import re
 from collections.abc import Mapping, Sequence
-from functools import reduce
 
 from pyspark.sql import Column
 
@@ -50,7 +49,12 @@ def match_search(text: Column, search: Search) -> Column:
         raise ValueError(f"a search combines terms with 'and', 'or' or 'not'; got {connective!r}")
     if not isinstance(operands, (list, tuple)) or not operands:
         raise ValueError(f"{connective!r} takes a list of at least one search; got {operands!r}")
-    return reduce(_CONNECTIVES[connective], (match_search(text, operand) for operand in operands))
+    if len(operands) == 1:
+        return match_search(text, operands[0])
+    # Halving keeps the expression shallow, however long the list.
+    middle = len(operands) // 2
+    halves = (match_search(text, {connective: half}) for half in (operands[:middle], operands[middle:]))
+    return _CONNECTIVES[connective](*halves)
 
 
 def term_label(pattern: str) -> str:

@@ -1,7 +1,6 @@
 """Types of authors by the hours of the day in which they post."""
 
 import json
-import math
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -10,7 +9,9 @@ from hubbub.sources.scratch import materialize
 from hubbub.sources.versions import write_report
 
 _MAX_ITERATIONS = 50
-_TOLERANCE = 1e-3
+
+# A grouping stands once at most this share of the authors is nearer to another cluster's mean.
+_SETTLED_SHARE = 0.01
 
 # Rounding hides the order in which tasks add up, so that every run ends at the same means.
 _MEAN_PROFILE = f"transform(array({', '.join(f'avg(profile[{hour}])' for hour in range(24))}), x -> round(x, 12))"
@@ -26,14 +27,16 @@ def cluster_schedules(times: DataFrame, output: str, clusters: int = 4, min_comm
     """
     if not 1 <= clusters <= 24:
         raise ValueError(f"a day has room for 1 to 24 clusters, not {clusters}")
-    members = materialize(_profiles(times, clusters, min_comments))
-    profiles, summary, cost = members.drop("cluster", "error"), _summarize(members), math.inf
+    profiles = materialize(_profiles(times, clusters, min_comments))
+    members, summary = profiles, _summarize(profiles)
     for _ in range(_MAX_ITERATIONS if summary else 0):
-        members = _assign(profiles, _next_centers(summary, clusters))
-        summary = _summarize(members)
-        earlier_cost, cost = cost, sum(row.cost for row in summary)
-        if earlier_cost - cost <= _TOLERANCE * cost and len(_next_centers(summary, clusters)) == len(summary):
+        centers = _next_centers(summary, clusters)
+        was_complete = len(centers) == len(summary)
+        summary = _summarize(_assign(members, centers))
+        is_settled = sum(row.moved for row in summary) <= _SETTLED_SHARE * sum(row.authors for row in summary)
+        if is_settled and was_complete and len(_next_centers(summary, clusters)) == len(summary):
             break
+        members = _assign(profiles, centers)
 
     means = members.groupBy("cluster").agg(F.count("*").alias("authors"), F.expr(_MEAN_PROFILE).alias("mean"))
     placed = members.join(F.broadcast(write_report(means, f"{output}/mean_profiles")), "cluster")
@@ -53,16 +56,18 @@ def _profiles(times: DataFrame, clusters: int, min_comments: int) -> DataFrame:
             F.expr(f"array({parts})").alias("parts"),
         )
         .where(F.col("comments") >= min_comments)
-        .withColumns({"cluster": F.expr("int(array_position(parts, array_max(parts))) - 1"), "error": F.lit(0.0)})
+        .withColumn("cluster", F.expr("int(array_position(parts, array_max(parts))) - 1"))
+        .withColumns({"error": F.lit(0.0), "moved": F.lit(False)})
         .drop("parts")
     )
 
 
 def _summarize(members: DataFrame) -> list[Row]:
-    """One row per cluster: its mean, its summed error, and the profile that fits it worst."""
+    """One row per cluster: its mean, its authors, how many of them just came, and the profile that fits it worst."""
     summary = members.groupBy("cluster").agg(
         F.expr(_MEAN_PROFILE).alias("mean"),
-        F.sum("error").alias("cost"),
+        F.count("*").alias("authors"),
+        F.count_if("moved").alias("moved"),
         F.max(F.struct("error", "profile")).alias("worst"),
     )
     return sorted(summary.collect())
@@ -75,12 +80,14 @@ def _next_centers(summary: list[Row], clusters: int) -> list[list[float]]:
     return [*centers, worst.profile] if len(centers) < clusters and worst.error > _SAME_PROFILE else centers
 
 
-def _assign(profiles: DataFrame, centers: list[list[float]]) -> DataFrame:
+def _assign(members: DataFrame, centers: list[list[float]]) -> DataFrame:
+    """Put each author in the ``cluster`` of the nearest center, noting the ``error`` and whether they ``moved``."""
+    nearest = F.expr("int(array_position(errors, array_min(errors))) - 1")
     return (
-        profiles.withColumn("centers", F.from_json(F.lit(json.dumps(centers)), "array<array<double>>"))
+        members.withColumn("centers", F.from_json(F.lit(json.dumps(centers)), "array<array<double>>"))
         .withColumn("errors", F.expr(f"transform(centers, center -> {_squared_distance('center')})"))
-        .withColumn("error", F.array_min("errors"))
-        .selectExpr(*profiles.columns, "int(array_position(errors, error)) - 1 AS cluster", "error")
+        .withColumns({"error": F.array_min("errors"), "moved": nearest != F.col("cluster"), "cluster": nearest})
+        .drop("centers", "errors")
     )
 
 

@@ -19,6 +19,8 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     shuffle and no later step relies on their partitioning. Joining on a hash of the keys as well
     ensures both, even when ``table`` was just grouped by those keys or the result is about to be.
     """
+    if any(rows.schema[key].dataType != table.schema[key].dataType for key in keys):
+        raise TypeError(f"the keys {list(keys)} must have the same types on both sides, or they hash differently")
     route = F.xxhash64(*keys)
     routed = rows.withColumn("_route", route)
     return routed.join(table.withColumn("_route", route), ["_route", *keys], how).drop("_route")

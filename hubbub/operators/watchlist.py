@@ -10,7 +10,7 @@ from hubbub.functions.columns import text_array
 from hubbub.functions.patterns import match_any_term
 from hubbub.operators.skew import lookup
 
-MAX_INLINE_PATTERNS = 500
+MAX_INLINE_PATTERNS = 200
 MAX_REPORTED_TOPICS = 100_000
 _ANCHOR_LENGTH = 5
 

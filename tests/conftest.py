@@ -10,9 +10,6 @@ from tests.awkward_data import write_awkward_folder
 
 pytest.register_assert_rewrite("tests.comparison")
 
-# Thousands of tiny jobs gain nothing from the JVM's optimizing compiler.
-QUICK_COMPILER = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -22,12 +19,13 @@ def spark(tmp_path_factory):
         "local[*]",
         {
             "spark.sql.shuffle.partitions": "8",
+            "spark.stage.maxConsecutiveAttempts": "20",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.session.timeZone": "America/New_York",
             "spark.sql.warehouse.dir": str(folder / "warehouse"),
             "spark.checkpoint.dir": str(folder / "shared"),
             "spark.driver.memory": "6g",
-            "spark.driver.extraJavaOptions": f"{QUICK_COMPILER} -Dderby.stream.error.file={folder}/derby.log",
+            "spark.driver.extraJavaOptions": f"-XX:+UseParallelGC -Dderby.stream.error.file={folder}/derby.log",
         },
     )
     session.sparkContext.setLogLevel("ERROR")
