@@ -13,14 +13,12 @@ from hubbub.operators.skew import lookup, top_k
 from hubbub.operators.watchlist import Watchlist
 from hubbub.sources.scratch import materialize, materialize_measured
 
-# Raising context counts to this power keeps rare contexts from looking too informative.
-_SMOOTHING = 0.75
 _MIN_PAIR_COUNT = 2
 _MIN_TERM_LENGTH = 3
 
 
 def suggest_terms(
-    comments: DataFrame, watchlist: Watchlist, top: int = 10, window: int = 2, min_uses: int = 5
+    comments: DataFrame, watchlist: Watchlist, top: int = 10, window: int = 3, min_uses: int = 5
 ) -> DataFrame:
     """``(topic, term, rank, word, similarity, uses, pattern)`` for each word in the watched patterns.
 
@@ -63,8 +61,8 @@ def _context_vectors(comments: DataFrame, window: int, min_uses: int) -> DataFra
     )
     alone = F.col("context").isNull()
     frequent = counts.where(alone & (F.col("count") >= min_uses)).selectExpr("word", "count AS uses")
-    vocabulary, total = materialize_measured(frequent, F.sum(F.pow("uses", _SMOOTHING)))
-    contexts = vocabulary.select(F.col("word").alias("context"), (F.pow("uses", _SMOOTHING) / total).alias("chance"))
+    vocabulary, total = materialize_measured(frequent, F.sum("uses"))
+    contexts = vocabulary.select(F.col("word").alias("context"), (F.col("uses") / total).alias("chance"))
     pairs = (
         counts.where(~alone)
         .selectExpr("stack(2, word, context, context, word) AS (word, context)", "count")

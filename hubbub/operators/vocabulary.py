@@ -22,7 +22,7 @@ def word_uses(rows: DataFrame, group: str) -> DataFrame:
     up inside each task. Only those whose copies differ take the costly way.
     """
     keys = [group, "id"]
-    texts = rows.where(F.col("body").isNotNull()).select(*keys, "body")
+    texts = rows.select(*keys, "body").where(F.isnotnull(group) & F.isnotnull("id") & F.isnotnull("body"))
     digest = F.xxhash64("body")
     merged = texts.groupBy(*keys).agg(
         F.min("body").alias("body"), F.min(digest).alias("least"), F.max(digest).alias("greatest")

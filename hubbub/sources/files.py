@@ -7,6 +7,9 @@ from collections.abc import Callable, Iterator
 from contextlib import closing, contextmanager
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
+
+_WRITERS_PER_PARTITION = 8
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -73,6 +76,15 @@ def write_once(rows: DataFrame, path: str) -> None:
             rows.write.parquet(hidden)
 
 
+def balanced_by(rows: DataFrame, partition: str) -> DataFrame:
+    """Gather each partition's rows for writing few files, yet never all of a large one in one task.
+
+    Adaptive execution joins the salted parts again if they are small, and splits them if they are large.
+    """
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), F.lit(_WRITERS_PER_PARTITION)))
+    return salted.hint("rebalance", partition, "_salt").drop("_salt")
+
+
 def appender(rows: DataFrame) -> DataFrameWriter:
     """A writer that appends just these rows.
 

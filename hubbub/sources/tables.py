@@ -101,7 +101,7 @@ def _append_by_month(rows: DataFrame, path: str) -> None:
     if _is_plain_folder(rows, folder, "month"):
         files.appender(rows.hint("rebalance")).parquet(folder)
         return
-    balanced = _with_layout(rows).hint("rebalance", "month").sortWithinPartitions(*_SORT_ORDER)
+    balanced = files.balanced_by(_with_layout(rows), "month").sortWithinPartitions(*_SORT_ORDER)
     files.appender(balanced).partitionBy("month").parquet(folder)
 
 

@@ -69,7 +69,7 @@ class PartitionedTable:
     def replace(self, rows: DataFrame, partitions: Iterable[str | int]) -> None:
         """Publish the rows as the whole content of their own partitions and of the given ones."""
         with new_version(self.spark, self.path) as folder:
-            balanced = rows.select(*self.schema.names).hint("rebalance", self.partition)
+            balanced = files.balanced_by(rows.select(*self.schema.names), self.partition)
             balanced.write.partitionBy(self.partition).parquet(folder)
             for value in partitions:
                 files.make_folder(self.spark, f"{folder}/{self.partition}={value}")

@@ -10,6 +10,7 @@ from hubbub.streaming.feed import ARRIVAL_ORDER, Feed, claim_output, comment_str
 from hubbub.streaming.results import ResultTable
 
 _QUERY = "ingest"
+_BATCH_COUNTS = "subreddit string, inserted long, skipped long, failed long, last_arrival timestamp_ntz"
 _COUNTS = "subreddit string, logged long, skipped long, failed long, last_arrival timestamp_ntz"
 
 
@@ -27,18 +28,30 @@ def ingest_stream(
     restart from a new checkpoint adds anything twice. Failed rows go to the quarantine. With
     ``counts``, the running totals per community are published there after every batch.
     """
+    return [append_stream(comment_stream(spark, feed), feed, target, quarantine, counts, registry)]
+
+
+def append_stream(
+    deliveries: DataFrame,
+    feed: Feed,
+    target: str,
+    quarantine: str,
+    counts: str | None = None,
+    registry: str | None = None,
+) -> StreamingQuery:
+    """Like :func:`ingest_stream`, for raw deliveries from any replayable source, such as a message queue."""
     if counts:
-        claim_output(spark, feed, _QUERY, counts)
+        claim_output(deliveries.sparkSession, feed, _QUERY, counts)
 
-    def append_stream(batch: DataFrame, batch_id: int) -> None:
+    def load(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
         loader = CommentLoader(session, target, quarantine, f"{feed.checkpoint}/load_log", ARRIVAL_ORDER, registry)
         loader.load(batch_id, lambda: batch, [F.max("arrived_at").alias("last_arrival")])
         if counts:
-            logged = session.read.schema(_COUNTS.replace("logged", "inserted")).parquet(loader.counts_folder(batch_id))
+            logged = session.read.schema(_BATCH_COUNTS).parquet(loader.counts_folder(batch_id))
             _add_counts(stream_counts(session, counts), batch_id, logged)
 
-    return [for_each_batch(normalize_comments(comment_stream(spark, feed)), feed, _QUERY, append_stream)]
+    return for_each_batch(normalize_comments(deliveries), feed, _QUERY, load)
 
 
 def stream_counts(spark: SparkSession, path: str) -> ResultTable:
