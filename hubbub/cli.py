@@ -9,6 +9,7 @@ from collections.abc import Callable, Iterable, Sequence
 from types import UnionType
 from typing import get_args, get_origin
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from hubbub.functions.patterns import Search
@@ -64,10 +65,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     options = parser.parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("hubbub").setLevel(logging.INFO)
-    spark = build_session(options.master, dict(setting.split("=", 1) for setting in options.conf))
+    spark = build_session(options.master, dict(options.conf))
     try:
         result = options.function(spark, **_arguments(options.function, vars(options)))
-    except ValueError as refusal:
+    except (ValueError, AnalysisException) as refusal:
         parser.error(str(refusal))
     if isinstance(result, DataFrame):
         (write_report(result, options.save) if options.save else result).show(options.rows)
@@ -79,7 +80,7 @@ def build_parser() -> argparse.ArgumentParser:
     """The parser of ``hubbub <job> ...`` and ``hubbub plan <name> ...``."""
     parser = argparse.ArgumentParser(prog="hubbub", description="Load and analyze forum and microblog activity.")
     parser.add_argument("--master", help="the Spark master, unless spark-submit sets it")
-    parser.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
+    parser.add_argument("--conf", type=_setting, action="append", default=[], help="a Spark setting, as KEY=VALUE")
     parser.add_argument("--rows", type=int, default=20, help="how many rows of the result to show")
     parser.add_argument("--save", metavar="FOLDER", help="also publish the result there as Parquet")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -92,6 +93,13 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _setting(text: str) -> tuple[str, str]:
+    key, equals, value = text.partition("=")
+    if not equals:
+        raise argparse.ArgumentTypeError("expected KEY=VALUE")
+    return key, value
+
+
 def _add_command(commands, function: Callable) -> None:
     description = inspect.getdoc(function).replace("``", "")
     summary = description.splitlines()[0].replace("%", "%%")

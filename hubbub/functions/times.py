@@ -6,6 +6,7 @@ daylight saving gap, so the expressions here use calendar fields and intervals i
 """
 
 import re
+from contextlib import suppress
 from dataclasses import dataclass
 from datetime import date, datetime, time
 
@@ -39,9 +40,10 @@ def time_literal(moment: datetime) -> Column:
 
 def parse_time(text: str) -> datetime:
     """Read a ``yyyyMMddHHmmss`` time, refusing anything else."""
-    if not isinstance(text, str) or not re.fullmatch(r"[0-9]{14}", text):
-        raise ValueError(f"expected a time as yyyyMMddHHmmss, got {text!r}")
-    return datetime.fromisoformat(f"{text[:8]}T{text[8:]}")
+    if isinstance(text, str) and re.fullmatch(r"[0-9]{14}", text):
+        with suppress(ValueError):
+            return datetime.fromisoformat(f"{text[:8]}T{text[8:]}")
+    raise ValueError(f"expected a time as yyyyMMddHHmmss, got {text!r}")
 
 
 @dataclass(frozen=True)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from hubbub.functions.times import TimeRange, day_of
 from hubbub.models.outputs import report_quality
 from hubbub.sources.scratch import materialize
+from hubbub.sources.tables import within
 from hubbub.sources.versions import write_report
 
 # Comments come in bursts, so a community needs this many before its own weekdays count as much as the site's.
@@ -26,7 +27,7 @@ def forecast_volume(
     """
     span = TimeRange.of_days(first_day, last_day + timedelta(days=horizon_days))
     volumes = materialize(
-        comments.where(span.contains("created_utc"))
+        within(comments, span)
         .groupBy(F.lower("subreddit").alias("subreddit"), day_of("created_utc").alias("day"))
         .agg(F.count_distinct("id").alias("actual"))
     )

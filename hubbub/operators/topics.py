@@ -15,11 +15,12 @@ from hubbub.operators.timelines import read_timeline
 from hubbub.operators.trends import community_series, count_by_period, union_series, with_period
 from hubbub.operators.watchlist import Watchlist
 from hubbub.sources.scratch import materialize
+from hubbub.sources.tables import within
 
 
 def watchlist_trend(comments: DataFrame, watchlist: Watchlist, periods: Periods) -> DataFrame:
     """Per topic, community and period: the ``mentions``, all ``comments`` and the topic's ``share``."""
-    rows = comments.select("id", F.lower("subreddit").alias("subreddit"), "created_utc", "body")
+    rows = comments.withColumn("subreddit", F.lower("subreddit"))
     volume = count_by_period(rows, ["subreddit"], periods, "comments")
     mentions = count_by_period(watchlist.mentions(rows), ["topic", "subreddit"], periods, "mentions")
     grid = zero_fill(volume, periods, community_series(comments)).withColumn("topic", F.explode(watchlist.names()))
@@ -33,7 +34,7 @@ def cross_platform_trend(
 ) -> DataFrame:
     """Per topic and period, how many ``comments``, ``submissions`` (by title) and ``tweets`` mention it."""
     kinds = {
-        "comments": comments.select("id", "created_utc", "body"),
+        "comments": within(comments, periods.coverage()).select("id", "created_utc", "body"),
         "submissions": submissions.select("id", "created_utc", "title"),
         "tweets": read_timeline(pages).select("tweet.id_str", "tweet.created_at", "tweet.text"),
     }
@@ -60,7 +61,7 @@ def topic_spikes(
     first_day = span.start.date()
     needed = TimeRange.of_days(first_day - timedelta(days=baseline_days), span.end.date())
     daily = (
-        watchlist.mentions(comments.where(needed.contains("created_utc")))
+        watchlist.mentions(within(comments, needed))
         .groupBy("topic", day_of("created_utc").alias("day"))
         .agg(F.count_distinct("id").alias("mentions"))
     )

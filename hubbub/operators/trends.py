@@ -10,6 +10,7 @@ from hubbub.functions.patterns import Search, match_any_term, match_search, matc
 from hubbub.functions.text import author_key
 from hubbub.operators.periods import Periods, periods_in_range, zero_fill
 from hubbub.operators.selection import Names, filter_communities, filter_text, name_table
+from hubbub.sources.tables import within
 
 
 def community_trend(comments: DataFrame, communities: Names, patterns: Sequence[str], periods: Periods) -> DataFrame:
@@ -68,8 +69,7 @@ def term_labels(patterns: Sequence[str]) -> list[str]:
 
 def with_period(rows: DataFrame, periods: Periods) -> DataFrame:
     """The rows whose ``created_utc`` can fall in the periods, each with its ``period``."""
-    covered = rows.where(periods.coverage().contains("created_utc"))
-    return covered.withColumn("period", periods.key("created_utc"))
+    return within(rows, periods.coverage()).withColumn("period", periods.key("created_utc"))
 
 
 def count_by_period(rows: DataFrame, series: Sequence[str], periods: Periods, name: str = "count") -> DataFrame:

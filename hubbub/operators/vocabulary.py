@@ -12,6 +12,7 @@ from hubbub.operators.periods import Periods
 from hubbub.operators.profiles import by_author
 from hubbub.operators.skew import lookup, top_k
 from hubbub.sources.scratch import materialize
+from hubbub.sources.tables import within
 
 
 def word_uses(rows: DataFrame, group: str) -> DataFrame:
@@ -38,7 +39,7 @@ def rising_words(comments: DataFrame, span: TimeRange, top: int = 20, min_uses:
     """For each ISO week of the range, the words whose use grew most against the week before."""
     weeks = Periods(span, "week").coverage()
     needed = TimeRange(weeks.start - timedelta(weeks=1), weeks.end)
-    rows = comments.where(needed.contains("created_utc")).withColumn("week", week_start("created_utc"))
+    rows = within(comments, needed).withColumn("week", week_start("created_utc"))
     week_before = Window.partitionBy("word").orderBy(F.unix_date("week")).rangeBetween(-7, -7)
     candidates = (
         word_uses(rows, "week")

@@ -7,7 +7,7 @@ from pyspark.sql.types import StructType
 
 from hubbub.operators.watchlist import Watchlist
 from hubbub.sources import schemas
-from hubbub.sources.tables import append_history, read_table
+from hubbub.sources.tables import append_history, open_comments, read_table
 
 # The year that reports cover unless they are given another range. Its first ISO week starts a day late.
 YEAR_START = "20170101000000"
@@ -49,7 +49,7 @@ class DataFolder:
     @property
     def comments(self) -> DataFrame:
         """The comments of the collected communities."""
-        return self.table("community_comments")
+        return open_comments(self.spark, self.path("community_comments"))
 
     @property
     def history(self) -> DataFrame:

@@ -57,9 +57,8 @@ def seconds(start: str, end: str) -> str:
 
 def epoch_time(epoch: str) -> str:
     """Epoch seconds as a time."""
-    in_calendar = f"{epoch} >= -62135596800 AND {epoch} < 253402300800"
-    micros = f"floor({epoch})::BIGINT * 1000000 + round(({epoch} - floor({epoch})) * 1e6)::BIGINT"
-    return f"CASE WHEN {in_calendar} THEN make_timestamp({micros}) END"
+    valid = f"(CASE WHEN {epoch} >= -62135596800 AND {epoch} < 253402300800 THEN {epoch} END)"
+    return f"make_timestamp(floor({valid})::BIGINT * 1000000 + round(({valid} - floor({valid})) * 1e6)::BIGINT)"
 
 
 def link(url: str) -> str:

@@ -39,21 +39,30 @@ def scan_comments(
     span: TimeRange | None = None,
 ) -> DataFrame:
     """The stored comments of some communities and times, skipping the files that hold others."""
+    rows = open_comments(spark, path, communities)
+    return (within(rows, span) if span else rows).select(*schemas.COMMENTS.names)
+
+
+def open_comments(spark: SparkSession, path: str, communities: Iterable[str] | None = None) -> DataFrame:
+    """The stored comments, with a ``stored_month`` that lets :func:`within` skip folders, if there are any."""
     folder = current_folder(spark, path)
     if files.partition_values(spark, folder, "month"):
         layout = [StructField(name, schemas.TEXT) for name in ("community", "month")]
         rows = spark.read.schema(StructType([*schemas.COMMENTS, *layout])).parquet(folder)
-        if span:
-            first, last = (f"{end.year:04}{end.month:02}" for end in (span.start, span.end))
-            rows = rows.where(F.col("month").between(first, last))
     else:
         rows = spark.read.schema(schemas.COMMENTS).parquet(folder)
-        rows = rows.withColumn("community", F.lower("subreddit"))
+        rows = rows.select(*schemas.COMMENTS.names, F.lower("subreddit").alias("community"))
     if communities is not None:
         rows = rows.where(F.col("community").isin([name.lower() for name in communities]))
-    if span:
-        rows = rows.where(span.contains("created_utc"))
-    return rows.select(*schemas.COMMENTS.names)
+    return rows.drop("community").withColumnRenamed("month", "stored_month")
+
+
+def within(rows: DataFrame, span: TimeRange) -> DataFrame:
+    """The rows whose ``created_utc`` lies in the range."""
+    if "stored_month" in rows.columns:
+        first, last = (f"{end.year:04}{end.month:02}" for end in (span.start, span.end))
+        rows = rows.where(F.col("stored_month").between(first, last))
+    return rows.where(span.contains("created_utc"))
 
 
 def scan_community_tables(spark: SparkSession, store: str) -> DataFrame:

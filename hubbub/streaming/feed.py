@@ -1,5 +1,6 @@
 """The live feed as a stream: its source, its clock and the running of queries over it."""
 
+import logging
 import threading
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
@@ -15,6 +16,8 @@ from hubbub.session import SHUFFLE_PARTITIONS, settings, shuffle_partitions
 from hubbub.sources import files, schemas
 from hubbub.sources.landed import read_landed, reader_options
 
+log = logging.getLogger(__name__)
+
 ARRIVAL_ORDER = ("arrived_at", "delivery_id")
 
 _STARTING = threading.Lock()
@@ -82,10 +85,10 @@ def with_heartbeats(stream: DataFrame, feed: Feed) -> DataFrame:
 def close_feed(spark: SparkSession, feed: Feed) -> None:
     """Tell a job that nothing more will land, so that it writes out the results it still holds open.
 
-    A watermark only moves when rows arrive, so this sends a heartbeat dated a day after the last one.
+    A watermark only moves when rows arrive, so this sends a heartbeat dated a year after the last one.
     """
     landed = read_landed(spark, feed.landing, schemas.COMMENT_FEED, feed.source_format)
-    beat = landed.selectExpr("max(arrived_at) + INTERVAL 1 DAY AS arrived_at").dropna()
+    beat = landed.selectExpr("max(arrived_at) + INTERVAL 1 YEAR AS arrived_at").dropna()
     files.appender(beat).parquet(_heartbeats(feed))
 
 
@@ -127,6 +130,8 @@ def replay(deliveries: DataFrame, landing: str, polls: int) -> Iterator[bool]:
 
     Yields after each part, so that the caller can run a job on it, and tells whether it was the last.
     """
+    if polls < 1:
+        raise ValueError(f"a replay needs at least one poll, got {polls}")
     arrival = to_micros("arrived_at")
     quantiles = F.percentile_approx(arrival, [poll / polls for poll in range(polls)])
     cuts = (deliveries.agg(quantiles).first()[0] or [None])[1:]
@@ -147,6 +152,9 @@ def _run(
         query = writer.start()
     if not feed.interval:
         query.awaitTermination()
+        operators = (operator for progress in query.recentProgress for operator in progress.stateOperators)
+        if any(operator.numRowsDroppedByWatermark for operator in operators):
+            log.warning("%s missed deliveries that landed more than %s out of order", name, feed.disorder)
     return query
 
 

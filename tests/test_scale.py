@@ -1,6 +1,7 @@
 """What keeps the jobs fast on large, lopsided data: pruned scans, split hot keys and checked broadcasts."""
 
 import re
+import shutil
 import statistics
 from unittest.mock import Mock
 
@@ -13,6 +14,7 @@ from hubbub.plans.catalog import PLANS
 from hubbub.plans.data_folder import DataFolder
 from hubbub.session import settings
 from hubbub.sources import scratch
+from hubbub.sources.tables import append_comments
 from tests.builders import frame
 from tests.comparison import assert_same, sql_of, tuples
 from tests.query_plans import plan_of
@@ -95,6 +97,23 @@ def test_a_trend_reads_and_lowercases_each_body_once_in_the_jvm(spark, awkward_d
     assert not re.search("flair|Python|Cartesian|NestedLoop", plan)
 
 
+@pytest.fixture(scope="module")
+def monthly_dir(spark, awkward_dir, tmp_path_factory):
+    """The awkward data with its comments in the monthly layout."""
+    folder = tmp_path_factory.mktemp("monthly")
+    shutil.copytree(awkward_dir, folder, ignore=shutil.ignore_patterns("community_comments.*"), dirs_exist_ok=True)
+    append_comments(DataFolder(spark, awkward_dir).comments, str(folder / "community_comments.parquet"))
+    return folder
+
+
+@pytest.mark.parametrize("name", ["trend_matrix", "cross_platform_trend", "topic_spikes", "rising_words"])
+def test_a_report_on_a_range_reads_bodies_from_its_months_only(spark, awkward_dir, monthly_dir, name):
+    report = PLANS[name](spark, str(monthly_dir))
+    scans = [step for step in plan_of(report).split("\n\n") if re.search("ReadSchema: .*body", step)]
+    assert scans and all("PartitionFilters: [isnotnull(month" in scan for scan in scans)
+    assert_same(report.toArrow(), awkward_dir, sql_of(name))
+
+
 def test_intermediate_results_go_to_the_configured_shared_folder(spark):
     stored = scratch.materialize(spark.range(3))
     assert all(spark.conf.get("spark.checkpoint.dir") in path for path in stored.inputFiles())
