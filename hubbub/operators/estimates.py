@@ -12,6 +12,7 @@ from hubbub.operators.copies import merged_comments
 from hubbub.operators.periods import Periods
 from hubbub.operators.profiles import by_author
 from hubbub.operators.replies import with_parents
+from hubbub.operators.skew import dealt_out
 from hubbub.operators.watchlist import Watchlist
 from hubbub.session import shuffle_partitions
 
@@ -49,7 +50,7 @@ def rolling_authors(sketches: DataFrame, communities: DataFrame, span: TimeRange
         .groupBy("subreddit", "day")
         .agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("authors"))
     )
-    grid = communities.withColumn("day", F.explode(F.sequence(first_day, last_day)))
+    grid = dealt_out(communities).withColumn("day", F.explode(F.sequence(first_day, last_day)))
     return grid.join(estimates, ["subreddit", "day"], "left").fillna(0, subset=["authors"])
 
 
@@ -61,7 +62,7 @@ def topic_audience_overlap(comments: DataFrame, watchlist: Watchlist) -> DataFra
         .agg(F.theta_sketch_agg(F.xxhash64("author"), _THETA_BITS).alias("sketch"))
     )
     pairs = (
-        watchlist.topics()
+        dealt_out(watchlist.topics())
         .select(F.col("topic").alias("topic_a"), F.explode(watchlist.names()).alias("topic_b"))
         .where(F.col("topic_a") < F.col("topic_b"))
         .join(audiences.toDF("topic_a", "a"), "topic_a")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hubbub.session import shuffle_partitions
+from hubbub.operators.skew import dealt_out
 
 TILE_SIDE = 256
 
@@ -29,10 +29,10 @@ def shared_members(memberships: DataFrame, member: str, item: str, tile_side: in
         .withColumn("column", F.explode(F.sequence("row", size, step)))
         .withColumns({"rows": F.slice("items", "row", step), "columns": F.slice("items", "column", step)})
         .select("rows", "columns", "weight")
-        .repartition(shuffle_partitions(memberships.sparkSession), "rows", "columns")
     )
     cells = (
-        tiles.select(F.explode("rows").alias("a"), "columns", "weight")
+        dealt_out(tiles)
+        .select(F.explode("rows").alias("a"), "columns", "weight")
         .select("a", F.explode("columns").alias("b"), "weight")
         .where(F.col("a") <= F.col("b"))
         .groupBy("a", "b")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from hubbub.functions.columns import ColumnOrName
 from hubbub.functions.times import PLAUSIBLE_TIMES, TimeRange, check_grain, local_time, period_key, time_literal
-from hubbub.session import shuffle_partitions
+from hubbub.operators.skew import dealt_out
 
 _HOUR = timedelta(hours=1)
 _DAY = timedelta(days=1)
@@ -104,9 +104,7 @@ def zero_fill(counts: DataFrame, periods: Periods, series: DataFrame) -> DataFra
     ``counts`` has the columns of ``series``, a ``period`` and the counts. Each series generates its
     own periods, numbered by ``period_position``.
     """
-    # The series are few but each yields many rows, so they are spread out first.
-    spread = series.repartition(shuffle_partitions(series.sparkSession), *series.columns)
-    grid = spread.select("*", F.posexplode(periods.keys()).alias("period_position", "period"))
+    grid = dealt_out(series).select("*", F.posexplode(periods.keys()).alias("period_position", "period"))
     grid = grid.withColumn("period_position", F.col("period_position") + 1)
     keys = [*series.columns, "period"]
     measures = [name for name in counts.columns if name not in keys]

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hubbub.functions.columns import ColumnOrName, column
+from hubbub.session import shuffle_partitions
 from hubbub.sources.scratch import materialize
 
 _SALTS = 64
@@ -26,6 +27,11 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     return routed.join(table.withColumn("_route", route), ["_route", *keys], how).drop("_route")
 
 
+def dealt_out(rows: DataFrame) -> DataFrame:
+    """Spread a few rows that each turn into many. Left alone, Spark would give them all to one task."""
+    return rows.repartition(shuffle_partitions(rows.sparkSession))
+
+
 def top_k(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], k: int) -> DataFrame:
     """The first ``k`` rows of each group, with their ``rank``.
 

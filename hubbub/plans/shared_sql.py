@@ -57,7 +57,7 @@ def seconds(start: str, end: str) -> str:
 
 def epoch_time(epoch: str) -> str:
     """Epoch seconds as a time."""
-    valid = f"(CASE WHEN {epoch} >= -62135596800 AND {epoch} < 253402300800 THEN {epoch} END)"
+    valid = f"(CASE WHEN isfinite({epoch}) AND {epoch} >= -62135596800 AND {epoch} < 253402300800 THEN {epoch} END)"
     return f"make_timestamp(floor({valid})::BIGINT * 1000000 + round(({valid} - floor({valid})) * 1e6)::BIGINT)"
 
 

@@ -6,7 +6,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from hubbub.functions.text import author_key, parent_comment
 from hubbub.functions.times import MICROS_PER_SECOND, from_epoch, seconds_between, to_micros
-from hubbub.operators.skew import lookup
 from hubbub.sources import schemas
 from hubbub.sources.scratch import cached
 from hubbub.sources.tables import read_table
@@ -28,6 +27,7 @@ REPLY_PAIRS = "id string, parent_comment string, author string, parent_author st
 FEED_HEALTH = "hour_start timestamp_ntz, deliveries long, replays long, late long, max_lag_seconds double"
 
 _HOUR_SECONDS = 3600
+_SLOT_SALTS = 16
 
 # Merging sessions within each task first keeps a busy author from flooding one task.
 _MERGE_BEFORE_SHUFFLE = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
@@ -90,11 +90,9 @@ def flag_hot_threads(
 
     def add_titles(windows: DataFrame, batch_id: int) -> None:
         session = windows.sparkSession
-        threads = read_table(session, submissions, schemas.SUBMISSIONS).withColumnRenamed("name", "link_id")
-        with cached(windows):
-            wanted = lookup(threads, windows.select("link_id").distinct(), ["link_id"], "left_semi")
-            titles = wanted.groupBy("link_id").agg(F.max("title").alias("title"))
-            hot_threads(session, output).update(batch_id, windows.join(titles, "link_id", "left"))
+        with cached(windows) as size:
+            titled = _with_titles(windows, read_table(session, submissions, schemas.SUBMISSIONS))
+            hot_threads(session, output).update(batch_id, titled if size else titled.limit(0))
 
     return [intake, for_each_batch(flagged, feed, "windows", add_titles, mode="update")]
 
@@ -211,17 +209,25 @@ def monitor_feed(spark: SparkSession, feed: Feed, output: str) -> list[Streaming
     return [append_to_table(hours, feed, "health", output)]
 
 
+def _with_titles(windows: DataFrame, submissions: DataFrame) -> DataFrame:
+    """Add each thread's ``title``. When the windows are few, Spark applies the semi-join in the scan."""
+    titles = submissions.groupBy(F.col("name").alias("link_id")).agg(F.max("title").alias("title"))
+    return windows.join(titles.join(windows, "link_id", "left_semi"), "link_id", "left")
+
+
 def _with_threads(bursts: DataFrame, comments: DataFrame, gap_minutes: int) -> DataFrame:
     """Add each burst's distinct ``threads``.
 
     An author's bursts are more than a gap apart, so a slot of that length holds comments of at most
-    one. That turns the search for a burst's comments into a plain join on author and slot.
+    one. That turns the search for a burst's comments into a plain join on author and slot. It is
+    salted, because the batches of a stateful query run without adaptive execution.
     """
 
     def slot(moment: str) -> Column:
         return F.floor(to_micros(moment) / (gap_minutes * 60 * MICROS_PER_SECOND))
 
     slots = bursts.withColumn("slot", F.explode(F.sequence(slot("started"), slot("ended"))))
-    posts = comments.select(author_key().alias("author"), slot("arrived_at").alias("slot"), "link_id")
-    joined = lookup(posts, slots, ["author", "slot"])
+    salted = slots.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(_SLOT_SALTS - 1))))
+    posts = comments.select(author_key().alias("author"), slot("arrived_at").alias("slot"), "link_id", "id")
+    joined = posts.withColumn("salt", F.pmod(F.hash("id"), F.lit(_SLOT_SALTS))).join(salted, ["author", "slot", "salt"])
     return joined.groupBy(*bursts.columns).agg(F.count_distinct("link_id").alias("threads"))

@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 
 from hubbub.operators import loading, skew
 from hubbub.operators.overlap import shared_members
+from hubbub.operators.periods import Periods
+from hubbub.operators.trends import community_trend
 from hubbub.plans.catalog import PLANS
-from hubbub.plans.data_folder import DataFolder
+from hubbub.plans.data_folder import YEAR_END, YEAR_START, DataFolder
 from hubbub.session import settings
 from hubbub.sources import scratch
 from hubbub.sources.tables import append_comments
@@ -55,6 +57,13 @@ def test_top_k_trims_groups_before_each_shuffle(lopsided, k, phases):
     assert tuples(best.where("key = 0").select("rank", "id")) == [(rank, 60_000 - 2 * rank) for rank in range(1, k + 1)]
 
 
+def test_a_grid_of_periods_is_generated_by_many_tasks(spark, data_root):
+    trend = community_trend(
+        DataFolder(spark, data_root / "sf0.01").comments, None, ["%a%"], Periods.parse(YEAR_START, YEAR_END, "day")
+    )
+    assert trend.select(F.spark_partition_id()).distinct().count() == 8
+
+
 def test_slices_spread_a_hot_group(as_if_large, lopsided):
     largest = skew.in_slices(lopsided, ["key"], ["id"]).groupBy("slice").count().agg(F.max("count")).first()[0]
     assert largest < 4000
