@@ -48,9 +48,9 @@ JOBS = (
     merges.build_daily_counts,
     merges.refresh_daily_counts,
     ingest.ingest_stream,
+    tallies.track_volume,
     tallies.track_topics,
     tallies.track_schedules,
-    monitors.count_comments,
     monitors.flag_hot_threads,
     monitors.detect_bursts,
     monitors.pair_replies,

@@ -52,11 +52,11 @@ def stream_author_schedule(spark: SparkSession, data_dir: str, *, polls: int = P
 def stream_comment_volume(
     spark: SparkSession, data_dir: str, *, polls: int = POLLS, horizon: str = "31 days"
 ) -> DataFrame:
-    """Each community's arrivals per hour, with replays suppressed by the stream's own bounded state."""
+    """Each community's comments per hour, with replays suppressed by the stream's own bounded state."""
     data, work = DataFolder(spark, data_dir), scratch_folder(spark, "volume")
     for feed in _polls(data, work, polls):
-        monitors.count_comments(spark, feed, f"{work}/result", horizon)
-    return monitors.comment_volume(spark, f"{work}/result").read()
+        tallies.track_volume(spark, feed, f"{work}/result", horizon)
+    return tallies.comment_volume(spark, f"{work}/result").read()
 
 
 def stream_hot_threads(spark: SparkSession, data_dir: str, *, polls: int = POLLS) -> DataFrame:

@@ -64,14 +64,15 @@ def clock_time(instant: Column) -> Column:
     return from_micros(F.unix_micros(instant))
 
 
-def dedupe_stream(stream: DataFrame, horizon: str) -> DataFrame:
+def dedupe_stream(stream: DataFrame, horizon: str, per: Sequence[str] = ()) -> DataFrame:
     """Suppress deliveries whose id came within the ``horizon`` before, keeping any one of them.
 
-    This suits consumers that want few repeats at little cost. Jobs that must take exactly the first
-    delivery, however long ago it came, use :mod:`hubbub.streaming.first_deliveries` instead.
+    Deliveries that differ in the ``per`` columns are not repeats. This suits consumers that want few
+    repeats at little cost. Jobs that must take exactly the first delivery, however long ago it came,
+    use :mod:`hubbub.streaming.first_deliveries` instead.
     """
     identified = stream.where(F.col("id").isNotNull())
-    return with_clock(identified, horizon).dropDuplicatesWithinWatermark(["id"])
+    return with_clock(identified, horizon).dropDuplicatesWithinWatermark(["id", *per])
 
 
 def with_heartbeats(stream: DataFrame, feed: Feed) -> DataFrame:

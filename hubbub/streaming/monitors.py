@@ -15,7 +15,6 @@ from hubbub.streaming.feed import (
     claim_output,
     clock_time,
     comment_stream,
-    dedupe_stream,
     for_each_batch,
     with_clock,
     with_heartbeats,
@@ -36,32 +35,6 @@ _MERGE_BEFORE_SHUFFLE = {"spark.sql.streaming.sessionWindow.merge.sessions.in.lo
 _FOLLOW_LEADING_WATERMARK = {"spark.sql.streaming.multipleWatermarkPolicy": "max"}
 
 
-def comment_volume(spark: SparkSession, path: str) -> ResultTable:
-    """The comments that arrived for each community in each hour."""
-    schema = "subreddit string, hour_start timestamp_ntz, comments long"
-    return ResultTable(spark, path, schema, ["subreddit", "hour_start"])
-
-
-def count_comments(spark: SparkSession, feed: Feed, output: str, horizon: str = "7 days") -> list[StreamingQuery]:
-    """Keep each community's arrivals per hour for a live display, without consulting any table.
-
-    Replays within the ``horizon`` count once, in the hour of any one of their deliveries.
-    """
-    claim_output(spark, feed, "volume", output)
-    hourly = (
-        dedupe_stream(comment_stream(spark, feed), horizon)
-        .groupBy(F.lower("subreddit").alias("subreddit"), F.window("clock", "1 hour"))
-        .agg(F.count("*").alias("comments"))
-        .select("subreddit", clock_time(F.col("window.start")).alias("hour_start"), "comments")
-    )
-
-    def publish(changed: DataFrame, batch_id: int) -> None:
-        with cached(changed):
-            comment_volume(changed.sparkSession, output).update(batch_id, changed)
-
-    return [for_each_batch(hourly, feed, "volume", publish, mode="update")]
-
-
 def hot_threads(spark: SparkSession, path: str) -> ResultTable:
     """The windows in which a thread drew many comments."""
     schema = "link_id string, window_start timestamp_ntz, comments long, title string"

@@ -10,18 +10,44 @@ from pyspark.sql.streaming import StreamingQuery
 
 from hubbub.functions.text import author_key, strip_nul
 from hubbub.functions.times import PLAUSIBLE_TIMES, period_key
+from hubbub.operators.cleaning import normalize_comments
 from hubbub.operators.loading import new_rows
 from hubbub.operators.profiles import count_by_dow_hour
 from hubbub.operators.watchlist import Watchlist
 from hubbub.sources import files, schemas
+from hubbub.sources.scratch import cached
 from hubbub.sources.tables import read_table, scan_comments
-from hubbub.streaming.feed import Feed, claim_output
+from hubbub.streaming.feed import Feed, claim_output, comment_stream, dedupe_stream, for_each_batch
 from hubbub.streaming.first_deliveries import for_first_deliveries
 from hubbub.streaming.results import ResultTable
 
 _STARTING_IDS = "_counted/ids"
 
 
+def comment_volume(spark: SparkSession, path: str) -> ResultTable:
+    """The comments of each community and hour."""
+    schema = "subreddit string, period string, count long"
+    return ResultTable(spark, path, schema, ["subreddit", "period"], merge=F.sum)
+
+
+def track_volume(spark: SparkSession, feed: Feed, output: str, horizon: str = "7 days") -> list[StreamingQuery]:
+    """Keep each community's distinct comments per hour for a live display, without consulting any table.
+
+    The stream remembers an id only for the ``horizon``, so a replay that comes later may count again.
+    """
+    claim_output(spark, feed, "volume", output)
+    timed = normalize_comments(comment_stream(spark, feed)).where(PLAUSIBLE_TIMES.contains("created_utc"))
+    placed = timed.select("arrived_at", "id", "subreddit", period_key("created_utc", "hour").alias("period"))
+
+    def add(comments: DataFrame, batch_id: int) -> None:
+        table = comment_volume(comments.sparkSession, output)
+        # The batch must be consumed even if the table has it already, or its state is not saved.
+        with cached(comments):
+            table.update(batch_id, comments.groupBy(*table.keys).count())
+
+    return [for_each_batch(dedupe_stream(placed, horizon, ["subreddit", "period"]), feed, "volume", add)]
+
+
 def topic_counts(spark: SparkSession, path: str) -> ResultTable:
     """The comments that mention each topic, per community and hour."""
     schema = "topic string, subreddit string, period string, count long"

@@ -126,6 +126,20 @@ def test_later_comments_never_teach_the_classifier(spark, tmp_path):
     assert predict_communities(load_model(spark, str(tmp_path)), fresh).first().predicted == "cars"
 
 
+def test_models_cope_with_a_single_example_and_refuse_to_score_without_any(spark, tmp_path):
+    rows = [
+        {"id": name, "subreddit": "solo", "created_utc": time, "body": "!?", "score": 0}
+        for name, time in [("earlier", SUNDAY), ("later", CUTOFF)]
+    ]
+    comments, submissions = (frame(spark, schema, rows) for schema in (schemas.COMMENTS, schemas.SUBMISSIONS))
+    assert tuples(classify_comments(comments, CUTOFF, str(tmp_path / "a"))) == [("later", "solo", "solo", 1.0)]
+    assert tuples(predict_scores(submissions, comments, CUTOFF, str(tmp_path / "b"))) == [("later", 0.0, 0.0)]
+    assert classify_comments(comments.limit(0), CUTOFF, str(tmp_path / "c")).isEmpty()
+    assert discover_topics(comments, submissions, str(tmp_path / "d")).isEmpty()
+    with pytest.raises(ValueError, match="nothing before the cutoff"):
+        predict_scores(submissions, comments, SUNDAY, str(tmp_path / "e"))
+
+
 def test_recommendations_are_new_to_each_author_and_beat_popularity(spark, folder, sample, tmp_path):
     rows = connect(folder).sql("""
         SELECT DISTINCT lower(author), lower(subreddit), created_utc < '2017-10-01' FROM community_comments
