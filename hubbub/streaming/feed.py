@@ -87,6 +87,7 @@ def close_feed(spark: SparkSession, feed: Feed) -> None:
     """Tell a job that nothing more will land, so that it writes out the results it still holds open.
 
     A watermark only moves when rows arrive, so this sends a heartbeat dated a year after the last one.
+    Whatever the job reads in later batches is too late to count.
     """
     landed = read_landed(spark, feed.landing, schemas.COMMENT_FEED, feed.source_format)
     beat = landed.selectExpr("max(arrived_at) + INTERVAL 1 YEAR AS arrived_at").dropna()
