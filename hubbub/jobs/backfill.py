@@ -16,7 +16,7 @@ from hubbub.operators.threads import flatten_threads, unreadable_documents, walk
 from hubbub.sources import files, schemas
 from hubbub.sources.landed import read_landed
 from hubbub.sources.quarantine import set_aside
-from hubbub.sources.scratch import materialize
+from hubbub.sources.scratch import materialize, shared_folder
 
 log = logging.getLogger(__name__)
 
@@ -58,7 +58,8 @@ def backfill_comments(
         part = docs.where(F.col("fetch_id") <= ends[batch])
         if batch > 0:
             part = part.where(F.col("fetch_id") > ends[batch - 1])
-        loader.load(batch, partial(_wanted_comments, part, span, names, f"{quarantine}/documents"))
+        with files.temporary_folder(spark, shared_folder(spark), "threads") as work:
+            loader.load(batch, partial(_wanted_comments, part, span, names, f"{quarantine}/documents", work))
         log.info("backfill run %d: finished batch %d of %d", run, batch + 1, len(ends))
     return backfill_summary(spark, load_log).where(F.col("run") == run)
 
@@ -75,14 +76,16 @@ def is_unfinished(spark: SparkSession, load_log: str) -> bool:
     return len(files.partition_values(spark, f"{load_log}/run={run}", "batch")) < len(plan["ends"])
 
 
-def read_threads(docs: DataFrame, unreadable: str) -> DataFrame:
-    """The flattened comments of the documents, after setting the unreadable documents aside."""
-    walked = materialize(walk_threads(docs))
+def read_threads(docs: DataFrame, unreadable: str, work: str | None = None) -> DataFrame:
+    """The documents' comments, flattened into a ``work`` folder. Unreadable documents are set aside."""
+    walked = materialize(walk_threads(docs), work)
     set_aside(unreadable_documents(walked), unreadable, ["fetch_id"])
     return flatten_threads(walked)
 
 
-def _wanted_comments(docs: DataFrame, span: TimeRange | None, names: list[str] | None, unreadable: str) -> DataFrame:
+def _wanted_comments(
+    docs: DataFrame, span: TimeRange | None, names: list[str] | None, unreadable: str, work: str
+) -> DataFrame:
     """The cleaned comments of the chosen threads. The submission's date decides, not the comment's."""
 
     def wanted(thread: Column) -> Column:
@@ -91,7 +94,7 @@ def _wanted_comments(docs: DataFrame, span: TimeRange | None, names: list[str] |
 
     if span or names is not None:
         docs = without_unwanted(docs, wanted)
-    nodes = read_threads(docs, unreadable).where(wanted(F.col("thread")))
+    nodes = read_threads(docs, unreadable, work).where(wanted(F.col("thread")))
     raw = nodes.select("fetch_id", "position", "thread", "comment.*")
     return normalize_comments(raw.withColumn("subreddit", F.col("thread.subreddit")).drop("thread"))
 

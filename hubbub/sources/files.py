@@ -39,6 +39,17 @@ def make_temporary_folder(spark: SparkSession, parent: str, label: str) -> str:
     return path
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str, label: str) -> Iterator[str]:
+    """Like :func:`make_temporary_folder`, but the new folder is removed as soon as the block ends."""
+    made_here = make_temporary_folder(spark, parent, label)
+    try:
+        yield made_here
+    finally:
+        file_system, location = _locate(spark, made_here)
+        file_system.delete(location, True)
+
+
 def partition_values(spark: SparkSession, path: str, name: str) -> list[str]:
     """The values of the ``name=value`` folders directly under ``path``."""
     file_system, pattern = _locate(spark, f"{path}/{name}=*")

@@ -27,14 +27,14 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return files.make_temporary_folder(spark, shared_folder(spark), label)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute rows once into a scratch table and return a scan of it.
+def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
+    """Compute rows once into a table in ``folder``, or in a new scratch folder, and return a scan of it.
 
     Besides cutting the lineage, this tells the optimizer their true size, so it broadcasts them
     only if they really are small.
     """
     spark = rows.sparkSession
-    path = f"{scratch_folder(spark, 'step')}/rows"
+    path = f"{folder or scratch_folder(spark, 'step')}/rows"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 

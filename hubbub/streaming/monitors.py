@@ -63,9 +63,9 @@ def flag_hot_threads(
 
     def add_titles(windows: DataFrame, batch_id: int) -> None:
         session = windows.sparkSession
-        with cached(windows) as size:
+        with cached(windows):
             titled = _with_titles(windows, read_table(session, submissions, schemas.SUBMISSIONS))
-            hot_threads(session, output).update(batch_id, titled if size else titled.limit(0))
+            hot_threads(session, output).update(batch_id, titled)
 
     return [intake, for_each_batch(flagged, feed, "windows", add_titles, mode="update")]
 
@@ -183,9 +183,11 @@ def monitor_feed(spark: SparkSession, feed: Feed, output: str) -> list[Streaming
 
 
 def _with_titles(windows: DataFrame, submissions: DataFrame) -> DataFrame:
-    """Add each thread's ``title``. When the windows are few, Spark applies the semi-join in the scan."""
-    titles = submissions.groupBy(F.col("name").alias("link_id")).agg(F.max("title").alias("title"))
-    return windows.join(titles.join(windows, "link_id", "left_semi"), "link_id", "left")
+    """Add each thread's ``title``. Busy threads are recent, so the range of their names skips most files."""
+    least, greatest = windows.agg(F.min("link_id"), F.max("link_id")).first()
+    nearby = submissions.where(F.col("name").between(F.lit(least), F.lit(greatest)))
+    titles = nearby.groupBy(F.col("name").alias("link_id")).agg(F.max("title").alias("title"))
+    return windows.join(titles, "link_id", "left")
 
 
 def _with_threads(bursts: DataFrame, comments: DataFrame, gap_minutes: int) -> DataFrame:

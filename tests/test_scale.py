@@ -12,6 +12,7 @@ from hubbub.operators import loading, skew
 from hubbub.operators.overlap import shared_members
 from hubbub.operators.periods import Periods
 from hubbub.operators.trends import community_trend
+from hubbub.operators.vocabulary import word_uses
 from hubbub.plans.catalog import PLANS
 from hubbub.plans.data_folder import YEAR_END, YEAR_START, DataFolder
 from hubbub.session import settings
@@ -57,6 +58,17 @@ def test_top_k_trims_groups_before_each_shuffle(lopsided, k, phases):
     assert tuples(best.where("key = 0").select("rank", "id")) == [(rank, 60_000 - 2 * rank) for rank in range(1, k + 1)]
 
 
+def test_a_lookup_refuses_keys_that_would_hash_differently(lopsided):
+    with pytest.raises(TypeError, match="same types"):
+        skew.lookup(lopsided, lopsided.select(F.col("key").cast("int")), ["key"])
+
+
+def test_word_counts_merge_the_copies_of_comments_only_once(spark, as_if_large, awkward_dir):
+    uses = word_uses(DataFolder(spark, awkward_dir).comments, "subreddit")
+    uses.collect()
+    assert "ReusedExchange" in plan_of(uses)
+
+
 def test_a_grid_of_periods_is_generated_by_many_tasks(spark, data_root):
     trend = community_trend(
         DataFolder(spark, data_root / "sf0.01").comments, None, ["%a%"], Periods.parse(YEAR_START, YEAR_END, "day")

@@ -3,7 +3,7 @@
 import pytest
 
 from hubbub.functions.times import GRAINS, TimeRange
-from hubbub.jobs.trends import report_community_trend, report_term_trend
+from hubbub.jobs.trends import report_community_trend, report_stacked_terms, report_term_trend
 from hubbub.operators import trends
 from hubbub.operators.periods import Periods, periods_in_range, time_spine
 from hubbub.sources import schemas
@@ -83,6 +83,19 @@ def test_periods_are_those_of_the_hourly_spine(spark, grain, compat):
     assert spark.range(1).select(periods.keys()).first()[0] == from_spine
 
 
+def test_only_the_older_charts_stop_at_the_plausible_years(spark):
+    both = (Periods.parse("20091231000000", "20100101000000", "day", compat) for compat in (False, True))
+    assert [tuples(periods_in_range(spark, days)) for days in both] == [[("20091231",), ("20100101",)], [("20100101",)]]
+
+
+def test_a_stacked_report_writes_its_axes_too(spark, comments, tmp_path):
+    table, output = str(tmp_path / "comments"), str(tmp_path / "chart")
+    append_comments(comments, table)
+    segments = report_stacked_terms(spark, table, output, [FBI, CIA], "day", "20170101000000", "20170102000000")
+    ticks = segments.select("term_position", "term").union(segments.select("period_position", "period")).distinct()
+    assert tuples(read_report(spark, f"{output}/axes").drop("axis")) == tuples(ticks)
+
+
 def test_a_report_lists_silent_communities_and_is_replaced_by_the_next(spark, comments, tmp_path):
     table, output = str(tmp_path / "comments"), str(tmp_path / "report")
     append_comments(comments, table)
