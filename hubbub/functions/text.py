@@ -1,5 +1,7 @@
 """Cleaning and splitting of names, texts and addresses."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -18,6 +20,13 @@ SUBMISSION_TAG = "t3_"
 WORD_PATTERN = r"[\p{L}\p{N}]+"
 
 
+def lowered_names(names: Iterable[str]) -> list[str]:
+    """Names that a user gave in any case, as they are compared: lowercased, distinct and ascending."""
+    if isinstance(names, str):
+        raise TypeError(f"expected a list of names, got the text {names!r}")
+    return sorted({name.lower() for name in names})
+
+
 def strip_nul(text: ColumnOrName) -> Column:
     """The text without U+0000, which relational databases refuse to store."""
     return F.replace(text, F.lit(NUL), F.lit(""))

@@ -8,6 +8,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hubbub.functions.text import lowered_names
 from hubbub.functions.times import TimeRange, from_epoch
 from hubbub.jobs.comment_loader import CommentLoader
 from hubbub.operators.cleaning import normalize_comments
@@ -45,7 +46,7 @@ def backfill_comments(
     to ``documents``. Returns the run's inserted, skipped and failed counts per community.
     """
     span = None if start is None and end is None else TimeRange.parse(start, end)
-    names = None if communities is None else sorted({name.lower() for name in communities})
+    names = None if communities is None else lowered_names(communities)
     docs = read_landed(spark, source, schemas.THREAD_DOCS, source_format)
     scope = {"source": source, "target": target, "range": span and f"{span.start} to {span.end}", "communities": names}
     run, ends = _begin_or_resume(docs, load_log, scope, batches)

@@ -1,8 +1,8 @@
 """How authors behave over time: pace, pauses, sittings and badges.
 
 Most functions take ``times``, as made by :func:`hubbub.operators.copies.posting_times`. A bot can
-write a large part of all comments, so none of them sorts an author's comments in one task: comments
-are first reduced to calendar slots, of which an author can only have a bounded number.
+write a large part of all comments, so none of them sorts an author's comments in one task: they are
+ordered within calendar slots or even slices, and only one summary row of each is ordered per author.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -147,17 +147,15 @@ def _stitch_slices(runs: DataFrame, wearer: list[str]) -> DataFrame:
 
 
 def _pauses(times: DataFrame) -> DataFrame:
-    """``(author, since, micros, count)`` for all pauses: at one instant, within a day, and between days."""
-    instants = times.groupBy("author", day_of("created_utc").alias("day"), "created_utc").count()
-    within_day = Window.partitionBy("author", "day").orderBy("created_utc")
-    ordered = instants.withColumn("next", F.lead("created_utc").over(within_day))
+    """``(author, since, micros, count)`` for all pauses: at one instant, within an hour, and between hours."""
+    timed = times.select("author", hour_number("created_utc").alias("hour"), F.col("created_utc").alias("since"))
+    within_hour = Window.partitionBy("author", "hour").orderBy("since")
+    instants = timed.groupBy("author", "hour", "since").count().withColumn("next", F.lead("since").over(within_hour))
     repeat = F.struct(F.lit(0).cast("long").alias("micros"), (F.col("count") - 1).alias("count"))
-    step = F.struct(micros_between("created_utc", "next").alias("micros"), F.lit(1).cast("long").alias("count"))
-    inner = ordered.select("author", F.col("created_utc").alias("since"), F.inline(F.array(repeat, step)))
+    step = F.struct(micros_between("since", "next").alias("micros"), F.lit(1).cast("long").alias("count"))
+    inner = instants.select("author", "since", F.inline(F.array(repeat, step)))
 
-    days = times.groupBy("author", day_of("created_utc").alias("day")).agg(
-        F.min("created_utc").alias("first"), F.max("created_utc").alias("since")
-    )
-    next_first = F.lead("first").over(Window.partitionBy("author").orderBy("day"))
-    overnight = days.select("author", "since", micros_between("since", next_first), F.lit(1))
-    return inner.union(overnight).where(F.col("micros").isNotNull() & (F.col("count") > 0))
+    hours = timed.groupBy("author", "hour").agg(F.min("since").alias("first"), F.max("since").alias("last"))
+    next_first = F.lead("first").over(Window.partitionBy("author").orderBy("hour"))
+    outer = hours.select("author", "last", micros_between("last", next_first), F.lit(1))
+    return inner.union(outer).where(F.col("micros").isNotNull() & (F.col("count") > 0))

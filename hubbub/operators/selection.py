@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hubbub.functions.columns import text_array
+from hubbub.functions.text import lowered_names
 from hubbub.operators.skew import lookup
 
 # Names in any case: a list, or a one-column DataFrame if there are many. None stands for all.
@@ -19,7 +20,7 @@ def filter_names(rows: DataFrame, column: str, names: Names) -> DataFrame:
     if isinstance(names, DataFrame):
         wanted = name_table(rows.sparkSession, "_name", names)
         return lookup(rows.withColumn("_name", F.lower(column)), wanted, ["_name"], "left_semi").drop("_name")
-    return rows.where(F.lower(column).isin(_lowered(names)))
+    return rows.where(F.lower(column).isin(lowered_names(names)))
 
 
 def filter_authors(rows: DataFrame, authors: Names) -> DataFrame:
@@ -36,7 +37,7 @@ def name_table(spark: SparkSession, column: str, names: Iterable[str] | DataFram
     """The distinct, non-null, lowercased names as a table with one ``column``."""
     if isinstance(names, DataFrame):
         return names.toDF(column).select(F.lower(column).alias(column)).dropna().distinct()
-    return spark.range(1).select(F.explode(text_array(_lowered(names))).alias(column))
+    return spark.range(1).select(F.explode(text_array(lowered_names(names))).alias(column))
 
 
 def filter_text(rows: DataFrame, test: Callable[[Column], Column], column: str = "body") -> DataFrame:
@@ -48,9 +49,3 @@ def filter_text(rows: DataFrame, test: Callable[[Column], Column], column: str =
     lowered = rows.withColumn("_text", F.lower(column))
     tested = lowered.withColumn("_passed", F.explode(F.array(test(F.col("_text")))))
     return tested.where("_passed").drop("_text", "_passed")
-
-
-def _lowered(names: Iterable[str]) -> list[str]:
-    if isinstance(names, str):
-        raise TypeError(f"expected a list of names, got the text {names!r}")
-    return sorted({name.lower() for name in names})

@@ -63,6 +63,7 @@ class Watchlist:
         texts = keyed.select("_digest", "_text").distinct()
         patterns = self._anchored_patterns()
         lengths = [length for (length,) in patterns.select(F.length("anchor")).distinct().collect()]
+        # A lookahead yields the piece that starts at every position, for each of the few anchor lengths.
         pieces = [F.regexp_extract_all("_text", F.lit(f"(?s)(?=(.{{{length}}}))"), 1) for length in lengths]
         anchors = texts.select("_digest", F.explode(F.array_distinct(F.concat(*pieces))).alias("anchor"))
         candidates = lookup(anchors, patterns, ["anchor"])
@@ -72,6 +73,7 @@ class Watchlist:
 
     def _anchored_patterns(self) -> DataFrame:
         """The patterns as Spark reads them, each with an ``anchor`` that any match must contain."""
+        # Spark accepts a backslash only before a wildcard or another backslash, so one at the end is doubled.
         needless_escapes_dropped = F.regexp_replace("pattern", r"(?s)(\\[%_\\])|\\(.)", "$1$2")
         pattern = F.regexp_replace(needless_escapes_dropped, r"(?s)(\\.)|(\\)", "$1$2$2")
         runs = F.transform(F.split("pattern", r"[%_\\]"), lambda run: F.struct(F.length(run), run.alias("run")))

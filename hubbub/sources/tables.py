@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from hubbub.functions.text import lowered_names
 from hubbub.functions.times import TimeRange, month_label
 from hubbub.sources import files, schemas
 from hubbub.sources.versions import current_folder
@@ -53,7 +54,7 @@ def open_comments(spark: SparkSession, path: str, communities: Iterable[str] | N
         rows = spark.read.schema(schemas.COMMENTS).parquet(folder)
         rows = rows.select(*schemas.COMMENTS.names, F.lower("subreddit").alias("community"))
     if communities is not None:
-        rows = rows.where(F.col("community").isin([name.lower() for name in communities]))
+        rows = rows.where(F.col("community").isin(lowered_names(communities)))
     return rows.drop("community").withColumnRenamed("month", "stored_month")
 
 

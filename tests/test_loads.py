@@ -1,4 +1,4 @@
-"""Batch loads: what they store, what they set aside, and how they recover."""
+"""Batch loads: what they store, what they set aside, and how they recover. All input is made up for the tests."""
 
 import json
 from functools import partial

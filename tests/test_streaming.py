@@ -1,4 +1,4 @@
-"""Streaming jobs across batch boundaries, failures and restarts."""
+"""Streaming jobs across batch boundaries, failures and restarts. All deliveries are made up for the tests."""
 
 import json
 import time
