@@ -52,7 +52,9 @@ def schedule_lookalikes(
     candidates, distinct = materialize_measured(candidates, F.count_if(is_first))
     centers = _cell_centers(candidates.where(is_first), distinct, seed)
     members = _with_nearest_cells(candidates, centers, 1).withColumn("seeks", F.lit(False))
-    seekers = _with_nearest_cells(schedules, centers, max(probes, count + 1)).withColumn("seeks", F.lit(True))
+    # Seekers go by direction alone. By distance they would shun tight cells, where the best matches often are.
+    directions = centers / np.linalg.norm(centers, axis=1, keepdims=True)
+    seekers = _with_nearest_cells(schedules, directions, max(probes, count + 1)).withColumn("seeks", F.lit(True))
     placed = materialize(members.union(seekers)).select("author", "vector", "seeks", F.explode("cells").alias("cell"))
     found = _compare_in_blocks(placed, count, block_rows)
     best = top_k(found, ["author"], [F.desc("similarity"), "neighbor"], count)
@@ -71,7 +73,7 @@ def _cell_centers(schedules: DataFrame, size: int, seed: int) -> np.ndarray:
     """For ``size`` different schedules, the centers of about its square root of cells, none empty."""
     cells = min(math.isqrt(size), MAX_CELLS)
     if cells < 2:
-        return np.zeros((1, HOURS_PER_WEEK))
+        return np.ones((1, HOURS_PER_WEEK))
     vectors = schedules.select(array_to_vector("vector").alias("features"))
     model = KMeans(k=cells, initMode="random", maxIter=3, seed=seed).fit(vectors)
     return np.array(model.clusterCenters())[np.flatnonzero(model.summary.clusterSizes)]

@@ -70,6 +70,24 @@ def test_lookalikes_have_exact_cosines_and_are_nearly_the_best(spark, folder):
     assert (similarities >= -np.sort(-cosines)[:, :5] - 0.05).mean() >= 0.95
 
 
+def test_lookalikes_stay_good_when_only_a_few_of_many_cells_are_searched(spark, sample):
+    _, schedules = weekly_schedules(sample)
+    days = schedules.reshape(-1, 7, 24).sum(axis=1)
+    habits = np.tile(2 * days + np.roll(days, 1, axis=1) + np.roll(days, -1, axis=1), 7)
+    chances = habits / habits.sum(axis=1, keepdims=True)
+    crowd = np.random.default_rng(0).multinomial(np.tile(schedules.sum(axis=1), 10), np.tile(chances, (10, 1)))
+    cells = np.column_stack([*crowd.nonzero(), crowd[crowd > 0]]).tolist()
+    times = frame(spark, "number int, slot int, size int", cells).selectExpr(
+        "lpad(number, 6, '0') AS author",
+        "TIMESTAMP_NTZ '2017-01-01' + INTERVAL 1 HOUR * slot AS created_utc",
+        "explode(sequence(1, size))",
+    )
+    similarities = np.array([row[3] for row in tuples(lookalikes.schedule_lookalikes(times))]).reshape(-1, 5)
+    units = crowd / np.linalg.norm(crowd, axis=1, keepdims=True)
+    best_others = -np.sort(-units[:1000] @ units.T)[:, 1:6]
+    assert (similarities[:1000] >= best_others - 0.05).mean() >= 0.97
+
+
 @pytest.mark.parametrize(("twins", "neighbors"), [(0, 0), (1, 0), (3, 2), (400, 5)])
 def test_authors_with_one_and_the_same_schedule_find_each_other(spark, twins, neighbors):
     times = frame(spark, TIMES, [(f"twin{number}", SUNDAY) for number in range(twins)])
