@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hubbub.operators.skew import lookup
-from hubbub.sources.scratch import materialize_measured
+from hubbub.sources.scratch import Workspace
 
 
 def connected_components(pairs: DataFrame) -> DataFrame:
@@ -13,9 +13,13 @@ def connected_components(pairs: DataFrame) -> DataFrame:
     This alternates the large-star and small-star steps of Kiveris et al., "Connected Components in
     MapReduce and Beyond". They never add edges, and flatten even a long chain in few iterations.
     """
-    moved = True
-    while moved:
-        pairs, moved = materialize_measured(_small_star(_large_star(pairs)), F.count_if("moved"))
+    with Workspace(pairs.sparkSession) as work:
+        moved = True
+        while moved:
+            previous = pairs
+            pairs, moved = work.save_measured(_small_star(_large_star(previous)), F.count_if("moved"))
+            work.release(previous)
+        pairs = work.keep(pairs.select("high", "low"))
     centres = pairs.selectExpr("low AS node", "low AS component").distinct()
     return centres.union(pairs.select("high", "low"))
 

@@ -48,6 +48,7 @@ def temporary_folder(spark: SparkSession, parent: str, label: str) -> Iterator[s
     finally:
         file_system, location = _locate(spark, made_here)
         file_system.delete(location, True)
+        file_system.cancelDeleteOnExit(location)
 
 
 def partition_values(spark: SparkSession, path: str, name: str) -> list[str]:

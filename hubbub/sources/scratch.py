@@ -2,14 +2,16 @@
 
 import tempfile
 from collections.abc import Iterator
-from contextlib import contextmanager
-from typing import Any
+from contextlib import ExitStack, contextmanager
+from typing import Any, Self
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from hubbub.session import is_local
+from hubbub.session import is_local, settings
 from hubbub.sources import files
 
+_DROP_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
@@ -46,6 +48,54 @@ def materialize_measured(rows: DataFrame, measure: Column) -> tuple[DataFrame, A
     return stored, observation.get["value"]
 
 
+class Workspace:
+    """The intermediate tables of one job. Each is removed when it is released, or else when the block ends.
+
+    A step's shuffle files go as soon as its table is written, so a job needs the disk of its largest
+    step and not that of all steps together. A result that must outlive the block is saved by :meth:`keep`.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self.spark = spark
+        self._tables: dict[DataFrame, ExitStack] = {}
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *error) -> None:
+        self.release(*self._tables)
+
+    def save(self, rows: DataFrame) -> DataFrame:
+        """:func:`materialize` rows in a folder of this workspace."""
+        with ExitStack() as cleanup:
+            stored = self._write(rows, cleanup.enter_context(self._new_folder()))
+            self._tables[stored] = cleanup.pop_all()
+        return stored
+
+    def save_measured(self, rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
+        """:meth:`save` the rows and take one aggregate of them in the same pass."""
+        observation = Observation()
+        stored = self.save(rows.observe(observation, measure.alias("value")))
+        return stored, observation.get["value"]
+
+    def keep(self, rows: DataFrame) -> DataFrame:
+        """:func:`materialize` rows for as long as the application runs."""
+        return self._write(rows, None)
+
+    def release(self, *tables: DataFrame) -> None:
+        """Remove tables that nothing will read again. Any that this workspace did not save is left alone."""
+        for table in tables:
+            if table in self._tables:
+                self._tables.pop(table).close()
+
+    def _new_folder(self):
+        return files.temporary_folder(self.spark, shared_folder(self.spark), "step")
+
+    def _write(self, rows: DataFrame, folder: str | None) -> DataFrame:
+        with settings(self.spark, _DROP_SHUFFLE_FILES):
+            return materialize(rows, folder)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[int]:
     """Keep rows on the executors for the length of a block, and yield their number.
