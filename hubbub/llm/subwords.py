@@ -66,6 +66,7 @@ class Subwords:
         neighbours = kinds[:-1] << 1 & kinds[1:]
         is_cut = np.zeros(len(data) + 1, bool)
         is_cut[: len(neighbours)] = neighbours & _SOLID
+        is_cut[text_starts - 1] = False
         is_cut[1 : len(neighbours) + 1] |= (neighbours & _STOP).astype(bool)
         is_cut[text_starts] = True
         cuts = np.flatnonzero(is_cut)
