@@ -83,9 +83,11 @@ def _outline_excerpts(window: int, chunk: pa.RecordBatch) -> Columns:
 
     opens = np.ones(len(places), bool)
     opens[1:] = (anchors[1:] != anchors[:-1]) | (np.diff(places) != 1)
-    # Periodic text keeps one anchor for ever, so long runs are cut as well.
-    _, step = expand(np.diff(np.flatnonzero(opens), append=len(places)))
-    firsts = np.flatnonzero(step % grams_per_window == 0)
+    run, step = expand(np.diff(np.flatnonzero(opens), append=len(places)))
+    # In periodic text an anchor outlasts its gram, and windows of one run may be equal. Such a run is cut
+    # at least once, so that its anchor counts as shared, and often enough to keep the excerpts short.
+    periodic = np.bincount(run, ~opens & (hashes[whole - 1] == anchors)) > 0
+    firsts = np.flatnonzero((step % grams_per_window == 0) | ((step == 1) & periodic[run]))
     starts, windows = places[firsts], np.diff(firsts, append=len(places))
     owner = words.owner[starts]
     return picked(chunk, KEY, owner) | {
