@@ -20,8 +20,11 @@ from hubbub.llm.documents import text_or_empty
 from hubbub.llm.markup import FURNITURE_ZONES, LINK_WORDS, WORDS, Token, tokenize
 
 # The chance of lying in the content region that is assumed where labelled pages say little.
-_ZONE_PRIORS = {"article": 0.99, "inset": 0.9, "outside": 0.05, "furniture": 0.01, "plain": 0.3}
-_PLAIN_PRIORS = {WORDS: 0.8, LINK_WORDS: 0.1, "paragraph": 0.95, "heading": 0.9, "emphasis": 0.97, "item": 0.75}
+_ZONE_PRIORS = {"article": 0.99, "inset": 0.99, "outside": 0.05, "furniture": 0.01, "plain": 0.3}
+_TOKEN_PRIORS = {
+    "plain": {WORDS: 0.9, LINK_WORDS: 0.1, "paragraph": 0.97, "heading": 0.9, "emphasis": 0.97, "item": 0.75},
+    "inset": {WORDS: 0.001, LINK_WORDS: 0.001},
+}
 _PRIOR_TOKENS = 10
 _TAG_PENALTY = 5.0
 
@@ -52,7 +55,7 @@ class TokenWeights:
         scores = {}
         for zone, zone_prior in _ZONE_PRIORS.items():
             for kind in {*_TAG_CLASSES.values(), "container"}:
-                prior = _PLAIN_PRIORS.get(kind, zone_prior) if zone == "plain" else zone_prior
+                prior = _TOKEN_PRIORS.get(zone, {}).get(kind, zone_prior)
                 inside, seen = self.counts.get((zone, kind), (0, 0))
                 chance = (inside + prior * _PRIOR_TOKENS) / (seen + _PRIOR_TOKENS)
                 scores[zone, kind] = chance if kind in (WORDS, LINK_WORDS) else _TAG_PENALTY * (chance - 1)
@@ -100,7 +103,8 @@ def fit_weights(labelled: DataFrame) -> TokenWeights:
             region = _labelled_region(tokens, text)
             for place, token in enumerate(tokens if region else ()):
                 seen[_feature(token)] += token.weight
-                inside[_feature(token)] += token.weight * (place in region)
+                if place in region and not (token.text and token.zone in FURNITURE_ZONES):
+                    inside[_feature(token)] += token.weight
         return by_column(["zone", "kind", "inside", "seen"], [(*key, inside[key], seen[key]) for key in seen])
 
     pages = labelled.select(text_or_empty("html").alias("html"), text_or_empty().alias("text"))

@@ -2,7 +2,7 @@
 
 The zones are ``article`` (inside the page's best content landmark), ``outside`` (the page has such a
 landmark elsewhere), ``plain`` (it has none), ``furniture`` (menus, adverts, comments and the like)
-and ``inset`` (furniture inside the article). Any text is accepted, however broken its markup.
+and ``inset`` (furniture inside the article, or among paragraphs). Broken markup is accepted.
 """
 
 import html
@@ -75,6 +75,7 @@ class _Element:
     words: int = 0
     holds_title: bool = False
     holds_main: bool = False
+    paragraphs: int = 0
     zone: str = "plain"
 
 
@@ -175,6 +176,7 @@ def _assign_zones(elements: list[_Element]) -> None:
         element.parent.words += element.words
         element.parent.holds_title |= element.holds_title or element.name == "h1"
         element.parent.holds_main |= element.holds_main or element.name == "main"
+        element.parent.paragraphs += element.name == "p"
     for element in inner:
         parent = element.parent
         bulk = element.holds_title and 2 * element.words > root.words and element.name != "header"
@@ -186,5 +188,11 @@ def _assign_zones(elements: list[_Element]) -> None:
     for element in elements:
         if best and (element.landmark == best or element.name == "h1" and element.landmark):
             element.zone = "inset" if element.furniture else "article"
+        elif not best and element.furniture and _among_paragraphs(element.parent):
+            element.zone = "inset"
         else:
             element.zone = "furniture" if element.furniture else "outside" if best else "plain"
+
+
+def _among_paragraphs(parent: _Element) -> bool:
+    return parent.zone == "inset" or parent.zone == "plain" and parent.paragraphs > 1
