@@ -1,11 +1,13 @@
 """A one-block causal self-attention network in NumPy, with its gradients and its optimiser.
 
-Token and position embeddings feed one masked attention head and a feed-forward layer, both with
-residual connections, and then a hierarchical softmax. All weights lie in one flat vector, so that
-Spark can average them without knowing their layout.
+Token embeddings feed one masked attention head with a learned bias per distance, and a feed-forward
+layer, both with residual connections. A hierarchical softmax follows. With a single head, the key
+projection folds into the query's and the value projection can wait until after the averaging.
+All weights lie in one flat vector, so that Spark can average them without knowing their layout.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from types import SimpleNamespace as Arrays
 
@@ -19,6 +21,8 @@ EDGE = 0
 
 # Logits are clipped to this size, which spares every softmax the search for its maximum.
 _LOGIT_LIMIT = 30.0
+# This feature of the final state is always 1, so its weights are the softmax's biases.
+_CONSTANT = 0
 
 
 @dataclass(frozen=True)
@@ -33,6 +37,8 @@ class Shape:
     def __post_init__(self):
         if not 0 < self.stride <= self.context:
             raise ValueError("the stride must be positive and no longer than the context")
+        if self.width % 2:
+            raise ValueError("the width must be even")
 
     def windows(self, symbols: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Cut texts into overlapping windows that predict each symbol, and each text's end, exactly once.
@@ -58,15 +64,12 @@ class Network:
         width, hidden = shape.width, shape.hidden
         self._layout = {
             "embedding": (len(counts), width),
-            "position": (shape.context, width),
             "query": (width, width),
-            "key": (width, width),
             "value": (width, width),
             "distance": (shape.context,),
             "expand": (width, hidden),
             "contract": (hidden, width),
             "choice": (self._tree.nodes, width, BRANCHES),
-            "choice_bias": (self._tree.nodes, BRANCHES),
         }
         self._offsets = boundaries([math.prod(sizes) for sizes in self._layout.values()]).tolist()
         # How far each position lies before each predicting position; negative for the future.
@@ -76,26 +79,28 @@ class Network:
         """Weights that favour recent tokens, and at first predict each symbol by its frequency alone."""
         weights = np.random.default_rng(seed).normal(0, self.shape.width**-0.5, self._offsets[-1]).astype(np.float32)
         parts = self._parts(weights)
-        parts.position *= 0.1
         parts.query *= 0.1
         parts.distance[:] = -2 * np.log1p(np.abs(np.arange(self.shape.context) - 1))
         parts.choice[:] = 0
-        parts.choice_bias[:] = self._tree.frequency_logits
+        parts.choice[:, _CONSTANT] = self._tree.frequency_logits
         return weights
 
     def log_probabilities(self, weights: np.ndarray, windows: np.ndarray) -> np.ndarray:
         """The natural log probability of each of the last ``stride`` symbols of every window."""
         parts = self._parts(weights)
-        out = self._choose(parts, self._encode(parts, windows).state, windows)
-        taken = np.log(out.odds.ravel().take(out.taken) / out.totals)
-        return np.bincount(out.made_for, taken).reshape(len(windows), -1)
+        state = self._encode(parts, windows).state
+        logs, places = np.zeros(len(state)), np.arange(len(state))
+        for level in self._choose(parts, state, windows):
+            places = places.take(level.rows)
+            logs[places] += np.log(level.odds.take(level.taken) / _row_sums(level.odds))
+        return logs.reshape(len(windows), -1)
 
     def gradient(self, weights: np.ndarray, windows: np.ndarray, counted: np.ndarray) -> np.ndarray:
         """The gradient of the counted predictions' negative log likelihood."""
         gradient = np.zeros_like(weights)
         parts, slopes = self._parts(weights), self._parts(gradient)
         saved = self._encode(parts, windows)
-        d_state = self._choose_backward(parts, slopes, self._choose(parts, saved.state, windows), counted)
+        d_state = self._choose_backward(parts, slopes, list(self._choose(parts, saved.state, windows)), counted)
         self._encode_backward(parts, slopes, saved, d_state, windows)
         return gradient
 
@@ -123,76 +128,85 @@ class Network:
         """The ``state`` at every predicting position, with the activations that the gradient needs."""
         width, stacked = self.shape.width, (len(windows), -1, self.shape.width)
         inputs = parts.embedding.take(windows[:, :-1], axis=0)
-        inputs += parts.position
-        every, own = inputs.reshape(-1, width), inputs[:, -self.shape.stride :].reshape(-1, width)
+        own = inputs[:, -self.shape.stride :].reshape(-1, width)
         queries = (own @ parts.query).reshape(stacked)
-        keys, values = (every @ parts.key).reshape(stacked), (every @ parts.value).reshape(stacked)
 
-        attention = queries @ keys.mT
-        attention += parts.distance[self._distances]
-        _exponentiate(attention)
-        attention *= (self._distances >= 0).astype(attention.dtype)
-        attention /= _row_sums(attention)[..., None]
-
-        mixed = own + (attention @ values).reshape(-1, width)
-        active = np.maximum(mixed @ parts.expand, 0)
-        state = mixed + active @ parts.contract
-        head = queries, keys, values
-        return Arrays(state=state, active=active, mixed=mixed, attention=attention, every=every, own=own, head=head)
+        attention = _exponentiated(queries @ inputs.mT)
+        attention *= np.exp(parts.distance)[self._distances] * (self._distances >= 0)
+        attention *= (1 / _row_sums(attention))[..., None]
+        attended = (attention @ inputs).reshape(-1, width)
+
+        mixed = attended @ parts.value
+        mixed += own
+        active = mixed @ parts.expand
+        gate = (active > 0).astype(active.dtype)
+        active *= gate
+        state = active @ parts.contract
+        state += mixed
+        state[:, _CONSTANT] = 1
+        return Arrays(state=state, head=(inputs, own, queries, attention, attended), layer=(mixed, gate, active))
 
     def _encode_backward(
         self, parts: Arrays, slopes: Arrays, saved: Arrays, d_state: np.ndarray, windows: np.ndarray
     ) -> None:
-        width, stacked = self.shape.width, (len(windows), -1, self.shape.width)
-        queries, keys, values = saved.head
-        slopes.contract[:] = saved.active.T @ d_state
+        mixed, gate, active = saved.layer
+        d_state[:, _CONSTANT] = 0
+        slopes.contract[:] = active.T @ d_state
         d_active = d_state @ parts.contract.T
-        d_active *= saved.active > 0
-        slopes.expand[:] = saved.mixed.T @ d_active
-        d_mixed = (d_state + d_active @ parts.expand.T).reshape(stacked)
-
-        d_values = (saved.attention.mT @ d_mixed).reshape(-1, width)
-        d_scores = d_mixed @ values.mT
-        d_scores -= _row_sums(d_mixed * (saved.mixed - saved.own).reshape(stacked))[..., None]
-        d_scores *= saved.attention
+        d_active *= gate
+        slopes.expand[:] = mixed.T @ d_active
+        d_mixed = d_active @ parts.expand.T
+        d_mixed += d_state
+
+        inputs, own, queries, attention, attended = saved.head
+        slopes.value[:] = attended.T @ d_mixed
+        d_attended = (d_mixed @ parts.value.T).reshape(queries.shape)
+        d_scores = d_attended @ inputs.mT
+        d_scores -= _row_sums(d_attended * attended.reshape(queries.shape))[..., None]
+        d_scores *= attention
         slopes.distance[:] = np.bincount(np.maximum(self._distances, 0).ravel(), d_scores.sum(axis=0).ravel())
-        d_queries, d_keys = (d_scores @ keys).reshape(-1, width), (d_scores.mT @ queries).reshape(-1, width)
-        slopes.query[:] = saved.own.T @ d_queries
-        slopes.key[:], slopes.value[:] = saved.every.T @ d_keys, saved.every.T @ d_values
-
-        d_inputs = (d_keys @ parts.key.T + d_values @ parts.value.T).reshape(stacked)
-        d_inputs[:, -self.shape.stride :] += d_mixed + (d_queries @ parts.query.T).reshape(stacked)
-        slopes.position[:] = d_inputs.sum(axis=0)
-        slopes.embedding[:] = _sum_rows(d_inputs.reshape(-1, width), windows[:, :-1].ravel(), len(slopes.embedding))
-
-    def _choose(self, parts: Arrays, state: np.ndarray, windows: np.ndarray) -> Arrays:
-        """The unnormalised ``odds`` of all branches, at every node on the way to each predicted symbol."""
-        made_for, branches, nodes = self._tree.choices(windows[:, -self.shape.stride :].ravel())
-        states = state.take(made_for, axis=0)
-        odds = np.empty((len(states), BRANCHES), state.dtype)
-        for node, rows in nodes:
-            np.dot(states[rows], parts.choice[node], out=odds[rows])
-        sizes = [rows.stop - rows.start for _, rows in nodes]
-        odds += np.repeat(parts.choice_bias[[node for node, _ in nodes]], sizes, axis=0)
-        _exponentiate(odds)
-        taken = np.arange(0, odds.size, BRANCHES) + branches
-        return Arrays(odds=odds, totals=_row_sums(odds), taken=taken, made_for=made_for, states=states, nodes=nodes)
-
-    def _choose_backward(self, parts: Arrays, slopes: Arrays, out: Arrays, counted: np.ndarray) -> np.ndarray:
-        counts = counted.ravel().take(out.made_for)
-        d_logits = out.odds * (counts / out.totals)[:, None]
-        d_logits.ravel()[out.taken] -= counts
-        d_states, ones = np.empty_like(out.states), np.ones(len(d_logits), d_logits.dtype)
-        for node, rows in out.nodes:
-            own = d_logits[rows]
-            np.dot(out.states[rows].T, own, out=slopes.choice[node])
-            np.dot(ones[rows], own, out=slopes.choice_bias[node])
-            np.dot(own, parts.choice[node].T, out=d_states[rows])
-        return _sum_rows(d_states, out.made_for, counted.size)
-
-
-def _exponentiate(logits: np.ndarray) -> None:
-    np.exp(np.clip(logits, -_LOGIT_LIMIT, _LOGIT_LIMIT, out=logits), out=logits)
+        d_queries = (d_scores @ inputs).reshape(own.shape)
+        slopes.query[:] = own.T @ d_queries
+        d_mixed += d_queries @ parts.query.T
+
+        d_inputs = attention.mT @ d_attended
+        d_inputs += d_scores.mT @ queries
+        d_inputs[:, -self.shape.stride :] += d_mixed.reshape(queries.shape)
+        _add_rows(slopes.embedding, windows[:, :-1].ravel(), d_inputs.reshape(-1, self.shape.width))
+
+    def _choose(self, parts: Arrays, states: np.ndarray, windows: np.ndarray) -> Iterator[Arrays]:
+        """Depth by depth, the unnormalised ``odds`` of all branches on the way to each predicted symbol."""
+        for rows, branches, nodes in self._tree.choices(windows[:, -self.shape.stride :].ravel()):
+            states = states.take(rows, axis=0)
+            logits = np.empty((len(states), BRANCHES), states.dtype)
+            for node, own in nodes:
+                states[own].dot(parts.choice[node], logits[own])
+            taken = np.arange(0, logits.size, BRANCHES) + branches
+            yield Arrays(odds=_exponentiated(logits), taken=taken, rows=rows, states=states, nodes=nodes)
+
+    def _choose_backward(self, parts: Arrays, slopes: Arrays, levels: list[Arrays], counted: np.ndarray) -> np.ndarray:
+        counts, passed_up = counted.ravel().astype(parts.choice.dtype), []
+        for level in levels:
+            counts, d_logits = counts.take(level.rows), level.odds
+            d_logits *= (counts / _row_sums(d_logits))[:, None]
+            d_logits.ravel()[level.taken] -= counts
+            # The spare last row stays zero, for the choices above that end at a leaf.
+            d_states = np.zeros((len(counts) + 1, self.shape.width), counts.dtype)
+            for node, own in level.nodes:
+                level.states[own].T.dot(d_logits[own], slopes.choice[node])
+                d_logits[own].dot(parts.choice[node].T, d_states[own])
+            passed_up.append(d_states)
+        for depth in range(len(levels) - 1, 0, -1):
+            follower = np.full(len(passed_up[depth - 1]), -1)
+            follower[levels[depth].rows] = np.arange(len(levels[depth].rows))
+            passed_up[depth - 1] += passed_up[depth].take(follower, axis=0)
+        return passed_up[0][:-1]
+
+
+def _exponentiated(logits: np.ndarray) -> np.ndarray:
+    if logits.max() > _LOGIT_LIMIT or logits.min() < -_LOGIT_LIMIT:
+        np.clip(logits, -_LOGIT_LIMIT, _LOGIT_LIMIT, out=logits)
+    return np.exp(logits, out=logits)
 
 
 def _row_sums(values: np.ndarray) -> np.ndarray:
@@ -200,7 +214,8 @@ def _row_sums(values: np.ndarray) -> np.ndarray:
     return (values.reshape(-1, values.shape[-1]) @ np.ones(values.shape[-1], values.dtype)).reshape(values.shape[:-1])
 
 
-def _sum_rows(rows: np.ndarray, groups: np.ndarray, count: int) -> np.ndarray:
-    """The sum of the rows of each of ``count`` groups."""
-    groups = groups.astype(np.intp, copy=False)
-    return np.array([np.bincount(groups, column, count) for column in rows.T], rows.dtype).T.copy()
+def _add_rows(table: np.ndarray, places: np.ndarray, rows: np.ndarray) -> None:
+    """``table[places] += rows`` where places repeat. Read as complex numbers, two columns are added at a time."""
+    pair, places = np.result_type(rows.dtype, np.complex64), places.astype(np.intp)
+    for target, column in zip(table.view(pair).T, rows.view(pair).T):
+        np.add.at(target, places, column)

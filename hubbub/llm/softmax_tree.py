@@ -1,61 +1,62 @@
 """Hierarchical softmax (Morin and Bengio), which prices a token in a few small choices, not one huge one."""
 
 import heapq
+from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 
-from hubbub.llm.arrays import boundaries
-
 BRANCHES = 16
 
 
+class Choices(NamedTuple):
+    """The choices made at one depth of the tree, sorted by node.
+
+    ``rows`` says which choices of the depth above each one follows, ``branches`` which way it goes,
+    and ``nodes`` gives each node's slice of them.
+    """
+
+    rows: np.ndarray
+    branches: np.ndarray
+    nodes: list[tuple[int, slice]]
+
+
 class SoftmaxTree:
-    """A 16-way Huffman tree over symbols with the given counts. Frequent symbols lie near the root.
+    """A 16-way Huffman tree over two or more symbols with the given counts. Frequent ones lie near the root.
 
-    Every node is full, except that ``spare`` leaves of the rarest one stand for nothing.
+    Every node is full, except that some leaves of the rarest one stand for nothing.
     """
 
     def __init__(self, counts: np.ndarray):
         symbols = len(counts)
-        self.spare = (1 - symbols) % (BRANCHES - 1) if symbols > 1 else BRANCHES - 1
-        leaves = symbols + self.spare
-        heap = [(int(count), item) for item, count in enumerate([*counts, *[-1] * self.spare])]
+        leaves = symbols + (1 - symbols) % (BRANCHES - 1)
+        heap = [(int(counts[item]) if item < symbols else 0, item) for item in range(leaves)]
         heapq.heapify(heap)
         self.nodes = (leaves - 1) // (BRANCHES - 1)
-        parent, branch = np.full((2, leaves + self.nodes), -1)
+        mass, paths, children = np.zeros((self.nodes, BRANCHES)), {leaves + self.nodes - 1: []}, []
         for node in range(self.nodes):
-            children = [heapq.heappop(heap) for _ in range(BRANCHES)]
-            items = [item for _, item in children]
-            parent[items], branch[items] = node, range(BRANCHES)
-            heapq.heappush(heap, (sum(max(count, 0) for count, _ in children), leaves + node))
-
-        paths = []
-        for item in range(symbols):
-            paths.append([])
-            while parent[item] >= 0:
-                paths[-1].append((parent[item], branch[item]))
-                item = leaves + parent[item]
-        self._depths = np.array([len(path) for path in paths])
-        self._path_starts = boundaries(self._depths)[:-1]
-        nodes, self._branches = np.array([step for path in paths for step in path]).T.copy()
-        self._nodes = nodes.astype(np.min_scalar_type(self.nodes))
-
-        mass = np.zeros((self.nodes, BRANCHES))
-        np.add.at(mass, (nodes, self._branches), np.repeat(counts, self._depths))
+            mass[node], items = zip(*(heapq.heappop(heap) for _ in range(BRANCHES)))
+            children.append(items)
+            heapq.heappush(heap, (int(mass[node].sum()), leaves + node))
         self.frequency_logits = np.log(np.maximum(mass / mass.sum(axis=1, keepdims=True), 1e-13))
 
-    def choices(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray, list[tuple[int, slice]]]:
-        """The choices on the way to each symbol, sorted by node.
-
-        Returns which of the symbols each is made for, the branch it takes, and each node's slice of them.
-        """
-        depths = self._depths.take(symbols)
-        made_for = np.repeat(np.arange(len(symbols)), depths)
-        steps = np.arange(len(made_for)) + (self._path_starts.take(symbols) - boundaries(depths)[:-1]).take(made_for)
-        nodes = self._nodes.take(steps)
-        order = np.argsort(nodes, kind="stable")
-        sizes = np.bincount(nodes)
-        used = np.flatnonzero(sizes)
-        ends = np.cumsum(sizes[used])
-        parts = list(zip(used.tolist(), map(slice, (ends - sizes[used]).tolist(), ends.tolist())))
-        return made_for.take(order), self._branches.take(steps.take(order)), parts
+        for node in reversed(range(self.nodes)):
+            paths |= {item: [*paths[leaves + node], (node, branch)] for branch, item in enumerate(children[node])}
+        # Below its leaf, a symbol is at a node number that sorts after all real ones.
+        shape = max(map(len, paths.values())), 2, symbols
+        self._steps = np.full(shape, self.nodes, np.min_scalar_type(self.nodes))
+        for symbol in range(symbols):
+            self._steps[: len(paths[symbol]), :, symbol] = paths[symbol]
+
+    def choices(self, symbols: np.ndarray) -> Iterator[Choices]:
+        """The choices on the way to each of the symbols, from the root down."""
+        for node_of, branch_of in self._steps:
+            nodes = node_of.take(symbols)
+            sizes = np.bincount(nodes)[: self.nodes]
+            used = np.flatnonzero(sizes)
+            if not len(used):
+                return
+            ends = np.cumsum(sizes[used]).tolist()
+            rows = np.argsort(nodes, kind="stable")[: ends[-1]]
+            symbols = symbols.take(rows)
+            yield Choices(rows, branch_of.take(symbols), list(zip(used.tolist(), map(slice, [0, *ends], ends))))
