@@ -20,9 +20,10 @@ from hubbub.llm.documents import text_or_empty
 from hubbub.llm.markup import FURNITURE_ZONES, LINK_WORDS, WORDS, Token, tokenize
 
 # The chance of lying in the content region that is assumed where labelled pages say little.
-_ZONE_PRIORS = {"article": 0.99, "inset": 0.99, "outside": 0.05, "furniture": 0.01, "plain": 0.3}
+_ZONE_PRIORS = {"article": 0.99, "inset": 0.99, "outside": 0.05, "furniture": 0.01, "plain": 0.3, "margin": 0.1}
 _TOKEN_PRIORS = {
     "plain": {WORDS: 0.9, LINK_WORDS: 0.1, "paragraph": 0.97, "heading": 0.9, "emphasis": 0.97, "item": 0.75},
+    "margin": {WORDS: 0.2, LINK_WORDS: 0.02, "paragraph": 0.8, "heading": 0.8, "emphasis": 0.7},
     "inset": {WORDS: 0.001, LINK_WORDS: 0.001},
 }
 _PRIOR_TOKENS = 10
@@ -143,10 +144,12 @@ def _feature(token: Token) -> tuple[str, str]:
 
 
 def _lines(tokens: Iterable[Token]) -> Iterator[tuple[int, str]]:
-    """The number and the text of every block that has any."""
-    for block, members in groupby(tokens, lambda token: token.block):
-        if line := " ".join("".join(token.text for token in members).split()):
-            yield block, line
+    """The number and the text of every block that has any. Nothing but links, outside a paragraph, is a menu."""
+    for block, grouped in groupby(tokens, lambda token: token.block):
+        members = list(grouped)
+        kinds = {token.kind for token in members if token.weight}
+        if WORDS in kinds or LINK_WORDS in kinds and members[0].kind == "p":
+            yield block, " ".join("".join(token.text for token in members).split())
 
 
 def _labelled_region(tokens: list[Token], text: str) -> range:

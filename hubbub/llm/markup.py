@@ -1,8 +1,9 @@
 """A web page as a sequence of tags and runs of words, each with the zone of the page that it lies in.
 
 The zones are ``article`` (inside the page's best content landmark), ``outside`` (the page has such a
-landmark elsewhere), ``plain`` (it has none), ``furniture`` (menus, adverts, comments and the like)
-and ``inset`` (furniture inside the article, or among paragraphs). Broken markup is accepted.
+landmark elsewhere), ``furniture`` (menus, adverts, comments and the like) and ``inset`` (furniture
+inside the content). A page without a landmark has ``plain`` for the element whose own paragraphs hold
+the most words, and ``margin`` for the rest. Any text is accepted, however broken its markup.
 """
 
 import html
@@ -33,7 +34,12 @@ _INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd mark nobr q rp rt ruby s samp small "
     "span strike strong sub sup time tt u var wbr".split()
 )
-_ENDED_BY_SIBLING = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "option": ("option",)} | {
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_ENDED_BY_SIBLING = {
+    "li": ("li",),
+    "dt": ("dt", "dd"),
+    "dd": ("dt", "dd"),
+    "option": ("option",),
     "td": ("td", "th"),
     "th": ("td", "th"),
     "tr": ("td", "th", "tr"),
@@ -65,7 +71,7 @@ class Token(NamedTuple):
     text: str
 
 
-@dataclass(slots=True)
+@dataclass(slots=True, eq=False)
 class _Element:
     name: str
     parent: Self | None
@@ -73,9 +79,10 @@ class _Element:
     landmark: int = 0
     linked: bool = False
     words: int = 0
+    prose: int = 0
     holds_title: bool = False
     holds_main: bool = False
-    paragraphs: int = 0
+    has_breaks: bool = False
     zone: str = "plain"
 
 
@@ -112,6 +119,7 @@ def _walk(page: str, elements: list[_Element]) -> Iterator[tuple[_Element, str,
             text = _decoded(content)
             words = len(text.split())
             current.words += words
+            current.prose += 0 if current.linked else words
             yield current, LINK_WORDS if current.linked else WORDS, words, block, text
             continue
         block += name not in _INLINE
@@ -127,9 +135,11 @@ def _walk(page: str, elements: list[_Element]) -> Iterator[tuple[_Element, str,
             open_names[current.name] -= 1
             current = current.parent
         if name in _VOID or content.endswith("/") and name in ("svg", "path"):
+            current.has_breaks |= name == "br"
             yield current, name, 1, block, ""
         else:
-            current = _Element(name, current, *_hints(name, content), linked=current.linked or name == "a")
+            link = name == "a" and "href" in content.lower() and current.name not in _HEADINGS
+            current = _Element(name, current, *_hints(name, content), linked=current.linked or link)
             elements.append(current)
             open_names[name] += 1
             yield current, name, 1, block, ""
@@ -176,7 +186,6 @@ def _assign_zones(elements: list[_Element]) -> None:
         element.parent.words += element.words
         element.parent.holds_title |= element.holds_title or element.name == "h1"
         element.parent.holds_main |= element.holds_main or element.name == "main"
-        element.parent.paragraphs += element.name == "p"
     for element in inner:
         parent = element.parent
         bulk = element.holds_title and 2 * element.words > root.words and element.name != "header"
@@ -185,14 +194,28 @@ def _assign_zones(elements: list[_Element]) -> None:
         element.landmark = parent.landmark if element.furniture else max(element.landmark, parent.landmark)
 
     best = max((element.landmark for element in inner if element.words and not element.furniture), default=0)
+    densest = None if best else _densest(elements)
     for element in elements:
-        if best and (element.landmark == best or element.name == "h1" and element.landmark):
-            element.zone = "inset" if element.furniture else "article"
-        elif not best and element.furniture and _among_paragraphs(element.parent):
-            element.zone = "inset"
+        if best:
+            inside = element.landmark == best or element.name == "h1" and element.landmark
         else:
-            element.zone = "furniture" if element.furniture else "outside" if best else "plain"
+            inside = element is densest or element is not root and element.parent.zone in ("plain", "inset")
+        if inside:
+            element.zone = "inset" if element.furniture else "article" if best else "plain"
+        else:
+            element.zone = "furniture" if element.furniture else "outside" if best else "margin"
 
 
-def _among_paragraphs(parent: _Element) -> bool:
-    return parent.zone == "inset" or parent.zone == "plain" and parent.paragraphs > 1
+def _densest(elements: list[_Element]) -> _Element:
+    """The element whose own paragraphs have the most words. One that holds the headline counts double."""
+    paragraph_words = Counter()
+    for element in reversed(elements):
+        if element.furniture:
+            continue
+        if element.name in _INLINE:
+            element.parent.prose += element.prose
+        elif element.parent is None or element.has_breaks and element.name != "p":
+            paragraph_words[element] += element.prose
+        else:
+            paragraph_words[element.parent] += element.prose
+    return max(elements, key=lambda element: paragraph_words[element] * (1 + element.holds_title))

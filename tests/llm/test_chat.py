@@ -60,7 +60,8 @@ def test_a_long_conversation_is_expanded_by_many_tasks(spark):
 
 def test_odd_rows(spark):
     rows = [(1, 0, None, "who"), (1, None, "assistant", "last"), (1, 1, "assistant", None), (None, 0, "user", "lost")]
-    rows += [(2, 0, "user", "tie"), *[(2, 0, "assistant", "twice")] * 2, (3, 0, "assistant", "<" + "\\" * 900_000 + "|")]
+    rows += [(2, 0, "user", "tie"), *[(2, 0, "assistant", "twice")] * 2]
+    rows += [(3, 0, "assistant", "<" + "\\" * 900_000 + "|")]
     turns = with_clashes(frame(spark, TURNS, rows))
     assert read_back(turns) == digests(rows)
     assert read_back(turns.limit(0)) == []

@@ -40,7 +40,8 @@ def unigram(texts: list[str | None], held_out: list[bool]) -> list[tuple]:
     counts = Counter(token for own, held in zip(tokens, held_out) if not held for token in own)
     total = counts.total()
     scores = (sum(math.log10((counts[token] + 1) / (total + len(counts) + 1)) for token in own) for own in tokens)
-    return [(len(own), sum(t in counts for t in own), total, pytest.approx(score)) for own, score in zip(tokens, scores)]
+    known = (sum(token in counts for token in own) for own in tokens)
+    return [(len(own), seen, total, pytest.approx(score)) for own, seen, score in zip(tokens, known, scores)]
 
 
 def test_the_gradient_matches_finite_differences(network, weights):

@@ -29,6 +29,8 @@ LAYOUTS = {
     "landmarks": f"<header>Site</header><nav>{MENU}</nav><article>{STORY}</article><footer>{text(3, 30)}</footer>",
     "classes": f'<div id=top-menu>{MENU}</div><div class="post-body">{STORY}</div><div id="comments">{TALK}</div>',
     "no hints": f"<div>{MENU}</div><div>{STORY}</div><div>{MENU}</div><div>{text(3, 8)}</div>",
+    "comments, no hints": f"<div>{text(3, 20)}</div><div>{MENU}</div><div>{STORY}</div><div>{TALK}</div>",
+    "links inside": f"<article>{interrupted(MENU)}</article>",
     "table": f"<table><tr><td>{MENU}<td>{'<br><br>'.join(LINES)}<td>{MENU}</table>",
     "advert inside": f"<main>{interrupted(f'<div class=ad-slot><p>{text(4, 30)}</p></div>')}</main>",
     "form inside, no landmark": f"{MENU}<div>{interrupted('<form><label>Mail</label><input></form>')}</div>{MENU}",

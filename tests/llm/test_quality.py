@@ -70,7 +70,8 @@ def test_odd_rows(spark):
     assert kept.columns == docs.columns
     assert tuples(kept.select("doc_id", "kept")) == [(doc_id, "extra") for doc_id in (4, 6, 6, 6, None)]
     judged = tuples(judge_documents(docs).select("doc_id", "n_words", "word_chars", "host_failure_rate"))
-    assert judged[:5] == [(n, *size, None) for n, size in enumerate([*[(0, 0)] * 3, (120_000, 720_000), (1, 300_000)], 1)]
+    sizes = [(0, 0), (0, 0), (0, 0), (120_000, 720_000), (1, 300_000)]
+    assert judged[:5] == [(doc_id, *size, None) for doc_id, size in enumerate(sizes, 1)]
     assert judge_documents(docs.limit(0)).isEmpty()
 
 

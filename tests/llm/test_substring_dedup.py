@@ -44,7 +44,7 @@ def test_a_match_that_greedy_parsing_cuts_in_two_is_recovered():
 @pytest.mark.parametrize(("window", "crowd"), [(35, 2000), (35, 1), (4, 3)])
 def test_planted_passages_go_wherever_they_stand(spark, window, crowd):
     chance, passage = random.Random(1), prose(0, 90)
-    texts = [prose(seed, 30) + passage[chance.randrange(30) :][: 30 + seed] + prose(-seed - 99, 9) for seed in range(1, 25)]
+    texts = [prose(n, 30) + passage[chance.randrange(30) :][: 30 + n] + prose(99 + n, 9) for n in range(1, 25)]
     texts += [prose(50, 34) + ["x"] + prose(50, 34), prose(51, 35) + ["x"] + prose(51, 35), ["la"] * 35, ["lo"] * 36]
     texts += [["tick", "tock"] * 200, prose(52, 60), [word.upper() for word in prose(52, 60)], *[prose(53, 70)] * 30]
     docs = documents(spark, ["".join(word + chance.choice([" ", "\n", " \t"]) for word in own) for own in texts])
