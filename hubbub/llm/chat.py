@@ -49,7 +49,8 @@ def expand_replies(turns: DataFrame, trainable_role: str = "assistant", keep_una
     slices = conversations.withColumn("slice", F.explode(F.sequence(F.lit(0), last_slice)))
     own_targets = F.slice("targets", F.col("slice") * _EXAMPLES_PER_SLICE + 1, _EXAMPLES_PER_SLICE)
     width = shuffle_partitions(turns.sparkSession)
-    spread = slices.withColumn("targets", own_targets).repartition(width, "conv_id", "slice")
+    needed = F.left("transcript", F.array_max(own_targets["end"]).cast("int"))
+    spread = slices.withColumns({"targets": own_targets, "transcript": needed}).repartition(width, "conv_id", "slice")
     examples = spread.select("conv_id", "transcript", F.inline("targets"))
     text = F.left("transcript", F.col("end").cast("int")).alias("text")
     return examples.select("conv_id", "n_turns", text, "loss_start", "loss_end", "is_last")
