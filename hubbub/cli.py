@@ -13,31 +13,39 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from hubbub.functions.patterns import Search
-from hubbub.jobs import backfill, exports, loads, maintenance, merges, profiles, trends
+from hubbub.jobs import archive, backfill, exports, loads, maintenance, merges, profiles, trends, tweets
+from hubbub.jobs.comment_loader import Append
 from hubbub.plans.catalog import PLANS
 from hubbub.session import build_session
 from hubbub.sources.jdbc import Database
+from hubbub.sources.landed import unreadable_lines
 from hubbub.sources.versions import write_report
-from hubbub.streaming import ingest, monitors, tallies
-from hubbub.streaming.feed import Feed, close_feed
+from hubbub.streaming import ingest, intake, monitors, tallies
+from hubbub.streaming.feed import Feed
 
 JOBS = (
     backfill.backfill_comments,
     backfill.backfill_summary,
+    archive.backfill_from_archive,
+    tweets.load_timelines,
     loads.load_submissions,
     loads.load_author_history,
     loads.screen_comments,
+    unreadable_lines,
     trends.report_community_trend,
     trends.report_term_trend,
     trends.report_stacked_terms,
+    trends.report_stacked_communities,
     trends.report_search_trend,
     profiles.report_user_schedule,
+    profiles.report_schedules_by_source,
     profiles.report_user_breakdown,
     profiles.user_stats,
     profiles.build_author_activity,
     exports.export_timeline,
     exports.export_to_database,
     exports.import_from_database,
+    exports.import_registered_communities,
     maintenance.register_communities,
     maintenance.consolidate_community_tables,
     maintenance.compact_comments,
@@ -48,6 +56,7 @@ JOBS = (
     merges.build_daily_counts,
     merges.refresh_daily_counts,
     ingest.ingest_stream,
+    ingest.ingest_unattended,
     tallies.track_volume,
     tallies.track_topics,
     tallies.track_schedules,
@@ -55,7 +64,8 @@ JOBS = (
     monitors.detect_bursts,
     monitors.pair_replies,
     monitors.monitor_feed,
-    close_feed,
+    intake.close_feed,
+    intake.late_deliveries,
 )
 
 
@@ -114,7 +124,7 @@ def _add_command(commands, function: Callable) -> None:
 def _parameters(function: Callable) -> list[inspect.Parameter]:
     """The parameters that become options. A database comes from the settings, never from the command."""
     _, *parameters = inspect.signature(function).parameters.values()
-    return [parameter for parameter in parameters if Database not in get_args(parameter.annotation)]
+    return [each for each in parameters if each.annotation != Append and Database not in get_args(each.annotation)]
 
 
 def _option(parameter: inspect.Parameter) -> dict:

@@ -67,6 +67,10 @@ class TimeRange:
         """Whether the time lies in the range; null for a null time."""
         return column(moment).between(time_literal(self.start), time_literal(self.end))
 
+    def around(self) -> tuple[float, float]:
+        """Epoch seconds a little before and after the range: a test on raw epochs that a scan can apply."""
+        return (self.start - _EPOCH).total_seconds() - 1, (self.end - _EPOCH).total_seconds() + 1
+
 
 # Times outside these years come from broken clocks.
 PLAUSIBLE_TIMES = TimeRange.of_days(date(2010, 1, 1), date(2030, 12, 31))

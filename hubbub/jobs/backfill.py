@@ -2,10 +2,11 @@
 
 import json
 import logging
+import math
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hubbub.functions.text import lowered_names
@@ -13,7 +14,7 @@ from hubbub.functions.times import TimeRange, from_epoch
 from hubbub.jobs.comment_loader import CommentLoader
 from hubbub.operators.cleaning import normalize_comments
 from hubbub.operators.loading import STATUSES
-from hubbub.operators.threads import flatten_threads, unreadable_documents, walk_threads, without_unwanted
+from hubbub.operators.threads import ThreadTest, flatten_threads, unreadable_documents, walk_threads
 from hubbub.sources import files, schemas
 from hubbub.sources.landed import read_landed
 from hubbub.sources.quarantine import set_aside
@@ -22,6 +23,7 @@ from hubbub.sources.scratch import materialize, shared_folder
 log = logging.getLogger(__name__)
 
 _LOG_SCHEMA = "subreddit string, inserted long, skipped long, failed long, run int, batch int"
+_STORED_FIELDS = [name for name in schemas.RAW_COMMENT.names if name not in ("subreddit", "link_permalink")]
 
 
 def backfill_comments(
@@ -34,20 +36,24 @@ def backfill_comments(
     end: str | None = None,
     communities: Sequence[str] | None = None,
     registry: str | None = None,
-    batches: int = 8,
+    batch_bytes: int = 64 << 30,
+    batches: int | None = None,
     stop_after: int | None = None,
     source_format: str = "parquet",
 ) -> DataFrame:
     """Load the new comments of all threads opened in a range, or of all threads if none is given.
 
-    The documents are loaded in ``batches`` in the order they were fetched. If the load log shows an
+    The documents are loaded in the order they were fetched, about ``batch_bytes`` of landed files at a
+    time, unless a number of ``batches`` is given. If the load log shows an
     unfinished run, that run is resumed; otherwise a new one begins. ``stop_after`` ends this call
     after so many batches. Failed rows go to ``comments`` in the quarantine and unreadable documents
     to ``documents``. Returns the run's inserted, skipped and failed counts per community.
     """
     span = None if start is None and end is None else TimeRange.parse(start, end)
     names = None if communities is None else lowered_names(communities)
-    docs = read_landed(spark, source, schemas.THREAD_DOCS, source_format)
+    docs = read_landed(spark, source, schemas.THREAD_DOCS, source_format, quarantine)
+    if batches is None:
+        batches = max(math.ceil(files.size_in_bytes(spark, source) / batch_bytes), 1)
     scope = {"source": source, "target": target, "range": span and f"{span.start} to {span.end}", "communities": names}
     run, ends = _begin_or_resume(docs, load_log, scope, batches)
 
@@ -77,9 +83,15 @@ def is_unfinished(spark: SparkSession, load_log: str) -> bool:
     return len(files.partition_values(spark, f"{load_log}/run={run}", "batch")) < len(plan["ends"])
 
 
-def read_threads(docs: DataFrame, unreadable: str, work: str | None = None) -> DataFrame:
-    """The documents' comments, flattened into a ``work`` folder. Unreadable documents are set aside."""
-    walked = materialize(walk_threads(docs), work)
+def read_threads(
+    docs: DataFrame,
+    unreadable: str,
+    fields: Sequence[str],
+    wanted: ThreadTest | None = None,
+    work: str | None = None,
+) -> DataFrame:
+    """Some fields of the documents' comments, flattened into a ``work`` folder. Unreadable documents are set aside."""
+    walked = materialize(walk_threads(docs, fields, wanted), work)
     set_aside(unreadable_documents(walked), unreadable, ["fetch_id"])
     return flatten_threads(walked)
 
@@ -88,16 +100,16 @@ def _wanted_comments(
     docs: DataFrame, span: TimeRange | None, names: list[str] | None, unreadable: str, work: str
 ) -> DataFrame:
     """The cleaned comments of the chosen threads. The submission's date decides, not the comment's."""
+    epochs, communities = span and span.around(), None if names is None else set(names)
 
-    def wanted(thread: Column) -> Column:
-        in_range = span.contains(from_epoch(thread["created_utc"])) if span else F.lit(True)
-        return in_range if names is None else in_range & F.lower(thread["subreddit"]).isin(names)
+    def nearly_wanted(community: str | None, opened: float | None) -> bool:
+        in_range = epochs is None or opened is not None and epochs[0] <= opened <= epochs[1]
+        return in_range and (communities is None or community is not None and community.lower() in communities)
 
-    if span or names is not None:
-        docs = without_unwanted(docs, wanted)
-    nodes = read_threads(docs, unreadable, work).where(wanted(F.col("thread")))
-    raw = nodes.select("fetch_id", "position", "thread", "comment.*")
-    return normalize_comments(raw.withColumn("subreddit", F.col("thread.subreddit")).drop("thread"))
+    nodes = read_threads(docs, unreadable, _STORED_FIELDS, nearly_wanted, work)
+    if span:
+        nodes = nodes.where(span.contains(from_epoch("thread.created_utc")))
+    return normalize_comments(nodes.select("fetch_id", "position", "thread.subreddit", "comment.*"))
 
 
 def _begin_or_resume(docs: DataFrame, load_log: str, scope: dict, batches: int) -> tuple[int, list[int]]:

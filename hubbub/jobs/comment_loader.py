@@ -10,9 +10,14 @@ from hubbub.jobs.maintenance import add_to_registry
 from hubbub.operators.loading import classify, load_summary, new_rows, with_status
 from hubbub.session import side_by_side
 from hubbub.sources import files, schemas
+from hubbub.sources.id_index import IdIndex
+from hubbub.sources.landed import readable, set_aside_unreadable
 from hubbub.sources.quarantine import set_aside
 from hubbub.sources.tables import append_comments, read_or_empty
 
+# Appends comments to the table at a path.
+Append = Callable[[DataFrame, str], None]
+
 
 @dataclass(frozen=True)
 class CommentLoader:
@@ -22,6 +27,7 @@ class CommentLoader:
     takes those statuses up again rather than judging its rows against a table that may already hold
     them, so it stores nothing twice and reports the counts of an unbroken run. ``order`` names the
     columns that identify a landed row and decide which comes first. A table has one loader at a time.
+    With an ``index``, stored ids are looked up there rather than in the table.
     """
 
     spark: SparkSession
@@ -30,6 +36,8 @@ class CommentLoader:
     log: str
     order: Sequence[str]
     registry: str | None = None
+    index: IdIndex | None = None
+    append: Append = append_comments
 
     def counts_folder(self, batch: int) -> str:
         """Where a batch's counts per community are once it is finished."""
@@ -43,21 +51,26 @@ class CommentLoader:
         """Load one batch, unless it is finished. ``extra_figures`` are aggregates to log as well."""
         if self.is_finished(batch):
             return
-        stored = read_or_empty(self.spark, self.target, schemas.COMMENTS)
+        open_table = partial(read_or_empty, self.spark, self.target, schemas.COMMENTS)
 
         def judge() -> DataFrame:
-            return classify(cleaned_rows(), stored, self.order, schemas.COMMENT_LIMITS)
+            rows = cleaned_rows()
+            stored = self.index.near(rows, open_table) if self.index else open_table()
+            return classify(rows, stored, self.order, schemas.COMMENT_LIMITS)
 
         with files.write_ahead(self.spark, self.log, batch, judge) as (classified, repeated):
             inserted = with_status(classified, "inserted")
-            missing = new_rows(inserted, stored) if repeated else inserted
+            missing = new_rows(inserted, open_table()) if repeated else inserted
             counts = load_summary(classified, ["subreddit"], extra_figures)
             with files.staged(self.spark, self.counts_folder(batch)) as entry:
                 writes = [
-                    partial(append_comments, missing, self.target),
-                    partial(set_aside, with_status(classified, "failed"), self.quarantine, self.order),
+                    partial(self.append, missing, self.target),
+                    partial(set_aside, readable(with_status(classified, "failed")), self.quarantine, self.order),
+                    partial(set_aside_unreadable, classified, self.quarantine),
                     partial(counts.write.parquet, entry),
                 ]
                 if self.registry:
                     writes.append(partial(add_to_registry, inserted, self.registry))
                 side_by_side(self.spark, *writes)
+            if self.index:
+                self.index.add(inserted)

@@ -13,7 +13,7 @@ from hubbub.operators.selection import filter_authors
 from hubbub.operators.submissions import submissions_in_range
 from hubbub.session import side_by_side
 from hubbub.sources import schemas
-from hubbub.sources.landed import read_landed
+from hubbub.sources.landed import open_landed, read_landed, readable, set_aside_unreadable
 from hubbub.sources.quarantine import set_aside
 from hubbub.sources.scratch import materialize
 from hubbub.sources.tables import append_history, append_submissions, read_or_empty
@@ -34,14 +34,16 @@ def load_submissions(
 ) -> DataFrame:
     """Clean, validate and append the submissions created in a range.
 
-    Returns how many were inserted, skipped as known, and failed. Failed rows go to the quarantine.
+    Returns how many were inserted, skipped as known, and failed. Failed rows go to the quarantine,
+    and so do unreadable lines, which count as failed whatever the range.
     """
     span = TimeRange.parse(start, end)
-    raw = read_landed(spark, source, schemas.SUBMISSION_RESULTS, source_format)
-    rows = normalize_submissions(submissions_in_range(raw, span, communities))
+    raw = open_landed(spark.read, source, schemas.SUBMISSION_RESULTS, source_format)
+    unreadable = set_aside_unreadable(raw, quarantine)
+    rows = normalize_submissions(submissions_in_range(readable(raw), span, communities))
     stored = read_or_empty(spark, target, schemas.SUBMISSIONS)
     classified = materialize(classify(rows, stored, ["result_id"], schemas.SUBMISSION_LIMITS))
-    summary = load_summary(classified)
+    summary = load_summary(classified).withColumn("failed", F.col("failed") + unreadable)
     counts, *_ = side_by_side(
         spark,
         summary.first,
@@ -65,11 +67,11 @@ def load_author_history(
 
     Returns each lowercased ``author`` with the number of comments ``listed``, new or not.
     """
-    raw = read_landed(spark, source, schemas.HISTORY_LISTINGS, source_format)
+    raw = read_landed(spark, source, schemas.HISTORY_LISTINGS, source_format, quarantine)
     sound, rejected = split_rejects(filter_authors(normalize_history(raw), authors), schemas.HISTORY_LIMITS)
     kept, _ = side_by_side(
         spark,
-        lambda: materialize(recent_history(sound, length)),
+        lambda: recent_history(sound, length),
         lambda: set_aside(rejected, quarantine, ["listing_id"]),
     )
     append_history(new_rows(kept, read_or_empty(spark, target, schemas.HISTORY)), target)
@@ -83,7 +85,7 @@ def screen_comments(
 
     Returns the quarantine, whose rows have the ``reason`` and the offending ``column_name``.
     """
-    tested = with_raw_faults(read_landed(spark, source, schemas.COMMENT_FEED, source_format))
+    tested = with_raw_faults(read_landed(spark, source, schemas.COMMENT_FEED, source_format, quarantine))
     sound = F.col("reason").isNull()
     write_report(tested.where(sound).drop("reason", "column_name"), accepted)
     set_aside(tested.where(~sound), quarantine, ["delivery_id"])

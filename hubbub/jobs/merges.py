@@ -1,6 +1,6 @@
 """Tables of current values, kept up to date by merging in what was fetched since.
 
-Each merge rewrites only the partitions that really change and publishes them as one new version. A
+Each merge rewrites only the parts that really change and publishes them as one new version. A
 stop midway leaves the old table in force, and merging the same input again changes nothing.
 """
 
@@ -19,34 +19,35 @@ from hubbub.operators.skew import lookup
 from hubbub.operators.trends import union_series
 from hubbub.sources import schemas
 from hubbub.sources.landed import read_landed
+from hubbub.sources.ranged import RangedTable
 from hubbub.sources.schemas import FLAG, INT, LONG, TEXT, struct
-from hubbub.sources.scratch import materialize_measured
+from hubbub.sources.scratch import Workspace, materialize_measured
 from hubbub.sources.tables import read_table, scan_comments
-from hubbub.sources.versions import PartitionedTable
+from hubbub.sources.versions import PartitionedTable, versions
 
 VOTE_COUNTS = ("score", "ups", "downs", "num_comments")
 
-_VOTES = struct(id=TEXT, **dict.fromkeys(VOTE_COUNTS, INT), bucket=LONG)
-_TEXTS = struct(id=TEXT, body=TEXT, bucket=LONG)
+_VOTES = struct(id=TEXT, **dict.fromkeys(VOTE_COUNTS, INT))
+_TEXTS = struct(id=TEXT, body=TEXT)
 _DAILY_COUNTS = struct(subreddit=TEXT, day=DateType(), comments=LONG, mentions=LONG, refreshed=FLAG, month=TEXT)
+_COUNTED = struct(subreddit=TEXT, day=DateType(), id=TEXT, mentions=FLAG, month=TEXT)
 
-_ID_BUCKETS = 256
-_LEADING_DIGITS = 2
 
-
-def votes_table(spark: SparkSession, path: str) -> PartitionedTable:
+def votes_table(spark: SparkSession, path: str) -> RangedTable:
     """The table of each submission's current vote and comment counts."""
-    return PartitionedTable(spark, path, _VOTES, "bucket")
+    return RangedTable(spark, path, _VOTES)
 
 
 def build_submission_votes(spark: SparkSession, submissions: str, target: str) -> None:
     """Start the votes table from the stored copy of each submission that has the most comments."""
     furthest = F.max(F.struct("num_comments", "score", "ups", "downs"))
     votes = read_table(spark, submissions, schemas.SUBMISSIONS).groupBy("id").agg(furthest.alias("counts"))
-    votes_table(spark, target).rebuild(_with_bucket(votes.select("id", "counts.*")))
+    votes_table(spark, target).replace(votes.select("id", "counts.*"))
 
 
-def upsert_submission_votes(spark: SparkSession, source: str, target: str, source_format: str = "parquet") -> DataFrame:
+def upsert_submission_votes(
+    spark: SparkSession, source: str, target: str, source_format: str = "parquet", quarantine: str | None = None
+) -> DataFrame:
     """Merge each submission's last fetched counts into the votes table; a null leaves a count as it is.
 
     Returns the merged table with the ``action`` taken: inserted, updated or kept.
@@ -54,7 +55,7 @@ def upsert_submission_votes(spark: SparkSession, source: str, target: str, sourc
     table = votes_table(spark, target)
     counts = F.struct(*VOTE_COUNTS)
     fetched = (
-        read_landed(spark, source, schemas.SUBMISSION_RESULTS, source_format)
+        read_landed(spark, source, schemas.SUBMISSION_RESULTS, source_format, quarantine)
         .dropna(subset=["id"])
         .groupBy("id")
         .agg(F.max_by(counts, "result_id").alias("new"))
@@ -62,30 +63,32 @@ def upsert_submission_votes(spark: SparkSession, source: str, target: str, sourc
     merged = F.struct(*(F.coalesce(f"new.{name}", name).alias(name) for name in VOTE_COUNTS))
     action = F.when(~F.col("present"), "inserted").when(merged == counts, "kept").otherwise("updated")
     changes = _beside_current(fetched, table).withColumns({"action": action, "new": merged})
-    actions = _apply(changes.select("id", "bucket", "present", "action", "new.*"), table).select("id", "action")
+    actions = _apply(changes.select("id", "range", "present", "action", "new.*"), table).select("id", "action")
     return table.read().drop("bucket").join(actions, "id", "left").fillna("kept", subset=["action"])
 
 
-def texts_table(spark: SparkSession, path: str) -> PartitionedTable:
+def texts_table(spark: SparkSession, path: str) -> RangedTable:
     """The table of each comment's current text."""
-    return PartitionedTable(spark, path, _TEXTS, "bucket")
+    return RangedTable(spark, path, _TEXTS)
 
 
 def build_comment_texts(spark: SparkSession, comments: str, target: str) -> None:
     """Start the text table from the stored comments, preferring a copy that is marked as edited."""
     body = F.coalesce(F.max(F.when(F.col("edited"), F.col("body"))), F.max("body"))
     texts = scan_comments(spark, comments).groupBy("id").agg(body.alias("body"))
-    texts_table(spark, target).rebuild(_with_bucket(texts))
+    texts_table(spark, target).replace(texts)
 
 
-def merge_comment_edits(spark: SparkSession, source: str, target: str, source_format: str = "parquet") -> DataFrame:
+def merge_comment_edits(
+    spark: SparkSession, source: str, target: str, source_format: str = "parquet", quarantine: str | None = None
+) -> DataFrame:
     """Apply the last text that the feed delivered for each comment, removing the deleted comments.
 
     Returns each delivered id with the ``action`` taken and its ``body`` in the merged table.
     """
     table = texts_table(spark, target)
     delivered = (
-        read_landed(spark, source, schemas.COMMENT_FEED, source_format)
+        read_landed(spark, source, schemas.COMMENT_FEED, source_format, quarantine)
         .dropna(subset=["id", "body"])
         .groupBy("id")
         .agg(strip_nul(F.max_by("body", F.struct("arrived_at", "delivery_id"))).alias("new"))
@@ -97,8 +100,8 @@ def merge_comment_edits(spark: SparkSession, source: str, target: str, source_fo
         .otherwise("updated")
     )
     changes = _beside_current(delivered, table).withColumns({"action": action, "body": F.col("new")})
-    actions = _apply(changes.drop("new"), table).select("id", "bucket", "action")
-    return actions.join(table.read(), ["id", "bucket"], "left").drop("bucket")
+    actions = _apply(changes.drop("new"), table).select("id", "action")
+    return actions.join(table.read(actions.agg(F.collect_set(table.range_number())).first()[0]), "id", "left")
 
 
 def daily_counts_table(spark: SparkSession, path: str) -> PartitionedTable:
@@ -109,30 +112,42 @@ def daily_counts_table(spark: SparkSession, path: str) -> PartitionedTable:
 def build_daily_counts(spark: SparkSession, comments: str, target: str, pattern: str) -> None:
     """Count the stored comments, and those that match the pattern, per community and day."""
     stored = scan_comments(spark, comments, span=PLAUSIBLE_TIMES)
+    counted = _counted_arrivals(spark, target)
+    if versions(spark, counted.path):
+        counted.rebuild(counted.read([]))
     daily_counts_table(spark, target).rebuild(_count_days({"stored": _by_day(stored, pattern)}))
 
 
 def refresh_daily_counts(
-    spark: SparkSession, source: str, comments: str, target: str, pattern: str, source_format: str = "parquet"
+    spark: SparkSession,
+    source: str,
+    comments: str,
+    target: str,
+    pattern: str,
+    source_format: str = "parquet",
+    quarantine: str | None = None,
 ) -> DataFrame:
     """Recount the days on which the feed has comments that are not stored yet, however late they came.
 
-    Returns the whole table, in which those days are marked as ``refreshed``.
+    The comments of earlier refreshes stay counted, so each may be given just the new part of the feed.
+    Returns the whole table, in which such days are marked as ``refreshed``.
     """
-    table = daily_counts_table(spark, target)
-    feed = normalize_comments(read_landed(spark, source, schemas.COMMENT_FEED, source_format))
+    table, cell = daily_counts_table(spark, target), ["subreddit", "day"]
+    feed = normalize_comments(read_landed(spark, source, schemas.COMMENT_FEED, source_format, quarantine))
     countable = feed.where(F.col("id").isNotNull() & PLAUSIBLE_TIMES.contains("created_utc"))
-    arrivals = new_rows(countable, scan_comments(spark, comments))
-    arrivals, days = materialize_measured(_by_day(arrivals, pattern), F.collect_set(F.col("day").cast("string")))
-    if days:
-        cell = ["subreddit", "day"]
-        span = TimeRange.of_days(date.fromisoformat(min(days)), date.fromisoformat(max(days)))
-        stored = _by_day(scan_comments(spark, comments, span=span), pattern)
-        touched = lookup(stored, arrivals.select(*cell).distinct(), cell, "left_semi")
-        recounted = _count_days({"stored": touched, "feed": arrivals})
-        changed, months = materialize_measured(recounted.subtract(table.read()), F.collect_set("month"))
-        if months:
-            table.replace(table.read(months).join(changed, cell, "left_anti").unionByName(changed), months)
+    unstored = _by_day(new_rows(countable, scan_comments(spark, comments)), pattern)
+    with Workspace(spark) as work:
+        arrivals, days = work.save_measured(unstored, F.collect_set(F.col("day").cast("string")))
+        if days := sorted(map(date.fromisoformat, days)):
+            sources = {
+                "stored": _by_day(scan_comments(spark, comments, span=TimeRange.of_days(days[0], days[-1])), pattern),
+                "feed": _remember(arrivals, _counted_arrivals(spark, target), {f"{day:%Y%m}" for day in days}, work),
+            }
+            touched = arrivals.select(*cell).distinct()
+            recounted = _count_days({name: lookup(rows, touched, cell, "left_semi") for name, rows in sources.items()})
+            changed, months = work.save_measured(recounted.subtract(table.read()), F.collect_set("month"))
+            if months:
+                table.replace(table.read(months).join(changed, cell, "left_anti").unionByName(changed), months)
     return table.read().drop("month")
 
 
@@ -142,6 +157,7 @@ def _by_day(comments: DataFrame, pattern: str) -> DataFrame:
         day_of("created_utc").alias("day"),
         "id",
         match_term(F.lower("body"), pattern).alias("mentions"),
+        period_key("created_utc", "month").alias("month"),
     )
 
 
@@ -157,26 +173,34 @@ def _count_days(sources: dict[str, DataFrame]) -> DataFrame:
     return days.withColumn("month", period_key("day", "month"))
 
 
-def _with_bucket(rows: DataFrame) -> DataFrame:
-    """Ids are issued in sequence and recent ones change most, so neighbors share a bucket."""
-    block = F.xxhash64(F.left("id", F.lit(_LEADING_DIGITS)))
-    return rows.withColumn("bucket", F.pmod(block, F.lit(_ID_BUCKETS)))
+def _counted_arrivals(spark: SparkSession, target: str) -> PartitionedTable:
+    """The feed's comments that the daily table includes, without which a later recount would forget them."""
+    return PartitionedTable(spark, f"{target}/counted", _COUNTED, "month")
+
+
+def _remember(arrivals: DataFrame, table: PartitionedTable, months: set[str], work: Workspace) -> DataFrame:
+    """Add arrivals to the counted ones, and return all that were counted in their months."""
+    added, changed = work.save_measured(arrivals.subtract(table.read(months)), F.collect_set("month"))
+    if changed:
+        table.replace(table.read(changed).union(added), changed)
+    return table.read(months)
 
 
-def _beside_current(incoming: DataFrame, table: PartitionedTable) -> DataFrame:
-    """Each incoming row with the table's columns for its id, and whether that is ``present``."""
-    incoming, buckets = materialize_measured(_with_bucket(incoming), F.collect_set("bucket"))
-    current = table.read(buckets).withColumn("present", F.lit(True))
-    return incoming.join(current, ["id", "bucket"], "left").fillna(False, subset=["present"])
+def _beside_current(incoming: DataFrame, table: RangedTable) -> DataFrame:
+    """Each incoming row with its ``range``, the table's columns for its id, and whether that is ``present``."""
+    placed = incoming.withColumn("range", table.range_number())
+    incoming, ranges = materialize_measured(placed, F.collect_set("range"))
+    current = table.read(ranges).withColumn("present", F.lit(True))
+    return incoming.join(current, "id", "left").fillna(False, subset=["present"])
 
 
-def _apply(changes: DataFrame, table: PartitionedTable) -> DataFrame:
+def _apply(changes: DataFrame, table: RangedTable) -> DataFrame:
     """Carry out each row's ``action`` on the table, and return the rows as they were judged."""
     action = F.col("action")
     written = action.isin("inserted", "updated")
     effective = written | ((action == "deleted") & F.col("present"))
-    changes, buckets = materialize_measured(changes, F.collect_set(F.when(effective, F.col("bucket"))))
-    if buckets:
-        untouched = table.read(buckets).join(changes.where(effective), "id", "left_anti")
-        table.replace(untouched.union(changes.where(written).select(*untouched.columns)), buckets)
+    changes, ranges = materialize_measured(changes, F.collect_set(F.when(effective, F.col("range"))))
+    if ranges:
+        untouched = table.read(ranges).join(changes.where(effective), "id", "left_anti")
+        table.replace(untouched.union(changes.where(written).select(*untouched.columns)), ranges)
     return changes

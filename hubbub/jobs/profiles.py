@@ -7,8 +7,14 @@ from pyspark.sql import functions as F
 
 from hubbub.functions.text import author_key
 from hubbub.jobs.loads import load_author_history
-from hubbub.operators.profiles import author_activity, profile_summary, user_breakdown, user_schedule
-from hubbub.operators.selection import Names
+from hubbub.operators.profiles import (
+    author_activity,
+    profile_summary,
+    schedules_by_source,
+    user_breakdown,
+    user_schedule,
+)
+from hubbub.operators.selection import Names, name_table
 from hubbub.session import side_by_side
 from hubbub.sources import schemas
 from hubbub.sources.tables import read_table, scan_comments
@@ -33,6 +39,22 @@ def report_user_schedule(
     return write_report(schedule, output)
 
 
+def report_schedules_by_source(
+    spark: SparkSession,
+    history: str,
+    comments: str,
+    registry: str,
+    output: str,
+    authors: Names = None,
+    communities: Names = None,
+    zone: str = "UTC",
+) -> DataFrame:
+    """Write authors' schedules for their history, for each community (by default the registered), and in total."""
+    own, shared, registered = _profile_tables(spark, history, comments, registry)
+    sources = registered if communities is None else name_table(spark, "subreddit", communities)
+    return write_report(schedules_by_source(own, shared, sources, authors, zone), output)
+
+
 def report_user_breakdown(spark: SparkSession, history: str, output: str, authors: Names = None) -> DataFrame:
     """Write the count, share and rank of each community in authors' histories."""
     return write_report(user_breakdown(read_table(spark, history, schemas.HISTORY), authors), output)

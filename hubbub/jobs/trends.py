@@ -7,7 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 from hubbub.functions.patterns import Search
 from hubbub.operators.periods import Periods
 from hubbub.operators.selection import Names
-from hubbub.operators.trends import community_trend, search_trend, stack_series, term_labels, term_trend, trend_axes
+from hubbub.operators.trends import (
+    community_trend,
+    search_trend,
+    stack_series,
+    stacked_communities,
+    term_labels,
+    term_trend,
+    trend_axes,
+)
 from hubbub.sources.tables import scan_comments
 from hubbub.sources.versions import write_report
 
@@ -68,6 +76,23 @@ def report_stacked_terms(
     return write_report(stack_series(trend, ["subreddit", "period"], "term_position"), f"{output}/segments")
 
 
+def report_stacked_communities(
+    spark: SparkSession,
+    comments: str,
+    output: str,
+    communities: Sequence[str] | DataFrame,
+    patterns: Sequence[str],
+    grain: str,
+    start: str,
+    end: str,
+    compat: bool = False,
+    zone: str = "UTC",
+) -> DataFrame:
+    """Write a bar chart of the comments that match any pattern, with the communities stacked in the given order."""
+    periods = Periods.parse(start, end, grain, compat, zone)
+    return write_report(stacked_communities(*_scope(spark, comments, communities, periods), patterns, periods), output)
+
+
 def report_search_trend(
     spark: SparkSession,
     comments: str,

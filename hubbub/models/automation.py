@@ -2,15 +2,22 @@
 
 import math
 
+from pyspark.ml import Pipeline
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hubbub.functions.text import DELETED_BODIES, message_text
+from hubbub.functions.text import DELETED_BODIES, author_key, message_text
 from hubbub.functions.times import PLAUSIBLE_TIMES, day_of, seconds_between
+from hubbub.models.outputs import UNLIMITED_ITERATIONS, report_quality, save_and_reload
 from hubbub.operators.communities import hourly_stretches
 from hubbub.operators.copies import authored, merged_comments
 from hubbub.operators.replies import with_parents
 from hubbub.sources.scratch import materialize
+from hubbub.sources.versions import write_report
 
 # How sure each signal, at its strongest, makes us by itself. These are judgments, not fitted values.
 SIGNAL_WEIGHTS = {"sleeplessness": 0.6, "pace": 0.5, "reply_speed": 0.7, "repetition": 0.8}
@@ -19,6 +26,7 @@ _PRIOR_COMMENTS = 10
 _NIGHT_HOURS = 6
 _BUSY_DAY_COMMENTS = 50
 _FAST_REPLY_SECONDS = 30
+_HOLD_OUT_ONE_IN = 4
 
 
 def automation_scores(comments: DataFrame, history: DataFrame) -> DataFrame:
@@ -38,6 +46,37 @@ def automation_scores(comments: DataFrame, history: DataFrame) -> DataFrame:
     return filled.select("author", "comments", *SIGNAL_WEIGHTS, (1 - doubt).alias("score"))
 
 
+def calibrate_scores(scores: DataFrame, reviews: DataFrame, output: str) -> DataFrame:
+    """Turn :func:`automation_scores` into the ``probability`` that a moderator would call the account a program.
+
+    A logistic regression over the four signals learns from each author's last decided review, which is
+    returned as ``reviewed_as``. A quarter of the authors is ``held_out``. Writes the ``model``, these
+    ``probabilities`` and their ``quality`` there: the area under the ROC curve, beside the plain score's.
+    """
+    verdict = F.max_by("automated", F.struct("reviewed_at", "review_id")).alias("reviewed_as")
+    verdicts = reviews.where(F.isnotnull("automated")).groupBy(author_key().alias("author")).agg(verdict)
+    roles = {"label": F.col("reviewed_as").cast("double"), "held_out": F.crc32("author") % _HOLD_OUT_ONE_IN == 0}
+    examples = materialize(scores.join(verdicts, "author", "left").withColumns(roles))
+    training = examples.where("label IS NOT NULL AND NOT held_out")
+    if training.isEmpty():
+        raise ValueError("no reviewed author has comments to learn from")
+
+    stages = [
+        VectorAssembler(inputCols=list(SIGNAL_WEIGHTS), outputCol="features"),
+        LogisticRegression(regParam=0.01, maxIter=UNLIMITED_ITERATIONS),
+    ]
+    model = save_and_reload(scores.sparkSession, Pipeline(stages=stages).fit(training), output)
+    probability = F.round(vector_to_array("probability")[1], 6).alias("probability")
+    scored = model.transform(examples).select(*scores.columns, probability, "reviewed_as", "held_out")
+    result = write_report(scored, f"{output}/probabilities")
+
+    unseen = result.where("held_out AND reviewed_as IS NOT NULL").withColumn("label", roles["label"])
+    areas = [BinaryClassificationEvaluator(rawPredictionCol=name).evaluate(unseen) for name in ("probability", "score")]
+    figures = unseen.agg(F.count("*"), *map(F.lit, areas)).toDF("authors", "roc_area", "baseline_roc_area")
+    report_quality(figures, output)
+    return result
+
+
 def _own_signals(comments: DataFrame, history: DataFrame) -> DataFrame:
     template = F.xxhash64(F.regexp_replace(message_text(), r"\d+", "0"))
     posts = materialize(

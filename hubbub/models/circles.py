@@ -6,7 +6,7 @@ circle shrinks to one node and the same is done again. Unlike plain label propag
 a few hubs pull everyone into one circle.
 """
 
-import math
+import itertools
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,13 +15,12 @@ from hubbub.functions.columns import or_zero
 from hubbub.operators.profiles import count_by_community
 from hubbub.operators.replies import reply_graph
 from hubbub.operators.skew import leader, lookup
-from hubbub.sources.scratch import materialize, materialize_measured
+from hubbub.sources.scratch import Workspace, materialize
 
-_MAX_LEVELS = 6
-_MAX_SWEEPS = 8
-
-# Moving stops when all the moves on offer would raise modularity by less than this.
+# Moving stops when all the moves on offer would raise modularity by less than this. Simultaneous moves
+# can undo each other for ever, so it also stops when so many sweeps together have raised it by less.
 _TOLERANCE = 0.01
+_PATIENCE = 3
 
 
 def author_circles(comments: DataFrame, seed: int = 0) -> DataFrame:
@@ -59,30 +58,34 @@ def author_circles(comments: DataFrame, seed: int = 0) -> DataFrame:
 
 def modular_circles(ties: DataFrame, seed: int = 0) -> DataFrame:
     """``(node, circle)`` for a graph given as ``(node, neighbor, weight)`` in both directions."""
-    circles = None
-    for level in range(_MAX_LEVELS):
-        moves, improved = _move_nodes(ties, f"{seed}/{level}")
-        if circles is None:
-            circles = moves
-        else:
-            circles = lookup(circles, moves.toDF("circle", "wider"), ["circle"]).selectExpr("node", "wider AS circle")
-        if not improved:
-            break
-        ties = materialize(
-            _with_circles(ties, moves).groupBy("circle", "neighbor_circle").sum("weight").toDF(*ties.columns)
-        )
-    return materialize(circles)
-
-
-def _move_nodes(ties: DataFrame, seed: str) -> tuple[DataFrame, bool]:
-    """Start every node in a circle of its own and let them move. Also tells whether that was worthwhile."""
+    with Workspace(ties.sparkSession) as work:
+        circles = ties.selectExpr("node", "node AS circle").distinct()
+        for level in itertools.count():
+            state, rise = _move_nodes(work, ties, f"{seed}/{level}")
+            moves, outdated = state.select("node", "circle"), (circles, ties, state)
+            widened = lookup(circles, moves.toDF("circle", "wider"), ["circle"]).selectExpr("node", "wider AS circle")
+            if rise <= _TOLERANCE:
+                return work.keep(widened)
+            shrunk = _with_circles(ties, moves).groupBy("circle", "neighbor_circle").sum("weight")
+            circles, ties = work.save(widened), work.save(shrunk.toDF(*ties.columns))
+            work.release(*outdated)
+
+
+def _move_nodes(work: Workspace, ties: DataFrame, seed: str) -> tuple[DataFrame, float]:
+    """Start every node in a circle of its own and let them move. Also tells how far modularity rose."""
     degrees = ties.groupBy("node").agg(F.sum("weight").alias("degree"))
-    state, total = materialize_measured(degrees.withColumn("circle", F.col("node")), F.sum("degree"))
-    sweeps, on_offer = 0, math.inf
-    while total and sweeps < _MAX_SWEEPS and on_offer > _TOLERANCE:
-        state, gains = materialize_measured(_sweep(ties, state, total, f"{seed}/{sweeps}"), F.sum("gain"))
-        sweeps, on_offer = sweeps + 1, 2 * gains / total
-    return state.select("node", "circle"), sweeps > 1
+    state, total = work.save_measured(degrees.withColumn("circle", F.col("node")), F.sum("degree"))
+    # Up to a constant, the modularity before each sweep.
+    history = []
+    while total:
+        previous, swept = state, _sweep(ties, state, total, f"{seed}/{len(history)}")
+        state, (worth, gain) = work.save_measured(swept, F.struct(F.sum("worth"), F.sum("gain")))
+        work.release(previous)
+        history.append(worth / total)
+        stalled = len(history) > _PATIENCE and max(history[-_PATIENCE:]) <= max(history[:-_PATIENCE]) + _TOLERANCE
+        if stalled or 2 * gain / total <= _TOLERANCE:
+            return state, history[-1] - history[0]
+    return state, 0.0
 
 
 def _sweep(ties: DataFrame, state: DataFrame, total: int, seed: str) -> DataFrame:
@@ -112,7 +115,7 @@ def _sweep(ties: DataFrame, state: DataFrame, total: int, seed: str) -> DataFram
     )
     may_move = (F.col("best.volume") > F.col("home.volume") * 2) | (F.xxhash64("node", F.lit(seed)) > 0)
     circle = F.when((F.col("gain") > 0) & may_move, F.col("best.circle")).otherwise(F.col("home.circle"))
-    return choices.select("node", "degree", circle.alias("circle"), "gain")
+    return choices.select("node", "degree", circle.alias("circle"), "home.worth", "gain")
 
 
 def _with_circles(ties: DataFrame, circles: DataFrame) -> DataFrame:

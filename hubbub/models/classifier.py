@@ -1,72 +1,105 @@
-"""Telling from a comment's words which community it fits."""
+"""Telling from a comment's words which community it fits.
+
+The model is naive Bayes over the words that a comment holds. It is kept as two tables and applied by
+joins, so neither the vocabulary nor the number of communities has to fit in one machine.
+"""
 
 from datetime import datetime
+from typing import NamedTuple
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString, StringIndexerModel
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hubbub.functions.text import DELETED_BODIES, words
 from hubbub.functions.times import time_literal
-from hubbub.models.outputs import report_quality, save_and_reload, without_training
+from hubbub.models.outputs import report_quality, without_training
 from hubbub.operators.copies import merged_comments
-from hubbub.sources.scratch import materialize
-from hubbub.sources.versions import write_report
-
-# The model has one weight per community and word bucket, and every task holds a copy of it.
-MAX_WEIGHTS = 1 << 25
+from hubbub.operators.skew import dealt_out, lookup
+from hubbub.sources.scratch import Workspace, materialize
+from hubbub.sources.versions import current_folder, new_version, write_report
 
 _PREDICTIONS = "id string, subreddit string, predicted string, confidence double"
+_SMOOTHING = 0.1
+
+# Every comment holds this word. Its counts are the communities' sizes, and its weights their priors.
+_ANY = ""
+
+# Log weights are whole multiples of this, so that their sums do not depend on the order of adding.
+_UNIT = 1e-9
+
 
+class Classifier(NamedTuple):
+    """``weights`` has a row only where a community used a word; ``communities`` has what any word costs there."""
 
-def classify_comments(comments: DataFrame, cutoff: datetime, output: str, word_buckets: int = 1 << 14) -> DataFrame:
-    """Learn each community's language from the comments before ``cutoff``, and place the later ones.
+    weights: DataFrame
+    communities: DataFrame
 
-    The model is naive Bayes over the words that a comment holds; it takes one pass and no random
-    choices. It can name as many of the largest communities as :data:`MAX_WEIGHTS` allows. Writes the
-    ``model``, the ``predictions`` and their ``quality`` beside always naming the largest community.
+
+def classify_comments(comments: DataFrame, cutoff: datetime, output: str) -> DataFrame:
+    """Learn every community's language from the comments before ``cutoff``, and place the later ones.
+
+    Training takes one pass and no random choices. Writes the ``model``, the ``predictions`` and their
+    ``quality`` beside always naming the largest community.
     """
+    spark = comments.sparkSession
     texts = materialize(
         merged_comments(comments, "subreddit", "created_utc", "body").where(~F.col("body").isin("", *DELETED_BODIES))
     )
     is_earlier = F.col("created_utc") < time_literal(cutoff)
-    sizes = texts.where(is_earlier).groupBy("subreddit").count()
-    largest = sizes.orderBy(F.desc("count"), "subreddit").take(MAX_WEIGHTS // word_buckets)
-    communities = [row.subreddit for row in largest]
-    if not communities:
+    if texts.where(is_earlier).isEmpty():
         return without_training(texts.where(~is_earlier), _PREDICTIONS)
 
-    model = save_and_reload(comments.sparkSession, _train(texts.where(is_earlier), communities, word_buckets), output)
+    _train(texts.where(is_earlier), output)
+    model = load_classifier(spark, output)
     scored = predict_communities(model, texts.where(~is_earlier))
     predictions = write_report(scored.select("id", "subreddit", "predicted", "confidence"), f"{output}/predictions")
-    truth = F.col("subreddit")
+    truth, largest = F.col("subreddit"), model.communities.orderBy(F.desc("comments"), "subreddit").first()
     quality = predictions.agg(
         F.count("*").alias("comments"),
         F.avg((truth == F.col("predicted")).cast("int")).alias("accuracy"),
-        F.avg((truth == communities[0]).cast("int")).alias("baseline_accuracy"),
+        F.avg((truth == largest.subreddit).cast("int")).alias("baseline_accuracy"),
     )
     report_quality(quality, output)
     return predictions
 
 
-def predict_communities(model: PipelineModel, comments: DataFrame) -> DataFrame:
+def load_classifier(spark: SparkSession, output: str) -> Classifier:
+    """The newest model in the job's output folder."""
+    folder = current_folder(spark, f"{output}/model")
+    return Classifier(*(spark.read.parquet(f"{folder}/{name}") for name in Classifier._fields))
+
+
+def predict_communities(model: Classifier, comments: DataFrame) -> DataFrame:
     """Add the ``predicted`` community of each body, and its probability as ``confidence``."""
-    confidence = F.round(F.array_max(vector_to_array("probability")), 9)
-    return model.transform(_with_words(comments)).select(*comments.columns, "predicted", confidence.alias("confidence"))
+    keyed = comments.withColumn("_text", F.xxhash64("body"))
+    held = _held_words(keyed.select("_text", "body").distinct())
+    vocabulary = model.weights.select("word").distinct()
+    lengths = lookup(held, vocabulary, ["word"]).groupBy("_text").agg((F.count("*") - 1).alias("known"))
+    evidence = lookup(held, model.weights, ["word"]).groupBy("_text", "label").agg(F.sum("weight").alias("evidence"))
+    scores = lookup(evidence, model.communities, ["label"]).join(lengths, "_text")
+    with Workspace(comments.sparkSession) as work:
+        scores = work.save(scores.selectExpr("_text", "subreddit", "evidence + known * word_cost AS score"))
+        best = scores.groupBy("_text").agg(F.max("score").alias("best"))
+        verdicts = scores.join(best, "_text").groupBy("_text").agg(
+            F.min(F.when(F.col("score") == F.col("best"), F.col("subreddit"))).alias("predicted"),
+            F.round(1 / F.sum(F.exp((F.col("score") - F.col("best")) * _UNIT)), 9).alias("confidence"),
+        )
+        return lookup(keyed, work.keep(verdicts), ["_text"]).drop("_text")
 
 
-def _train(comments: DataFrame, communities: list[str], word_buckets: int) -> PipelineModel:
-    labeller = StringIndexerModel.from_labels(communities, "subreddit", "label", handleInvalid="skip")
-    stages = [
-        HashingTF(inputCol="words", outputCol="features", numFeatures=word_buckets, binary=True),
-        NaiveBayes(smoothing=0.1),
-        IndexToString(inputCol="prediction", outputCol="predicted", labels=communities),
-    ]
-    return Pipeline(stages=stages).fit(labeller.transform(_with_words(comments)))
+def _train(comments: DataFrame, output: str) -> None:
+    spark, is_word, count = comments.sparkSession, F.col("word") != _ANY, F.col("count")
+    with Workspace(spark) as work, new_version(spark, f"{output}/model") as folder:
+        counts = work.save(_held_words(comments.select("subreddit", "body")).groupBy("word", "subreddit").count())
+        vocabulary = counts.select("word").distinct().count()
+        label = F.xxhash64("subreddit").alias("label")
+        weight = F.when(is_word, F.log1p(count / _SMOOTHING)).otherwise(F.log(count))
+        counts.select("word", label, (weight / _UNIT).cast("long").alias("weight")).write.parquet(f"{folder}/weights")
+        word_cost = -F.log((F.sum(count) - F.max(count)) / _SMOOTHING + vocabulary)
+        totals = [F.max(count).alias("comments"), (word_cost / _UNIT).cast("long").alias("word_cost")]
+        counts.groupBy("subreddit", label).agg(*totals).write.parquet(f"{folder}/communities")
 
 
-def _with_words(comments: DataFrame) -> DataFrame:
-    return comments.withColumn("words", words(F.coalesce("body", F.lit(""))))
+def _held_words(comments: DataFrame) -> DataFrame:
+    own = F.array_distinct(words(F.coalesce("body", F.lit(""))))
+    return dealt_out(comments).withColumn("word", F.explode(F.array_append(own, _ANY))).drop("body")

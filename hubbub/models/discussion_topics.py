@@ -1,24 +1,26 @@
-"""Discovering what threads are about, with latent Dirichlet allocation."""
+"""Discovering what threads are about, by spherical k-means over their TF-IDF vectors.
+
+Every word of every thread takes part. Words are hashed to a fixed number of features, which bounds the
+model but not the vocabulary, and the clustering makes full passes until no center moves any more.
+"""
 
 from pyspark.ml import Pipeline
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import IDF, HashingTF
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hubbub.functions.columns import text_array
 from hubbub.functions.text import DELETED_BODIES
 from hubbub.functions.times import PLAUSIBLE_TIMES, week_key
-from hubbub.models.outputs import save_and_reload
+from hubbub.models.outputs import UNLIMITED_ITERATIONS, save_and_reload
+from hubbub.operators.skew import lookup, top_k
 from hubbub.operators.vocabulary import word_uses
 from hubbub.session import shuffle_partitions
-from hubbub.sources.scratch import materialize, materialize_measured
+from hubbub.sources.scratch import Workspace
 from hubbub.sources.versions import write_report
 
 _LABEL_WORDS = 8
-_ITERATIONS = 20
-_THREADS_PER_ITERATION = 2000
+_FEATURES = 1 << 16
 
 
 def discover_topics(
@@ -26,35 +28,43 @@ def discover_topics(
     submissions: DataFrame,
     output: str,
     topics: int = 12,
-    vocabulary_size: int = 20_000,
     max_thread_share: float = 0.2,
     seed: int = 0,
 ) -> DataFrame:
     """Learn topics from whole threads, and chart them by the community and week in which each opened.
 
-    Returns ``(topic, label, subreddit, period, threads, comments, strength)``. A thread counts under
-    its main topic, and ``strength`` is that topic's mean share of those threads. Threads without any
-    telling word have a null topic. Writes the ``model``, the ``topics`` and this ``chart``.
+    Returns ``(topic, label, subreddit, period, threads, comments, strength)``. A thread counts under one
+    topic, and ``strength`` is the mean share of those threads' words that are typical of it. Threads
+    without any telling word have a null topic. Writes the ``model``, the ``topics`` and this ``chart``.
 
-    No stop list is needed: words found in more than ``max_thread_share`` of the threads are left out.
+    No stop list is needed: words found in more than ``max_thread_share`` of the threads tell nothing.
     """
-    texts = _thread_texts(comments, submissions)
-    threads, size = materialize_measured(_threads(texts), F.count("*"))
-    uses = materialize(word_uses(texts, "thread"))
-    vocabulary = _vocabulary(uses, size * max_thread_share, vocabulary_size)
-    if vocabulary:
-        main_topics, labels = _learn(materialize(_documents(uses, vocabulary)), size, vocabulary, topics, seed, output)
-    else:
-        main_topics = comments.sparkSession.createDataFrame([], "thread string, topic int, strength double")
-        labels = comments.sparkSession.createDataFrame([], "topic int, label string")
-    chart = (
-        threads.join(main_topics, "thread", "left")
-        .groupBy("topic", "subreddit", "period")
-        .agg(F.count("*").alias("threads"), F.sum("comments").alias("comments"), F.avg("strength").alias("strength"))
-        .join(labels, "topic", "left")
-        .selectExpr("topic", "label", "subreddit", "period", "threads", "comments", "round(strength, 6) AS strength")
-    )
-    return write_report(chart, f"{output}/chart")
+    spark, texts = comments.sparkSession, _thread_texts(comments, submissions)
+    with Workspace(spark) as work:
+        threads, size = work.save_measured(_threads(texts), F.count("*"))
+        all_uses = work.save(word_uses(texts, "thread"))
+        common = all_uses.groupBy("word").count().where(F.col("count") > max(size * max_thread_share, 1))
+        uses = lookup(all_uses, work.save(common), ["word"], "left_anti")
+        if uses.isEmpty():
+            members = spark.createDataFrame([], "thread string, topic int")
+        else:
+            members = work.save(_cluster(work.save(_documents(uses)), topics, seed, output))
+        placed = lookup(uses, members, ["thread"])
+        typical = work.save(_typical_words(placed))
+        strengths = (
+            lookup(placed, typical, ["topic", "word"], "left")
+            .groupBy("thread", "topic")
+            .agg((F.count("excess") / F.count("*")).alias("strength"))
+        )
+        totals = [F.count("*").alias("threads"), F.sum("comments").alias("comments")]
+        chart = (
+            threads.join(strengths, "thread", "left")
+            .groupBy("topic", "subreddit", "period")
+            .agg(*totals, F.round(F.avg("strength"), 6).alias("strength"))
+            .join(write_report(_labels(typical), f"{output}/topics"), "topic", "left")
+            .select("topic", "label", "subreddit", "period", "threads", "comments", "strength")
+        )
+        return write_report(chart, f"{output}/chart")
 
 
 def _thread_texts(comments: DataFrame, submissions: DataFrame) -> DataFrame:
@@ -80,38 +90,43 @@ def _threads(texts: DataFrame) -> DataFrame:
     )
 
 
-def _vocabulary(uses: DataFrame, max_threads: float, size: int) -> list[str]:
-    """The most widespread of the words that are not too common to tell threads apart."""
-    spread = uses.groupBy("word").count().where(F.col("count") <= max(max_threads, 1))
-    return [row.word for row in spread.orderBy(F.desc("count"), "word").take(size)]
-
-
-def _documents(uses: DataFrame, vocabulary: list[str]) -> DataFrame:
-    """Each thread's bag of words. Counts are damped to their logarithm, which bounds a giant thread's bag."""
-    spark = uses.sparkSession
-    known = F.broadcast(spark.range(1).select(F.explode(text_array(vocabulary)).alias("word")))
-    repeated = F.array_repeat("word", (F.floor(F.log2("uses")) + 1).cast("int"))
-    spread = uses.join(known, "word").repartition(shuffle_partitions(spark), "thread")
-    bags = spread.groupBy("thread").agg(F.flatten(F.collect_list(repeated)).alias("words"))
-    # The seed only fixes the training batches if the threads lie in a fixed order.
+def _documents(uses: DataFrame) -> DataFrame:
+    """Each thread's bag of word codes. Even a giant thread's is bounded: one code per feature, its count damped."""
+    coded = uses.withColumn("code", F.hash("word"))
+    features = coded.groupBy("thread", F.pmod(F.hash("code"), F.lit(_FEATURES))).agg(
+        F.array_repeat(F.min("code"), (F.floor(F.log2(F.sum("uses"))) + 1).cast("int")).alias("codes")
+    )
+    spread = features.repartition(shuffle_partitions(uses.sparkSession), "thread")
+    bags = spread.groupBy("thread").agg(F.flatten(F.collect_list("codes")).alias("codes"))
+    # The seed only fixes the starting centers if the threads lie in a fixed order.
     return bags.sortWithinPartitions("thread")
 
 
-def _learn(
-    documents: DataFrame, size: int, vocabulary: list[str], topics: int, seed: int, output: str
-) -> tuple[DataFrame, DataFrame]:
-    """Fit and save the model. Returns ``(thread, topic, strength)`` and ``(topic, label)``."""
-    share = min(max(_THREADS_PER_ITERATION / size, 1 / _ITERATIONS), 1.0)
-    counter = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="words", outputCol="features")
-    allocation = LDA(k=topics, maxIter=_ITERATIONS, subsamplingRate=share, learningOffset=1.0, seed=seed)
-    model = save_and_reload(documents.sparkSession, Pipeline(stages=[counter, allocation]).fit(documents), output)
-
-    top_words = F.transform("termIndices", lambda index: text_array(vocabulary)[index])
-    labels = model.stages[-1].describeTopics(_LABEL_WORDS).select("topic", F.array_join(top_words, " ").alias("label"))
-    main_topics = (
-        model.transform(documents)
-        .select("thread", vector_to_array("topicDistribution").alias("shares"))
-        .withColumn("strength", F.array_max("shares"))
-        .selectExpr("thread", "int(array_position(shares, strength)) - 1 AS topic", "strength")
-    )
-    return main_topics, write_report(labels, f"{output}/topics")
+def _cluster(documents: DataFrame, topics: int, seed: int, output: str) -> DataFrame:
+    """Fit and save the model. Returns ``(thread, topic)``."""
+    stages = [
+        HashingTF(inputCol="codes", outputCol="counts", numFeatures=_FEATURES),
+        IDF(inputCol="counts", outputCol="features"),
+        KMeans(k=topics, distanceMeasure="cosine", maxIter=UNLIMITED_ITERATIONS, predictionCol="topic", seed=seed),
+    ]
+    # With an empty bag among them no feature is in all, which would weigh nothing and leave a thread no direction.
+    padded = documents.union(documents.sparkSession.sql("SELECT '', array()"))
+    weighting = Pipeline(stages=stages[:-1]).fit(padded)
+    model = Pipeline(stages=[*weighting.stages, stages[-1]]).fit(documents)
+    return save_and_reload(documents.sparkSession, model, output).transform(documents).select("thread", "topic")
+
+
+def _typical_words(placed: DataFrame) -> DataFrame:
+    """``(topic, word, excess)``: in how many more of the topic's threads the word is than chance would have it."""
+    counts = placed.groupBy("topic", "word").count()
+    sizes = dict(counts.groupBy("topic").sum("count").collect())
+    shares = F.lit([sizes.get(topic, 0) / sum(sizes.values()) for topic in range(max(sizes, default=-1) + 1)])
+    spread = counts.groupBy("word").agg(F.sum("count").alias("overall"))
+    excess = F.col("count") - F.col("overall") * shares.cast("array<double>")[F.col("topic")]
+    return counts.join(spread, "word").select("topic", "word", excess.alias("excess")).where("excess >= 0")
+
+
+def _labels(typical: DataFrame) -> DataFrame:
+    leading = top_k(typical, ["topic"], [F.desc("excess"), "word"], _LABEL_WORDS)
+    in_order = F.sort_array(F.collect_list(F.struct("rank", "word")))["word"]
+    return leading.groupBy("topic").agg(F.array_join(in_order, " ").alias("label"))

@@ -29,6 +29,9 @@ ship_with_tasks(__name__)
 MAX_CELLS = 16_384
 BLOCK_ROWS = 2000
 
+_SAMPLED_AUTHORS = 500
+_CLOSE_ENOUGH = 0.05
+
 _PLACED = "author string, vector array<double>, cells array<long>"
 _MATCHES = "author string, neighbor string, similarity double"
 
@@ -37,25 +40,27 @@ def schedule_lookalikes(
     times: DataFrame,
     count: int = 5,
     min_comments: int = 20,
-    probes: int = 8,
+    recall: float = 0.99,
     seed: int = 0,
     block_rows: int = BLOCK_ROWS,
 ) -> DataFrame:
     """``(author, rank, neighbor, similarity)``: the ``count`` most similar other active authors.
 
-    The similarity is the exact cosine of the two schedules. More ``probes`` search more cells, which
-    makes it less likely that a better neighbor is missed.
+    The similarity is the exact cosine of the two schedules. As many cells are searched as it takes for
+    the share ``recall`` of the matches to come within 0.05 of the true ones, going by a sample of authors
+    who are compared with everyone.
     """
     schedules = materialize(_unit_schedules(times, min_comments))
     # Authors with the very same schedule tie, so count + 1 of them serve as well as all.
     candidates, is_first = top_k(schedules, ["vector"], ["author"], count + 1), F.col("rank") == 1
     candidates, distinct = materialize_measured(candidates, F.count_if(is_first))
     centers = _cell_centers(candidates.where(is_first), distinct, seed)
-    members = _with_nearest_cells(candidates, centers, 1).withColumn("seeks", F.lit(False))
+    members = materialize(_with_nearest_cells(candidates, centers, 1).withColumn("seeks", F.lit(False)))
     # Seekers go by direction alone. By distance they would shun tight cells, where the best matches often are.
     directions = centers / np.linalg.norm(centers, axis=1, keepdims=True)
-    seekers = _with_nearest_cells(schedules, directions, max(probes, count + 1)).withColumn("seeks", F.lit(True))
-    placed = materialize(members.union(seekers)).select("author", "vector", "seeks", F.explode("cells").alias("cell"))
+    probes = _probes_needed(schedules, members, directions, count, recall)
+    seekers = _with_nearest_cells(schedules, directions, probes).withColumn("seeks", F.lit(True))
+    placed = members.union(materialize(seekers)).select("author", "vector", "seeks", F.explode("cells").alias("cell"))
     found = _compare_in_blocks(placed, count, block_rows)
     best = top_k(found, ["author"], [F.desc("similarity"), "neighbor"], count)
     return best.select("author", "rank", "neighbor", "similarity")
@@ -79,6 +84,21 @@ def _cell_centers(schedules: DataFrame, size: int, seed: int) -> np.ndarray:
     return np.array(model.clusterCenters())[np.flatnonzero(model.summary.clusterSizes)]
 
 
+def _probes_needed(schedules: DataFrame, members: DataFrame, directions: np.ndarray, count: int, recall: float) -> int:
+    """The least of some doubling numbers of cells that serves the sample well enough. The last is all of them."""
+    widths = [count + 1]
+    while widths[-1] < len(directions):
+        widths.append(2 * widths[-1])
+    if len(widths) == 1:
+        return widths[0]
+    sample = np.array([row.vector for row in schedules.orderBy(F.xxhash64("author")).take(_SAMPLED_AUTHORS)])
+    trial = partial(_best_by_width, sample=sample, directions=directions, widths=widths, count=count + 1)
+    found = members.mapInArrow(trial, "width long, seeker long, similarity double")
+    best = top_k(found, ["width", "seeker"], [F.desc("similarity")], count + 1).where("rank > 1").toPandas()
+    by_width = best.pivot(index=["seeker", "rank"], columns="width", values="similarity")
+    return next(width for width in widths if (by_width[width] >= by_width[widths[-1]] - _CLOSE_ENOUGH).mean() >= recall)
+
+
 def _with_nearest_cells(schedules: DataFrame, centers: np.ndarray, cells: int) -> DataFrame:
     return schedules.select("author", "vector").mapInArrow(partial(_place, centers=centers, cells=cells), _PLACED)
 
@@ -110,6 +130,22 @@ def _place(batches: Iterable[pa.RecordBatch], centers: np.ndarray, cells: int) -
             yield block.append_column("cells", pa.array(list(nearest)))
 
 
+def _best_by_width(
+    batches: Iterable[pa.RecordBatch], sample: np.ndarray, directions: np.ndarray, widths: list[int], count: int
+) -> Iterator[pa.RecordBatch]:
+    """Each sampled seeker's best cosines among a task's members, if they searched so many cells."""
+    turns = np.argsort(np.argsort(-sample @ directions.T))
+    best = np.full((len(widths), len(sample), count), -1.0)
+    for batch in batches:
+        for start in range(0, len(batch), BLOCK_ROWS):
+            block = batch.slice(start, BLOCK_ROWS)
+            cosines, turn = sample @ _matrix(block["vector"]).T, turns[:, block["cells"].flatten().to_numpy()]
+            for own, width in zip(best, widths):
+                own[:] = np.partition(np.hstack([own, np.where(turn < width, cosines, -1)]), -count)[:, -count:]
+    width, seeker, _ = np.indices(best.shape).reshape(3, -1)
+    yield pa.record_batch({"width": np.take(widths, width), "seeker": seeker, "similarity": best.ravel()})
+
+
 def _best_matches(block: pa.Table, count: int) -> pa.Table:
     """One match more than ``count`` for each seeker, as it may be among the members itself."""
     seekers, members = block.filter(block["seeks"]), block.filter(pc.invert(block["seeks"]))

@@ -9,6 +9,9 @@ from hubbub.sources.versions import current_folder, new_version, write_report
 
 log = logging.getLogger(__name__)
 
+# Spark's estimators need a limit. With this one, only their tolerance ends a fit.
+UNLIMITED_ITERATIONS = 2**31 - 1
+
 
 def save_and_reload(spark: SparkSession, model: PipelineModel, output: str) -> PipelineModel:
     """Publish a model and return the saved copy, so that what is scored is what was kept."""

@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hubbub.functions.columns import or_zero
@@ -12,7 +12,7 @@ from hubbub.operators.overlap import shared_members
 from hubbub.operators.profiles import by_author, community_share
 from hubbub.operators.skew import lookup, rank_all, top_k
 from hubbub.operators.trends import union_series
-from hubbub.sources.scratch import materialize
+from hubbub.sources.scratch import Workspace, materialize
 from hubbub.sources.versions import write_report
 
 _VISIT = ["author", "subreddit"]
@@ -27,18 +27,37 @@ def recommend_communities(
     """Suggest ``count`` new communities to everyone who commented before ``cutoff``.
 
     This is item-based collaborative filtering: the model holds each community's ``neighborhood`` of
-    those with the most similar audience, by cosine. Popular communities fill any places left. Nothing
-    is random. Writes the ``model``, the ``suggestions`` and their ``quality``: how many were taken up
+    those with the most similar audience, by cosine. That number is doubled until no author's suggestions
+    change any more. Popular communities fill any places left, and nothing is random.
+
+    Writes the ``model``, the ``suggestions`` and their ``quality``: how many were taken up
     from ``cutoff`` on, beside suggesting the most popular communities.
     """
     rows = by_author(comments)
     is_earlier = F.col("created_utc") < time_literal(cutoff)
     counts = rows.where(is_earlier).groupBy(*_VISIT).agg(F.count_distinct("id").alias("post_count"))
     visits = materialize(community_share(counts))
-    neighbors = write_report(_neighbors(visits, neighborhood), f"{output}/model/neighbors")
     popularity = write_report(_popularity(visits), f"{output}/model/popularity")
-
     popular = materialize(_most_popular_unvisited(visits, popularity, count))
+    with Workspace(comments.sparkSession) as work:
+        ranked, widest = work.save_measured(_ranked_neighbors(visits), F.max("rank"))
+        best = work.save(_suggest(visits, ranked.where(F.col("rank") <= neighborhood), popular, count))
+        while neighborhood < (widest or 0):
+            narrower, neighborhood = best, 2 * neighborhood
+            best = work.save(_suggest(visits, ranked.where(F.col("rank") <= neighborhood), popular, count))
+            if best.join(narrower, _VISIT, "left_anti").isEmpty():
+                break
+            work.release(narrower)
+        neighbors = write_report(ranked.where(F.col("rank") <= neighborhood), f"{output}/model/neighbors")
+    suggestions = write_report(_suggest(visits, neighbors, popular, count), f"{output}/suggestions")
+
+    lists = {"hits": suggestions.select(*_VISIT), "baseline_hits": popular.select(*_VISIT)}
+    taken_up = union_series(lists, "list").join(rows.where(~is_earlier).select(*_VISIT).distinct(), _VISIT)
+    report_quality(taken_up.agg(*(F.count_if(F.col("list") == name).alias(name) for name in lists)), output)
+    return suggestions
+
+
+def _suggest(visits: DataFrame, neighbors: DataFrame, popular: DataFrame, count: int) -> DataFrame:
     similar = lookup(visits, neighbors, ["subreddit"]).selectExpr(
         "author", "neighbor AS subreddit", "share * similarity AS affinity"
     )
@@ -52,19 +71,15 @@ def recommend_communities(
     )
     score = F.round(or_zero("affinity"), 9) + or_zero(_POPULARITY_WEIGHT / F.col("place"))
     best = top_k(candidates.withColumn("score", score), ["author"], [F.desc("score"), "subreddit"], count)
-    suggestions = write_report(best.select("author", "rank", "subreddit", "score"), f"{output}/suggestions")
-
-    lists = {"hits": suggestions.select(*_VISIT), "baseline_hits": popular.select(*_VISIT)}
-    taken_up = union_series(lists, "list").join(rows.where(~is_earlier).select(*_VISIT).distinct(), _VISIT)
-    report_quality(taken_up.agg(*(F.count_if(F.col("list") == name).alias(name) for name in lists)), output)
-    return suggestions
+    return best.select("author", "rank", "subreddit", "score")
 
 
-def _neighbors(visits: DataFrame, neighborhood: int) -> DataFrame:
+def _ranked_neighbors(visits: DataFrame) -> DataFrame:
     pairs = shared_members(visits, "author", "subreddit").selectExpr(
         "stack(2, a, b, b, a) AS (subreddit, neighbor)", "shared / sqrt(size_a) / sqrt(size_b) AS similarity"
     )
-    return top_k(pairs, ["subreddit"], [F.desc("similarity"), "neighbor"], neighborhood).drop("rank")
+    by_similarity = Window.partitionBy("subreddit").orderBy(F.desc("similarity"), "neighbor")
+    return pairs.withColumn("rank", F.row_number().over(by_similarity))
 
 
 def _popularity(visits: DataFrame) -> DataFrame:

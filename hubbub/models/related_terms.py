@@ -9,68 +9,81 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hubbub.functions.text import words
-from hubbub.operators.skew import lookup, top_k
+from hubbub.operators.skew import dealt_out, lookup, top_k
 from hubbub.operators.watchlist import Watchlist
-from hubbub.sources.scratch import materialize, materialize_measured
-
-_MIN_PAIR_COUNT = 2
-_MIN_TERM_LENGTH = 3
+from hubbub.sources.scratch import Workspace
 
 
 def suggest_terms(
     comments: DataFrame, watchlist: Watchlist, top: int = 10, window: int = 3, min_uses: int = 5
 ) -> DataFrame:
-    """``(topic, term, rank, word, similarity, uses, pattern)`` for each word in the watched patterns.
+    """``(topic, term, rank, word, similarity, uses, pattern)`` for each term of the watched patterns.
 
-    ``similarity`` is the cosine of the two words' contexts, ``uses`` how often the suggested word
-    occurs, and ``pattern`` would add it to the list. Words that the topic already has are left out.
+    A term is all that stands between two ``%``, however short, and may be several words. ``similarity``
+    is the cosine of the contexts, ``uses`` how often the suggested word occurs, and ``pattern`` would add
+    it to the list. A word needs ``min_uses`` to be suggested or to serve as context, and none that is
+    part of the topic's own patterns is suggested. A text that was pasted many times counts once.
     """
-    terms = (
-        watchlist.terms.select("topic", F.explode(words("pattern")).alias("term"))
-        .where(F.length("term") >= _MIN_TERM_LENGTH)
-        .distinct()
-    )
-    vectors = materialize(_context_vectors(comments, window, min_uses))
-    lengths = vectors.groupBy("word", "uses").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("length"))
-    watched = vectors.selectExpr("word AS term", "context", "weight AS term_weight").join(terms, "term", "left_semi")
-    similarities = (
-        lookup(vectors, watched, ["context"])
-        .groupBy("term", "word")
-        .agg(F.sum(F.col("weight") * F.col("term_weight")).alias("product"))
-        .join(lengths, "word")
-        .transform(lookup, lengths.selectExpr("word AS term", "length AS term_length").join(terms, "term"), ["term"])
-        .withColumn("similarity", F.expr("round(product / length / term_length, 9)"))
-    )
-    fresh = similarities.join(terms.toDF("topic", "word"), ["topic", "word"], "left_anti")
-    best = top_k(fresh, ["topic", "term"], [F.desc("similarity"), "word"], top)
-    pattern = F.concat(F.lit("% "), "word", F.lit(" %"))
-    return best.select("topic", "term", "rank", "word", "similarity", "uses", pattern.alias("pattern"))
+    with Workspace(comments.sparkSession) as work:
+        terms = work.save(_terms(watchlist))
+        texts = work.save(dealt_out(comments.select("body").distinct()).select(words("body").alias("words")))
+        counts = work.save(_pair_counts(texts, window))
+        frequent = counts.where(F.isnull("context") & (F.col("count") >= min_uses)).selectExpr("word", "count AS uses")
+        vocabulary, total = work.save_measured(frequent, F.sum("uses"))
+        chances = vocabulary.select(F.col("word").alias("context"), (F.col("uses") / total).alias("chance"))
+
+        pairs = counts.dropna().selectExpr("stack(2, word, context, context, word) AS (word, context)", "count")
+        vectors = work.save(_unit_vectors(lookup(pairs, vocabulary, ["word"], "left_semi"), "word", chances))
+        watched = work.save(_unit_vectors(_term_contexts(texts, terms, window), "term", chances))
+        similarities = (
+            lookup(vectors, watched.withColumnRenamed("weight", "term_weight"), ["context"])
+            .groupBy("term", "word")
+            .agg(F.round(F.sum(F.col("weight") * F.col("term_weight")), 9).alias("similarity"))
+            .transform(lookup, terms.select("topic", "term"), ["term"])
+        )
+        own_words = terms.select("topic", F.explode("parts").alias("word"))
+        fresh = similarities.join(own_words, ["topic", "word"], "left_anti")
+        best = top_k(fresh, ["topic", "term"], [F.desc("similarity"), "word"], top).join(vocabulary, "word")
+        pattern = F.concat(F.lit("% "), "word", F.lit(" %"))
+        return work.keep(best.select("topic", "term", "rank", "word", "similarity", "uses", pattern.alias("pattern")))
+
+
+def _terms(watchlist: Watchlist) -> DataFrame:
+    """``(topic, term, parts)``: the stretches of the patterns between unescaped ``%``, and their words."""
+    stretches = F.regexp_extract_all("pattern", F.lit(r"(?s)(?:\\.|[^%\\])++"), 0)
+    term = F.trim(F.regexp_replace(F.lower("stretch"), r"(?s)\\(.)", "$1"))
+    terms = watchlist.terms.withColumn("stretch", F.explode(stretches)).select("topic", term.alias("term")).distinct()
+    return terms.withColumn("parts", words("term")).where(F.size("parts") > 0)
 
 
-def _context_vectors(comments: DataFrame, window: int, min_uses: int) -> DataFrame:
-    """``(word, uses, context, weight)``. A text that was pasted or stored many times counts once."""
-    texts = comments.select("body").distinct().select(words("body").alias("words"))
-    # Each pair is counted from its first word only, and each word once more with a null partner.
+def _pair_counts(texts: DataFrame, window: int) -> DataFrame:
+    """Each pair of nearby words is counted from its first word only, and each word once more with a null partner."""
     following = F.array(F.lit(None), *(F.get("words", F.col("index") + step) for step in range(1, window + 1)))
-    counts = materialize(
+    return (
         texts.select("words", F.posexplode_outer("words").alias("index", "word"))
         .select("word", F.posexplode(following).alias("step", "context"))
         .where(F.col("word").isNotNull() & ((F.col("step") == 0) | F.col("context").isNotNull()))
         .groupBy("word", "context")
         .count()
     )
-    alone = F.col("context").isNull()
-    frequent = counts.where(alone & (F.col("count") >= min_uses)).selectExpr("word", "count AS uses")
-    vocabulary, total = materialize_measured(frequent, F.sum("uses"))
-    contexts = vocabulary.select(F.col("word").alias("context"), (F.col("uses") / total).alias("chance"))
-    pairs = (
-        counts.where(~alone)
-        .selectExpr("stack(2, word, context, context, word) AS (word, context)", "count")
-        .groupBy("word", "context")
-        .agg(F.sum("count").alias("count"))
-        .where(F.col("count") >= _MIN_PAIR_COUNT)
-    )
-    observed = F.col("count") / (F.col("uses") * 2 * window)
-    weighted = lookup(lookup(pairs, vocabulary, ["word"]), contexts, ["context"])
-    weight = F.log(observed / F.col("chance")).alias("weight")
-    return weighted.select("word", "uses", "context", weight).where(F.col("weight") > 0)
+
+
+def _term_contexts(texts: DataFrame, terms: DataFrame, window: int) -> DataFrame:
+    """``(term, context, count)``: the words before and after each place where all of a term's words stand."""
+    starts = terms.select("term", "parts", F.col("parts")[0].alias("word")).distinct()
+    index, size = F.col("index"), F.size("parts")
+    places = lookup(texts.select("words", F.posexplode("words").alias("index", "word")), starts, ["word"])
+    around = [F.get("words", at) for step in range(window) for at in (index - 1 - step, index + size + step)]
+    found = places.where(F.slice("words", index + 1, size) == F.col("parts"))
+    return found.select("term", F.explode(F.array(*around)).alias("context"), F.lit(1).alias("count")).dropna()
+
+
+def _unit_vectors(pairs: DataFrame, key: str, chances: DataFrame) -> DataFrame:
+    """``(key, context, weight)``. Rare pairs overstate their information, so they are discounted, not dropped."""
+    counts = pairs.groupBy(key, "context").agg(F.sum("count").alias("count"))
+    totals = counts.groupBy(key).agg(F.sum("count").alias("total"))
+    weight = F.expr("ln(count / total / chance) * count / (count + 1)")
+    joined = lookup(lookup(counts, totals, [key]), chances, ["context"])
+    weighted = joined.withColumn("weight", weight).where("weight > 0")
+    lengths = weighted.groupBy(key).agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("length"))
+    return lookup(weighted, lengths, [key]).selectExpr(key, "context", "weight / length AS weight")

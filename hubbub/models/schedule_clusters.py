@@ -8,8 +8,6 @@ from pyspark.sql import functions as F
 from hubbub.sources.scratch import materialize
 from hubbub.sources.versions import write_report
 
-_MAX_ITERATIONS = 50
-
 # A grouping stands once at most this share of the authors is nearer to another cluster's mean.
 _SETTLED_SHARE = 0.01
 
@@ -29,7 +27,8 @@ def cluster_schedules(times: DataFrame, output: str, clusters: int = 4, min_comm
         raise ValueError(f"a day has room for 1 to 24 clusters, not {clusters}")
     profiles = materialize(_profiles(times, clusters, min_comments))
     members, summary = profiles, _summarize(profiles)
-    for _ in range(_MAX_ITERATIONS if summary else 0):
+    # Every step lowers the sum of squared distances, so no grouping comes up twice and this ends.
+    while summary:
         centers = _next_centers(summary, clusters)
         was_complete = len(centers) == len(summary)
         summary = _summarize(_assign(members, centers))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from hubbub.functions.columns import or_zero
 from hubbub.functions.text import author_key
 from hubbub.functions.times import time_literal
-from hubbub.models.outputs import report_quality, save_and_reload, without_training
+from hubbub.models.outputs import UNLIMITED_ITERATIONS, report_quality, save_and_reload, without_training
 from hubbub.operators.copies import merged_submissions
 from hubbub.operators.skew import lookup
 from hubbub.sources.scratch import materialize
@@ -78,9 +78,8 @@ def submission_features(submissions: DataFrame, comments: DataFrame) -> DataFram
 
 def _train(examples: DataFrame, size: int) -> PipelineModel:
     hasher = FeatureHasher(inputCols=_FEATURES, outputCol="features", numFeatures=_FEATURE_BUCKETS)
-    ridge = LinearRegression(
-        labelCol="actual", regParam=_PRIOR_SUBMISSIONS / size, standardization=False, solver="l-bfgs", maxIter=30
-    )
+    ridge = LinearRegression(labelCol="actual", regParam=_PRIOR_SUBMISSIONS / size, standardization=False)
+    ridge.setParams(solver="l-bfgs", maxIter=UNLIMITED_ITERATIONS)
     return Pipeline(stages=[hasher, ridge]).fit(examples)
 
 

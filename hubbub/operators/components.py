@@ -13,13 +13,11 @@ def connected_components(pairs: DataFrame) -> DataFrame:
     This alternates the large-star and small-star steps of Kiveris et al., "Connected Components in
     MapReduce and Beyond". They never add edges, and flatten even a long chain in few iterations.
     """
-    with Workspace(pairs.sparkSession) as work:
-        moved = True
-        while moved:
-            previous = pairs
-            pairs, moved = work.save_measured(_small_star(_large_star(previous)), F.count_if("moved"))
-            work.release(previous)
-        pairs = work.keep(pairs.select("high", "low"))
+    work, moved = Workspace(pairs.sparkSession), True
+    while moved:
+        previous = pairs
+        pairs, moved = work.save_measured(_small_star(_large_star(previous)), F.count_if("moved"))
+        work.release(previous)
     centres = pairs.selectExpr("low AS node", "low AS component").distinct()
     return centres.union(pairs.select("high", "low"))
 

@@ -62,8 +62,7 @@ def topic_audience_overlap(comments: DataFrame, watchlist: Watchlist) -> DataFra
         .agg(F.theta_sketch_agg(F.xxhash64("author"), _THETA_BITS).alias("sketch"))
     )
     pairs = (
-        dealt_out(watchlist.topics())
-        .select(F.col("topic").alias("topic_a"), F.explode(watchlist.names()).alias("topic_b"))
+        watchlist.for_each_topic(dealt_out(watchlist.topics()).toDF("topic_a"), "topic_b")
         .where(F.col("topic_a") < F.col("topic_b"))
         .join(audiences.toDF("topic_a", "a"), "topic_a")
         .join(audiences.toDF("topic_b", "b"), "topic_b")

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from hubbub.functions.times import month_start
 from hubbub.operators.cleaning import Limits, with_faults
-from hubbub.operators.skew import lookup, top_k
+from hubbub.operators.skew import lookup, rank_all, top_k
+from hubbub.sources.scratch import materialize
 
 STATUSES = ("inserted", "skipped", "failed")
 
@@ -22,7 +23,12 @@ _MAX_ID_RANGES = 32
 
 
 def known_ids(batch: DataFrame, stored: DataFrame, max_broadcast_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
-    """The ``id`` of every stored row that the batch has too. The batch needs a ``created_utc``.
+    """The ``id`` of every stored row that the batch has too."""
+    return stored_copies(batch, stored.select("id"), max_broadcast_bytes)
+
+
+def stored_copies(batch: DataFrame, stored: DataFrame, max_broadcast_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """Every stored row whose id the batch has too. The batch needs a ``created_utc``.
 
     A batch is usually tiny beside its table. Ids are issued in sequence, so the batch's least and
     greatest id of each month make narrow ranges by which Parquet skips most of the table. If the
@@ -44,7 +50,7 @@ def known_ids(batch: DataFrame, stored: DataFrame, max_broadcast_bytes: int = MA
     in_ranges = reduce(operator.or_, (F.col("id").between(*bounds) for bounds in ranges), F.lit(False))
     small = sum(month.size for month in months) <= max_broadcast_bytes
     wanted = F.broadcast(ids.select("id")) if small else ids.select("id").distinct()
-    return lookup(stored.select("id").where(in_ranges), wanted, ["id"], "left_semi")
+    return lookup(stored.where(in_ranges), wanted, ["id"], "left_semi")
 
 
 def new_rows(batch: DataFrame, stored: DataFrame) -> DataFrame:
@@ -94,15 +100,26 @@ def load_summary(classified: DataFrame, keys: Sequence[str] = (), extra: Sequenc
 
 
 def recent_history(listings: DataFrame, length: int = HISTORY_LENGTH) -> DataFrame:
-    """Each author's newest ``length`` comments among cleaned listings, each as it was first listed."""
-    comments = first_of_each_id(listings, ["listing_id"]).withColumn("_author", F.lower("author"))
-    newest = top_k(comments, ["_author"], [F.desc_nulls_last("created_utc"), F.desc("id")], length)
-    return newest.drop("_author", "rank")
+    """Each author's newest ``length`` comments among cleaned listings, each as it was first listed.
+
+    Bodies are shuffled once, to merge repeats. Only the times and ids of authors with too many comments
+    are ranked, which gives each of them the oldest comment that still fits.
+    """
+    comments = materialize(first_of_each_id(listings, ["listing_id"]).withColumn("_author", F.lower("author")))
+    prolific = comments.groupBy("_author").count().where(F.col("count") > length)
+    narrow = lookup(comments.select("_author", "created_utc", "id"), prolific, ["_author"], "left_semi")
+    ranked = top_k(narrow, ["_author"], [F.desc_nulls_last("created_utc"), F.desc("id")], length)
+    recency = F.struct("created_utc", "id")
+    cutoffs = materialize(ranked.where(F.col("rank") == length).select("_author", recency.alias("_cutoff")))
+    fits = F.isnull("_cutoff") | (recency >= F.col("_cutoff"))
+    return lookup(comments, cutoffs, ["_author"], "left").where(fits).drop("_author", "_cutoff")
 
 
 def latest_ids(rows: DataFrame, count: int, per_community: bool = False) -> DataFrame:
     """The ``rank``, ``id`` and time of the newest rows, where a row without a time counts as newest."""
-    keys = ["subreddit"] if per_community else []
-    narrow = rows.select(*(F.lower(key).alias(key) for key in keys), "id", "created_utc")
-    newest = top_k(narrow, keys, [F.desc_nulls_first("created_utc"), F.desc("id")], count)
-    return newest.select(*keys, "rank", "id", "created_utc")
+    order = [F.desc_nulls_first("created_utc"), F.desc("id")]
+    if per_community:
+        narrow = rows.select(F.lower("subreddit").alias("subreddit"), "id", "created_utc")
+        return top_k(narrow, ["subreddit"], order, count).select("subreddit", "rank", "id", "created_utc")
+    ranked = rank_all(rows.select("id", "created_utc", F.lit(0).alias("all")), ["all"], order, total_of="all")
+    return ranked.where(F.col("rank") <= count).select("rank", "id", "created_utc")

@@ -21,6 +21,7 @@ from hubbub.functions.times import (
 from hubbub.operators.selection import Names, filter_authors, filter_communities, name_table
 from hubbub.operators.skew import leader, lookup
 from hubbub.operators.trends import union_series
+from hubbub.sources.scratch import materialize
 
 # A schedule's columns: h1 is the hour from 00:00, and h24 the hour from 23:00.
 HOUR_COLUMNS = tuple(f"h{hour + 1}" for hour in range(24))
@@ -74,6 +75,20 @@ def user_schedule(
     return pivot_schedule(count_by_dow_hour(rows, "author", zone), "author", compat)
 
 
+def schedules_by_source(
+    history: DataFrame, comments: DataFrame, communities: DataFrame, authors: Names = None, zone: str = "UTC"
+) -> DataFrame:
+    """``(author, source, subreddit, dow, h1..h24)``: the parts of each author's schedule, and their ``total``.
+
+    There is one part for the ``history`` and one for each ``community`` that adds comments to it.
+    """
+    community = F.when(F.col("source") == "community", F.col("subreddit")).alias("subreddit")
+    activity = author_activity(history, comments, communities, authors)
+    cells = count_by_dow_hour(activity.withColumn("part", F.struct("author", "source", community)), "part", zone)
+    parts = materialize(pivot_schedule(cells, "part").select("part.*", "dow", *HOUR_COLUMNS))
+    return parts.unionByName(sum_schedules(parts).withColumn("source", F.lit("total")), allowMissingColumns=True)
+
+
 def count_by_dow_hour(rows: DataFrame, key: str, zone: str = "UTC") -> DataFrame:
     """``(key, dow, hour, count)``. Rows without a time form a cell whose weekday and hour are null."""
     return rows.groupBy(key, *dow_hour(local_time("created_utc", zone))).count()

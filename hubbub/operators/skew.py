@@ -36,10 +36,11 @@ def top_k(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], k
     """The first ``k`` rows of each group, with their ``rank``.
 
     Spark trims each group to ``k`` rows in every task before it shuffles. For a large ``k`` those
-    remains can still swamp one task, so they are first trimmed again in salted parts.
+    remains can still swamp one task, so they are first trimmed again in salted parts. All rows of a
+    task get the same salt, or it would keep ``k`` rows for each.
     """
     if k > _LARGEST_UNSALTED_K:
-        salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), F.lit(_SALTS)))
+        salted = rows.withColumn("_salt", F.spark_partition_id() % _SALTS)
         rows = _first_rows(salted, [*keys, "_salt"], order, k).drop("_salt", "rank")
     return _first_rows(rows, keys, order, k)
 

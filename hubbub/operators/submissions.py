@@ -17,7 +17,8 @@ SELF_DOMAIN = "self."
 
 def submissions_in_range(raw: DataFrame, span: TimeRange, communities: Names = None) -> DataFrame:
     """The raw submissions of the communities that were created within the range."""
-    return filter_communities(raw, communities).where(span.contains(from_epoch("created_utc")))
+    nearby = raw.where(F.col("created_utc").between(*span.around()))
+    return filter_communities(nearby, communities).where(span.contains(from_epoch("created_utc")))
 
 
 def first_submission(raw: DataFrame, span: TimeRange) -> DataFrame:

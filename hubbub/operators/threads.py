@@ -1,68 +1,53 @@
 """Flattening thread documents, whose comments nest to any depth.
 
 Spark has no recursive schemas, and peeling off one level per pass would parse a deep thread again
-for every level. So each task walks its documents once, in Python, and emits every node as flat JSON,
-which Spark then reads with the declared schema.
+for every level. So each task walks its documents once, in Python, and emits the nodes as typed columns.
 """
 
 import json
 import sys
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import partial
 from itertools import islice
 from json.scanner import py_make_scanner
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from hubbub.session import ship_with_tasks
-from hubbub.sources import schemas
+from hubbub.sources.schemas import EPOCH, INT, LONG, RAW_COMMENT, TEXT, struct
 
 ship_with_tasks(__name__)
 
 STUB_KIND = "more"
 
-THREAD_HEADER = schemas.struct(subreddit=schemas.TEXT, created_utc=schemas.EPOCH)
+THREAD_HEADER = struct(subreddit=TEXT, created_utc=EPOCH)
+
+# Decides from a submission's community and epoch, either of which may be None, whether to walk its thread.
+ThreadTest = Callable[[str | None, float | None], bool]
 
 _NODES_PER_BATCH = 5000
-_NODE_SCHEMA = pa.schema(
-    {
-        "fetch_id": pa.int64(),
-        "position": pa.int32(),
-        "depth": pa.int32(),
-        "parent_position": pa.int32(),
-        "replies": pa.int32(),
-        "thread": pa.string(),
-        "comment": pa.string(),
-        "doc": pa.string(),
-    }
-)
-
-
-def without_unwanted(docs: DataFrame, wanted: Callable[[Column], Column]) -> DataFrame:
-    """Spare the walk those documents whose :data:`THREAD_HEADER` Spark can read and finds unwanted.
-
-    All others stay, since only the walk can tell an unreadable document from a very deep one.
-    """
-    schema = StructType([*THREAD_HEADER, StructField("_unread", schemas.TEXT)])
-    header = F.from_json("doc", schema, {"columnNameOfCorruptRecord": "_unread"})
-    # The generator keeps Spark from parsing the document again for every field that is tested.
-    headed = docs.withColumn("_header", F.explode(F.array(header)))
-    thread = F.col("_header")
-    return headed.where(thread.isNull() | thread["_unread"].isNotNull() | wanted(thread)).drop("_header")
 
 
-def walk_threads(docs: DataFrame) -> DataFrame:
-    """One row per comment, and one without a ``position`` for each unreadable document.
+def walk_threads(
+    docs: DataFrame, fields: Sequence[str] = tuple(RAW_COMMENT.names), wanted: ThreadTest | None = None
+) -> DataFrame:
+    """One row per comment of the ``wanted`` threads, and one without a ``position`` for each unreadable document.
 
-    Use :func:`flatten_threads` and :func:`unreadable_documents` to tell them apart.
+    Use :func:`flatten_threads` and :func:`unreadable_documents` to tell them apart. Only the given
+    ``fields`` of a comment leave the walk.
     """
-    nodes = docs.select("fetch_id", "doc").mapInArrow(_walk_batches, from_arrow_schema(_NODE_SCHEMA))
-    return nodes.withColumns(
-        {"thread": F.from_json("thread", THREAD_HEADER), "comment": F.from_json("comment", schemas.RAW_COMMENT)}
+    schema = struct(
+        fetch_id=LONG,
+        **dict.fromkeys(("position", "depth", "parent_position", "replies"), INT),
+        thread=THREAD_HEADER,
+        comment=StructType([RAW_COMMENT[name] for name in fields]),
+        doc=TEXT,
     )
+    return docs.select("fetch_id", "doc").mapInArrow(partial(_walk_batches, to_arrow_schema(schema), wanted), schema)
 
 
 def flatten_threads(walked: DataFrame) -> DataFrame:
@@ -80,20 +65,48 @@ def unreadable_documents(walked: DataFrame) -> DataFrame:
     return walked.where(F.col("position").isNull()).select("fetch_id", "doc")
 
 
-def _walk_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _walk_batches(
+    schema: pa.Schema, wanted: ThreadTest | None, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         documents = zip(batch["fetch_id"], batch["doc"])
-        rows = (row for fetch_id, doc in documents for row in _walk(fetch_id.as_py(), doc.as_py()))
+        rows = (row for fetch_id, doc in documents for row in _walk(fetch_id.as_py(), doc.as_py(), wanted))
         while some := list(islice(rows, _NODES_PER_BATCH)):
-            yield pa.record_batch(list(zip(*some)), schema=_NODE_SCHEMA)
+            yield pa.record_batch(list(map(_column, zip(*some), schema.types)), schema=schema)
+
+
+def _column(values: Sequence, kind: pa.DataType) -> pa.Array:
+    """Decoded JSON values as a typed column. Objects become structs of the declared fields."""
+    if pa.types.is_struct(kind):
+        members = [_column([value.get(name) for value in values], kind[name].type) for name in kind.names]
+        return pa.StructArray.from_arrays(members, fields=list(kind))
+    convert = {pa.string(): _text, pa.float64(): _number}.get(kind)
+    converted = list(map(convert, values)) if convert else values
+    try:
+        return pa.array(converted, kind)
+    except UnicodeEncodeError:
+        # JSON can spell half of a surrogate pair, which UTF-8 cannot hold.
+        return pa.array([text and text.encode(errors="replace") for text in converted], kind)
+
 
+def _text(value: object) -> str | None:
+    """A number or boolean is taken as it is spelled, and an object or array as null."""
+    if isinstance(value, str):
+        return value
+    return str(value).lower() if isinstance(value, (int, float)) else None
 
-def _walk(fetch_id: int, doc: str | None) -> Iterator[tuple]:
+
+def _number(value: object) -> float | None:
+    return float(value) if type(value) in (int, float) and abs(value) <= sys.float_info.max else None
+
+
+def _walk(fetch_id: int, doc: str | None, wanted: ThreadTest | None) -> Iterator[tuple]:
     thread = _decode(doc or "")
     if not isinstance(thread, dict):
-        yield fetch_id, None, None, None, None, None, None, doc
+        yield fetch_id, None, None, None, None, {}, {}, doc
+        return
+    if wanted and not wanted(_text(thread.get("subreddit")), _number(thread.get("created_utc"))):
         return
-    header = _flat_json(thread, ("subreddit", "created_utc"))
     stack = [(node, 1, None) for node in reversed(_comments_in(thread, "comments"))]
     position = 0
     while stack:
@@ -101,7 +114,7 @@ def _walk(fetch_id: int, doc: str | None) -> Iterator[tuple]:
         position += 1
         replies = _comments_in(node, "replies")
         stack.extend((reply, depth + 1, position) for reply in reversed(replies))
-        yield fetch_id, position, depth, parent_position, len(replies), header, _flat_json(node, node), None
+        yield fetch_id, position, depth, parent_position, len(replies), thread, node, None
 
 
 def _comments_in(holder: dict, field: str) -> list[dict]:
@@ -111,10 +124,6 @@ def _comments_in(holder: dict, field: str) -> list[dict]:
     return [node for node in nodes if isinstance(node, dict) and node.get("kind") != STUB_KIND]
 
 
-def _flat_json(node: dict, fields: Iterable[str]) -> str:
-    return json.dumps({name: node.get(name) for name in fields if not isinstance(node.get(name), (dict, list))})
-
-
 def _decode(doc: str) -> object:
     """The document's value, or None if it is not JSON."""
     try:

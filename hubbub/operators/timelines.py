@@ -12,9 +12,9 @@ from hubbub.operators.skew import leader
 
 
 def read_timeline(pages: DataFrame, accounts: Names = None) -> DataFrame:
-    """``(page_id, account, position, tweet)``: every tweet on the accounts' pages, repeats included."""
+    """``(page_id, fetched_at, account, position, tweet)``: every tweet on the accounts' pages, repeats included."""
     chosen = filter_names(pages, "account", accounts)
-    entries = chosen.select("page_id", "account", F.posexplode("tweets").alias("position", "tweet"))
+    entries = chosen.select("page_id", "fetched_at", "account", F.posexplode("tweets").alias("position", "tweet"))
     return entries.where(F.col("tweet").isNotNull())
 
 

@@ -23,7 +23,7 @@ def watchlist_trend(comments: DataFrame, watchlist: Watchlist, periods: Periods)
     rows = comments.withColumn("subreddit", F.lower("subreddit"))
     volume = count_by_period(rows, ["subreddit"], periods, "comments")
     mentions = count_by_period(watchlist.mentions(rows), ["topic", "subreddit"], periods, "mentions")
-    grid = zero_fill(volume, periods, community_series(comments)).withColumn("topic", F.explode(watchlist.names()))
+    grid = watchlist.for_each_topic(zero_fill(volume, periods, community_series(comments)))
     filled = grid.join(mentions, ["topic", "subreddit", "period"], "left").fillna(0, subset=["mentions"])
     share = F.try_divide("mentions", "comments")
     return filled.select("topic", "subreddit", "period", "mentions", "comments", share.alias("share"))

@@ -22,7 +22,7 @@ from hubbub.operators.copies import merged_comments
 from hubbub.operators.skew import lookup
 from hubbub.operators.watchlist import Watchlist
 from hubbub.session import ship_with_tasks
-from hubbub.sources.scratch import materialize, materialize_measured
+from hubbub.sources.scratch import Workspace, materialize
 
 ship_with_tasks(__name__)
 
@@ -106,7 +106,8 @@ def _grafts(fragments: DataFrame) -> DataFrame | None:
     hosts = fragments.selectExpr("id AS parent", "top AS root", "top_parent_id AS root_parent_id", "steps + 1 AS hops")
     unsettled = F.count_if(~F.col("settled"))
     hanging = lookup(tops, hosts, ["parent"]).drop("parent").withColumn("settled", F.lit(False))
-    links, waiting = materialize_measured(hanging, unsettled)
+    work = Workspace(fragments.sparkSession)
+    links, waiting = work.save_measured(hanging, unsettled)
     if not waiting:
         return None
     waited = None
@@ -119,8 +120,9 @@ def _grafts(fragments: DataFrame) -> DataFrame | None:
             "hops + coalesce(next.hops, 0) AS hops",
             "coalesce(next.settled, true) AS settled",
         )
-        waited = waiting
-        links, waiting = materialize_measured(links.where("settled").unionByName(jumped), unsettled)
+        previous, waited = links, waiting
+        links, waiting = work.save_measured(links.where("settled").unionByName(jumped), unsettled)
+        work.release(previous)
     return links.withColumn("root", F.when(F.col("settled"), F.col("root"))).drop("settled")
 
 
@@ -145,7 +147,8 @@ def _sizes_by_doubling(nodes: DataFrame) -> DataFrame:
     state = nodes.selectExpr(
         "id", "if(steps > 0, parent, NULL) AS ancestor", "0L AS direct_replies", "0L AS descendants", "0L AS height"
     )
-    state, climbing = materialize_measured(state, F.count("ancestor"))
+    work = Workspace(nodes.sparkSession)
+    state, climbing = work.save_measured(state, F.count("ancestor"))
     reach = 1
     while climbing:
         climbers = state.where(F.col("ancestor").isNotNull())
@@ -165,7 +168,9 @@ def _sizes_by_doubling(nodes: DataFrame) -> DataFrame:
                 F.greatest("height", "deeper").alias("height"),
             )
         )
-        state, climbing = materialize_measured(doubled, F.count("ancestor"))
+        previous = state
+        state, climbing = work.save_measured(doubled, F.count("ancestor"))
+        work.release(previous)
         reach *= 2
     return state.drop("ancestor")
 

@@ -6,6 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from hubbub.functions.columns import text_array
 from hubbub.functions.patterns import Search, match_any_term, match_search, match_term, term_label
 from hubbub.functions.text import author_key
 from hubbub.operators.periods import Periods, periods_in_range, zero_fill
@@ -111,6 +112,25 @@ def stack_series(trend: DataFrame, bar: Sequence[str], position: str) -> DataFra
     return stacked.withColumn("top", F.col("bottom") + F.col("count"))
 
 
+def stacked_communities(
+    comments: DataFrame, communities: Sequence[str] | DataFrame, patterns: Sequence[str], periods: Periods
+) -> DataFrame:
+    """A community trend as stacked bars: axis positions, and the ``bottom`` and ``top`` of each segment.
+
+    A list of communities stacks in its own order, a repeated name at its first place. Many can be given
+    as a table of lowercased ``subreddit`` and ``subreddit_position``.
+    """
+    series = communities
+    if not isinstance(series, DataFrame):
+        names = text_array(dict.fromkeys(name.lower() for name in communities))
+        listed = comments.sparkSession.range(1).select(F.posexplode(names))
+        series = listed.selectExpr("col AS subreddit", "pos + 1 AS subreddit_position")
+    rows = filter_text(_in_scope(comments, communities), lambda text: match_any_term(text, patterns))
+    counts = count_by_period(rows, ["subreddit"], periods).join(series, "subreddit")
+    stacked = stack_series(zero_fill(counts, periods, series), ["period"], "subreddit_position")
+    return stacked.select("subreddit", "period", "subreddit_position", "period_position", "count", "bottom", "top")
+
+
 def _in_scope(comments: DataFrame, communities: Names) -> DataFrame:
     """A list of names narrows the scan. A table of them is joined to the counts, not to the comments."""
     listed = None if isinstance(communities, DataFrame) else communities

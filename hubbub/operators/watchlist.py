@@ -3,7 +3,7 @@
 from collections import defaultdict
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hubbub.functions.columns import text_array
@@ -11,7 +11,7 @@ from hubbub.functions.patterns import match_any_term
 from hubbub.operators.skew import lookup
 
 MAX_INLINE_PATTERNS = 200
-MAX_REPORTED_TOPICS = 100_000
+_TOPICS_PER_TILE = 1000
 _ANCHOR_LENGTH = 5
 
 
@@ -30,12 +30,18 @@ class Watchlist:
         """One row per ``topic``."""
         return self.terms.select("topic").distinct()
 
-    def names(self) -> Column:
-        """All topics as one ascending array, for reports that have a row for each of them."""
-        topics = self._patterns or [topic for (topic,) in self.topics().take(MAX_REPORTED_TOPICS + 1)]
-        if len(topics) > MAX_REPORTED_TOPICS:
-            raise ValueError(f"a report with rows for all topics takes at most {MAX_REPORTED_TOPICS} of them")
-        return text_array(sorted(topics))
+    def for_each_topic(self, rows: DataFrame, name: str = "topic") -> DataFrame:
+        """Each row once per topic, for reports that have a row for all of them.
+
+        A long list is joined in tiles of bounded size, so no machine ever holds the whole of it.
+        """
+        if self._patterns is not None:
+            return rows.withColumn(name, F.explode(text_array(self._patterns)))
+        tiles = self.topics().count() // _TOPICS_PER_TILE + 1
+        tile = F.pmod(F.hash("topic"), F.lit(tiles)).alias("_tile")
+        listed = self.topics().groupBy(tile).agg(F.collect_list("topic").alias("_topics"))
+        tiled = lookup(rows.withColumn("_tile", F.explode(F.sequence(F.lit(0), F.lit(tiles - 1)))), listed, ["_tile"])
+        return tiled.withColumn(name, F.explode("_topics")).drop("_tile", "_topics")
 
     def mentions(self, rows: DataFrame, text: str = "body") -> DataFrame:
         """Each row, without its text, once for every ``topic`` that the text mentions."""

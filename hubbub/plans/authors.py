@@ -20,6 +20,11 @@ def user_schedule_compat(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.report_user_schedule(spark, *_profile_paths(spark, data_dir), output, compat=True)
 
 
+def user_schedule_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each part of every author's week is spent: one schedule per source, and their sum."""
+    return jobs.report_schedules_by_source(spark, *_profile_paths(spark, data_dir), scratch_folder(spark, "schedule"))
+
+
 def user_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """The count, share and rank of each community in every author's history."""
     history = DataFolder(spark, data_dir).path("user_comments")

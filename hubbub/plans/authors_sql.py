@@ -43,6 +43,15 @@ _ROWS_AS_ONCE_COUNTED = f"""(
 )"""
 USER_SCHEDULE_COMPAT = schedule(_ROWS_AS_ONCE_COUNTED, "author", DAYS.replace("5Fri", "5Fru"))
 
+USER_SCHEDULE_BY_SOURCE = schedule(
+    f"""(
+    SELECT author, unnest([source, 'total']) AS source, created_utc,
+           unnest([CASE WHEN activity.source = 'community' THEN subreddit END, NULL]) AS subreddit
+    FROM {_activity("user_comments")} activity
+)""",
+    "author, source, subreddit",
+)
+
 USER_BREAKDOWN = f"""
 SELECT author, subreddit, post_count, (sum(post_count) OVER (PARTITION BY author))::BIGINT AS total,
        post_count / total AS share,

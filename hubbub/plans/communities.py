@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from hubbub.functions.times import TimeRange
-from hubbub.operators import communities, estimates, profiles, submissions
+from hubbub.operators import communities, estimates, profiles, references, submissions
 from hubbub.operators.trends import community_series
 from hubbub.plans.data_folder import YEAR_END, YEAR_START, DataFolder
 from hubbub.sources.scratch import scratch_folder
@@ -63,3 +63,9 @@ def domain_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
 def crossposted_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """The links submitted to several communities, and which community had each first."""
     return submissions.crossposted_links(DataFolder(spark, data_dir).submissions)
+
+
+def community_references(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which communities point their readers to which others, and whether those are collected yet."""
+    data = DataFolder(spark, data_dir)
+    return references.community_references(data.comments, data.submissions, data.table("community_registry"))

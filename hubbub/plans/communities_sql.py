@@ -1,6 +1,6 @@
 """The results of :mod:`hubbub.plans.communities` in DuckDB SQL."""
 
-from hubbub.plans.shared_sql import AUTHORED, DAYS, MERGED_COMMENTS, PLAUSIBLE, link
+from hubbub.plans.shared_sql import AUTHORED, DAYS, MERGED_COMMENTS, PLAUSIBLE, REGISTERED, link
 
 _MONTHLY = f"""(
     SELECT lower(author) AS author, lower(subreddit) AS subreddit, date_trunc('month', created_utc) AS month,
@@ -99,3 +99,17 @@ SELECT {link("url")} AS link, count(*) AS submissions, count(DISTINCT subreddit)
 FROM {_MERGED_SUBMISSIONS} WHERE subreddit IS NOT NULL AND created_utc IS NOT NULL
 GROUP BY 1 HAVING link IS NOT NULL AND communities >= 2
 """
+
+COMMUNITY_REFERENCES = f"""
+SELECT lower(subreddit) AS from_subreddit, to_subreddit, count(DISTINCT id) FILTER (is_comment) AS comments,
+       count(DISTINCT id) FILTER (NOT is_comment) AS submissions,
+       count(DISTINCT nullif(lower(author), 'none')) AS authors, min(created_utc) FILTER ({PLAUSIBLE}) AS first_seen,
+       to_subreddit IN {REGISTERED} AS registered
+FROM (
+    SELECT *, unnest(regexp_extract_all(lower(text), '/r/([a-z0-9_]+)', 1)) AS to_subreddit
+    FROM (
+        SELECT true AS is_comment, id, subreddit, author, created_utc, body AS text FROM community_comments
+        UNION ALL SELECT false, id, subreddit, author, created_utc, unnest([title, selftext]) FROM submissions
+    )
+) WHERE lower(subreddit) <> to_subreddit GROUP BY 1, 2
+"""

@@ -13,7 +13,7 @@ from hubbub.sources.scratch import scratch_folder
 def flatten_threads(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per comment of the thread documents, with its depth and its place in reading order."""
     unreadable = f"{scratch_folder(spark, 'threads')}/unreadable"
-    nodes = read_threads(DataFolder(spark, data_dir).table("thread_docs"), unreadable)
+    nodes = read_threads(DataFolder(spark, data_dir).table("thread_docs"), unreadable, ["id"])
     return nodes.select("fetch_id", "position", "depth", "comment.id", "parent_position", "replies")
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hubbub.functions.times import TimeRange, parse_time
 from hubbub.models import circles, lookalikes
-from hubbub.models.automation import automation_scores
+from hubbub.models.automation import automation_scores, calibrate_scores
 from hubbub.models.classifier import classify_comments
 from hubbub.models.discussion_topics import discover_topics
 from hubbub.models.forecast import forecast_volume
@@ -45,6 +45,14 @@ def automated_account_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return automation_scores(data.comments, data.history)
 
 
+def automated_account_probabilities(spark: SparkSession, data_dir: str, *, keep_in: str | None = None) -> DataFrame:
+    """How likely each collected or archived author is a program, learned from moderators' reviews."""
+    data = DataFolder(spark, data_dir)
+    everywhere = data.comments.unionByName(data.table("archive_comments"), allowMissingColumns=True)
+    scores = automation_scores(everywhere, data.history)
+    return calibrate_scores(scores, data.table("account_reviews"), _folder(spark, keep_in))
+
+
 def community_classifier(
     spark: SparkSession, data_dir: str, *, cutoff: str = CUTOFF, keep_in: str | None = None
 ) -> DataFrame:
@@ -96,6 +104,12 @@ def related_terms(spark: SparkSession, data_dir: str, *, top: int = 10) -> DataF
     return suggest_terms(data.comments, data.watchlist, top)
 
 
+def watched_term_nicknames(spark: SparkSession, data_dir: str, *, top: int = 10) -> DataFrame:
+    """What the archived communities, most of which nobody collects, say in place of each watched term."""
+    data = DataFolder(spark, data_dir)
+    return suggest_terms(data.table("archive_comments"), data.watchlist, top)
+
+
 def _folder(spark: SparkSession, keep_in: str | None) -> str:
     """Where a model and its quality figures go: ``keep_in``, or else a scratch folder."""
     return keep_in or scratch_folder(spark, "model")

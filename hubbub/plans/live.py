@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from hubbub.plans.data_folder import DataFolder
 from hubbub.sources.scratch import scratch_folder
 from hubbub.streaming import ingest, monitors, tallies
-from hubbub.streaming.feed import Feed, close_feed, replay
+from hubbub.streaming.feed import Feed, replay
+from hubbub.streaming.intake import close_feed
 
 POLLS = 2
 
@@ -50,12 +51,12 @@ def stream_author_schedule(spark: SparkSession, data_dir: str, *, polls: int = P
 
 
 def stream_comment_volume(
-    spark: SparkSession, data_dir: str, *, polls: int = POLLS, horizon: str = "31 days"
+    spark: SparkSession, data_dir: str, *, polls: int = POLLS, horizon_days: int = 3
 ) -> DataFrame:
-    """Each community's comments per hour, with replays suppressed by the stream's own bounded state."""
+    """Each community's comments per hour that arrive within a horizon, after which the stream forgets their ids."""
     data, work = DataFolder(spark, data_dir), scratch_folder(spark, "volume")
     for feed in _polls(data, work, polls):
-        tallies.track_volume(spark, feed, f"{work}/result", horizon)
+        tallies.track_volume(spark, feed, f"{work}/result", horizon_days)
     return tallies.comment_volume(spark, f"{work}/result").read()
 
 

@@ -40,10 +40,11 @@ FROM (
 ) WHERE author <> 'none' AND {PLAUSIBLE} GROUP BY ALL
 """
 
-# This holds for a feed in which no replay comes later than the job's horizon.
 STREAM_COMMENT_VOLUME = f"""
 SELECT subreddit, strftime(created_utc, '%Y%m%d%H') AS period, count(DISTINCT id) AS count
-FROM {_FEED} WHERE id IS NOT NULL AND {PLAUSIBLE} GROUP BY ALL
+FROM {_FEED}
+WHERE id IS NOT NULL AND {PLAUSIBLE} AND abs({seconds("date_trunc('hour', created_utc)", "arrived_at")}) <= 3 * 86400
+GROUP BY ALL
 """
 
 STREAM_HOT_THREADS = f"""

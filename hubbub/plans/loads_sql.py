@@ -38,6 +38,20 @@ SELECT run, subreddit, count(*) FILTER (status = 'inserted') AS inserted,
 FROM (SELECT 1 AS run, * FROM first_run UNION ALL SELECT 2, * FROM second_run) GROUP BY ALL
 """
 
+BACKFILL_FROM_ARCHIVE = f"""
+WITH chosen AS (
+    SELECT *, subreddit IS NULL OR {INVALID_COMMENT} AS invalid
+    FROM (SELECT * REPLACE (lower(subreddit) AS subreddit, coalesce(author, 'None') AS author) FROM archive_comments)
+    QUALIFY row_number() OVER (PARTITION BY id ORDER BY invalid, record_id) = 1
+), compared AS (
+    SELECT id, bool_or(chosen.body IS NOT DISTINCT FROM kept.body) AS same
+    FROM chosen JOIN community_comments kept USING (id) GROUP BY id
+)
+SELECT id, CASE WHEN same THEN 'same' WHEN NOT same THEN 'differs' WHEN invalid THEN 'failed'
+                ELSE 'inserted' END AS outcome, subreddit, author, created_utc, body
+FROM chosen LEFT JOIN compared USING (id)
+"""
+
 _RESULTS_OF_2017 = f"(FROM {cleaned('submission_results', 'selftext')} WHERE {IN_2017})"
 _INVALID_SUBMISSION = invalid(
     id=15,

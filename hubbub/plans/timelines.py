@@ -1,8 +1,11 @@
 """Microblog timelines."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from hubbub.functions.times import parse_time, time_literal
 from hubbub.jobs.exports import export_timeline
+from hubbub.jobs.tweets import merge_pages
 from hubbub.operators import submissions, timelines
 from hubbub.plans.data_folder import DataFolder
 from hubbub.sources.scratch import scratch_folder
@@ -14,6 +17,14 @@ def export_timeline_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return export_timeline(spark, pages, f"{scratch_folder(spark, 'timeline')}/csv")
 
 
+def load_timelines(spark: SparkSession, data_dir: str, *, second_load_from: str = "20180202000000") -> DataFrame:
+    """A new tweet table after two loads: of the pages fetched before a time, and of the rest."""
+    pages, target = DataFolder(spark, data_dir).pages, scratch_folder(spark, "tweets")
+    is_earlier = F.col("fetched_at") < time_literal(parse_time(second_load_from))
+    merge_pages(pages.where(is_earlier), target)
+    return merge_pages(pages.where(~is_earlier), target)
+
+
 def hashtag_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weekly use of every hashtag."""
     return timelines.hashtag_trend(DataFolder(spark, data_dir).pages)

@@ -17,6 +17,17 @@ SELECT nullif(tweet.author.screen_name, '') AS screen_name, epoch_us(tweet.creat
 FROM {TWEETS}
 """
 
+LOAD_TIMELINES = f"""
+SELECT tweet.id_str, copies.account, tweet.created_at, tweet.lang, tweet.favorite_count, tweet.retweet_count,
+       tweet.retweeted_status.author.name AS retweet_of,
+       coalesce([tag.text FOR tag IN tweet.entities.hashtags IF tag.text IS NOT NULL], []) AS hashtags,
+       coalesce([url.expanded_url FOR url IN tweet.entities.urls IF url.expanded_url IS NOT NULL], []) AS urls,
+       tweet.text, min(fetched_at) OVER same AS first_fetched, max(fetched_at) OVER same AS last_fetched
+FROM {TWEETS} copies JOIN (SELECT page_id, fetched_at FROM timeline_pages) USING (page_id)
+WHERE tweet.id_str IS NOT NULL WINDOW same AS (PARTITION BY tweet.id_str)
+QUALIFY row_number() OVER (same ORDER BY page_id DESC, place DESC) = 1
+"""
+
 HASHTAG_TREND = f"""
 SELECT hashtag, period, count(*) AS tweets, count(DISTINCT account) AS accounts,
        coalesce(sum(favorite_count), 0)::BIGINT AS favorites

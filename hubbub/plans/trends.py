@@ -3,9 +3,17 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-
-from hubbub.jobs.trends import report_community_trend, report_search_trend, report_term_trend
+from pyspark.sql import functions as F
+
+from hubbub.jobs.trends import (
+    report_community_trend,
+    report_search_trend,
+    report_stacked_communities,
+    report_term_trend,
+)
 from hubbub.operators.periods import Periods
+from hubbub.operators.selection import name_table
+from hubbub.operators.skew import rank_all
 from hubbub.operators.trends import community_trend, pivot_series, stack_series, term_trend
 from hubbub.plans.data_folder import ISO_YEAR_START, YEAR_END, YEAR_START, DataFolder
 from hubbub.sources.scratch import scratch_folder
@@ -96,6 +104,18 @@ def stacked_term_trend(
     return stack_series(trend, ["subreddit", "period"], "term_position")
 
 
+def stacked_community_trend(spark: SparkSession, data_dir: str, *, first: str = "velmarnews") -> DataFrame:
+    """Weekly stacked bars of one word: one community at the bottom, then the registered ones from z to a."""
+    registry = DataFolder(spark, data_dir).table("community_registry")
+    names = name_table(spark, "subreddit", registry.union(spark.range(1).select(F.lit(first))))
+    order = [F.col("subreddit") != first.lower(), F.desc("subreddit")]
+    ranked = rank_all(names.withColumn("chart", F.lit(0)), ["chart"], order, total_of="chart")
+    communities = ranked.selectExpr("subreddit", "rank AS subreddit_position")
+    return report_stacked_communities(
+        spark, *_paths(spark, data_dir), communities, ["% zorvath %"], "week", YEAR_START, "20171130235959"
+    )
+
+
 def _paths(spark: SparkSession, data_dir: str) -> tuple[str, str]:
     """The comment table to read and the folder to write."""
     return DataFolder(spark, data_dir).path("community_comments"), scratch_folder(spark, "trend")

@@ -91,6 +91,15 @@ SELECT *, (sum(count) OVER bar - count)::BIGINT AS bottom, (sum(count) OVER bar)
 FROM placed WINDOW bar AS (PARTITION BY subreddit, period ORDER BY term_position)
 """
 
+_STACKED = f"(FROM {REGISTERED} UNION SELECT 'velmarnews')"
+STACKED_COMMUNITY_TREND = f"""
+SELECT subreddit, period, (row_number() OVER bar)::INT AS subreddit_position,
+       (dense_rank() OVER (ORDER BY period))::INT AS period_position, count,
+       (sum(count) OVER bar - count)::BIGINT AS bottom, (sum(count) OVER bar)::BIGINT AS top
+FROM {_trend(_ZORVATH, "%G%V", "2017-01-01 00:00:00", "2017-11-30 23:00:00", _STACKED)}
+WINDOW bar AS (PARTITION BY period ORDER BY subreddit <> 'velmarnews', subreddit DESC)
+"""
+
 BOOLEAN_TREND_MONTHLY = f"""
 WITH hits AS (
     SELECT lower(subreddit) AS subreddit, strftime(created_utc, '%Y%m') AS period, id,

@@ -24,6 +24,13 @@ def has_content(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location) and len(file_system.listStatus(location)) > 0
 
 
+def size_in_bytes(spark: SparkSession, path: str) -> int:
+    """The total size of the files at or under a path, which may be a pattern."""
+    file_system, pattern = _locate(spark, path)
+    found = file_system.globStatus(pattern) or []
+    return sum(file_system.getContentSummary(status.getPath()).getLength() for status in found)
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents, unless they exist."""
     file_system, location = _locate(spark, path)
@@ -39,16 +46,26 @@ def make_temporary_folder(spark: SparkSession, parent: str, label: str) -> str:
     return path
 
 
+def make_removable_folder(spark: SparkSession, parent: str, label: str) -> tuple[str, Callable[[], None]]:
+    """Like :func:`make_temporary_folder`, and a function that removes the new folder earlier."""
+    made_here = make_temporary_folder(spark, parent, label)
+
+    def remove() -> None:
+        file_system, location = _locate(spark, made_here)
+        file_system.delete(location, True)
+        file_system.cancelDeleteOnExit(location)
+
+    return made_here, remove
+
+
 @contextmanager
 def temporary_folder(spark: SparkSession, parent: str, label: str) -> Iterator[str]:
     """Like :func:`make_temporary_folder`, but the new folder is removed as soon as the block ends."""
-    made_here = make_temporary_folder(spark, parent, label)
+    made_here, remove = make_removable_folder(spark, parent, label)
     try:
         yield made_here
     finally:
-        file_system, location = _locate(spark, made_here)
-        file_system.delete(location, True)
-        file_system.cancelDeleteOnExit(location)
+        remove()
 
 
 def partition_values(spark: SparkSession, path: str, name: str) -> list[str]:
@@ -81,11 +98,17 @@ def staged(spark: SparkSession, path: str, replace: bool = False) -> Iterator[st
         raise
 
 
-def write_once(rows: DataFrame, path: str) -> None:
-    """Publish rows as the Parquet folder ``path``, unless an earlier attempt already has."""
-    if not exists(rows.sparkSession, path):
-        with staged(rows.sparkSession, path) as hidden:
-            rows.write.parquet(hidden)
+def write_once(rows: DataFrame, path: str) -> Callable[[], None]:
+    """Publish rows as the Parquet folder ``path``, unless an earlier attempt already has.
+
+    Returns a function that removes the folder again, but only if this very call made it.
+    """
+    file_system, location = _locate(rows.sparkSession, path)
+    if file_system.exists(location):
+        return lambda: None
+    with staged(rows.sparkSession, path) as hidden:
+        rows.write.parquet(hidden)
+    return lambda: file_system.delete(location, True)
 
 
 def balanced_by(rows: DataFrame, partition: str) -> DataFrame:

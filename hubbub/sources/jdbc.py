@@ -5,8 +5,8 @@ through the time zone of each JVM, which shifts them or loses the hour in which
 """
 
 import uuid
-from collections.abc import Mapping
-from contextlib import closing
+from collections.abc import Iterator, Mapping
+from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
 from itertools import pairwise
 from typing import NamedTuple
@@ -102,6 +102,32 @@ def read_jdbc(
     return rows.select(*(F.col(column.name).cast(column.dataType) for column in schema))
 
 
+@contextmanager
+def temporary_table(spark: SparkSession, database: Database, label: str) -> Iterator[str]:
+    """A new table name. If the block creates that table, it is dropped again at the end."""
+    name = f"{label}_{uuid.uuid4().hex}"
+    try:
+        yield quoted(name)
+    finally:
+        if name in table_names(spark, database):
+            _execute(spark, database, f"DROP TABLE {quoted(name)}")
+
+
+def table_names(spark: SparkSession, database: Database) -> set[str]:
+    """The tables of the connection's own schema, spelled as the database stores them."""
+    names = set()
+    with _connect(spark, database) as connection:
+        found = connection.getMetaData().getTables(None, connection.getSchema(), "%", None)
+        while found.next():
+            names.add(found.getString("TABLE_NAME"))
+    return names
+
+
+def quoted(name: str) -> str:
+    """A name as an SQL identifier, which it stays whatever characters it holds."""
+    return '"' + name.replace('"', '""') + '"'
+
+
 def _even_parts(days: list[tuple[str, int]], parts: int) -> list[str] | None:
     """Conditions that cut a table between days into parts of similar size, and miss no row.
 
@@ -138,8 +164,12 @@ def _select(spark: SparkSession, database: Database, query: str, predicates: lis
 
 
 def _execute(spark: SparkSession, database: Database, statement: str) -> None:
+    with _connect(spark, database) as connection:
+        connection.createStatement().executeUpdate(statement)
+
+
+def _connect(spark: SparkSession, database: Database) -> closing:
     properties = spark._jvm.java.util.Properties()
     for key, value in database.options.items():
         properties.setProperty(key, value)
-    with closing(spark._jvm.java.sql.DriverManager.getConnection(database.options["url"], properties)) as connection:
-        connection.createStatement().executeUpdate(statement)
+    return closing(spark._jvm.java.sql.DriverManager.getConnection(database.options["url"], properties))

@@ -1,18 +1,86 @@
-"""Raw records as the collectors land them: Parquet tables or JSON lines."""
+"""Raw records as the collectors land them: Parquet tables or JSON lines.
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+A JSON line that is cut off, mistyped or without its landing number is *unreadable*. It never stops a
+job or costs it another line.
+"""
+
+import logging
+
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructField, StructType
+
+from hubbub.sources import files, schemas
+from hubbub.sources.quarantine import set_aside
+from hubbub.sources.scratch import cached
+
+log = logging.getLogger(__name__)
 
 FORMATS = ("parquet", "json")
+UNREADABLE = "unreadable"
+
+_QUARANTINED_LINES = "file string, line string, copies long, reason string"
+
+
+def read_landed(
+    spark: SparkSession, path: str, schema: StructType, file_format: str = "parquet", quarantine: str | None = None
+) -> DataFrame:
+    """The readable records at or under ``path``. The other lines are logged, and kept in the ``quarantine``."""
+    records = open_landed(spark.read, path, schema, file_format)
+    set_aside_unreadable(records, quarantine)
+    return readable(records)
 
 
-def reader_options(file_format: str) -> dict[str, str]:
-    """Options for reading landed files. A damaged JSON line stops the job; it is never skipped."""
+def open_landed(
+    reader: DataFrameReader | DataStreamReader, path: str, schema: StructType, file_format: str
+) -> DataFrame:
+    """All records of a batch or stream. An unreadable line has only ``unreadable``: its file and its text."""
     if file_format not in FORMATS:
         raise ValueError(f"format must be one of {', '.join(FORMATS)}; got {file_format!r}")
-    return {"recursiveFileLookup": "true", "mode": "FAILFAST"}
+    reader = reader.option("recursiveFileLookup", "true")
+    if file_format == "parquet":
+        return reader.schema(schema).parquet(path)
+
+    checked = StructType([*schema, StructField("_damaged", schemas.TEXT)])
+    parsed = F.from_json("value", checked, {"columnNameOfCorruptRecord": "_damaged"})
+    # Behind a generator a line is parsed once and in full, so its fate does not depend on the columns a job reads.
+    lines = reader.text(path).where(F.col("value").rlike(r"\S"))
+    records = lines.select("value", "_metadata.file_path", F.explode(F.array(parsed)).alias("record"))
+    record = F.col("record")
+    sound = record["_damaged"].isNull() & record[schema.names[0]].isNotNull()
+    origin = F.struct(F.col("file_path").alias("file"), F.col("value").alias("line"))
+    fields = (F.when(sound, record[name]).alias(name) for name in schema.names)
+    return records.select(*fields, F.when(~sound, origin).alias(UNREADABLE))
+
+
+def readable(records: DataFrame) -> DataFrame:
+    """Opened records without the unreadable lines."""
+    return records.where(F.isnull(UNREADABLE)).drop(UNREADABLE) if UNREADABLE in records.columns else records
+
+
+def set_aside_unreadable(records: DataFrame, quarantine: str | None) -> int:
+    """Log the unreadable lines among opened records, quarantine each once, and return their number."""
+    if UNREADABLE not in records.columns:
+        return 0
+    lines = records.where(F.isnotnull(UNREADABLE)).select(f"{UNREADABLE}.*").groupBy("file", "line")
+    distinct = lines.agg(F.count("*").alias("copies")).withColumn("reason", F.lit(UNREADABLE))
+    with cached(distinct) as size:
+        if not size:
+            return 0
+        total, example = distinct.agg(F.sum("copies"), F.min("file")).first()
+        log.warning("%d lines are unreadable, such as in %s", total, example)
+        if quarantine:
+            set_aside(distinct, _lines_folder(quarantine), ["file", "line"])
+    return total
+
+
+def unreadable_lines(spark: SparkSession, quarantine: str) -> DataFrame:
+    """``(file, line, copies, reason)`` for the lines in a quarantine."""
+    folders = [_lines_folder(quarantine)] if files.exists(spark, _lines_folder(quarantine)) else []
+    return spark.read.schema(_QUARANTINED_LINES).parquet(*folders)
 
 
-def read_landed(spark: SparkSession, path: str, schema: StructType, file_format: str = "parquet") -> DataFrame:
-    """Read every landed file at or under ``path`` with a declared schema."""
-    return spark.read.load(path, format=file_format, schema=schema, **reader_options(file_format))
+def _lines_folder(quarantine: str) -> str:
+    """The underscore hides the lines from readers of the quarantined rows, which have other columns."""
+    return f"{quarantine}/_unreadable/lines"

@@ -117,6 +117,8 @@ HISTORY_LISTINGS = _landed("listing_id", "fetched_at", RAW_COMMENT)
 SUBMISSION_RESULTS = _landed("result_id", "fetched_at", RAW_SUBMISSION)
 THREAD_DOCS = _landed("fetch_id", "fetched_at", struct(doc=TEXT))
 TIMELINE_PAGES = _landed("page_id", "fetched_at", struct(account=TEXT, tweets=ArrayType(TWEET)))
+ARCHIVE_COMMENTS = _landed("record_id", "retrieved_at", COMMENTS)
+ACCOUNT_REVIEWS = _landed("review_id", "reviewed_at", struct(author=TEXT, automated=FLAG))
 
 STORED_TABLES = {
     "community_comments": COMMENTS,
@@ -131,6 +133,8 @@ LANDED_TABLES = {
     "submission_results": SUBMISSION_RESULTS,
     "thread_docs": THREAD_DOCS,
     "timeline_pages": TIMELINE_PAGES,
+    "archive_comments": ARCHIVE_COMMENTS,
+    "account_reviews": ACCOUNT_REVIEWS,
 }
 
 # The most characters that each text column of a stored table holds; None means any number.

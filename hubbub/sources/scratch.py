@@ -1,7 +1,8 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
 import tempfile
-from collections.abc import Iterator
+import threading
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from typing import Any, Self
 
@@ -11,6 +12,7 @@ from hubbub.session import is_local, settings
 from hubbub.sources import files
 
 _DROP_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_ADJUSTING = threading.Lock()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -49,27 +51,28 @@ def materialize_measured(rows: DataFrame, measure: Column) -> tuple[DataFrame, A
 
 
 class Workspace:
-    """The intermediate tables of one job. Each is removed when it is released, or else when the block ends.
+    """The intermediate tables of one job. Each is removed when it is released.
 
     A step's shuffle files go as soon as its table is written, so a job needs the disk of its largest
-    step and not that of all steps together. A result that must outlive the block is saved by :meth:`keep`.
+    step and not that of all steps together. As a context manager it releases all of them at the end,
+    and a result that must outlive the block is saved by :meth:`keep`.
     """
 
     def __init__(self, spark: SparkSession):
         self.spark = spark
-        self._tables: dict[DataFrame, ExitStack] = {}
+        self._removers: dict[DataFrame, Callable[[], None]] = {}
 
     def __enter__(self) -> Self:
         return self
 
     def __exit__(self, *error) -> None:
-        self.release(*self._tables)
+        self.release(*self._removers)
 
     def save(self, rows: DataFrame) -> DataFrame:
         """:func:`materialize` rows in a folder of this workspace."""
-        with ExitStack() as cleanup:
-            stored = self._write(rows, cleanup.enter_context(self._new_folder()))
-            self._tables[stored] = cleanup.pop_all()
+        folder, remove = files.make_removable_folder(self.spark, shared_folder(self.spark), "step")
+        stored = self._write(rows, folder)
+        self._removers[stored] = remove
         return stored
 
     def save_measured(self, rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
@@ -85,14 +88,15 @@ class Workspace:
     def release(self, *tables: DataFrame) -> None:
         """Remove tables that nothing will read again. Any that this workspace did not save is left alone."""
         for table in tables:
-            if table in self._tables:
-                self._tables.pop(table).close()
-
-    def _new_folder(self):
-        return files.temporary_folder(self.spark, shared_folder(self.spark), "step")
+            if table in self._removers:
+                self._removers.pop(table)()
 
     def _write(self, rows: DataFrame, folder: str | None) -> DataFrame:
-        with settings(self.spark, _DROP_SHUFFLE_FILES):
+        with ExitStack() as adjusted:
+            # The setting is the session's, so of concurrent writers only one may change and restore it.
+            if _ADJUSTING.acquire(blocking=False):
+                adjusted.callback(_ADJUSTING.release)
+                adjusted.enter_context(settings(self.spark, _DROP_SHUFFLE_FILES))
             return materialize(rows, folder)
 
 

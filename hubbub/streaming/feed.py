@@ -2,19 +2,21 @@
 
 import logging
 import threading
+import time
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.errors import StreamingQueryException
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
+from hubbub.functions.text import lowered_names
 from hubbub.functions.times import from_micros, to_micros
-from hubbub.operators.selection import filter_communities
 from hubbub.session import SHUFFLE_PARTITIONS, settings, shuffle_partitions
 from hubbub.sources import files, schemas
-from hubbub.sources.landed import read_landed, reader_options
+from hubbub.sources.landed import UNREADABLE, open_landed, readable, set_aside_unreadable
 
 log = logging.getLogger(__name__)
 
@@ -27,10 +29,10 @@ _STARTING = threading.Lock()
 class Feed:
     """One job's subscription to the folder in which the collectors land their deliveries.
 
-    Files must land in order of arrival, give or take ``disorder``. ``checkpoint`` holds all that the
-    job needs to resume. With an ``interval``, such as "30 seconds", the job polls until it is
-    stopped; without one it works through what has landed and returns. ``files_per_batch`` divides a
-    backlog into batches, oldest files first.
+    Files should land in order of arrival, give or take ``disorder``; jobs with watermarks quarantine
+    what is further behind. ``checkpoint`` holds all that the job needs to resume. With an ``interval``,
+    such as "30 seconds", the job polls until it is stopped; without one it works through what has
+    landed and returns. ``files_per_batch`` divides a backlog into batches, oldest files first.
     """
 
     landing: str
@@ -41,13 +43,25 @@ class Feed:
     files_per_batch: int | None = None
     disorder: str = "10 minutes"
 
+    @property
+    def quarantine(self) -> str:
+        """Where a job that is given no quarantine keeps what it could not use."""
+        return f"{self.checkpoint}/quarantine"
+
 
 def comment_stream(spark: SparkSession, feed: Feed) -> DataFrame:
-    """The raw deliveries of the feed's communities. A poll that finds no new file starts no batch."""
-    reader = spark.readStream.format(feed.source_format).options(**reader_options(feed.source_format))
-    if feed.files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", feed.files_per_batch)
-    return filter_communities(reader.schema(schemas.COMMENT_FEED).load(feed.landing), feed.communities)
+    """:func:`open_feed` as a stream. A poll that finds no new file starts no batch."""
+    limit = {"maxFilesPerTrigger": feed.files_per_batch} if feed.files_per_batch else {}
+    return open_feed(spark.readStream.options(**limit), feed)
+
+
+def open_feed(reader: DataFrameReader | DataStreamReader, feed: Feed) -> DataFrame:
+    """The raw deliveries of the feed's communities, and the unreadable lines, which may be any community's."""
+    records = open_landed(reader, feed.landing, schemas.COMMENT_FEED, feed.source_format)
+    if feed.communities is None:
+        return records
+    wanted = F.lower("subreddit").isin(lowered_names(feed.communities))
+    return records.where(wanted | F.isnotnull(UNREADABLE) if UNREADABLE in records.columns else wanted)
 
 
 def with_clock(stream: DataFrame, delay: str, name: str = "clock") -> DataFrame:
@@ -75,23 +89,16 @@ def dedupe_stream(stream: DataFrame, horizon: str, per: Sequence[str] = ()) -> D
     return with_clock(identified, horizon).dropDuplicatesWithinWatermark(["id", *per])
 
 
-def with_heartbeats(stream: DataFrame, feed: Feed) -> DataFrame:
-    """The stream together with the job's heartbeats: rows that have nothing but an ``arrived_at``."""
-    spark = stream.sparkSession
-    files.make_folder(spark, _heartbeats(feed))
-    beats = spark.readStream.schema("arrived_at timestamp_ntz").parquet(_heartbeats(feed))
-    return stream.unionByName(beats, allowMissingColumns=True)
-
+def for_deliveries(
+    spark: SparkSession, feed: Feed, name: str, handle: Callable[[DataFrame, int], None]
+) -> StreamingQuery:
+    """Run ``handle`` on each batch of raw deliveries. Unreadable lines go to the feed's quarantine."""
 
-def close_feed(spark: SparkSession, feed: Feed) -> None:
-    """Tell a job that nothing more will land, so that it writes out the results it still holds open.
+    def screen(batch: DataFrame, batch_id: int) -> None:
+        set_aside_unreadable(batch, feed.quarantine)
+        handle(readable(batch), batch_id)
 
-    A watermark only moves when rows arrive, so this sends a heartbeat dated a year after the last one.
-    Whatever the job reads in later batches is too late to count.
-    """
-    landed = read_landed(spark, feed.landing, schemas.COMMENT_FEED, feed.source_format)
-    beat = landed.selectExpr("max(arrived_at) + INTERVAL 1 YEAR AS arrived_at").dropna()
-    files.appender(beat).parquet(_heartbeats(feed))
+    return for_each_batch(comment_stream(spark, feed), feed, name, screen)
 
 
 def for_each_batch(
@@ -132,16 +139,41 @@ def replay(deliveries: DataFrame, landing: str, polls: int) -> Iterator[bool]:
 
     Yields after each part, so that the caller can run a job on it, and tells whether it was the last.
     """
+    parts = in_arrival_order(deliveries, polls)
+    for part in parts:
+        files.appender(part).parquet(landing)
+        yield part is parts[-1]
+
+
+def in_arrival_order(deliveries: DataFrame, polls: int) -> list[DataFrame]:
+    """Recorded deliveries as ``polls`` consecutive parts of similar size."""
     if polls < 1:
         raise ValueError(f"a replay needs at least one poll, got {polls}")
-    arrival = to_micros("arrived_at")
+    arrival, parts = to_micros("arrived_at"), []
     quantiles = F.percentile_approx(arrival, [poll / polls for poll in range(polls)])
     cuts = (deliveries.agg(quantiles).first()[0] or [None])[1:]
     for low, high in pairwise([None, *cuts, None]):
         part = deliveries if low is None else deliveries.where(arrival > low)
-        part = part if high is None else part.where(arrival <= high)
-        files.appender(part).parquet(landing)
-        yield high is None
+        parts.append(part if high is None else part.where(arrival <= high))
+    return parts
+
+
+def keep_running(start: Callable[[], StreamingQuery], wait_seconds: float, max_restarts: int | None) -> int:
+    """Run a query until it ends or is stopped, starting it again after each error. Returns how often that was.
+
+    Spark retries tasks but not a failed query. An interrupt stops the query and is passed on.
+    """
+    restarts = 0
+    while True:
+        try:
+            _await(start())
+            return restarts
+        except StreamingQueryException as error:
+            if restarts == max_restarts:
+                raise
+            restarts += 1
+            log.warning("the stream failed; restart %d follows in %g seconds: %s", restarts, wait_seconds, error)
+            time.sleep(wait_seconds)
 
 
 def _run(
@@ -153,12 +185,12 @@ def _run(
     with _STARTING, settings(spark, {SHUFFLE_PARTITIONS: str(shuffle_partitions(spark)), **(tuning or {})}):
         query = writer.start()
     if not feed.interval:
-        query.awaitTermination()
-        operators = (operator for progress in query.recentProgress for operator in progress.stateOperators)
-        if any(operator.numRowsDroppedByWatermark for operator in operators):
-            log.warning("%s missed deliveries that landed more than %s out of order", name, feed.disorder)
+        _await(query)
     return query
 
 
-def _heartbeats(feed: Feed) -> str:
-    return f"{feed.checkpoint}/heartbeats"
+def _await(query: StreamingQuery) -> None:
+    try:
+        query.awaitTermination()
+    finally:
+        query.stop()

@@ -1,75 +1,63 @@
 """Exactly the first delivery of every comment, however much later it is replayed.
 
 Spark's own de-duplication keeps an arbitrary copy within a batch, and either forgets ids or holds
-all of them in state. Here each batch's new comments are saved as a folder beside the checkpoint, and
-those folders are the memory of what was seen. Stateful jobs read them as a stream of their own.
+all of them in state. Here each batch's new ids go to a log beside the checkpoint, which is the
+memory of what was seen. A running job looks them up through an index.
 """
 
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructField, StructType
 
 from hubbub.operators.cleaning import normalize_comments
 from hubbub.operators.loading import first_of_each_id, new_rows
-from hubbub.sources import files, schemas
-from hubbub.sources.landed import reader_options
-from hubbub.streaming.feed import ARRIVAL_ORDER, Feed, comment_stream, for_each_batch
-
-# The ids of so many batches are bundled into a few sorted files, which is all that later batches open.
-BATCHES_PER_BUNDLE = 200
-
-_IDS = schemas.struct(id=schemas.TEXT)
+from hubbub.sources.id_index import IDS, IdIndex
+from hubbub.sources.scratch import Workspace
+from hubbub.streaming.batch_log import BatchLog
+from hubbub.streaming.feed import ARRIVAL_ORDER, Feed, comment_stream, for_deliveries
+from hubbub.streaming.intake import admitted_stream
 
 
 def for_first_deliveries(
     spark: SparkSession, feed: Feed, name: str, columns: Sequence[str], handle: Callable[[DataFrame, int], None]
 ) -> StreamingQuery:
-    """Run ``handle`` on the cleaned comments that each batch delivers for the first time.
+    """Run ``handle`` on the cleaned comments that each batch delivers for the first time, however late.
 
-    They have their id, their times, their ``batch`` and the given ``columns``. A repeated batch has the
-    same rows.
+    They have their id, their times and the given ``columns``. A repeated batch has the same rows. Only
+    their ids are kept afterwards.
     """
-    files.make_folder(spark, _recorded(feed))
+    seen, index = BatchLog(feed, IDS, remember=True), IdIndex(spark)
 
-    def record(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        unseen = new_rows(batch, _ids_before(session, feed, batch_id))
-        firsts = first_of_each_id(unseen, ARRIVAL_ORDER).withColumn("batch", F.lit(batch_id).cast("long"))
-        files.write_once(firsts, f"{_recorded(feed)}/{batch_id}")
-        handle(recorded_batches(session, feed, firsts.schema, [batch_id]), batch_id)
+    def pass_on(batch: DataFrame, batch_id: int) -> None:
+        with Workspace(batch.sparkSession) as work:
+            firsts = work.save(_firsts(_cleaned(batch, columns), seen, index, batch_id))
+            index.add(seen.write(firsts, batch_id))
+            handle(firsts, batch_id)
+        seen.retire(batch_id)
 
-    return for_each_batch(_deliveries(spark, feed, columns), feed, name, record)
+    return for_deliveries(spark, feed, name, pass_on)
 
 
 def first_delivery_stream(spark: SparkSession, feed: Feed, columns: Sequence[str]) -> tuple[StreamingQuery, DataFrame]:
-    """Start recording first deliveries. Returns that query, and the stream of what it records."""
-    intake = for_first_deliveries(spark, feed, "intake", columns, lambda comments, batch_id: None)
-    schema = StructType([*_deliveries(spark, feed, columns).schema, StructField("batch", schemas.LONG)])
-    return intake, spark.readStream.schema(schema).options(**reader_options("parquet")).parquet(_recorded(feed))
+    """Start recording first deliveries for a job with watermarks. Returns that query, and their stream."""
+    seen, index = first_delivery_log(spark, feed, columns), IdIndex(spark)
 
+    def record(batch: DataFrame, batch_id: int) -> None:
+        index.add(seen.write(_firsts(_cleaned(batch, columns), seen, index, batch_id), batch_id))
 
-def recorded_batches(spark: SparkSession, feed: Feed, schema: StructType, batch_ids: Sequence[int]) -> DataFrame:
-    """The first deliveries of the given batches."""
-    return spark.read.schema(schema).parquet(*(f"{_recorded(feed)}/{batch_id}" for batch_id in batch_ids))
+    return admitted_stream(spark, feed, seen, record)
 
 
-def _ids_before(spark: SparkSession, feed: Feed, batch_id: int) -> DataFrame:
-    """The ids of all earlier batches. The batch that follows a full bundle writes that bundle."""
-    full, loose = divmod(batch_id, BATCHES_PER_BUNDLE)
-    bundles = [f"{feed.checkpoint}/seen_ids/{number}" for number in range(full)]
-    if full and not loose:
-        ids = recorded_batches(spark, feed, _IDS, range(batch_id - BATCHES_PER_BUNDLE, batch_id))
-        files.write_once(ids.repartitionByRange("id").sortWithinPartitions("id"), bundles[-1])
-    recent = recorded_batches(spark, feed, _IDS, range(batch_id - loose, batch_id))
-    return spark.read.schema(_IDS).parquet(*bundles).union(recent)
+def first_delivery_log(spark: SparkSession, feed: Feed, columns: Sequence[str]) -> BatchLog:
+    """The log behind :func:`first_delivery_stream`."""
+    return BatchLog(feed, _cleaned(comment_stream(spark, feed), columns).schema, remember=True)
 
 
-def _deliveries(spark: SparkSession, feed: Feed, columns: Sequence[str]) -> DataFrame:
-    return normalize_comments(comment_stream(spark, feed)).select(*ARRIVAL_ORDER, "id", "created_utc", *columns)
+def _firsts(comments: DataFrame, seen: BatchLog, index: IdIndex, batch_id: int) -> DataFrame:
+    known = index.near(comments, lambda: seen.read(comments.sparkSession, range(batch_id)))
+    return first_of_each_id(new_rows(comments, known), ARRIVAL_ORDER)
 
 
-def _recorded(feed: Feed) -> str:
-    return f"{feed.checkpoint}/first_deliveries"
+def _cleaned(deliveries: DataFrame, columns: Sequence[str]) -> DataFrame:
+    return normalize_comments(deliveries).select(*ARRIVAL_ORDER, "id", "created_utc", *columns)

@@ -4,9 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from hubbub.jobs.comment_loader import CommentLoader
+from hubbub.jobs.comment_loader import Append, CommentLoader
 from hubbub.operators.cleaning import normalize_comments
-from hubbub.streaming.feed import ARRIVAL_ORDER, Feed, claim_output, comment_stream, for_each_batch
+from hubbub.sources import files
+from hubbub.sources.id_index import IdIndex
+from hubbub.sources.landed import UNREADABLE
+from hubbub.sources.tables import append_comments
+from hubbub.streaming.feed import ARRIVAL_ORDER, Feed, claim_output, comment_stream, for_each_batch, keep_running
 from hubbub.streaming.results import ResultTable
 
 _QUERY = "ingest"
@@ -25,12 +29,43 @@ def ingest_stream(
     """Clean the feed's comments and append each id to the comment table once, however old it is.
 
     The stream keeps no ids in state: the table itself says what is stored, so neither a replay nor a
-    restart from a new checkpoint adds anything twice. Failed rows go to the quarantine. With
-    ``counts``, the running totals per community are published there after every batch.
+    restart from a new checkpoint adds anything twice. Failed rows and unreadable lines go to the
+    quarantine. With ``counts``, the running totals per community are published there after every
+    batch; unreadable lines count as failed, under no community.
     """
     return [append_stream(comment_stream(spark, feed), feed, target, quarantine, counts, registry)]
 
 
+def ingest_unattended(
+    spark: SparkSession,
+    feed: Feed,
+    target: str,
+    quarantine: str,
+    counts: str | None = None,
+    registry: str | None = None,
+    wait_seconds: float = 15,
+    max_restarts: int | None = None,
+    append: Append = append_comments,
+) -> DataFrame:
+    """Ingest the feed and, after any error, log it, wait and resume.
+
+    It returns when the feed's query is stopped or, without an interval, has caught up. The result has
+    the ``lines`` so far per community and ``outcome``, and this call's ``restarts``.
+    """
+
+    def start() -> StreamingQuery:
+        return append_stream(comment_stream(spark, feed), feed, target, quarantine, counts, registry, append)
+
+    files.make_folder(spark, _load_log(feed))
+    restarts = keep_running(start, wait_seconds, max_restarts)
+    batches = spark.read.schema(f"{_BATCH_COUNTS}, unreadable long").parquet(_load_log(feed))
+    outcomes = batches.withColumn("failed", F.col("failed") - F.col(UNREADABLE)).unpivot(
+        "subreddit", ["inserted", "skipped", "failed", UNREADABLE], "outcome", "lines"
+    )
+    totals = outcomes.where("lines > 0").groupBy("subreddit", "outcome").agg(F.sum("lines").alias("lines"))
+    return totals.withColumn("restarts", F.lit(restarts))
+
+
 def append_stream(
     deliveries: DataFrame,
     feed: Feed,
@@ -38,15 +73,19 @@ def append_stream(
     quarantine: str,
     counts: str | None = None,
     registry: str | None = None,
+    append: Append = append_comments,
 ) -> StreamingQuery:
     """Like :func:`ingest_stream`, for raw deliveries from any replayable source, such as a message queue."""
     if counts:
         claim_output(deliveries.sparkSession, feed, _QUERY, counts)
+    index = IdIndex(deliveries.sparkSession)
+    unreadable = F.count(UNREADABLE if UNREADABLE in deliveries.columns else F.lit(None))
+    figures = [F.max("arrived_at").alias("last_arrival"), unreadable.alias(UNREADABLE)]
 
     def load(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        loader = CommentLoader(session, target, quarantine, f"{feed.checkpoint}/load_log", ARRIVAL_ORDER, registry)
-        loader.load(batch_id, lambda: batch, [F.max("arrived_at").alias("last_arrival")])
+        loader = CommentLoader(session, target, quarantine, _load_log(feed), ARRIVAL_ORDER, registry, index, append)
+        loader.load(batch_id, lambda: batch, figures)
         if counts:
             logged = session.read.schema(_BATCH_COUNTS).parquet(loader.counts_folder(batch_id))
             _add_counts(stream_counts(session, counts), batch_id, logged)
@@ -59,6 +98,10 @@ def stream_counts(spark: SparkSession, path: str) -> ResultTable:
     return ResultTable(spark, path, _COUNTS, ["subreddit"])
 
 
+def _load_log(feed: Feed) -> str:
+    return f"{feed.checkpoint}/load_log"
+
+
 def _add_counts(table: ResultTable, batch_id: int, batch_counts: DataFrame) -> None:
     sums = (F.sum(name).alias(name) for name in ("logged", "skipped", "failed"))
     both = table.read().union(batch_counts)

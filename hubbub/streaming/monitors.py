@@ -9,22 +9,16 @@ from hubbub.functions.times import MICROS_PER_SECOND, from_epoch, seconds_betwee
 from hubbub.sources import schemas
 from hubbub.sources.scratch import cached
 from hubbub.sources.tables import read_table
-from hubbub.streaming.feed import (
-    Feed,
-    append_to_table,
-    claim_output,
-    clock_time,
-    comment_stream,
-    for_each_batch,
-    with_clock,
-    with_heartbeats,
-)
-from hubbub.streaming.first_deliveries import first_delivery_stream, recorded_batches
+from hubbub.streaming.batch_log import BatchLog
+from hubbub.streaming.feed import Feed, append_to_table, claim_output, clock_time, for_each_batch, with_clock
+from hubbub.streaming.first_deliveries import first_delivery_log, first_delivery_stream
+from hubbub.streaming.intake import admitted_stream, with_heartbeats
 from hubbub.streaming.results import ResultTable
 
 REPLY_PAIRS = "id string, parent_comment string, author string, parent_author string, delay_seconds double"
 FEED_HEALTH = "hour_start timestamp_ntz, deliveries long, replays long, late long, max_lag_seconds double"
 
+_LAGS = schemas.struct(delivery_id=schemas.LONG, arrived_at=schemas.TIME, id=schemas.TEXT, lag=schemas.EPOCH)
 _HOUR_SECONDS = 3600
 _SLOT_SALTS = 16
 
@@ -86,6 +80,7 @@ def detect_bursts(
     """
     claim_output(spark, feed, "bursts", output)
     intake, comments = first_delivery_stream(spark, feed, ["author", "link_id"])
+    recorded = first_delivery_log(spark, feed, ["author", "link_id"])
     posts = comments.select(author_key().alias("author"), "arrived_at", "batch").dropna()
     bursts = (
         with_clock(with_heartbeats(posts, feed), feed.disorder)
@@ -105,7 +100,7 @@ def detect_bursts(
         session = ended.sparkSession
         with cached(ended) as size:
             first, last = ended.agg(F.min("first_batch"), F.max("last_batch")).first() if size else (0, -1)
-            posted = recorded_batches(session, feed, comments.schema, range(first, last + 1))
+            posted = recorded.read(session, range(first, last + 1))
             counted = _with_threads(ended.drop("first_batch", "last_batch"), posted, gap_minutes)
             posting_bursts(session, output).update(batch_id, counted)
 
@@ -152,8 +147,12 @@ def monitor_feed(spark: SparkSession, feed: Feed, output: str) -> list[Streaming
     :func:`close_feed` finishes the last hour.
     """
     claim_output(spark, feed, "health", output)
-    lag = seconds_between(from_epoch("created_utc"), "arrived_at")
-    deliveries = comment_stream(spark, feed).select("delivery_id", "arrived_at", "id", lag.alias("lag"))
+    recorded = BatchLog(feed, _LAGS)
+
+    def record(batch: DataFrame, batch_id: int) -> None:
+        recorded.write(batch.withColumn("lag", seconds_between(from_epoch("created_utc"), "arrived_at")), batch_id)
+
+    intake, deliveries = admitted_stream(spark, feed, recorded, record)
     windowed = with_clock(with_heartbeats(deliveries, feed), feed.disorder).select(
         F.window("clock", "2 hours", "1 hour"), "delivery_id", "arrived_at", "id", "lag"
     )
@@ -179,7 +178,7 @@ def monitor_feed(spark: SparkSession, feed: Feed, output: str) -> list[Streaming
         )
         .select(hour_start.alias("hour_start"), "deliveries", "replays", "late", "max_lag_seconds")
     )
-    return [append_to_table(hours, feed, "health", output)]
+    return [intake, append_to_table(hours, feed, "health", output)]
 
 
 def _with_titles(windows: DataFrame, submissions: DataFrame) -> DataFrame:

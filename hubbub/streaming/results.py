@@ -39,8 +39,8 @@ class ResultTable:
             with new_version(self.spark, self.path, batch_id + 1) as folder:
                 self.read().write.parquet(folder)
 
-    def read(self, among: DataFrame | None = None) -> DataFrame:
-        """The current rows, or only those whose keys occur in ``among``."""
+    def read(self) -> DataFrame:
+        """The current rows."""
         batch_id = self._folded_batches()
         base = f"{self.path}/version={batch_id}"
         folders = [base] if files.exists(self.spark, base) else []
@@ -49,8 +49,6 @@ class ResultTable:
             batch_id += 1
         rows = self.spark.read.schema(self.schema).parquet(*folders)
         values = [self.merge(name).alias(name) for name in rows.columns if name not in self.keys]
-        if among is not None:
-            rows = rows.join(among.select(*self.keys), list(self.keys), "left_semi")
         return rows.groupBy(*self.keys).agg(*values)
 
     def _folded_batches(self) -> int:

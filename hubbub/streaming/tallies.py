@@ -9,19 +9,24 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hubbub.functions.text import author_key, strip_nul
-from hubbub.functions.times import PLAUSIBLE_TIMES, period_key
+from hubbub.functions.times import MICROS_PER_SECOND, PLAUSIBLE_TIMES, from_epoch, period_key, to_micros
 from hubbub.operators.cleaning import normalize_comments
 from hubbub.operators.loading import new_rows
 from hubbub.operators.profiles import count_by_dow_hour
 from hubbub.operators.watchlist import Watchlist
 from hubbub.sources import files, schemas
+from hubbub.sources.id_index import IDS, IdIndex
 from hubbub.sources.scratch import cached
 from hubbub.sources.tables import read_table, scan_comments
-from hubbub.streaming.feed import Feed, claim_output, comment_stream, dedupe_stream, for_each_batch
+from hubbub.streaming.batch_log import BatchLog
+from hubbub.streaming.feed import Feed, claim_output, dedupe_stream, for_each_batch
 from hubbub.streaming.first_deliveries import for_first_deliveries
+from hubbub.streaming.intake import admitted_stream
 from hubbub.streaming.results import ResultTable
 
 _STARTING_IDS = "_counted/ids"
+_SIGHTINGS = schemas.struct(id=schemas.TEXT, subreddit=schemas.TEXT, period=schemas.TEXT, arrived_at=schemas.TIME)
+_MICROS_PER_HOUR = 3600 * MICROS_PER_SECOND
 
 
 def comment_volume(spark: SparkSession, path: str) -> ResultTable:
@@ -30,14 +35,22 @@ def comment_volume(spark: SparkSession, path: str) -> ResultTable:
     return ResultTable(spark, path, schema, ["subreddit", "period"], merge=F.sum)
 
 
-def track_volume(spark: SparkSession, feed: Feed, output: str, horizon: str = "7 days") -> list[StreamingQuery]:
+def track_volume(spark: SparkSession, feed: Feed, output: str, horizon_days: int = 3) -> list[StreamingQuery]:
     """Keep each community's distinct comments per hour for a live display, without consulting any table.
 
-    The stream remembers an id only for the ``horizon``, so a replay that comes later may count again.
+    A delivery counts if it arrives within ``horizon_days`` of the start of the hour in which it was
+    written. Others are quarantined as too late. So an id can be forgotten once its hour is that old,
+    and no replay ever counts twice. A batch's replays are merged before they reach the state.
     """
     claim_output(spark, feed, "volume", output)
-    timed = normalize_comments(comment_stream(spark, feed)).where(PLAUSIBLE_TIMES.contains("created_utc"))
-    placed = timed.select("arrived_at", "id", "subreddit", period_key("created_utc", "hour").alias("period"))
+    recorded, written = BatchLog(feed, _SIGHTINGS), from_epoch("created_utc")
+    hour_start = to_micros(written) - F.pmod(to_micros(written), F.lit(_MICROS_PER_HOUR))
+    expired = F.abs(to_micros("arrived_at") - hour_start) > horizon_days * 24 * _MICROS_PER_HOUR
+
+    def record(batch: DataFrame, batch_id: int) -> None:
+        timed = normalize_comments(batch).where(PLAUSIBLE_TIMES.contains("created_utc"))
+        placed = timed.groupBy("id", "subreddit", period_key("created_utc", "hour").alias("period"))
+        recorded.write(placed.agg(F.max("arrived_at").alias("arrived_at")), batch_id)
 
     def add(comments: DataFrame, batch_id: int) -> None:
         table = comment_volume(comments.sparkSession, output)
@@ -45,13 +58,15 @@ def track_volume(spark: SparkSession, feed: Feed, output: str, horizon: str = "7
         with cached(comments):
             table.update(batch_id, comments.groupBy(*table.keys).count())
 
-    return [for_each_batch(dedupe_stream(placed, horizon, ["subreddit", "period"]), feed, "volume", add)]
+    intake, sightings = admitted_stream(spark, feed, recorded, record, expired)
+    firsts = dedupe_stream(sightings, f"{2 * horizon_days} days {feed.disorder}", ["subreddit", "period"])
+    return [intake, for_each_batch(firsts, feed, "volume", add)]
 
 
 def topic_counts(spark: SparkSession, path: str) -> ResultTable:
     """The comments that mention each topic, per community and hour."""
     schema = "topic string, subreddit string, period string, count long"
-    return ResultTable(spark, path, schema, ["topic", "subreddit", "period"])
+    return ResultTable(spark, path, schema, ["topic", "subreddit", "period"], merge=F.sum)
 
 
 def track_topics(spark: SparkSession, feed: Feed, watch_terms: str, output: str) -> list[StreamingQuery]:
@@ -66,8 +81,7 @@ def track_topics(spark: SparkSession, feed: Feed, watch_terms: str, output: str)
             .groupBy("topic", "subreddit", period_key("created_utc", "hour").alias("period"))
             .count()
         )
-        both = table.read(among=added).unionByName(added)
-        table.update(batch_id, both.groupBy(*table.keys).agg(F.sum("count").alias("count")))
+        table.update(batch_id, added)
 
     return [for_first_deliveries(spark, feed, "topics", ["subreddit", "body"], upsert)]
 
@@ -95,9 +109,12 @@ def track_schedules(spark: SparkSession, feed: Feed, comments: str, output: str)
             _cells(times, from_feed=False).write.parquet(folder)
             stored.select("id").write.parquet(f"{folder}/{_STARTING_IDS}")
 
+    index = IdIndex(spark)
+
     def merge(arrivals: DataFrame, batch_id: int) -> None:
         session = arrivals.sparkSession
-        added = new_rows(arrivals, session.read.schema("id string").parquet(f"{start}/{_STARTING_IDS}"))
+        counted = index.near(arrivals, lambda: session.read.schema(IDS).parquet(f"{start}/{_STARTING_IDS}"))
+        added = new_rows(arrivals, counted)
         cells = _cells(added.withColumn("author", author_key()), from_feed=True)
         author_schedules(session, output).update(batch_id, cells)
 

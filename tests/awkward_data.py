@@ -41,7 +41,7 @@ ARRIVAL_STEPS = [0, 0, 0.000001, 1, 60, 60, 60, 120, 300, 300, 600, 900, 3600]
 
 
 def write_awkward_folder(folder: Path, seed: int = 7) -> None:
-    """Write all ten tables."""
+    """Write all tables."""
     for name, rows in _Maker(seed).tables().items():
         write_rows(folder / f"{name}.parquet", (schemas.STORED_TABLES | schemas.LANDED_TABLES)[name], rows)
 
@@ -65,8 +65,15 @@ class _Maker(random.Random):
             "submission_results": self.landed("result_id", [self.raw_submission() for _ in range(150)]),
             "thread_docs": self.landed("fetch_id", [{"doc": doc} for doc in self.documents()]),
             "timeline_pages": self.landed("page_id", [self.page() for _ in range(40)]),
+            "archive_comments": self.archive(comments),
         }
 
+    def archive(self, comments: list[dict]) -> list[dict]:
+        """Stored comments and unknown ones, some without a community or with a text that does not fit."""
+        faults = [{}, {}, {}, {"subreddit": None}, {"author": "x" * 21}, {"body": "a\0b"}]
+        rows = self.sample(comments, 80) + [self.comment(self.randrange(850, 1000)) for _ in range(200)]
+        return self.landed("record_id", [row | self.choice(faults) for row in rows])
+
     def maybe(self, value: object, null_share: float = 0.07) -> object:
         return None if self.random() < null_share else value
 

@@ -9,7 +9,6 @@ import pytest
 from pyspark.sql import DataFrame
 
 from hubbub.plans.catalog import PLANS
-from hubbub.sources import schemas
 
 
 def sql_of(name: str) -> str | None:
@@ -21,9 +20,8 @@ def sql_of(name: str) -> str | None:
 def connect(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
     """A connection in which every table of the data folder is a view."""
     connection = duckdb.connect()
-    for name in schemas.STORED_TABLES | schemas.LANDED_TABLES:
-        path = Path(data_dir) / f"{name}.parquet"
-        connection.sql(f"CREATE VIEW {name} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
+    for path in Path(data_dir).glob("*.parquet"):
+        connection.sql(f"CREATE VIEW {path.stem} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
     return connection
 
 

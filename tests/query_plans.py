@@ -11,3 +11,18 @@ def plan_of(rows: DataFrame) -> str:
     with redirect_stdout(io.StringIO()) as printed:
         rows.explain("formatted")
     return printed.getvalue()
+
+
+def shuffled_rows(rows: DataFrame) -> list[int]:
+    """Compute the rows of a plan without joins, and return how many records each of its shuffles wrote."""
+    rows.collect()
+    step, written = rows._jdf.queryExecution().executedPlan().executedPlan(), []
+    while True:
+        if step.nodeName() == "Exchange":
+            written.insert(0, step.metrics().apply("shuffleRecordsWritten").value())
+        if step.nodeName().endswith("QueryStage"):
+            step = step.plan()
+        elif step.children().isEmpty():
+            return written
+        else:
+            step = step.children().head()

@@ -7,9 +7,11 @@ from unittest.mock import patch
 import pytest
 from pyspark.sql import functions as F
 
-from hubbub.jobs import backfill, comment_loader, loads
+from hubbub.jobs import archive, backfill, comment_loader, loads, tweets
 from hubbub.operators import loading, threads
-from hubbub.sources import schemas, tables
+from hubbub.sources import files, schemas, tables
+from hubbub.sources.landed import unreadable_lines
+from hubbub.sources.versions import read_report, versions
 from tests.builders import at, epoch, frame, write_rows
 from tests.comparison import tuples
 
@@ -103,7 +105,7 @@ def test_threads_nest_without_limit(spark):
     levels = 12_000
     doc = '{"subreddit": "deep", "comments": [' + '{"id": "x", "replies": [' * levels + "]}" * (levels + 1)
     docs = frame(spark, schemas.THREAD_DOCS, [{"fetch_id": 1, "doc": doc}, {"fetch_id": 2, "doc": doc[:-1]}])
-    walked = threads.walk_threads(threads.without_unwanted(docs, lambda header: header["subreddit"] == "deep"))
+    walked = threads.walk_threads(docs, wanted=lambda community, opened: community == "deep")
     assert tuples(threads.flatten_threads(walked).agg(F.count("*"), F.max("depth"))) == [(levels, levels)]
     assert tuples(threads.unreadable_documents(walked).select("fetch_id")) == [(2,)]
 
@@ -131,6 +133,58 @@ def test_submissions_load_once_from_json_lines(spark, tmp_path):
     assert tuples(failed) == [(0, "too_long", "title")]
 
 
+def test_a_cut_off_and_a_mistyped_line_cost_no_good_submission(spark, tmp_path):
+    # These lines are damaged on purpose.
+    lines = [json.dumps({"result_id": n, "id": f"s{n}", "created_utc": JUNE, "score": n or "n/a"}) for n in range(4)]
+    lines[2] = lines[2][:30]
+    (tmp_path / "results.json").write_text("\n\n".join(lines))
+    paths = [str(tmp_path / name) for name in ("results.json", "submissions", "quarantine")]
+    for counts in [(2, 0, 2), (0, 2, 2)]:
+        assert tuples(loads.load_submissions(spark, *paths, *YEAR, source_format="json")) == [counts]
+    assert ids_in(spark, paths[1]) == ["s1", "s3"]
+    quarantined = tuples(unreadable_lines(spark, paths[2]).selectExpr("endswith(file, 'results.json')", "line"))
+    assert quarantined == [(True, lines[0]), (True, lines[2])]
+
+
+def test_nodes_with_values_of_other_types_become_typed_columns(spark):
+    odd = node(7, body="half \ud800", author={"name": "x"}, edited=True, created=5, created_utc="soon")
+    walked = threads.walk_threads(frame(spark, schemas.THREAD_DOCS, [{"fetch_id": 1, "doc": thread(odd)}]))
+    fields = walked.select("comment.*").select("id", "body", "author", "edited", "created", "created_utc")
+    assert tuples(fields) == [("7", "half ?", None, "true", 5.0, None)]
+
+
+def test_batches_are_cut_by_the_size_of_the_landed_files(spark, run_backfill, tmp_path):
+    source = land(tmp_path / "docs", *(thread(node(name)) for name in "abcd"))
+    run_backfill(batch_bytes=files.size_in_bytes(spark, source) // 2 + 1)
+    assert sorted(files.partition_values(spark, str(tmp_path / "log/run=1"), "batch")) == ["0", "1"]
+
+
+def test_an_archive_adds_only_what_the_collectors_never_got(spark, tmp_path):
+    target = write_rows(tmp_path / "comments", schemas.COMMENTS, [{"id": "a"}, {"id": "b", "body": "old"}])
+    records = [("a", "News", None), ("b", "News", "new"), ("c", None, "x"), ("c", "Rare", "y"), ("d", "News", "\0")]
+    rows = [{"record_id": n, "id": i, "subreddit": s, "body": b} for n, (i, s, b) in enumerate(records)]
+    source = write_rows(tmp_path / "archive", schemas.ARCHIVE_COMMENTS, rows)
+    quarantine, report, registry = (str(tmp_path / name) for name in ("quarantine", "report", "registry"))
+    for outcome in ("inserted", "same"):
+        judged = archive.backfill_from_archive(spark, source, target, quarantine, report, registry=registry)
+        assert tuples(judged.select("id", "outcome")) == list(zip("abcd", ["same", "differs", outcome, "failed"]))
+        assert ("rare", outcome, 1) in tuples(read_report(spark, report))
+        assert (ids_in(spark, target), ids_in(spark, quarantine)) == (["a", "b", "c"], ["d"])
+    assert tuples(spark.read.parquet(registry)) == [("rare",)]
+
+
+def test_the_last_copy_of_a_tweet_wins_whichever_load_brought_it(spark, tmp_path):
+    target = str(tmp_path / "tweets")
+    for day, likes in [(2, None), (1, 9), (1, 9)]:
+        page = {"page_id": day, "fetched_at": at(f"2018-02-0{day}"), "account": "Ann"}
+        entries = [None, {"id_str": "t", "favorite_count": likes}]
+        source = write_rows(tmp_path / f"pages{day}", schemas.TIMELINE_PAGES, [page | {"tweets": entries}])
+        table = tweets.load_timelines(spark, source, target)
+    shown = table.select("account", "favorite_count", "hashtags", "first_fetched", "last_fetched")
+    assert tuples(shown) == [("ann", None, [], at("2018-02-01"), at("2018-02-02"))]
+    assert versions(spark, target) == [0, 1]
+
+
 def test_stored_comments_use_up_places_in_a_history(spark, tmp_path):
     listed = [("old", "Ann", 1), ("kept", "ann", 2), ("stored", "ANN", 3), ("untimed", "ann", None), (None, "ann", 4)]
     listed.append(("unasked", "bob", 1))

@@ -9,11 +9,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from hubbub.models import circles, lookalikes
-from hubbub.models.automation import automation_scores
-from hubbub.models.classifier import classify_comments, predict_communities
+from hubbub.models.automation import SIGNAL_WEIGHTS, automation_scores, calibrate_scores
+from hubbub.models.classifier import classify_comments, load_classifier, predict_communities
 from hubbub.models.discussion_topics import discover_topics
 from hubbub.models.forecast import forecast_volume
-from hubbub.models.outputs import load_model
+from hubbub.models.recommendations import recommend_communities
 from hubbub.models.related_terms import suggest_terms
 from hubbub.models.schedule_clusters import cluster_schedules
 from hubbub.models.submission_scores import predict_scores
@@ -141,7 +141,21 @@ def test_later_comments_never_teach_the_classifier(spark, tmp_path):
     predictions = classify_comments(frame(spark, schemas.COMMENTS, comments), CUTOFF, str(tmp_path))
     assert tuples(predictions.select("predicted").distinct()) == [("pets",)]
     fresh = frame(spark, "body string", [("ENGINES!",)])
-    assert predict_communities(load_model(spark, str(tmp_path)), fresh).first().predicted == "cars"
+    assert predict_communities(load_classifier(spark, str(tmp_path)), fresh).first().predicted == "cars"
+
+
+def test_the_smallest_of_thousands_of_communities_is_predicted(spark, tmp_path):
+    rows = [(f"c{number // 2}", SUNDAY, f"the word{number // 2}") for number in range(5000)]
+    rows += [("tiny", SUNDAY, "the quince"), ("tiny", CUTOFF, "quince, the quince"), ("c7", CUTOFF, "word7")]
+    comments = [{"id": str(n), "subreddit": s, "created_utc": t, "body": b} for n, (s, t, b) in enumerate(rows)]
+    predictions = classify_comments(frame(spark, schemas.COMMENTS, comments), CUTOFF, str(tmp_path))
+    assert tuples(predictions.select("subreddit", "predicted")) == [("c7", "c7"), ("tiny", "tiny")]
+
+
+def test_neighborhoods_widen_until_the_suggestions_stand(spark, awkward_dir, tmp_path):
+    comments = DataFolder(spark, awkward_dir).comments.withColumn("author", F.expr("string(hash(id) % 60)"))
+    narrow, whole = (recommend_communities(comments, CUTOFF, str(tmp_path), 2, size) for size in (1, 100))
+    assert tuples(narrow.select("author", "subreddit")) == tuples(whole.select("author", "subreddit"))
 
 
 def test_models_cope_with_a_single_example_and_refuse_to_score_without_any(spark, tmp_path):
@@ -265,6 +279,27 @@ def test_discovered_topics_separate_planted_themes(spark, tmp_path):
     assert all(word.startswith(row.subreddit) for row in chart for word in (row.label or "").split())
 
 
+def test_a_theme_made_of_rare_words_gets_a_topic_of_its_own(spark, tmp_path):
+    wordy = " ".join(f"often{number}" for number in range(25_000))
+    bodies = [("wordy", wordy)] * 3 + [("rare", "quince medlar"), ("rare", "medlar sloe quince")]
+    rows = [{"id": str(n), "link_id": str(n), "subreddit": name, "body": body} for n, (name, body) in enumerate(bodies)]
+    comments, submissions = frame(spark, schemas.COMMENTS, rows), frame(spark, schemas.SUBMISSIONS, [])
+    chart = discover_topics(comments, submissions, str(tmp_path), topics=2, max_thread_share=1)
+    assert tuples(chart.where("subreddit = 'rare'").select("label", "threads")) == [("medlar quince sloe", 2)]
+
+
+def test_short_and_compound_terms_are_one_term_each_and_never_suggest_their_own_parts(spark):
+    chance = random.Random(7)
+    uses = {"eu": "vote", "bloc": "vote", "o'drevan": "sing", "bard": "sing", "glim_9": "code", "tool": "code"}
+    places = [*uses.items()] * 60
+    bodies = [(f"{area}{chance.randrange(9)} {term} {area}{chance.randrange(9)}",) for term, area in places]
+    terms = frame(spark, schemas.WATCH_TERMS, [("a", "% eu %"), ("b", "% o'drevan %"), ("c", "%glim\\_9%")])
+    found = suggest_terms(frame(spark, "body string", bodies), Watchlist(terms), top=100)
+    best = [("eu", "% bloc %"), ("glim_9", "% tool %"), ("o'drevan", "% bard %")]
+    assert tuples(found.where("rank = 1").select("term", "pattern")) == best
+    assert not {("b", "o"), ("b", "drevan"), ("c", "9")} & set(tuples(found.select("topic", "word")))
+
+
 def test_a_word_used_in_the_same_places_is_suggested_first(spark):
     chance = random.Random(6)
     uses = {"tax": "money", "levy": "money", "duty": "money", "cat": "pet", "dog": "pet"}
@@ -291,3 +326,17 @@ def test_a_planted_bot_outscores_everyone_and_a_newcomer_is_not_suspected(spark,
     assert ranked[0].author == "helperbot" and ranked[0].score > 0.9
     assert min(ranked[0].sleeplessness, ranked[0].reply_speed, ranked[0].repetition) > 0.85
     assert all(0 <= row.score < 0.05 for row in ranked if row.author.startswith("asker"))
+
+
+def test_reviews_teach_which_signal_matters_and_only_the_last_decided_one_counts(spark, tmp_path):
+    signals = (f"pmod(hash(id, '{name}'), 100) / 100 AS {name}" for name in SIGNAL_WEIGHTS)
+    scores = spark.range(400).selectExpr("'a' || id AS author", *signals).withColumn("score", F.col("repetition"))
+    reviews = scores.selectExpr(
+        "upper(author) AS author",
+        "TIMESTAMP_NTZ '2018-02-01' AS reviewed_at",
+        "stack(3, 1, pace <= 0.7, 2, pace > 0.7, 3, NULL) AS (review_id, automated)",
+    )
+    result = calibrate_scores(scores, reviews, str(tmp_path))
+    assert result.where("reviewed_as = (pace > 0.7) AND probability BETWEEN 0 AND 1").count() == 400
+    figures = quality(spark, tmp_path)
+    assert figures.roc_area > 0.98 and figures.baseline_roc_area < 0.7 and 60 < figures.authors < 140

@@ -3,24 +3,28 @@
 import re
 import shutil
 import statistics
-from unittest.mock import Mock
+from unittest.mock import Mock, patch
 
 import pytest
 from pyspark.sql import functions as F
 
+from hubbub.models.circles import modular_circles
 from hubbub.operators import loading, skew
+from hubbub.operators.components import connected_components
 from hubbub.operators.overlap import shared_members
 from hubbub.operators.periods import Periods
 from hubbub.operators.trends import community_trend
 from hubbub.operators.vocabulary import word_uses
+from hubbub.operators.watchlist import Watchlist
 from hubbub.plans.catalog import PLANS
 from hubbub.plans.data_folder import YEAR_END, YEAR_START, DataFolder
 from hubbub.session import settings
 from hubbub.sources import scratch
+from hubbub.sources.id_index import IdIndex
 from hubbub.sources.tables import append_comments
 from tests.builders import frame
 from tests.comparison import assert_same, sql_of, tuples
-from tests.query_plans import plan_of
+from tests.query_plans import plan_of, shuffled_rows
 
 AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -58,6 +62,60 @@ def test_top_k_trims_groups_before_each_shuffle(lopsided, k, phases):
     assert tuples(best.where("key = 0").select("rank", "id")) == [(rank, 60_000 - 2 * rank) for rank in range(1, k + 1)]
 
 
+def test_top_k_shuffles_only_k_rows_of_a_group_from_each_task(lopsided):
+    first, second = shuffled_rows(skew.top_k(lopsided.where("key <= 0"), ["key"], [F.desc("id")], 500))
+    assert second <= first == 8 * 500
+
+
+def test_the_latest_ids_of_a_whole_table_are_ranked_by_many_tasks(spark, as_if_large, awkward_dir):
+    latest = loading.latest_ids(DataFolder(spark, awkward_dir).comments, 1100)
+    assert "SinglePartition" not in plan_of(latest)
+    assert tuples(latest.select("rank")) == [(rank,) for rank in range(1, 1101)]
+
+
+def test_a_range_of_submissions_reaches_the_scan(spark, awkward_dir):
+    plan = plan_of(PLANS["first_submission"](spark, str(awkward_dir)))
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(created_utc", plan)
+
+
+def test_a_report_has_rows_for_any_number_of_topics(spark):
+    watchlist = Watchlist(spark.range(120_000).selectExpr("string(id) AS topic", "'%x%' AS pattern"))
+    grid = watchlist.for_each_topic(spark.range(2))
+    assert grid.count() == grid.distinct().count() == 240_000
+
+
+@pytest.mark.parametrize("table_size", [2000, 40_000])
+def test_the_files_that_a_batch_opens_grow_with_neither_the_table_nor_the_batches(spark, table_size):
+    def ids(*bounds: int):
+        return spark.range(*bounds).selectExpr("lpad(id, 6, '0') AS id")
+
+    open_table, index = Mock(return_value=ids(table_size)), IdIndex(spark, fold_at=25)
+    index.near(ids(1), open_table)
+    for first in range(table_size, table_size + 50, 10):
+        batch = ids(first - 15, first + 10).union(ids(1))
+        near = index.near(batch, open_table)
+        assert len(near.inputFiles()) <= 3
+        assert tuples(batch.subtract(near)) == tuples(ids(first, first + 10))
+        index.add(ids(first, first + 10))
+    assert open_table.call_count == 2
+
+
+@pytest.mark.parametrize("loop", ["components", "circles"])
+def test_a_loop_keeps_only_a_few_scratch_tables_alive(spark, tmp_path, loop):
+    chain, alive, materialize = spark.range(200).selectExpr("id + 1 AS high", "id AS low"), [], scratch.materialize
+
+    def counting(*arguments):
+        alive.append(len(list(tmp_path.glob("step-*"))))
+        return materialize(*arguments)
+
+    with patch.multiple(scratch, shared_folder=lambda _: str(tmp_path), materialize=counting):
+        if loop == "components":
+            connected_components(chain)
+        else:
+            modular_circles(chain.selectExpr("stack(2, high, low, low, high) AS (node, neighbor)", "1L AS weight"))
+    assert len(alive) > 6 and max(alive) <= 5
+
+
 def test_a_lookup_refuses_keys_that_would_hash_differently(lopsided):
     with pytest.raises(TypeError, match="same types"):
         skew.lookup(lopsided, lopsided.select(F.col("key").cast("int")), ["key"])

@@ -2,24 +2,31 @@
 
 import json
 import time
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 from datetime import timedelta
+from functools import partial
 from itertools import count
 from pathlib import Path
-from unittest.mock import patch
+from unittest.mock import Mock, patch
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from hubbub.jobs import comment_loader
+from hubbub.plans import live
+from hubbub.plans.catalog import PLANS
 from hubbub.session import settings
 from hubbub.sources import schemas
-from hubbub.streaming import first_deliveries, ingest, monitors, tallies
-from hubbub.streaming.feed import Feed, append_to_table, close_feed, comment_stream, dedupe_stream
+from hubbub.sources.landed import unreadable_lines
+from hubbub.sources.tables import append_comments
+from hubbub.streaming import batch_log, first_deliveries, ingest, intake, monitors, tallies
+from hubbub.streaming.feed import Feed, append_to_table, comment_stream, dedupe_stream, in_arrival_order, keep_running
+from hubbub.streaming.intake import close_feed, late_deliveries
 from hubbub.streaming.results import ResultTable
 from tests.builders import at, epoch, frame, write_rows
-from tests.comparison import tuples
+from tests.comparison import assert_same, sql_of, tuples
 
 # The clocks of the test session's time zone go forward during the following day.
 START = at("2018-03-10 12:00")
@@ -55,6 +62,21 @@ def rows_in_state(queries) -> int:
     return sum(operator.numRowsTotal for operator in queries[-1].lastProgress.stateOperators)
 
 
+def recorded_batches(feed: Feed) -> list[int]:
+    return sorted(int(folder.name) for folder in Path(feed.checkpoint, "recorded").iterdir())
+
+
+def poll_until_closed(spark, feed: Feed, queries, *batches: list[dict]) -> None:
+    try:
+        for step in [*(partial(land, feed, *rows) for rows in batches), partial(close_feed, spark, feed)]:
+            step()
+            for query in queries:
+                query.processAllAvailable()
+    finally:
+        for query in queries:
+            query.stop()
+
+
 def ids_in(spark, path: str) -> list[str]:
     return [name for (name,) in tuples(spark.read.parquet(path).select("id"))]
 
@@ -92,6 +114,67 @@ def test_a_running_ingest_picks_up_json_files_of_its_communities(spark, feed, ou
     assert ids_in(spark, output) == ["wanted"]
 
 
+def test_a_polling_ingest_sets_broken_lines_aside_and_restarts_itself(spark, feed, output, tmp_path):
+    # One line is cut off and one mistyped, on purpose.
+    lines = [json.dumps(delivery(name, 0), default=str) for name in "abcd"]
+    lines[1:3] = lines[1][:40], lines[2].replace('"created_utc": ', '"created_utc": "soon", "was": ')
+    Path(feed.landing, "first.json").write_text("\n".join(lines))
+    polling = replace(feed, communities=["news"], source_format="json", interval="100 milliseconds")
+    quarantine, failures = str(tmp_path / "quarantine"), [OSError("lost the disk")]
+
+    def append_then_fail(rows, path):
+        append_comments(rows, path)
+        if failures:
+            raise failures.pop()
+
+    with ThreadPoolExecutor(1) as pool:
+        options = {"wait_seconds": 0.1, "max_restarts": 3, "append": append_then_fail}
+        job = pool.submit(ingest.ingest_unattended, spark, polling, output, quarantine, **options)
+        while not job.done() and not Path(feed.checkpoint, "ingest/commits/0").exists():
+            time.sleep(0.1)
+        for query in spark.streams.active:
+            query.stop()
+    assert tuples(job.result()) == [("news", "inserted", 2, 1), (None, "unreadable", 2, 1)]
+    assert ids_in(spark, output) == ["a", "d"]
+    assert tuples(unreadable_lines(spark, quarantine).select("line")) == sorted([(lines[1],), (lines[2],)])
+
+
+def test_an_interrupt_stops_the_query_without_a_restart():
+    query = Mock(**{"awaitTermination.side_effect": KeyboardInterrupt})
+    with pytest.raises(KeyboardInterrupt):
+        keep_running(lambda: query, 0, None)
+    assert query.awaitTermination.call_count == query.stop.call_count == 1
+
+
+def test_closing_waits_for_the_backlog(spark, feed, output):
+    for hour in range(4):
+        land(feed, delivery(f"c{hour}", 60 * hour))
+        time.sleep(0.02)
+    close_feed(spark, feed)
+    monitors.monitor_feed(spark, replace(feed, files_per_batch=1), output)
+    assert tuples(spark.read.parquet(output).select("deliveries")) == [(1,)] * 4
+
+
+def test_a_polling_monitor_quarantines_what_lands_too_far_out_of_order(spark, feed, output):
+    queries = monitors.monitor_feed(spark, replace(feed, interval="100 milliseconds"), output)
+    poll_until_closed(spark, feed, queries, [delivery("a", 300)], [delivery("behind", 5), delivery("just", 291)])
+    assert tuples(late_deliveries(spark, feed).select("id")) == [("behind",)]
+    assert tuples(spark.read.parquet(output).select("hour_start", "deliveries")) == [(minute(240), 1), (minute(300), 1)]
+
+
+def test_volume_forgets_old_ids_yet_never_counts_a_replay(spark, feed, output):
+    day, sizes = 24 * 60, []
+    replays = [delivery("a", arrival, created_utc=epoch(START)) for arrival in (day, 20 * day)]
+    for rows in ([delivery(name, 0) for name in "aabc"], [replays[0], delivery("d", 19 * day)], replays[1:]):
+        land(feed, *rows)
+        queries = tallies.track_volume(spark, feed, output, horizon_days=1)
+        sizes.append(rows_in_state(queries))
+    assert sizes[:2] == [3, 1]
+    volume = tallies.comment_volume(spark, output).read()
+    assert tuples(volume) == [("news", "2018031012", 3), ("news", "2018032912", 1)]
+    assert tuples(late_deliveries(spark, feed).select("arrived_at")) == [(minute(20 * day),)]
+
+
 def test_cheap_deduplication_keeps_late_comments(spark, feed, output):
     for rows in ([delivery("a", 0), delivery("a", 1)], [delivery("a", 30), delivery("late", 500, created_utc=0.0)]):
         land(feed, *rows)
@@ -104,11 +187,20 @@ def test_replays_are_recognized_after_their_ids_were_bundled(spark, feed):
         land(feed, *(delivery(name, number) for name in names))
         time.sleep(0.02)
     passed = []
-    with patch.object(first_deliveries, "BATCHES_PER_BUNDLE", 2):
+    with patch.object(batch_log, "BATCHES_PER_BUNDLE", 2):
         first_deliveries.for_first_deliveries(
             spark, replace(feed, files_per_batch=1), "firsts", [], lambda rows, _: passed.append(rows.collect())
         )
     assert ["".join(sorted(row.id for row in batch)) for batch in passed] == ["ab", "c", "d", "e", "f"]
+    assert recorded_batches(feed) == [4]
+
+
+def test_a_polling_monitor_retires_the_batches_it_has_consumed_and_bundled(spark, feed, output):
+    with patch.object(batch_log, "BATCHES_PER_BUNDLE", 2), patch.object(intake, "BATCHES_PER_CLEANUP", 1):
+        queries = monitors.detect_bursts(spark, replace(feed, interval="100 milliseconds"), output)
+        poll_until_closed(spark, feed, queries, *([delivery(f"c{n}", n, link_id=f"t{n}")] for n in range(3)))
+    assert recorded_batches(feed) == [2]
+    assert tuples(monitors.posting_bursts(spark, output).read()) == [("ann", minute(0), minute(2), 3, 3)]
 
 
 def test_a_late_comment_corrects_its_hour_and_a_replayed_batch_does_not(spark, feed, output, tmp_path):
@@ -195,3 +287,16 @@ def test_a_replay_is_measured_from_the_previous_delivery(spark, feed, output):
         (minute(60), 2, 2, 0, 0.0),
         (minute(120), 1, 0, 0, None),
     ]
+
+
+@pytest.mark.parametrize("name", [name for name, plan in PLANS.items() if plan.__module__ == live.__name__])
+def test_a_backlog_read_file_by_file_gives_the_same_result(spark, feed, awkward_dir, name):
+    def backlog(data, work, polls, close=False):
+        for part in in_arrival_order(data.table("comment_feed"), 3):
+            part.coalesce(1).write.mode("append").parquet(feed.landing)
+        if close:
+            close_feed(spark, feed)
+        yield replace(feed, files_per_batch=1)
+
+    with patch.object(live, "_polls", backlog):
+        assert_same(PLANS[name](spark, str(awkward_dir)).toArrow(), awkward_dir, sql_of(name))

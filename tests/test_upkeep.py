@@ -7,6 +7,7 @@ import pytest
 from hubbub.functions.times import TimeRange
 from hubbub.jobs import maintenance, merges
 from hubbub.sources import files, schemas, tables
+from hubbub.sources.ranged import RangedTable
 from hubbub.sources.versions import versions
 from tests.builders import at, epoch, frame, write_rows
 from tests.comparison import tuples
@@ -67,7 +68,7 @@ def test_a_stopped_merge_leaves_the_old_votes_and_a_repeated_one_changes_nothing
     source = write_rows(tmp_path / "results", schemas.SUBMISSION_RESULTS, results)
     merges.build_submission_votes(spark, stored, target)
 
-    with patch.object(files, "make_folder", side_effect=OSError), pytest.raises(OSError):
+    with patch.object(files, "write_text", side_effect=OSError), pytest.raises(OSError):
         merges.upsert_submission_votes(spark, source, target)
     assert tuples(merges.votes_table(spark, target).read().select("id", "score")) == [("a", 5)]
 
@@ -77,16 +78,51 @@ def test_a_stopped_merge_leaves_the_old_votes_and_a_repeated_one_changes_nothing
         assert versions(spark, target) == [0, 1]
 
 
-def test_edits_rewrite_only_their_buckets_and_can_empty_one(spark, target, tmp_path):
+def test_edits_and_deletions_are_applied_once(spark, target, tmp_path):
     stored = [{"id": name, "subreddit": "news", "body": "old"} for name in ("a000001", "b000001", "c000001")]
     merges.build_comment_texts(spark, write_rows(tmp_path / "comments", schemas.COMMENTS, stored), target)
     feed = deliveries(tmp_path / "feed", {"id": "a000001", "body": "new"}, {"id": "b000001", "body": "[removed]"})
     for _ in range(2):
         merges.merge_comment_edits(spark, feed, target)
-        texts = merges.texts_table(spark, target).read().drop("bucket")
+        texts = merges.texts_table(spark, target).read()
         assert tuples(texts) == [("a000001", "new"), ("c000001", "old")]
     assert versions(spark, target) == [0, 1]
-    assert len(files.partition_values(spark, f"{target}/version=1", "bucket")) == 2
+
+
+def test_one_edit_rewrites_a_small_part_of_the_sample_table(spark, data_root, target, tmp_path):
+    merges.build_comment_texts(spark, str(data_root / "sf0.1/community_comments.parquet"), target)
+    before = merges.texts_table(spark, target).read()
+    edited = before.first().id
+    merges.merge_comment_edits(spark, deliveries(tmp_path / "feed", {"id": edited, "body": "new"}), target)
+    after = merges.texts_table(spark, target).read()
+    assert tuples(after.subtract(before)) == [(edited, "new")] and after.count() == before.count()
+    assert spark.read.parquet(f"{target}/version=1").count() < before.count() / 8
+
+
+def test_ranges_split_as_they_grow_and_vanish_when_emptied(spark, target):
+    def keyed(*keys: str):
+        return frame(spark, "id string", [(key,) for key in keys])
+
+    table = RangedTable(spark, target, schemas.struct(id=schemas.TEXT))
+    table.replace(keyed(*(f"m{number:03}" for number in range(1000))))
+    added = keyed("", "a", *(f"z{number}" for number in range(1000)))
+    expected = tuples(table.read([0, 2, 3]).union(added))
+    table.replace(table.read([0, 3]).union(added), [0, 1, 3])
+    placed = tuples(table.read().select("id", table.range_number()))
+    assert [(key,) for key, _ in placed] == expected and placed[-1][1] > 4
+    assert placed == [(key, number) for number in range(placed[-1][1] + 1) for (key,) in tuples(table.read([number]))]
+
+
+def test_two_refreshes_from_separate_feeds_equal_one_from_both(spark, comments, tmp_path):
+    late = [{"id": name, "created_utc": epoch("2017-12-29 10:00"), "body": "a cia b"} for name in "xyz"]
+    feeds = [deliveries(tmp_path / "feed/1", *late[:2]), deliveries(tmp_path / "feed/2", *late[1:])]
+    results = []
+    for name, sources in {"apart": feeds, "together": [str(tmp_path / "feed")]}.items():
+        merges.build_daily_counts(spark, comments, str(tmp_path / name), "% cia %")
+        for source in sources:
+            table = merges.refresh_daily_counts(spark, source, comments, str(tmp_path / name), "% cia %")
+        results.append(tuples(table))
+    assert results[0] == results[1] and ("news", at("2017-12-29").date(), 4, 4, True) in results[0]
 
 
 def test_a_refresh_rewrites_only_the_months_it_touches(spark, comments, target, tmp_path):
