@@ -13,6 +13,10 @@ from hubbub.operators.skew import dealt_out, lookup, top_k
 from hubbub.operators.watchlist import Watchlist
 from hubbub.sources.scratch import Workspace
 
+# A context only counts where it is this many times as common as by chance. Otherwise the most frequent
+# words, which are a little over chance beside half of all others, would resemble everything.
+_SHIFT = 3
+
 
 def suggest_terms(
     comments: DataFrame, watchlist: Watchlist, top: int = 10, window: int = 3, min_uses: int = 5
@@ -82,7 +86,7 @@ def _unit_vectors(pairs: DataFrame, key: str, chances: DataFrame) -> DataFrame:
     """``(key, context, weight)``. Rare pairs overstate their information, so they are discounted, not dropped."""
     counts = pairs.groupBy(key, "context").agg(F.sum("count").alias("count"))
     totals = counts.groupBy(key).agg(F.sum("count").alias("total"))
-    weight = F.expr("ln(count / total / chance) * count / (count + 1)")
+    weight = F.expr(f"ln(count / total / chance / {_SHIFT}) * count / (count + 1)")
     joined = lookup(lookup(counts, totals, [key]), chances, ["context"])
     weighted = joined.withColumn("weight", weight).where("weight > 0")
     lengths = weighted.groupBy(key).agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("length"))
