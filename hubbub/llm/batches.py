@@ -46,8 +46,10 @@ def map_partition(
     layout = to_arrow_schema(struct)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for columns in work(chunk for batch in batches for chunk in _cut(batch, chunk_bytes)):
+        for columns in work(chunk for batch in batches for chunk in in_chunks(batch, chunk_bytes)):
             yield pa.record_batch([_as_arrow(columns[field.name], field.type) for field in layout], schema=layout)
+        # The worker may now sit idle beside others, and should not keep its peak memory meanwhile.
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, struct)
 
@@ -111,7 +113,8 @@ def by_column(names: Sequence[str], rows: Sequence[tuple]) -> dict[str, Sequence
     return dict(zip(names, zip(*rows) if rows else [()] * len(names)))
 
 
-def _cut(batch: pa.RecordBatch, chunk_bytes: int) -> Iterator[pa.RecordBatch]:
+def in_chunks(batch: pa.RecordBatch, chunk_bytes: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
+    """A batch in slices of whole rows and of about that size."""
     sizes = np.full(len(batch), _ROW_BYTES)
     for column in batch.columns:
         if column.type in (pa.string(), pa.binary(), pa.large_string(), pa.large_binary()):

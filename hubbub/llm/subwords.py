@@ -4,11 +4,13 @@ import json
 import os
 from collections.abc import Sequence
 from functools import cached_property
-from itertools import pairwise
+from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import tiktoken
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
@@ -22,8 +24,11 @@ ID_TYPE = np.dtype("<u4")
 # Larger chunks repeat more of their words.
 TOKENIZER_CHUNK_BYTES = 1 << 21
 
-_CACHED_PIECES = 400_000
-_PIECES_PER_CALL = 2000
+_CACHED_PIECES = 500_000
+_PIECES_PER_RUN = 200
+_LONGEST_RANKED_TEXT = 8000
+# The pattern by which the byte-level pre-tokenizer splits a text.
+_BYTE_LEVEL_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _BLANK, _SOLID, _LETTER, _STOP = 1, 2, 4, 8
 
 
@@ -41,7 +46,7 @@ class Subwords:
 
     The byte-level pre-tokenizer always splits before a blank that precedes a visible character, and
     between a letter and a stop. So texts can be cut there, and each distinct piece encoded once.
-    The cache has two generations of bounded size, and only affects speed.
+    The cache is of bounded size, and only affects speed.
     """
 
     def __init__(self, definition: str):
@@ -51,8 +56,8 @@ class Subwords:
         if not plain or splitter["add_prefix_space"] or described["normalizer"]:
             raise ValueError("the tokenizer must be a byte-level BPE without a normalizer or a prefix space")
         self._definition = definition
-        self._recent: dict[bytes, bytes] = {}
-        self._older: dict[bytes, bytes] = {}
+        self._known = pa.record_batch(dict.fromkeys(("piece", "ids"), pa.array([], pa.large_binary())))
+        self._last_used = np.zeros(0, np.int32)
 
     @property
     def vocabulary_size(self) -> int:
@@ -71,12 +76,9 @@ class Subwords:
         is_cut[text_starts] = True
         cuts = np.flatnonzero(is_cut)
 
-        buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
-        pieces = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers).dictionary_encode()
-        distinct = pieces.dictionary.to_numpy(zero_copy_only=False).tolist()
-        _, offsets, ids = pa.array(self._ids_of(distinct), pa.large_binary()).take(pieces.indices).buffers()
-        bounds = np.frombuffer(offsets, np.int64, len(cuts))[np.searchsorted(cuts, text_starts)] // ID_TYPE.itemsize
-        return np.frombuffer(ids, ID_TYPE, bounds[-1]), bounds
+        pieces = _cut_up(data, cuts).dictionary_encode()
+        ids, offsets = _contents(self._ids_of(pieces.dictionary).take(pieces.indices))
+        return np.frombuffer(ids, ID_TYPE), offsets[np.searchsorted(cuts, text_starts)] // ID_TYPE.itemsize
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -94,35 +96,77 @@ class Subwords:
         sizes[list(vocabulary.values())] = [len(token) for token in vocabulary]
         return sizes
 
-    def _ids_of(self, pieces: list[bytes]) -> list[bytes]:
-        if len(self._recent) > _CACHED_PIECES:
-            self._older, self._recent = self._recent, {}
-        found, unknown = list(map(self._recent.get, pieces)), []
-        for index in [index for index, ids in enumerate(found) if ids is None]:
-            if (ids := self._older.pop(pieces[index], None)) is None:
-                unknown.append(index)
-            else:
-                found[index] = self._recent[pieces[index]] = ids
-        for start in range(0, len(unknown), _PIECES_PER_CALL):
-            some = unknown[start : start + _PIECES_PER_CALL]
-            for index, ids in zip(some, self._tokenize([pieces[index] for index in some])):
-                found[index] = self._recent[pieces[index]] = ids
-        return found
-
-    def _tokenize(self, pieces: list[bytes]) -> list[bytes]:
-        words = [piece.decode() for piece in pieces]
-        (encoding,) = self._tokenizer.encode_batch_fast([words], is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(encoding.ids, ID_TYPE)
-        bounds = np.searchsorted(boundaries(self._token_bytes[ids]), boundaries([len(piece) for piece in pieces]))
-        packed = ids.tobytes()
-        return [packed[start:end] for start, end in pairwise((bounds * ID_TYPE.itemsize).tolist())]
-
-
-def broadcast_subwords(spark: SparkSession, tokenizer_file: str | None = None) -> Broadcast:
+    def _ids_of(self, pieces: pa.Array) -> pa.Array:
+        """The packed ids of each of some distinct pieces."""
+        if len(self._last_used) > _CACHED_PIECES:
+            kept = np.argsort(self._last_used, kind="stable")[-_CACHED_PIECES * 3 // 4 :]
+            self._known, self._last_used = self._known.take(kept), self._last_used[kept]
+        asked_as = pc.index_in(self._known["piece"], pieces).fill_null(-1).to_numpy()
+        hits, places = np.flatnonzero(asked_as >= 0), np.full(len(pieces), -1)
+        places[asked_as[hits]] = hits
+        if len(unknown := pieces.filter(places < 0)):
+            places[places < 0] = len(self._known) + np.arange(len(unknown))
+            added = pa.record_batch([unknown, self._tokenize(unknown)], schema=self._known.schema)
+            self._known = pa.concat_batches([self._known, added])
+            self._last_used = np.pad(self._last_used, (0, len(unknown)))
+        self._last_used[places] = self._last_used.max(initial=0) + 1
+        return self._known["ids"].take(places)
+
+    def _tokenize(self, pieces: pa.Array) -> pa.Array:
+        """Pieces are joined again wherever a text could be cut, since long strings cost less per word."""
+        data, starts = _contents(pieces)
+        kinds = np.frombuffer(data.translate(_BYTE_KINDS) + b"\0", np.uint8)
+        joinable = (kinds[starts[:-1]] << 1 & kinds[starts[:-1] + 1] & _SOLID).astype(bool) & (np.diff(starts) > 1)
+        joinable[::_PIECES_PER_RUN] = False
+        runs = pairwise([*starts[:-1][~joinable].tolist(), len(data)])
+        ids = np.fromiter(chain.from_iterable(self._encode(data[start:end].decode()) for start, end in runs), ID_TYPE)
+        return _cut_up(ids, np.searchsorted(boundaries(self._token_bytes[ids]), starts) * ID_TYPE.itemsize)
+
+    def _encode(self, text: str) -> list[int]:
+        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
+
+class RankedSubwords(Subwords):
+    """Merges bytes in the order of the ids, with ``tiktoken``, which is faster still.
+
+    That gives the same ids if the vocabulary is numbered in the order of its merges, as is usual, and
+    a valid spelling of the text in any case.
+    """
+
+    @cached_property
+    def _ranked(self) -> tiktoken.Encoding:
+        visible = [byte for byte in range(0x21, 256) if chr(byte).isprintable()]
+        hidden = {256 + place: byte for place, byte in enumerate(sorted(set(range(256)).difference(visible)))}
+        added = self._tokenizer.get_added_tokens_decoder()
+        vocabulary = ((token, rank) for token, rank in self._tokenizer.get_vocab().items() if rank not in added)
+        ranks = {token.translate(hidden).encode("latin-1"): rank for token, rank in vocabulary}
+        return tiktoken.Encoding("ranked", pat_str=_BYTE_LEVEL_SPLIT, mergeable_ranks=ranks, special_tokens={})
+
+    def _encode(self, text: str) -> list[int]:
+        """Special tokens are left to the tokenizer, and so are giant words, on which ``tiktoken`` is quadratic."""
+        if len(text) > _LONGEST_RANKED_TEXT or "<" in text:
+            return super()._encode(text)
+        return self._ranked.encode_ordinary(text)
+
+
+def broadcast_subwords(
+    spark: SparkSession, tokenizer_file: str | None = None, kind: type[Subwords] = Subwords
+) -> Broadcast:
     """Send a tokenizer to the executors, whose workers then keep it and its cache from task to task.
 
     The file is a local path or a URI. It defaults to ``byte_bpe_50k.json`` in ``$TOKENIZER_DIR``.
     """
     path = tokenizer_file or f"{os.environ['TOKENIZER_DIR']}/{DEFAULT_TOKENIZER}"
     definition = files.read_text(spark, path) if "://" in path else Path(path).read_text(encoding="utf-8")
-    return share(spark, Subwords(definition))
+    return share(spark, kind(definition))
+
+
+def _cut_up(data: bytes | np.ndarray, cuts: np.ndarray) -> pa.Array:
+    return pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(data)])
+
+
+def _contents(pieces: pa.Array) -> tuple[bytes, np.ndarray]:
+    """The inverse of :func:`_cut_up`."""
+    _, offsets, data = pieces.buffers()
+    cuts = np.frombuffer(offsets, np.int64, len(pieces) + 1)
+    return data[: cuts[-1]].to_pybytes(), cuts

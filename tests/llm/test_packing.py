@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 
 from hubbub.llm import queries
 from hubbub.llm.packing import assemble_sequences, closest_fill, pack_documents
-from hubbub.llm.subwords import DEFAULT_TOKENIZER, Subwords
+from hubbub.llm.subwords import DEFAULT_TOKENIZER, RankedSubwords, Subwords
 from hubbub.sources.scratch import materialize
 from tests.comparison import tuples
 from tests.llm.corpus import documents, odd_documents, odd_rows
@@ -34,9 +34,9 @@ def ids_of(definition):
     return lambda text: tokenizer.encode(text or "", add_special_tokens=False).ids
 
 
-@pytest.fixture(scope="module")
-def subwords(definition) -> Subwords:
-    return Subwords(definition)
+@pytest.fixture(scope="module", params=[Subwords, RankedSubwords])
+def subwords(request, definition) -> Subwords:
+    return request.param(definition)
 
 
 @given(st.lists(st.lists(st.sampled_from(PARTS), max_size=20).map("".join), max_size=4))
