@@ -21,8 +21,10 @@ EDGE = 0
 
 # Logits are clipped to this size, which spares every softmax the search for its maximum.
 _LOGIT_LIMIT = 30.0
+_MANTISSA_BITS, _EXPONENT_BIAS = 23, 127
 # This feature of the final state is always 1, so its weights are the softmax's biases.
 _CONSTANT = 0
+_WINDOWS_IN_CACHE = 128
 
 
 @dataclass(frozen=True)
@@ -49,7 +51,8 @@ class Shape:
         counts = lengths // self.stride + 1
         origins = boundaries(counts * self.stride + lead)
         padded = np.full(origins[-1], EDGE, symbols.dtype)
-        padded[np.arange(len(symbols)) + np.repeat(origins[:-1] + lead - bounds[:-1], lengths)] = symbols
+        for origin, start, end in zip((origins + lead).tolist(), bounds.tolist(), bounds[1:].tolist()):
+            padded[origin : origin + end - start] = symbols[start:end]
         text, number = expand(counts)
         windows = np.lib.stride_tricks.sliding_window_view(padded, self.context + 1)
         counted = np.arange(self.stride) <= (lengths[text] - number * self.stride)[:, None]
@@ -88,11 +91,12 @@ class Network:
     def log_probabilities(self, weights: np.ndarray, windows: np.ndarray) -> np.ndarray:
         """The natural log probability of each of the last ``stride`` symbols of every window."""
         parts = self._parts(weights)
-        state = self._encode(parts, windows).state
-        logs, places = np.zeros(len(state)), np.arange(len(state))
+        cuts = range(_WINDOWS_IN_CACHE, len(windows), _WINDOWS_IN_CACHE)
+        state = np.concatenate([self._encode(parts, some).state for some in np.split(windows, cuts)])
+        logs, places = np.zeros(len(state), state.dtype), np.arange(len(state))
         for level in self._choose(parts, state, windows):
             places = places.take(level.rows)
-            logs[places] += np.log(level.odds.take(level.taken) / _row_sums(level.odds))
+            np.add.at(logs, places, np.log(level.odds.take(level.taken) / _row_sums(level.odds)))
         return logs.reshape(len(windows), -1)
 
     def gradient(self, weights: np.ndarray, windows: np.ndarray, counted: np.ndarray) -> np.ndarray:
@@ -112,12 +116,8 @@ class Network:
         order = np.random.default_rng(len(windows)).permutation(len(windows))
         for step, start in enumerate(range(0, len(order), batch), 1):
             some = order[start : start + batch]
-            # The tiny offset keeps the moments of idle weights from decaying into slow subnormal numbers.
-            gradient = self.gradient(weights, windows[some], counted[some]) + 1e-12
-            mean += 0.1 * (gradient - mean)
-            square += 0.01 * (gradient * gradient - square)
-            size = rate * min(step / 10, 1 - start / len(order)) * math.sqrt(1 - 0.99**step) / (1 - 0.9**step)
-            weights -= size * mean / (np.sqrt(square) + 1e-2)
+            gradient = self.gradient(weights, windows.take(some, axis=0), counted.take(some, axis=0))
+            _adam_step(weights, gradient, mean, square, step, rate * min(step / 10, 1 - start / len(order)))
         return weights
 
     def _parts(self, vector: np.ndarray) -> Arrays:
@@ -203,10 +203,36 @@ class Network:
         return passed_up[0][:-1]
 
 
+def _adam_step(
+    weights: np.ndarray, gradient: np.ndarray, mean: np.ndarray, square: np.ndarray, step: int, rate: float
+) -> None:
+    """Works in place, on the gradient too. The moments are kept as decaying sums, whose scales cancel."""
+    # The tiny offset keeps the moments of idle weights from decaying into slow subnormal numbers.
+    gradient += 1e-12
+    mean *= 0.9
+    mean += gradient
+    square *= 0.99
+    square += np.square(gradient, out=gradient)
+    np.sqrt(square, out=gradient)
+    gradient += 0.1
+    np.divide(mean, gradient, out=gradient)
+    gradient *= rate * math.sqrt(1 - 0.99**step) / (1 - 0.9**step)
+    weights -= gradient
+
+
 def _exponentiated(logits: np.ndarray) -> np.ndarray:
+    """In single precision this is Schraudolph's exponential, which writes a logit into a float's exponent bits.
+
+    Up to a constant factor it is within 3% of the true one. A softmax divides by the sum of these very
+    values, so its probabilities still add up to one.
+    """
     if logits.max() > _LOGIT_LIMIT or logits.min() < -_LOGIT_LIMIT:
         np.clip(logits, -_LOGIT_LIMIT, _LOGIT_LIMIT, out=logits)
-    return np.exp(logits, out=logits)
+    if logits.dtype != np.float32:
+        return np.exp(logits, out=logits)
+    logits *= (1 << _MANTISSA_BITS) / math.log(2)
+    logits += _EXPONENT_BIAS << _MANTISSA_BITS
+    return logits.astype(np.int32).view(np.float32)
 
 
 def _row_sums(values: np.ndarray) -> np.ndarray:

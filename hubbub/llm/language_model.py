@@ -8,6 +8,7 @@ documents alone, so neither the partitioning nor a repeated task changes the mod
 
 import math
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -16,16 +17,18 @@ from pyspark.sql import functions as F
 
 from hubbub.llm.arrays import boundaries
 from hubbub.llm.attention import Network, Shape
-from hubbub.llm.batches import Columns, encoded, map_chunks, share
+from hubbub.llm.batches import Columns, encoded, group_bounds, map_chunks, map_groups, numbers, share
 from hubbub.llm.documents import KEY_SCHEMA, keyed_texts
-from hubbub.llm.subwords import TOKENIZER_CHUNK_BYTES, broadcast_subwords
+from hubbub.llm.subwords import TOKENIZER_CHUNK_BYTES, RankedSubwords, broadcast_subwords
 from hubbub.sources.scratch import Workspace
 
 # The symbol after the network's edge symbol: any subword that training never saw.
 _UNSEEN = 1
-_SCORING_BATCH = 256
+_SCORING_BATCH = 768
 # Weights are averaged as whole multiples of this, since sums of whole numbers do not depend on their order.
 _WEIGHT_UNIT = 2.0**-24
+# Weights are shuffled in blocks, sized so that all copies of one block together hold about this many.
+_WEIGHTS_PER_GROUP = 1 << 14
 
 
 @dataclass(frozen=True)
@@ -80,7 +83,7 @@ def score_documents(
     scored whole, other columns are ignored, and no rows give no rows.
     """
     spark = docs.sparkSession
-    subwords = broadcast_subwords(spark, tokenizer_file)
+    subwords = broadcast_subwords(spark, tokenizer_file, RankedSubwords)
     vocabulary_size = subwords.value.vocabulary_size
 
     def tokenize(chunk: pa.RecordBatch) -> Columns:
@@ -105,7 +108,7 @@ def train_model(tokenized: DataFrame, vocabulary_size: int, training: Training =
     """Train on every token of a saved table of tokenized texts. The model's size is bounded by the vocabulary."""
     texts, id_counts = tokenized.count(), _count_ids(tokenized, vocabulary_size)
     seen = np.flatnonzero(id_counts)
-    symbol_of = np.full(vocabulary_size, _UNSEEN, np.int32)
+    symbol_of = np.full(vocabulary_size, _UNSEEN, _id_type(len(seen) + _UNSEEN + 1))
     symbol_of[seen] = _UNSEEN + 1 + np.arange(len(seen))
     network = Network(training.shape, np.array([max(texts, 1), 1 + (id_counts == 1).sum(), *id_counts[seen]]))
     model = LanguageModel(network, network.initial_weights(), symbol_of)
@@ -123,23 +126,32 @@ def train_model(tokenized: DataFrame, vocabulary_size: int, training: Training =
 
 def _mix(model: LanguageModel, dealt: DataFrame, shards: int, batch: int, rate: float) -> LanguageModel:
     """Train a copy of the weights on each shard, and return the model with their mean."""
-    shared = share(dealt.sparkSession, model)
+    shared, block = share(dealt.sparkSession, model), max(_WEIGHTS_PER_GROUP // shards, 1)
 
     def train(shard: pa.Table) -> pa.Table:
         start = shared.value
         windows, counted, _ = start.windows(sorted(shard["ids"].to_pylist()))
         weights = start.network.train(start.weights, windows, counted, batch, rate)
-        return pa.table({"place": np.arange(len(weights)), "units": np.rint(weights / _WEIGHT_UNIT).astype(np.int64)})
+        units, places = np.rint(weights / _WEIGHT_UNIT).astype(np.int64), np.arange(0, len(weights), block)
+        return pa.table({"place": places, "units": [units[place : place + block].tobytes() for place in places]})
 
-    copies = dealt.repartition(shards, "shard").groupBy("shard").applyInArrow(train, "place long, units long")
+    copies = dealt.repartition(shards, "shard").groupBy("shard").applyInArrow(train, "place long, units binary")
+    weights = model.weights.copy()
     with Workspace(dealt.sparkSession) as work:
-        means = work.save(copies.groupBy("place").agg((F.sum("units") / F.count("*")).alias("units"))).toArrow()
+        means = work.save(map_groups(copies, ["place"], _average, "place long, units binary")).toArrow()
+    for place, units in zip(*means.to_pydict().values()):
+        weights[place : place + block] = np.frombuffer(units, np.int64) * _WEIGHT_UNIT
     shared.destroy()
-    weights = model.weights.copy()
-    weights[means["place"].to_numpy()] = means["units"].to_numpy() * _WEIGHT_UNIT
     return LanguageModel(model.network, weights, model.symbol_of)
 
 
+def _average(copies: pa.RecordBatch) -> Columns:
+    bounds = group_bounds(copies, ["place"])
+    units = [np.frombuffer(own, np.int64) for own in copies["units"].to_pylist()]
+    means = [(sum(units[start:end]) // (end - start)).tobytes() for start, end in pairwise(bounds)]
+    return {"place": numbers(copies, "place")[bounds[:-1]], "units": means}
+
+
 def _count_ids(tokenized: DataFrame, vocabulary_size: int) -> np.ndarray:
     def count(chunk: pa.RecordBatch) -> Columns:
         counts = np.bincount(np.frombuffer(b"".join(chunk["ids"].to_pylist()), _id_type(vocabulary_size)))
