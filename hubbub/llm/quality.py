@@ -13,14 +13,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hubbub.llm.arrays import covered, mix
-from hubbub.llm.batches import Columns, encoded, map_chunks
-from hubbub.llm.documents import KEY_SCHEMA, keyed_texts, without
+from hubbub.llm.batches import Columns, encoded, in_chunks, map_chunks
+from hubbub.llm.documents import keyed_texts, text_or_empty
 from hubbub.llm.words import Words
 from hubbub.operators.skew import lookup
 from hubbub.sources.scratch import materialize
 
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_capitals", "n_digits")
 
+_MEASURES_SCHEMA = ", ".join(f"{name} long" for name in MEASURES)
 _SYMBOLS = b"#*$%&|<>"
 _CONTINUATION_BYTES = bytes(range(0x80, 0xC0))
 _REPEAT_WORDS = 3
@@ -46,19 +47,20 @@ class QualityRules:
     max_host_failure_rate: float = 0.6
     host_margin: float = 0.2
 
-    def failures(self) -> dict[str, Column]:
-        """For each rule, whether a row of ``MEASURES`` fails it."""
-        words, chars = F.col("n_words"), F.col("word_chars")
+    def failed(self, measured: Column) -> Column:
+        """The names of the rules that a text with these :func:`measures` fails."""
+        words, chars = measured["n_words"], measured["word_chars"]
         shortest, longest = self.mean_word_length
-        return {
+        tests = {
             "too_short": words < self.min_words,
-            "repetitive": 100 * F.col("n_repeat_words") > self.max_repeat_percent * words,
-            "symbols": F.col("n_symbols") > self.max_symbols_per_word * words,
+            "repetitive": 100 * measured["n_repeat_words"] > self.max_repeat_percent * words,
+            "symbols": measured["n_symbols"] > self.max_symbols_per_word * words,
             "word_length": ~chars.between(shortest * words, longest * words),
-            "duplicate_lines": F.col("n_dup_lines") > self.max_duplicate_line_share * F.col("n_lines"),
-            "capitals": F.col("n_capitals") > self.max_capital_share * chars,
-            "digits": F.col("n_digits") > self.max_digit_share * chars,
+            "duplicate_lines": measured["n_dup_lines"] > self.max_duplicate_line_share * measured["n_lines"],
+            "capitals": measured["n_capitals"] > self.max_capital_share * chars,
+            "digits": measured["n_digits"] > self.max_digit_share * chars,
         }
+        return F.array_compact(F.array(*(F.when(fails, F.lit(name)) for name, fails in tests.items())))
 
 
 def judge_documents(docs: DataFrame, host: str = "source", rules: QualityRules = QualityRules()) -> DataFrame:
@@ -71,18 +73,31 @@ def judge_documents(docs: DataFrame, host: str = "source", rules: QualityRules =
     has no host rate and is judged alone. Repeated rows each count, ids are only passed on, texts
     of any length are measured whole, other columns are ignored, and no rows give no rows.
     """
-    schema = ", ".join([KEY_SCHEMA, "host string", *(f"{name} long" for name in MEASURES)])
-    measured = materialize(map_chunks(keyed_texts(docs, domain(F.col(host)).alias("host")), _measure, schema))
-    names = [F.when(failed, F.lit(name)) for name, failed in rules.failures().items()]
-    checked = measured.withColumn("failed_rules", F.array_compact(F.array(*names)))
+    checked = materialize(_checked(docs, host, rules))
     verdicts = host_verdicts(checked, rules).select("host", "host_failure_rate", "host_rejected")
     judged = lookup(checked, verdicts, ["host"], "left").fillna({"host_rejected": False})
     return judged.withColumn("kept", (F.size("failed_rules") == 0) & ~F.col("host_rejected"))
 
 
 def drop_low_quality(docs: DataFrame, host: str = "source", rules: QualityRules = QualityRules()) -> DataFrame:
-    """The rows, with all their columns, that :func:`judge_documents` keeps."""
-    return without(docs, judge_documents(docs, host, rules).where(~F.col("kept")))
+    """The rows, with all their columns, that :func:`judge_documents` keeps.
+
+    Texts are measured a second time as they pass, so only the rejected hosts have to be joined to them.
+    """
+    rejected = materialize(host_verdicts(_checked(docs, host, rules), rules).where("host_rejected").select("host"))
+    allowed = docs.join(rejected, domain(docs[host]) == rejected["host"], "left_anti")
+    return allowed.where(F.size(rules.failed(measures(text_or_empty()))) == 0)
+
+
+def measures(text: Column) -> Column:
+    """The ``MEASURES`` of a text that is not null, as a struct."""
+
+    @F.arrow_udf(_MEASURES_SCHEMA)
+    def measure(texts: pa.Array) -> pa.Array:
+        parts = [pa.record_batch(_measure(chunk)) for chunk in in_chunks(pa.record_batch({"text": texts}))]
+        return pa.concat_batches(parts).to_struct_array()
+
+    return measure(text)
 
 
 def host_verdicts(checked: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
@@ -116,6 +131,12 @@ def domain(address: Column) -> Column:
     return F.nullif(F.regexp_extract(F.lower(F.trim(address.cast("string"))), pattern, 1), F.lit(""))
 
 
+def _checked(docs: DataFrame, host: str, rules: QualityRules) -> DataFrame:
+    texts = keyed_texts(docs, domain(F.col(host)).alias("host")).drop("text_key")
+    measured = map_chunks(texts, _measure, f"doc_id long, host string, {_MEASURES_SCHEMA}")
+    return measured.withColumn("failed_rules", rules.failed(F.struct(*MEASURES)))
+
+
 def _measure(chunk: pa.RecordBatch) -> Columns:
     texts = encoded(chunk)
     words = Words(texts)
