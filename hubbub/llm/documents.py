@@ -26,22 +26,22 @@ def keyed_texts(docs: DataFrame, *more: Column) -> DataFrame:
 
 def with_findings(keyed: DataFrame, findings: DataFrame, how: str = "left") -> DataFrame:
     """Join two tables that both have ``KEY``. A null id matches a null id."""
-    left, right = (rows.withColumn("_key", F.struct(*KEY)) for rows in (keyed, findings))
+    left, right = (rows.withColumn("_key", _as_one(*KEY)) for rows in (keyed, findings))
     return left.join(right.drop(*KEY), "_key", how).drop("_key")
 
 
 def without(docs: DataFrame, findings: DataFrame) -> DataFrame:
     """The rows of ``docs``, with all their columns, whose ``KEY`` is not among the findings."""
     key = _unused_name()
-    listed = findings.select(F.struct(*KEY).alias(key))
-    return docs.join(listed, F.struct(*_key_columns()) == F.col(key), "left_anti")
+    listed = findings.select(_as_one(*KEY).alias(key))
+    return docs.join(listed, _as_one(*_key_columns()) == F.col(key), "left_anti")
 
 
 def once_without(docs: DataFrame, findings: DataFrame) -> DataFrame:
     """Like :func:`without`, and of rows with the same ``KEY`` only one stays. Both steps share one shuffle."""
     key, place = _unused_name(), _unused_name()
-    listed = findings.select(F.struct(*KEY).alias(key))
-    left = docs.withColumn(key, F.struct(*_key_columns())).join(listed, key, "left_anti")
+    listed = findings.select(_as_one(*KEY).alias(key))
+    left = docs.withColumn(key, _as_one(*_key_columns())).join(listed.hint("merge"), key, "left_anti")
     others = [docs[f"`{name.replace('`', '``')}`"].cast("string") for name in docs.columns if name != "text"]
     numbered = left.withColumn(place, F.row_number().over(Window.partitionBy(key).orderBy(*others)))
     return numbered.where(F.col(place) == 1).drop(key, place)
@@ -50,8 +50,8 @@ def once_without(docs: DataFrame, findings: DataFrame) -> DataFrame:
 def rewritten(docs: DataFrame, findings: DataFrame, rewrite: Callable[[Column, Column], Column]) -> DataFrame:
     """``docs`` with each text replaced by ``rewrite(text, its findings as a struct)``. A null text stays null."""
     key, found = _unused_name(), _unused_name()
-    listed = findings.select(F.struct(*KEY).alias(key), F.struct(*findings.drop(*KEY).columns).alias(found))
-    joined = docs.join(listed, F.struct(*_key_columns()) == F.col(key), "left")
+    listed = findings.select(_as_one(*KEY).alias(key), F.struct(*findings.drop(*KEY).columns).alias(found))
+    joined = docs.join(listed, _as_one(*_key_columns()) == F.col(key), "left")
     text = F.when(F.isnotnull("text"), rewrite(text_or_empty(), F.col(found)))
     return joined.withColumn("text", text).drop(key, found)
 
@@ -60,5 +60,10 @@ def _key_columns() -> list[Column]:
     return [F.col("doc_id").cast("long").alias("doc_id"), F.hash(F.col("text").cast("string")).alias("text_key")]
 
 
+def _as_one(*parts: Column | str) -> Column:
+    """The key as a struct. Unless both sides of a join have the very same type, its shuffle cannot be reused."""
+    return F.struct(*parts).cast(f"struct<{KEY_SCHEMA}>")
+
+
 def _unused_name() -> str:
     return f"_{uuid.uuid4().hex}"

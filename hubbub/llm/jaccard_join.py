@@ -103,7 +103,9 @@ def _tiles(members: DataFrame, texts: DataFrame, block_size: int) -> DataFrame:
     places = F.sum(F.greatest("size", F.lit(_SHINGLES_PER_PLACE))) / _SHINGLES_PER_PLACE
     sizes = members.groupBy("leader").agg(F.least(F.ceil(places / block_size), F.count("*")).alias("blocks"))
     placed = lookup(members, sizes, ["leader"]).withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")))
-    paired = with_findings(texts, placed, "inner").withColumn("other", F.expr("explode(sequence(0, blocks - 1))"))
+    # The members are a share of the corpus, so they are never broadcast.
+    worded = with_findings(texts, placed.hint("merge"), "inner")
+    paired = worded.withColumn("other", F.expr("explode(sequence(0, blocks - 1))"))
     ends = [F.least("block", "other").alias("low_block"), F.greatest("block", "other").alias("high_block")]
     return paired.select("leader", *ends, "block", "node", "bands", "copies", "text")
 
