@@ -26,6 +26,7 @@ from hubbub.llm.batches import Columns, by_column, encoded, map_chunks, picked,
 from hubbub.llm.documents import KEY, KEY_SCHEMA, keyed_texts, rewritten, with_findings
 from hubbub.llm.hash_filter import HashFilter
 from hubbub.llm.identifiers import TELLTALE, Mention, find_identifiers, identity
+from hubbub.llm.minhash import Similarity
 from hubbub.llm.word_counts import count_hashes
 from hubbub.llm.words import Words
 from hubbub.operators.skew import lookup
@@ -34,8 +35,8 @@ from hubbub.sources.scratch import Workspace
 IDENTIFIER_KINDS = ("email", "ip", "card", "phone")
 KINDS = (*IDENTIFIER_KINDS, "protected", "term")
 
-_FAMILY_SHINGLE_WORDS = 5
-_SIGHTING = ("row", "family", "entity", "term", "start", "end", "new")
+_SKETCH = Similarity(bands=8, band_size=1)
+_SIGHTING = ("row", "sketch", "entity", "term", "start", "end", "new")
 
 
 @dataclass(frozen=True)
@@ -99,47 +100,43 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
 def _disclosing_spans(texts: DataFrame, policy: Policy) -> DataFrame:
     """Per document that has any, the places of its disclosing ``terms``."""
     with Workspace(texts.sparkSession) as work:
-        schema = f"{KEY_SCHEMA}, family long, entity long, term long, start long, end long, new boolean"
+        schema = f"{KEY_SCHEMA}, sketch array<int>, entity long, term long, start long, end long, new boolean"
         sightings = work.save(map_chunks(texts, partial(_sightings, policy), schema))
-        ties = work.save(_disclosures(work, texts, sightings).where(F.col("disclosure") > policy.max_disclosure))
-        places = lookup(sightings, ties, ["entity", "term"], "left_semi").select(*KEY, "start", "end")
-
-        independent = (F.col("support") >= policy.min_support) & (2 * F.col("largest_family") <= F.col("support"))
-        established = ties.where(independent).select("term")
+        ties = _disclosures(texts, sightings).where(F.col("disclosure") > policy.max_disclosure)
+        disclosing = work.save(lookup(sightings, ties, ["entity", "term"], "left_semi"))
+        places = disclosing.select(*KEY, "start", "end")
+        established = work.save(_established_terms(disclosing, sightings, policy.min_support))
         if not established.isEmpty():
             places = places.union(_places_of(texts, established))
         return work.keep(places.groupBy(*KEY).agg(F.collect_set(F.struct("start", "end")).alias("terms")))
 
 
-def _disclosures(work: Workspace, texts: DataFrame, sightings: DataFrame) -> DataFrame:
-    """Per entity and term seen together: ``disclosure``, and how many different texts are behind it."""
-    counted = sightings.where("new")
-    entities = counted.where(F.isnull("term")).groupBy("entity").agg(F.count("*").alias("with_entity"))
-    beside = counted.where(F.isnotnull("term"))
-    families = beside.groupBy("entity", "term", "family").agg(
-        F.count("*").alias("documents"), F.count_distinct("text_key").alias("texts")
-    )
-    pairs = families.groupBy("entity", "term").agg(
-        F.sum("documents").alias("with_both"), F.sum("texts").alias("support"), F.max("texts").alias("largest_family")
-    )
-    terms = work.save(_document_frequencies(texts, beside))
+def _disclosures(texts: DataFrame, sightings: DataFrame) -> DataFrame:
+    """The ``disclosure`` of every entity by every term seen near it."""
+    pairs = sightings.where("new").groupBy("entity", "term").agg(F.count("*").alias("with_both"))
+    entities = pairs.where(F.isnull("term")).selectExpr("entity", "with_both AS with_entity")
+    terms = count_hashes(texts.select("text"), _once_per_document).withColumnRenamed("count", "with_term")
     joined = lookup(lookup(pairs, terms, ["term"]), entities, ["entity"])
     information = F.log(texts.count() / F.col("with_entity"))
-    left_uncertain = F.log(F.col("count") / F.col("with_both"))
+    left_uncertain = F.log(F.col("with_term") / F.col("with_both"))
     return joined.withColumn("disclosure", 1 - F.try_divide(left_uncertain, information))
 
 
-def _document_frequencies(texts: DataFrame, terms: DataFrame) -> DataFrame:
-    """``(term, count)``: in how many documents of the whole corpus each of the terms occurs."""
-    wanted = share(texts.sparkSession, HashFilter.of(terms, "term"))
+def _established_terms(disclosing: DataFrame, sightings: DataFrame, min_support: int) -> DataFrame:
+    """The terms tied to an entity by enough different texts, no majority of which shares a value of its sketch."""
+    tie = ["entity", "term"]
+    sketches = sightings.where(F.isnull("term")).select(*KEY, "sketch").distinct()
+    texts = with_findings(disclosing.select(*KEY, *tie), sketches).select(*tie, "text_key", "sketch").distinct()
+    families = texts.select(*tie, F.posexplode("sketch")).groupBy(*tie, "pos", "col").count()
+    support = F.sum("count") / _SKETCH.bands
+    verdicts = families.groupBy(*tie).agg(((support >= min_support) & (2 * F.max("count") <= support)).alias("holds"))
+    return verdicts.where("holds").select("term")
 
-    def once_per_document(chunk: pa.RecordBatch) -> np.ndarray:
-        words = _terms(encoded(chunk))
-        places = wanted.value.passing(words.hashes)
-        pairs = pa.table({"document": words.owner[places], "term": words.hashes[places]})
-        return pairs.group_by(pairs.column_names, use_threads=False).aggregate([])["term"].to_numpy()
 
-    return count_hashes(texts.select("text"), once_per_document)
+def _once_per_document(chunk: pa.RecordBatch) -> np.ndarray:
+    words = _terms(encoded(chunk))
+    pairs = pa.table({"document": words.owner, "term": words.hashes})
+    return pairs.group_by(pairs.column_names, use_threads=False).aggregate([])["term"].to_numpy()
 
 
 def _places_of(texts: DataFrame, terms: DataFrame) -> DataFrame:
@@ -163,19 +160,18 @@ def _terms(texts: list[bytes]) -> Words:
 def _sightings(policy: Policy, chunk: pa.RecordBatch) -> Columns:
     """A row for each mention, with a null term, and one for each term near it.
 
-    ``new`` marks a document's first row for that entity and term. ``family`` is one MinHash value of
-    the document, which near copies mostly share.
+    ``new`` marks a document's first row for that entity and term. A mention has the document's MinHash
+    ``sketch``, most of which near copies share.
     """
     found = policy.mentions(chunk["text"])
     words = _terms([text.encode() for text, _ in found.values()])
-    shingles, shingle_bounds = words.shingles(_FAMILY_SHINGLE_WORDS)
+    sketches = _SKETCH.signatures(*words.shingles(_SKETCH.shingle_words)).view(np.int32).tolist()
     all_starts, all_ends = words.code_point_spans(np.arange(len(words)))
 
     rows = []
     for number, (row, (text, mentions)) in enumerate(found.items()):
         own = slice(*words.bounds[number : number + 2])
         terms, starts, ends = words.hashes[own].view(np.int64), all_starts[own], all_ends[own]
-        family = int(shingles[slice(*shingle_bounds[number : number + 2])].min(initial=(1 << 64) - 1)) >> 1
         firsts = np.searchsorted(ends, [mention.start for mention in mentions], "right")
         lasts = np.searchsorted(starts, [mention.end for mention in mentions])
         ordinary = np.flatnonzero(~covered(len(terms), firsts, lasts))
@@ -185,7 +181,8 @@ def _sightings(policy: Policy, chunk: pa.RecordBatch) -> Columns:
             near = ordinary[max(middle - policy.context_words, 0) : middle + policy.context_words]
             neighbours = zip(terms[near].tolist(), starts[near].tolist(), ends[near].tolist())
             for term, start, end in [(None, mention.start, mention.end), *neighbours]:
-                rows.append((row, family, entity, term, start, end, (entity, term) not in seen))
+                sketch = sketches[number] if term is None else None
+                rows.append((row, sketch, entity, term, start, end, (entity, term) not in seen))
                 seen.add((entity, term))
     columns = by_column(_SIGHTING, rows)
     return picked(chunk, KEY, columns["row"]) | columns
