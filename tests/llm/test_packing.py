@@ -5,6 +5,7 @@ import zlib
 from collections import defaultdict
 from itertools import accumulate, product
 from pathlib import Path
+from unittest.mock import patch
 
 import numpy as np
 import pytest
@@ -42,7 +43,8 @@ def subwords(request, definition) -> Subwords:
 @given(st.lists(st.lists(st.sampled_from(PARTS), max_size=20).map("".join), max_size=4))
 @settings(deadline=None, database=None, max_examples=500)
 def test_cached_encoding_equals_the_tokenizer(subwords, ids_of, texts):
-    ids, bounds = subwords.encode([text.encode() for text in texts])
+    with patch("hubbub.llm.subwords._CACHED_PIECES", 40):
+        ids, bounds = subwords.encode([text.encode() for text in texts])
     assert [ids[start:end].tolist() for start, end in zip(bounds, bounds[1:])] == list(map(ids_of, texts))
 
 
