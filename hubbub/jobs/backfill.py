@@ -44,10 +44,10 @@ def backfill_comments(
     """Load the new comments of all threads opened in a range, or of all threads if none is given.
 
     The documents are loaded in the order they were fetched, about ``batch_bytes`` of landed files at a
-    time, unless a number of ``batches`` is given. If the load log shows an
-    unfinished run, that run is resumed; otherwise a new one begins. ``stop_after`` ends this call
-    after so many batches. Failed rows go to ``comments`` in the quarantine and unreadable documents
-    to ``documents``. Returns the run's inserted, skipped and failed counts per community.
+    time, unless a number of ``batches`` is given. If the load log shows an unfinished run, that run is
+    resumed; otherwise a new one begins. ``stop_after`` ends this call after so many batches. Failed rows
+    go to ``comments`` in the quarantine and unreadable documents to ``documents``. Returns the run's
+    inserted, skipped and failed counts per community.
     """
     span = None if start is None and end is None else TimeRange.parse(start, end)
     names = None if communities is None else lowered_names(communities)

@@ -1,8 +1,11 @@
 """Matching texts against a whole watch list of topics in one pass."""
 
 from collections import defaultdict
+from collections.abc import Callable
 from functools import cached_property
 
+import ahocorasick
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +14,8 @@ from hubbub.functions.patterns import match_any_term
 from hubbub.operators.skew import lookup
 
 MAX_INLINE_PATTERNS = 200
+MAX_BROADCAST_BYTES = 4 << 20
+_BYTES_PER_PATTERN = 32
 _TOPICS_PER_TILE = 1000
 _ANCHOR_LENGTH = 5
 
@@ -18,13 +23,16 @@ _ANCHOR_LENGTH = 5
 class Watchlist:
     """A table of ``(topic, pattern)``. A text mentions a topic if it matches any of its patterns.
 
-    A list of up to ``max_inline`` patterns becomes part of the scan, with no join at all. A longer one
-    stays a table and is joined to the texts on a short piece of each pattern.
+    A list of up to ``max_inline`` patterns becomes part of the scan, with no join at all. In a longer one,
+    a pattern is only tried on texts that hold its *anchor*, a short piece of it. The scan finds the anchors
+    while the list measures at most ``max_broadcast_bytes``, and a join does beyond that.
     """
 
-    def __init__(self, terms: DataFrame, max_inline: int = MAX_INLINE_PATTERNS):
+    def __init__(
+        self, terms: DataFrame, max_inline: int = MAX_INLINE_PATTERNS, max_broadcast_bytes: int = MAX_BROADCAST_BYTES
+    ):
         self.terms = terms.select("topic", "pattern")
-        self.max_inline = max_inline
+        self.max_inline, self.max_broadcast_bytes = max_inline, max_broadcast_bytes
 
     def topics(self) -> DataFrame:
         """One row per ``topic``."""
@@ -47,7 +55,7 @@ class Watchlist:
         """Each row, without its text, once for every ``topic`` that the text mentions."""
         lowered = rows.withColumn("_text", F.lower(text)).drop(text)
         if self._patterns is None:
-            return self._mentions_by_join(lowered)
+            return self._mentions_by_join(lowered) if self._scanner is None else self._scanner(lowered)
         outcomes = F.array(*(match_any_term(F.col("_text"), listed) for listed in self._patterns.values()))
         hits = lowered.select("*", F.posexplode(outcomes.cast("array<boolean>")).alias("_index", "_hit")).where("_hit")
         return hits.withColumn("topic", text_array(self._patterns)[F.col("_index")]).drop("_text", "_index", "_hit")
@@ -63,6 +71,31 @@ class Watchlist:
             patterns[topic].append(pattern)
         return patterns
 
+    @cached_property
+    def _scanner(self) -> Callable[[DataFrame], DataFrame] | None:
+        """Finds mentions without a shuffle, through an automaton of all anchors. None if the list is too large."""
+        size = F.sum(F.octet_length("topic") + F.octet_length("pattern") + _BYTES_PER_PATTERN)
+        if self.terms.agg(size).first()[0] > self.max_broadcast_bytes:
+            return None
+        topics, patterns, anchors = zip(*self._anchored_patterns().collect())
+        automaton = ahocorasick.Automaton()
+        for number, anchor in enumerate(anchors):
+            numbers = automaton.get(anchor or " ", [])
+            numbers.append(number)
+            automaton.add_word(anchor or " ", numbers)
+        automaton.make_automaton()
+        shared = self.terms.sparkSession.sparkContext.broadcast(automaton)
+
+        @F.arrow_udf("array<int>")
+        def candidates(texts: pa.Array) -> pa.Array:
+            # The added space brings up the patterns that have no anchor.
+            found = (shared.value.iter(f"{text} ") for text in texts.to_pylist())
+            return pa.array([list({n for _, numbers in own for n in numbers}) for own in found], pa.list_(pa.int32()))
+
+        matching = F.filter(candidates("_text"), lambda number: F.like("_text", text_array(patterns)[number]))
+        mentioned = F.array_distinct(F.transform(matching, lambda number: text_array(topics)[number]))
+        return lambda rows: rows.withColumn("topic", F.explode(mentioned)).drop("_text")
+
     def _mentions_by_join(self, rows: DataFrame) -> DataFrame:
         """Test each distinct text against just the patterns whose anchor it contains."""
         keyed = rows.where(F.col("_text").isNotNull()).withColumn("_digest", F.unhex(F.sha2("_text", 256)))

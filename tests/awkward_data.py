@@ -16,7 +16,7 @@ AUTHORS = ["ann", "Ann", "bob", "BOB", "cyd", "Émile", "dee", "eve", "fay", "gu
 PHRASES = [
     *("the zorvath plan", "Zorvath", "a quenlo b", "x BRIMTAX y", "plenth accord", "it o'drevan is", "NÉVRULA"),
     *("glim_9", "glim🚀9", "100% thrum", "an ulvane one", "edit: no", "line\nbreak", "tab\there", "back\\slash"),
-    *('say "hi", then', "森 雲", "café", " ", "42", "\r\n", "#hash"),
+    *('say "hi", then', "森 雲", "café", " ", "42", "\r\n", "#hash/R/Tech/r/x"),
 ]
 WHOLE_BODIES = [
     *("", "[deleted]", "[removed]"),

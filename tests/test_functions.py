@@ -36,11 +36,11 @@ def is_like(value: str, pattern: str) -> bool:
     return re.fullmatch(expression, value.lower(), re.DOTALL) is not None
 
 
-@pytest.mark.parametrize("max_inline", [500, 3], ids=["inline", "joined"])
-def test_every_short_pattern_matches_as_like_is_defined(spark, max_inline):
+@pytest.mark.parametrize("limits", [(500, 0), (3, 1 << 20), (3, 0)], ids=["inline", "scanned", "joined"])
+def test_every_short_pattern_matches_as_like_is_defined(spark, limits):
     terms = frame(spark, "topic string, pattern string", [(pattern, pattern) for pattern in PATTERNS])
     texts = frame(spark, "id string, body string", [(value, value) for value in [*TEXTS, None]])
-    found = Watchlist(terms, max_inline).mentions(texts)
+    found = Watchlist(terms, *limits).mentions(texts)
     assert tuples(found) == sorted((value, p) for value in TEXTS for p in PATTERNS if is_like(value, p))
 
 
