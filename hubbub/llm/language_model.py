@@ -2,7 +2,7 @@
 
 Texts are tokenized once. Training then makes one pass over every training token, by iterative
 parameter mixing (McDonald, Hall and Mann): documents are dealt to shards of bounded size, the shards
-of a round each train a copy of the weights, and Spark averages the copies. Shards depend on the
+of a wave each train a copy of the weights, and Spark averages the copies. Shards depend on the
 documents alone, so neither the partitioning nor a repeated task changes the model.
 """
 
@@ -35,12 +35,12 @@ _WEIGHTS_PER_GROUP = 1 << 14
 class Training:
     """One shard is trained alone, in smaller batches, so that the copies start from a common solution.
 
-    The others follow in ``rounds``. ``batch`` counts windows.
+    The others follow in ``waves``. ``batch`` counts windows.
     """
 
     shape: Shape = Shape()
     shard_tokens: int = 2_000_000
-    rounds: int = 3
+    waves: int = 3
     batch: int = 384
     first_batch: int = 64
     rate: float = 0.02
@@ -116,7 +116,7 @@ def train_model(tokenized: DataFrame, vocabulary_size: int, training: Training =
     shards = max(math.ceil(id_counts.sum() / training.shard_tokens), 1)
     dealt = tokenized.select(F.pmod(F.xxhash64("doc_id", "text_key"), F.lit(shards)).alias("shard"), "ids")
     model = _mix(model, dealt.where("shard = 0"), 1, training.first_batch, training.rate)
-    edges = np.linspace(1, shards, training.rounds + 1).astype(int).tolist()
+    edges = np.linspace(1, shards, training.waves + 1).astype(int).tolist()
     for first, end in zip(edges, edges[1:]):
         if end > first:
             chosen = dealt.where(F.col("shard").between(first, end - 1))

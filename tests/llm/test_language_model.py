@@ -79,7 +79,7 @@ def test_held_out_sentences_beat_their_shuffled_words_whatever_the_partitioning(
     texts = [[chance.choice(slot.split()) for slot in slots * 20] for _ in range(1500)]
     shuffled = [chance.sample(words, len(words)) for words in texts[:20]]
     docs = documents(spark, [" ".join(words) for words in shuffled + texts])
-    training = Training(shard_tokens=40_000, rounds=2, first_batch=8, batch=16)
+    training = Training(shard_tokens=40_000, waves=2, first_batch=8, batch=16)
     runs = (score_documents(docs.repartition(n), F.col("doc_id") < 40, training) for n in (1, 4))
     first, second = ([row[1] for row in tuples(run.select("doc_id", "perplexity"))] for run in runs)
     assert first == pytest.approx(second, rel=1e-5)
