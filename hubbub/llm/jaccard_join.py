@@ -2,7 +2,8 @@
 
 1. Documents with the same words become one *node*, so a group of copies costs what one text costs.
 2. Nodes that share a MinHash band are candidates. All buckets with the same least node form one
-   *group*, so a text travels about once rather than once per band.
+   *group*, so a text travels about once rather than once per band. A passage that very many texts
+   share makes a crowded group; members with too much wording of their own leave it first.
 3. A large group is cut into blocks, and each pair of blocks is a *tile* of bounded size. In a tile,
    candidates are pruned by the Bayesian test and the rest are verified on their shingle sets.
 4. A tile returns link counts and a spanning forest, never its pairs. Connected components of the
@@ -32,6 +33,8 @@ from hubbub.sources.scratch import Workspace
 _TILE = ("leader", "low_block", "high_block")
 # A longer text takes more than one place in its block.
 _SHINGLES_PER_PLACE = 400
+# From here on, counting a group's shingles costs less than sending its texts to all their tiles.
+_CROWDED_BLOCKS = 32
 _STRIPE_ROWS = 64
 _STRIPE_COLUMNS = 1024
 
@@ -56,7 +59,7 @@ def similarity_classes(docs: DataFrame, similarity: Similarity = Similarity(), b
         summary = [F.min("row").alias("node"), F.count("*").alias("copies"), F.min(seniority).alias("first")]
         nodes = work.save(signed.groupBy("wording").agg(*summary))
         distinct = signed.withColumnRenamed("row", "node").join(nodes.select("node", "copies"), "node")
-        members = work.save(_group_members(distinct))
+        members = _without_loners(work, work.save(_group_members(distinct)), texts, similarity, block_size)
         tiles = _tiles(members, texts, block_size)
         linked = work.save(map_groups(tiles, _TILE, partial(_link, similarity), "node long, root long, links long"))
         classes = _classes(work, nodes, linked)
@@ -98,11 +101,42 @@ def _group_members(distinct: DataFrame) -> DataFrame:
     return members.join(distinct.select("node", *KEY, "size", "copies"), "node")
 
 
+def _block_counts(members: DataFrame, block_size: int) -> DataFrame:
+    places = F.sum(F.greatest("size", F.lit(_SHINGLES_PER_PLACE))) / _SHINGLES_PER_PLACE
+    return members.groupBy("leader").agg(F.least(F.ceil(places / block_size), F.count("*")).alias("blocks"))
+
+
+def _without_loners(
+    work: Workspace, members: DataFrame, texts: DataFrame, similarity: Similarity, block_size: int
+) -> DataFrame:
+    """Take from crowded groups the members that cannot have a partner there, which loses no link.
+
+    A text's similarity to any other member is at most the share of its shingles that some other member has.
+    """
+    crowded = _block_counts(members, block_size).where(F.col("blocks") > _CROWDED_BLOCKS)
+    if crowded.isEmpty():
+        return members
+
+    def list_shingles(chunk: pa.RecordBatch) -> Columns:
+        sets = _as_sets(*_shingles(chunk, similarity))
+        sizes = np.array([len(own) for own in sets])
+        node = numbers(chunk, "node")
+        return {"shingle": np.concatenate(sets), "node": node.repeat(sizes), "size": sizes.repeat(sizes)}
+
+    marked = lookup(members, crowded, ["leader"], "left")
+    suspects = with_findings(texts, marked.where(F.isnotnull("blocks")).select("node", *KEY).distinct(), "inner")
+    shingles = map_chunks(suspects, list_shingles, "shingle long, node long, size long").groupBy("shingle")
+    holders = shingles.agg(F.min("node").alias("node"), F.max("node").alias("last"), F.min("size").alias("size"))
+    own = holders.where("node = last").groupBy("node", "size").count()
+    loners = own.where((F.col("size") - F.col("count")) / F.col("size") < similarity.threshold)
+    flagged = marked.join(loners.select("node", F.lit(True).alias("loner")), "node", "left")
+    return work.save(flagged.where("blocks IS NULL OR loner IS NULL").select(*members.columns))
+
+
 def _tiles(members: DataFrame, texts: DataFrame, block_size: int) -> DataFrame:
     """Every member with its text, once for each tile that its block is part of."""
-    places = F.sum(F.greatest("size", F.lit(_SHINGLES_PER_PLACE))) / _SHINGLES_PER_PLACE
-    sizes = members.groupBy("leader").agg(F.least(F.ceil(places / block_size), F.count("*")).alias("blocks"))
-    placed = lookup(members, sizes, ["leader"]).withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")))
+    sized = lookup(members, _block_counts(members, block_size), ["leader"])
+    placed = sized.withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")))
     # The members are a share of the corpus, so they are never broadcast.
     worded = with_findings(texts, placed.hint("merge"), "inner")
     paired = worded.withColumn("other", F.expr("explode(sequence(0, blocks - 1))"))
@@ -125,12 +159,16 @@ def _shingles(chunk: pa.RecordBatch, similarity: Similarity) -> tuple[np.ndarray
     return Words([text.lower() for text in encoded(chunk)]).shingles(similarity.shingle_words)
 
 
+def _as_sets(shingles: np.ndarray, bounds: np.ndarray) -> list[np.ndarray]:
+    return [np.unique_counts(shingles[start:end]).values for start, end in pairwise(bounds)]
+
+
 def _link(similarity: Similarity, chunk: pa.RecordBatch) -> Columns:
     """For each linked member of some tiles: the documents it is linked to there, and the root of its tree."""
     shingles, bounds = _shingles(chunk, similarity)
     signatures = similarity.signatures(shingles, bounds)
     buckets = similarity.buckets(signatures)
-    sets = [np.unique(shingles[start:end], return_counts=True)[0] for start, end in pairwise(bounds)]
+    sets = _as_sets(shingles, bounds)
     sizes = np.array([len(own) for own in sets])
     node, bands, copies = (numbers(chunk, name) for name in ("node", "bands", "copies"))
     is_low, is_high = (numbers(chunk, "block") == numbers(chunk, side) for side in ("low_block", "high_block"))

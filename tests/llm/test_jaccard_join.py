@@ -2,11 +2,13 @@
 
 import random
 from itertools import combinations
+from unittest.mock import patch
 
 import numpy as np
 import pytest
 
-from hubbub.llm import queries
+from hubbub.llm import jaccard_join, queries
+from hubbub.llm.batches import map_groups
 from hubbub.llm.jaccard_join import drop_near_duplicates, similarity_classes
 from hubbub.llm.minhash import Similarity
 from tests.comparison import tuples
@@ -63,6 +65,21 @@ def test_every_link_is_counted_once_whatever_the_tiles(spark, block_size):
     assert tuples(found.drop("text_key")) == all_pairs(texts)
 
 
+def test_a_passage_that_most_texts_share_causes_few_comparisons_and_loses_no_link(spark):
+    texts = [f"{text(seed, 24)} {text(5, 80)}" for seed in range(100, 400)]
+    texts += [f"{texts[0]} indeed", f"{text(6, 19)} {text(5, 80)}", text(5, 80)]
+    sizes = []
+
+    def counting(tiles, *arguments):
+        sizes.append(tiles.count())
+        return map_groups(tiles, *arguments)
+
+    with patch.object(jaccard_join, "map_groups", counting):
+        found = similarity_classes(documents(spark, texts), block_size=2)
+    assert tuples(found.drop("text_key")) == all_pairs(texts)
+    assert sizes[0] < len(texts) ** 2 / 4
+
+
 def test_odd_rows(spark):
     docs = odd_documents(spark, text(907, 60))
     found = tuples(similarity_classes(docs).select("doc_id", "class_id", "n_links"))
