@@ -31,7 +31,7 @@ def for_first_deliveries(
 
     def pass_on(batch: DataFrame, batch_id: int) -> None:
         with Workspace(batch.sparkSession) as work:
-            firsts = work.save(_firsts(_cleaned(batch, columns), seen, index, batch_id))
+            firsts = work.save(unseen_comments(batch, columns, seen, index, batch_id))
             index.add(seen.write(firsts, batch_id))
             handle(firsts, batch_id)
         seen.retire(batch_id)
@@ -44,7 +44,7 @@ def first_delivery_stream(spark: SparkSession, feed: Feed, columns: Sequence[str
     seen, index = first_delivery_log(spark, feed, columns), IdIndex(spark)
 
     def record(batch: DataFrame, batch_id: int) -> None:
-        index.add(seen.write(_firsts(_cleaned(batch, columns), seen, index, batch_id), batch_id))
+        index.add(seen.write(unseen_comments(batch, columns, seen, index, batch_id), batch_id))
 
     return admitted_stream(spark, feed, seen, record)
 
@@ -54,7 +54,11 @@ def first_delivery_log(spark: SparkSession, feed: Feed, columns: Sequence[str])
     return BatchLog(feed, _cleaned(comment_stream(spark, feed), columns).schema, remember=True)
 
 
-def _firsts(comments: DataFrame, seen: BatchLog, index: IdIndex, batch_id: int) -> DataFrame:
+def unseen_comments(
+    batch: DataFrame, columns: Sequence[str], seen: BatchLog, index: IdIndex, batch_id: int
+) -> DataFrame:
+    """The cleaned first delivery of each id of a batch that no earlier batch of the log has."""
+    comments = _cleaned(batch, columns)
     known = index.near(comments, lambda: seen.read(comments.sparkSession, range(batch_id)))
     return first_of_each_id(new_rows(comments, known), ARRIVAL_ORDER)
 

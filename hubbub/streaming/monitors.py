@@ -10,6 +10,7 @@ from hubbub.sources import schemas
 from hubbub.sources.scratch import cached
 from hubbub.sources.tables import read_table
 from hubbub.streaming.batch_log import BatchLog
+from hubbub.streaming.crowds import salted_comment_stream
 from hubbub.streaming.feed import Feed, append_to_table, claim_output, clock_time, for_each_batch, with_clock
 from hubbub.streaming.first_deliveries import first_delivery_log, first_delivery_stream
 from hubbub.streaming.intake import admitted_stream, with_heartbeats
@@ -57,8 +58,11 @@ def flag_hot_threads(
 
     def add_titles(windows: DataFrame, batch_id: int) -> None:
         session = windows.sparkSession
-        with cached(windows):
-            titled = _with_titles(windows, read_table(session, submissions, schemas.SUBMISSIONS))
+        with cached(windows) as size:
+            if size:
+                titled = _with_titles(windows, read_table(session, submissions, schemas.SUBMISSIONS))
+            else:
+                titled = windows.withColumn("title", F.lit(None).cast("string"))
             hot_threads(session, output).update(batch_id, titled)
 
     return [intake, for_each_batch(flagged, feed, "windows", add_titles, mode="update")]
@@ -108,30 +112,34 @@ def detect_bursts(
 
 
 def pair_replies(
-    spark: SparkSession, feed: Feed, output: str, wait_hours: int = 24, salts: int = 8
+    spark: SparkSession, feed: Feed, output: str, wait_hours: int = 24, replies_per_salt: int = 1000
 ) -> list[StreamingQuery]:
     """Append each reply with the comment it answers, if they arrive within ``wait_hours`` in either order.
 
-    The replies to one comment are spread over ``salts`` tasks, each with its own copy of that comment.
+    A comment waits in one task. Only if a batch brings it more than ``replies_per_salt`` replies are
+    those spread out, with one more copy of the comment for every so many. That does not change the result.
     """
     claim_output(spark, feed, "pairs", output)
-    intake, comments = first_delivery_stream(spark, feed, ["parent_id", "author"])
+    intake, comments = salted_comment_stream(spark, feed, wait_hours, replies_per_salt)
     answers = comments.withColumn("parent_comment", parent_comment()).where(F.col("parent_comment") != F.col("id"))
     replies = with_clock(answers, feed.disorder).select(
-        "id", "parent_comment", "author", "created_utc", "clock", F.pmod(F.hash("id"), F.lit(salts)).alias("salt")
+        "id", "parent_comment", "author", "created_utc", "first_arrived_at", "clock", "salt"
     )
     parents = with_clock(comments, feed.disorder, "parent_clock").select(
         F.col("id").alias("parent"),
         F.col("author").alias("parent_author"),
         F.col("created_utc").alias("parent_created_utc"),
+        F.col("first_arrived_at").alias("parent_arrived_at"),
         "parent_clock",
-        F.explode(F.sequence(F.lit(0), F.lit(salts - 1))).alias("parent_salt"),
+        "parent_salt",
     )
     wait = F.make_interval(hours=F.lit(wait_hours))
+    # The clocks bound the state. A copy's clock may be later than its comment's arrival, which decides.
     paired = (
         (F.col("parent_comment") == F.col("parent"))
         & (F.col("salt") == F.col("parent_salt"))
         & F.col("clock").between(F.col("parent_clock") - wait, F.col("parent_clock") + wait)
+        & (seconds_between("parent_arrived_at", "first_arrived_at") <= wait_hours * _HOUR_SECONDS)
     )
     delay = seconds_between("parent_created_utc", "created_utc").alias("delay_seconds")
     pairs = replies.join(parents, paired).select("id", "parent_comment", "author", "parent_author", delay)

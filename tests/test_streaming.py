@@ -266,16 +266,37 @@ def test_a_burst_survives_a_batch_boundary_at_exactly_the_gap(spark, feed, outpu
 def test_replies_wait_exactly_a_day_for_their_parents(spark, feed, output):
     day = 24 * 60
     land(feed, delivery("parent", 0), delivery("early", 0, parent_id="t1_slow"))
-    monitors.pair_replies(spark, feed, output, salts=2)
+    monitors.pair_replies(spark, feed, output)
     answers = delivery("just", day, parent_id="t1_parent"), delivery("over", day + 0.001, parent_id="t1_parent")
     land(feed, *answers, delivery("slow", day, author=None), delivery("last", 9 * day))
-    assert rows_in_state(monitors.pair_replies(spark, feed, output, salts=2)) == 2
+    assert rows_in_state(monitors.pair_replies(spark, feed, output)) == 1
     assert tuples(spark.read.parquet(output)) == [
         ("early", "slow", "ann", "None", -86400.0),
         ("just", "parent", "ann", "ann", 86400.0),
     ]
 
 
+def test_only_a_comment_that_draws_a_crowd_is_held_more_than_once(spark, feed, output):
+    def crowd(parent: str, *minutes: float) -> list:
+        return [delivery(f"{parent}@{at}", at, parent_id=f"t1_{parent}") for at in minutes]
+
+    def pair() -> int:
+        return rows_in_state(monitors.pair_replies(spark, feed, output, replies_per_salt=2))
+
+    day, parents = 24 * 60, [delivery("hot", 0), delivery("calm", 0)]
+    orphans = crowd("slow", 1, 2, 3) + crowd("lost", 1, 2, 3)
+    land(feed, *parents, *crowd("calm", 1), *crowd("hot", 1, 2, 3, 4, 60), *orphans)
+    comments, replies, copies = 14, 12, 3
+    assert pair() == comments + replies + copies
+    land(feed, *crowd("hot", day - 1, day, day + 1), delivery("slow", day + 2), delivery("last", 9 * day))
+    assert pair() == 1
+    assert not Path(feed.checkpoint, "crowds", "1").exists()
+
+    in_time = {"calm": [1], "hot": [1, 2, 3, 4, 60, day - 1, day], "slow": [2, 3]}
+    expected = sorted((f"{parent}@{at}", parent) for parent, minutes in in_time.items() for at in minutes)
+    assert tuples(spark.read.parquet(output).select("id", "parent_comment")) == expected
+
+
 def test_a_replay_is_measured_from_the_previous_delivery(spark, feed, output):
     land(feed, delivery("a", 10), delivery(None, 11), delivery(None, 12, created_utc=epoch(minute(-49))))
     monitors.monitor_feed(spark, feed, output)
