@@ -8,7 +8,8 @@ from hubbub.functions.times import PLAUSIBLE_TIMES, month_label, month_start, pe
 from hubbub.operators.copies import authored, merged_comments
 from hubbub.operators.overlap import shared_members
 from hubbub.operators.profiles import by_author
-from hubbub.operators.skew import leader
+from hubbub.operators.skew import leader, lookup
+from hubbub.sources.scratch import materialize
 
 
 def activity_rollup(comments: DataFrame) -> DataFrame:
@@ -42,19 +43,16 @@ def activity_rollup(comments: DataFrame) -> DataFrame:
 def quiet_hours(comments: DataFrame, min_comments: int = 20, quiet_length: int = 6) -> DataFrame:
     """Each community's regulars by the UTC hour in which their quietest stretch of the day begins."""
     timed = merged_comments(comments, "author", "subreddit", "created_utc").dropna(subset=["author", "created_utc"])
+    visits = materialize(timed.select("author", "subreddit", F.hour("created_utc").alias("hour")))
+    quiet_start = (F.array_position("stretches", F.array_min("stretches")) - 1).cast("int")
     regulars = (
-        timed.withColumn("hour", F.hour("created_utc"))
-        .groupBy("author")
-        .agg(
-            F.count("*").alias("comments"),
-            hourly_stretches(quiet_length).alias("stretches"),
-            F.collect_set("subreddit").alias("communities"),
-        )
+        visits.groupBy("author")
+        .agg(F.count("*").alias("comments"), hourly_stretches(quiet_length).alias("stretches"))
         .where(F.col("comments") >= min_comments)
+        .select("author", quiet_start.alias("quiet_start"))
     )
-    quiet_start = (F.array_position("stretches", F.array_min("stretches")) - 1).cast("int")
     counts = (
-        regulars.select(F.explode("communities").alias("subreddit"), quiet_start.alias("quiet_start"))
+        lookup(visits.select("author", "subreddit").distinct(), regulars, ["author"])
         .groupBy("subreddit", "quiet_start")
         .agg(F.count("*").alias("regulars"))
     )
