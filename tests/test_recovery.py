@@ -1,35 +1,14 @@
 """Results stay exact when shuffle output keeps being lost, as it is when executors die."""
 
-import threading
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
 
 from hubbub.plans.catalog import PLANS
-from hubbub.session import settings
 from tests.comparison import assert_same, sql_of
-
-
-def lose_shuffle_output(spark, finished: threading.Event) -> int:
-    """Whenever a job starts, have Spark forget all shuffle output, as it does for a lost executor."""
-    outputs = spark._jvm.org.apache.spark.SparkEnv.get().mapOutputTracker()
-    executor, status = spark.conf.get("spark.executor.id"), spark.sparkContext.statusTracker()
-    struck = set()
-    while not finished.wait(0.002):
-        if started := set(status.getActiveJobsIds()) - struck:
-            outputs.removeOutputsOnExecutor(executor)
-            struck |= started
-    return len(struck)
+from tests.losses import losing_shuffle_output
 
 
 @pytest.mark.parametrize("name", ["author_flair_history", "comment_depths", "merge_comment_edits", "load_submissions"])
 def test_a_plan_recomputes_what_was_lost(spark, awkward_dir, name):
-    finished = threading.Event()
-    with ThreadPoolExecutor(1) as pool, settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        losses = pool.submit(lose_shuffle_output, spark, finished)
-        try:
-            result = PLANS[name](spark, str(awkward_dir)).toArrow()
-        finally:
-            finished.set()
-    assert losses.result() > 0
+    with losing_shuffle_output(spark):
+        result = PLANS[name](spark, str(awkward_dir)).toArrow()
     assert_same(result, awkward_dir, sql_of(name))
