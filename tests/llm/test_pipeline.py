@@ -1,8 +1,10 @@
 """The corpus pipeline from end to end. The planted documents and their personal data are made up for the tests."""
 
 import os
+from contextlib import nullcontext
 
 import numpy as np
+import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -11,6 +13,7 @@ from hubbub.sources.scratch import materialize
 from tests.builders import frame
 from tests.comparison import tuples
 from tests.llm.corpus import documents, odd_documents, text
+from tests.losses import losing_shuffle_output
 
 
 def write_benchmark(spark, folder) -> str:
@@ -18,11 +21,13 @@ def write_benchmark(spark, folder) -> str:
     return str(folder)
 
 
-def test_every_stage_takes_effect_in_the_packed_tokens(spark, tmp_path):
+@pytest.mark.parametrize("conditions", [nullcontext, losing_shuffle_output])
+def test_every_stage_takes_effect_in_the_packed_tokens(spark, tmp_path, conditions):
     clean, contact = text(1, 3000), f"{text(2, 70)} kim@mail.example"
     texts = [clean, clean, f"{clean} indeed", "too short", f"{text(3, 60)} {text(9, 30)}", contact, None]
     documents(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
-    pieces = corpus_pipeline.run(spark, write_benchmark(spark, tmp_path))
+    with conditions(spark):
+        pieces = corpus_pipeline.run(spark, write_benchmark(spark, tmp_path))
 
     packed = {}
     for doc_id, _, ids in tuples(pieces.select("doc_id", "start", "ids")):
