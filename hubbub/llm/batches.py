@@ -76,6 +76,15 @@ def map_groups(
     return map_partition(rows.repartition(*keys).sortWithinPartitions(*keys), regroup, schema)
 
 
+def map_shards(rows: DataFrame, key: str, shards: int, work: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
+    """Apply ``work`` to each of some costly shards of bounded size, every one in a task of its own.
+
+    ``key`` is an ``int`` column that numbers them consecutively. Hashing it would leave a third of
+    the tasks empty and give others several shards to work through.
+    """
+    return rows.repartitionById(shards, key).groupBy(key).applyInArrow(work, schema)
+
+
 def share(spark: SparkSession, value: object) -> Broadcast:
     """Broadcast an object of bounded size together with its code, which executors need not have installed."""
 

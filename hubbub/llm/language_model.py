@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 from hubbub.llm.arrays import boundaries
 from hubbub.llm.attention import Network, Shape
-from hubbub.llm.batches import Columns, encoded, group_bounds, map_chunks, map_groups, numbers, share
-from hubbub.llm.documents import KEY_SCHEMA, keyed_texts
+from hubbub.llm.batches import Columns, encoded, group_bounds, map_chunks, map_groups, map_shards, numbers, share
+from hubbub.llm.documents import KEY, KEY_SCHEMA, keyed_texts
 from hubbub.llm.subwords import TOKENIZER_CHUNK_BYTES, RankedSubwords, broadcast_subwords
 from hubbub.sources.scratch import Workspace
 
@@ -114,7 +114,7 @@ def train_model(tokenized: DataFrame, vocabulary_size: int, training: Training =
     model = LanguageModel(network, network.initial_weights(), symbol_of)
 
     shards = max(math.ceil(id_counts.sum() / training.shard_tokens), 1)
-    dealt = tokenized.select(F.pmod(F.xxhash64("doc_id", "text_key"), F.lit(shards)).alias("shard"), "ids")
+    dealt = tokenized.select(F.pmod(F.xxhash64(*KEY), F.lit(shards)).cast("int").alias("shard"), "ids")
     model = _mix(model, dealt.where("shard = 0"), 1, training.first_batch, training.rate)
     edges = np.linspace(1, shards, training.waves + 1).astype(int).tolist()
     for first, end in zip(edges, edges[1:]):
@@ -135,7 +135,7 @@ def _mix(model: LanguageModel, dealt: DataFrame, shards: int, batch: int, rate:
         units, places = np.rint(weights / _WEIGHT_UNIT).astype(np.int64), np.arange(0, len(weights), block)
         return pa.table({"place": places, "units": [units[place : place + block].tobytes() for place in places]})
 
-    copies = dealt.repartition(shards, "shard").groupBy("shard").applyInArrow(train, "place long, units binary")
+    copies = map_shards(dealt, "shard", shards, train, "place long, units binary")
     weights = model.weights.copy()
     with Workspace(dealt.sparkSession) as work:
         means = work.save(map_groups(copies, ["place"], _average, "place long, units binary")).toArrow()

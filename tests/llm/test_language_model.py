@@ -6,15 +6,19 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from hubbub.llm import queries
 from hubbub.llm.attention import EDGE, Network, Shape
+from hubbub.llm.batches import map_shards
 from hubbub.llm.language_model import Training, score_documents
 from hubbub.llm.unigram import unigram_scores
 from tests.comparison import tuples
 from tests.llm.corpus import documents, odd_documents, odd_rows
+from tests.query_plans import plan_of
 
 SHAPE = Shape(width=4, hidden=6, context=6, stride=4)
 SYMBOLS = 40
@@ -86,6 +90,16 @@ def test_held_out_sentences_beat_their_shuffled_words_whatever_the_partitioning(
     assert max(first[20:40]) < 3.5 and min(first[:20]) > 15
 
 
+def test_every_shard_of_a_wave_has_a_task_of_its_own(spark):
+    def locate(shard: pa.Table) -> pa.Table:
+        return pa.table({"task": [TaskContext.get().partitionId()], "texts": [len(shard)]})
+
+    wave = spark.range(70, numPartitions=2).selectExpr("int(5 + id % 7) AS shard")
+    placed = map_shards(wave, "shard", 7, locate, "task long, texts long")
+    assert tuples(placed) == [(task, 10) for task in range(7)]
+    assert "hashpartitioning" not in plan_of(placed)
+
+
 def test_odd_rows(spark):
     docs, held_out = odd_documents(spark, "Twice twice"), F.col("doc_id") == 5
     scores = tuples(score_documents(docs, held_out).select("doc_id", "n_subwords", "score"))
