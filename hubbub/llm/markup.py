@@ -27,12 +27,12 @@ _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORE
 
 _RAW_TEXT_END = {
     name: re.compile(rf"</{name}(?=[\s/>])[^>]*+>?|\Z", re.IGNORECASE)
-    for name in "script style title textarea noscript noframes iframe template".split()
+    for name in "script style title textarea noscript noframes iframe template svg".split()
 }
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd mark nobr q rp rt ruby s samp small "
-    "span strike strong sub sup time tt u var wbr".split()
+    "span strike strong sub sup time tt u var wbr picture source button input label".split()
 )
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _ENDED_BY_SIBLING = {
@@ -44,7 +44,7 @@ _ENDED_BY_SIBLING = {
     "th": ("td", "th"),
     "tr": ("td", "th", "tr"),
 }
-_FURNITURE_TAGS = frozenset("nav aside header footer form menu dialog button select label svg object canvas".split())
+_FURNITURE_TAGS = frozenset("nav aside header footer form menu dialog button select label object canvas".split())
 _FURNITURE_NAMES = frozenset(
     "ad ads adsense advert adverts advertisement advertising sponsor sponsored promo promotion banner "
     "nav navbar navigation menu menubar breadcrumb breadcrumbs crumbs pager pagination toolbar topbar skip "
@@ -134,7 +134,7 @@ def _walk(page: str, elements: list[_Element]) -> Iterator[tuple[_Element, str,
         while _ends_implicitly(current, name, open_names):
             open_names[current.name] -= 1
             current = current.parent
-        if name in _VOID or content.endswith("/") and name in ("svg", "path"):
+        if name in _VOID:
             current.has_breaks |= name == "br"
             yield current, name, 1, block, ""
         else:
@@ -160,12 +160,17 @@ def _decoded(text: str) -> str:
 
 
 def _hints(name: str, attributes: str) -> tuple[bool, int]:
-    """Whether a start tag announces furniture, and how strongly it announces the content."""
+    """Whether a start tag announces furniture, and how strongly it announces the content.
+
+    A heading's id is made of its wording, as in "related-work", and so announces nothing.
+    """
     furniture, landmark = name in _FURNITURE_TAGS, {"article": _ARTICLE, "main": _MAIN}.get(name, 0)
     if not attributes or name in ("html", "body"):
         return furniture, landmark
     for key, *quoted in _ATTRIBUTE.findall(attributes):
         key, value = key.lower(), "".join(quoted)
+        if key == "id" and name in _HEADINGS:
+            continue
         furniture |= key == "hidden" or key == "style" and bool(_INVISIBLE.search(value))
         for label in value.split() if key in ("class", "id", "role", "itemprop") and name not in _INLINE else ():
             parts = {part.lower() for part in _NAME_PARTS.findall(label)}
@@ -193,8 +198,9 @@ def _assign_zones(elements: list[_Element]) -> None:
         element.furniture = element.furniture and not (bulk or element.holds_main) or parent.furniture and not headline
         element.landmark = parent.landmark if element.furniture else max(element.landmark, parent.landmark)
 
+    densest, paragraph_words = _densest(elements)
+    _set_other_articles_aside(inner, densest, paragraph_words)
     best = max((element.landmark for element in inner if element.words and not element.furniture), default=0)
-    densest = None if best else _densest(elements)
     for element in elements:
         if best:
             inside = element.landmark == best or element.name == "h1" and element.landmark
@@ -206,8 +212,27 @@ def _assign_zones(elements: list[_Element]) -> None:
             element.zone = "furniture" if element.furniture else "outside" if best else "margin"
 
 
-def _densest(elements: list[_Element]) -> _Element:
-    """The element whose own paragraphs have the most words. One that holds the headline counts double."""
+def _set_other_articles_aside(inner: list[_Element], densest: _Element, paragraph_words: int) -> None:
+    """Where the densest text has the headline, articles without one are teasers or readers' comments.
+
+    An article of twice that text's length stays, since the text may be no more than its introduction.
+    """
+    around, ancestor = set(), densest
+    while ancestor:
+        around.add(ancestor)
+        ancestor = ancestor.parent
+    if not any(element.holds_title for element in around if element is densest or element.name == "article"):
+        return
+    aside = set()
+    for element in inner:
+        other = element.name == "article" and element not in around and not element.holds_title
+        if other and element.words < 2 * paragraph_words or element.parent in aside:
+            aside.add(element)
+            element.furniture, element.landmark = True, element.parent.landmark
+
+
+def _densest(elements: list[_Element]) -> tuple[_Element, int]:
+    """The element whose own paragraphs have the most words, and how many. One with the headline counts double."""
     paragraph_words = Counter()
     for element in reversed(elements):
         if element.furniture:
@@ -218,4 +243,5 @@ def _densest(elements: list[_Element]) -> _Element:
             paragraph_words[element] += element.prose
         else:
             paragraph_words[element.parent] += element.prose
-    return max(elements, key=lambda element: paragraph_words[element] * (1 + element.holds_title))
+    densest = max(elements, key=lambda element: paragraph_words[element] * (1 + element.holds_title))
+    return densest, paragraph_words[densest]

@@ -74,6 +74,38 @@ def test_references_white_space_and_inline_markup(spark, weights):
     assert extracted(spark, [page], weights) == ["A &amp; B\nunbroken link, 1 < 2! <p>"]
 
 
+def test_other_articles_around_the_headlined_text_are_left_out(spark, weights):
+    others = "".join(f"<article><h3>More</h3><p>{text(number, 60)}</p></article>" for number in (7, 8, 9))
+    pages = [
+        f"<main><article><h1>Title</h1>{STORY}</article><section>{others}</section></main>",
+        f"<main><h1>Title</h1>{STORY}</main><div>{others}</div>",
+        f"<div>{others}</div><div><h1>Title</h1>{STORY}</div>",
+        f"<article><header><h1>Title</h1></header><div>{STORY}</div><section>{others}</section></article>",
+        f"<main><h1>Title</h1><article>{STORY}</article></main>",
+        f"<article><h1>Title</h1><article>{STORY}</article></article>",
+    ]
+    assert extracted(spark, pages, weights) == ["\n".join(["Title", *LINES])] * len(pages)
+
+
+def test_an_introduction_does_not_displace_a_long_article_of_short_sections(spark, weights):
+    sections = [text(number, 20) for number in range(10)]
+    body = "".join(f"<section><p>{section}</p></section>" for section in sections)
+    (found,) = extracted(spark, [f"<main><h1>Title</h1><p>{text(11, 40)}</p><article>{body}</article></main>"], weights)
+    assert found.endswith("\n".join(sections))
+
+
+def test_a_heading_stays_whatever_words_its_anchor_has(spark, weights):
+    page = f"<article>{interrupted('<h2 id=related-work>Related work</h2>')}</article>"
+    assert extracted(spark, [page], weights) == ["\n".join([*LINES[:-1], "Related work", LINES[-1]])]
+
+
+def test_icons_and_controls_do_not_break_a_paragraph(spark, weights):
+    insets = ["<svg><g><path d=z /><text>icon</text></g></svg>", "<svg/>", "<button>Copy</button>"]
+    insets += ["<picture><source srcset=a><img src=b></picture>", "<label><input type=checkbox>Note</label>"]
+    pages = [f"<article><p>Press the {inset} key twice.</p></article>" for inset in insets]
+    assert extracted(spark, pages, weights) == ["Press the key twice."] * len(pages)
+
+
 def test_labelled_pages_teach_a_layout_that_the_priors_get_wrong(spark):
     def poem(seed: int) -> tuple[str, str]:
         verses = [text(10 * seed + number, 3) for number in range(8)]
