@@ -307,5 +307,7 @@ RULES = (
     *_read(_LICENSE_NAMES, 0.9),
     *_read(_RIGHTS_STATEMENTS, 0.8),
     *_read(_BASE_PHRASES, 0.7, base=True),
+    # Once more as ordinary rules, which also find them amid typographic marks.
+    *_read(_BASE_PHRASES, 0.7),
     *_read(_SHORT_NAMES, 0.6),
 )

@@ -19,6 +19,8 @@ from hubbub.llm.documents import keyed_texts
 from hubbub.llm.license_rules import RULES, Rule
 
 _LOWER_CASE_WORDS = bytes(byte if byte > 0x7F or bytes([byte]).isalnum() else 0x20 for byte in range(256)).lower()
+# Typographic spaces, dashes and quotation marks, but not an apostrophe inside a word.
+_TYPOGRAPHY = re.compile(r"[\u00a0«»\u2000-\u2018\u201a-\u203a]|’(?!\w)")
 _DETECTION = "struct<start: long, end: long, rule: int, label: string, confidence: double, base: boolean>"
 
 
@@ -41,6 +43,9 @@ def scan_licenses(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     that still overlap, the earlier rule wins. Detections of base rules always stay. ``score`` is the
     highest confidence, or 0. This is one scan without a shuffle.
 
+    Base rules read exactly those words. The others also see through accented capitals and through
+    typographic spaces, dashes and quotation marks, and report the words that their match touches.
+
     A null or empty text has no words and no detections. Repeated rows each get a result, ids are
     only passed on, texts of any length are scanned whole, other columns are ignored, and no rows
     give no rows.
@@ -84,14 +89,29 @@ def _gates(rules: Sequence[Rule]) -> dict[bytes, list[int]]:
 def _scan(rules: Sequence[Rule], gates: dict[bytes, list[int]], chunk: pa.RecordBatch) -> Columns:
     keywords, rows = frozenset(gates), []
     for text in encoded(chunk):
-        words = text.translate(_LOWER_CASE_WORDS).split()
-        possible = {number for keyword in keywords.intersection(words) for number in gates[keyword]}
-        spaced = b" ".join([b"", *words, b""]) if possible else b""
-        found = [detection for number in possible for detection in _matches(spaced, number, rules[number])]
+        plain = text.translate(_LOWER_CASE_WORDS)
+        words, folded = plain.split(), _folded(plain)
+        parts = words if folded == plain else folded.split()
+        possible = {number: rules[number] for keyword in keywords.intersection(parts) for number in gates[keyword]}
+        found = _detections(parts, {number: rule for number, rule in possible.items() if not rule.base})
+        if found and parts is not words:
+            word_of = [number for number, word in enumerate(words) for _ in _folded(word).split()]
+            found = [own._replace(start=word_of[own.start], end=word_of[own.end - 1] + 1) for own in found]
+        found += _detections(words, {number: rule for number, rule in possible.items() if rule.base})
         rows.append((len(words), resolve(found)))
     return by_column(["n_words", "detections"], rows)
 
 
+def _folded(plain: bytes) -> bytes:
+    """With all capitals lowered, and spaces for typographic marks."""
+    return plain if plain.isascii() else _TYPOGRAPHY.sub(" ", plain.decode().lower()).encode()
+
+
+def _detections(words: list[bytes], rules: dict[int, Rule]) -> list[Detection]:
+    spaced = b" ".join([b"", *words, b""]) if rules else b""
+    return [detection for number, rule in rules.items() for detection in _matches(spaced, number, rule)]
+
+
 def _matches(spaced: bytes, number: int, rule: Rule) -> Iterator[Detection]:
     """In ``spaced``, every word follows one space, so counting spaces gives word numbers."""
     word, counted_to = 0, 0

@@ -22,6 +22,11 @@ NOTICES = {
     "Permission is hereby granted, free of charge,\n * to any person obtaining a copy": ["mit"],
     "Tous droits réservés.": ["reserved"],
     "Attribution - Pas d’Utilisation Commerciale": ["cc-by-nc"],
+    "All\u00a0rights reserved": ["reserved"],
+    "TOUS DROITS RÉSERVÉS": ["reserved"],
+    "Released under the ‘MIT License’.": ["mit"],
+    "Creative Commons Attribution–ShareAlike 3.0": ["cc-by-sa"],
+    "CC\u00a0BY\u2011NC\u2011ND 4.0": ["cc-by-nc-nd"],
     "Sie kam mit dem Zug. The general public has all rights, and an apache flew by, cc: Ann": [],
 }
 
@@ -33,6 +38,12 @@ def test_notices_get_their_most_specific_label_and_keep_base_ones(spark):
     assert all(0 < score <= 1 if labels else score == 0 for _, labels, score in found)
 
 
+def test_typographic_marks_neither_shift_word_numbers_nor_make_base_phrases(spark):
+    scanned = scan_licenses(documents(spark, ["one—two — “CC BY\u2011NC” then cc by"]))
+    found = scanned.selectExpr("n_words", "inline(detections)").select("start", "end", "label", "base", "n_words")
+    assert tuples(found) == [(2, 4, "cc-by-nc", False, 7), (5, 7, "cc-by", True, 7)]
+
+
 def test_containment_beats_order_and_order_settles_other_overlaps(spark):
     patterns = {"inner": "b c", "first": "a b c", "twin": "a b c", "overlapping": "c d", "apart": "d e"}
     rules = [Rule(label, ("c",), pattern, 0.5) for label, pattern in patterns.items()]
