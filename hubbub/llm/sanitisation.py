@@ -1,28 +1,30 @@
 """Removing personal data, and the words that would give it away.
 
-Masking an e-mail address is of little use if a word beside it occurs nowhere else. Following Sánchez
+Masking an e-mail address is of little use if a word of its text occurs nowhere else. Following Sánchez
 and Batet ("C-sanitized"), a term *discloses* a protected entity by the share of the entity's
 information content that their pointwise mutual information makes up:
 
     disclosure = log(p(entity | term) / p(entity)) / -log p(entity)
 
 It is 1 if the term pins the entity down and 0 if they are independent. The probabilities are document
-counts over the whole corpus. A term co-occurs with an entity when it stands near one of its mentions.
+counts over the whole corpus. A term co-occurs with an entity in every document that holds both,
+however far apart.
 """
 
 import re
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hubbub.llm.arrays import covered
-from hubbub.llm.batches import Columns, by_column, encoded, map_chunks, picked, share
+from hubbub.llm.arrays import covered, true_runs
+from hubbub.llm.batches import Columns, encoded, map_chunks, picked, share
 from hubbub.llm.documents import KEY, KEY_SCHEMA, keyed_texts, rewritten, with_findings
 from hubbub.llm.hash_filter import HashFilter
 from hubbub.llm.identifiers import TELLTALE, Mention, find_identifiers, identity
@@ -36,7 +38,6 @@ IDENTIFIER_KINDS = ("email", "ip", "card", "phone")
 KINDS = (*IDENTIFIER_KINDS, "protected", "term")
 
 _SKETCH = Similarity(bands=8, band_size=1)
-_SIGHTING = ("row", "sketch", "entity", "term", "start", "end", "new")
 
 
 @dataclass(frozen=True)
@@ -44,13 +45,12 @@ class Policy:
     """What is protected, and how much a term may disclose.
 
     Identifiers are always protected, and so are the ``protected_names`` in any capitalisation. A
-    term whose disclosure is over ``max_disclosure`` goes wherever it stands within ``context_words``
-    of that entity. It goes from all other places too once ``min_support`` different texts show the
-    tie, unless most of them are near copies of one text.
+    term whose disclosure is over ``max_disclosure`` goes wherever it stands in a document that
+    mentions that entity. It goes from all other documents too once ``min_support`` different texts
+    show the tie, unless most of them are near copies of one text.
     """
 
     protected_names: tuple[str, ...] = ()
-    context_words: int = 8
     max_disclosure: float = 0.95
     min_support: int = 3
 
@@ -71,14 +71,15 @@ class Policy:
 def find_personal_data(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     """One row per input row: ``doc_id`` and its ``spans`` of ``(kind, start, end)``, in code points.
 
-    Spans are ordered by kind as in ``KINDS``, then by start; ``term`` marks a disclosing word.
+    Spans are ordered by kind as in ``KINDS``, then by start; ``term`` marks a disclosing word, as far as
+    it lies outside the mentions.
 
     A null or empty text has no spans. Repeated rows count as documents but not as further support,
     and get equal results; ids may be null. An entity that every document mentions has no information
     to disclose. Texts of any length are read whole, other columns are ignored, and no rows give no rows.
     """
     texts = keyed_texts(docs)
-    marked = with_findings(texts, _disclosing_spans(texts, policy))
+    marked = with_findings(texts, _disclosing_terms(texts, policy))
     schema = "doc_id long, spans array<struct<kind: string, start: long, end: long>>"
     return map_chunks(marked, lambda chunk: {"spans": _all_spans(policy, chunk["text"], chunk["terms"])}, schema)
 
@@ -94,38 +95,64 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     def redact(texts: pa.Array, terms: pa.Array) -> pa.Array:
         return pa.array(map(_replaced, texts.to_pylist(), _all_spans(policy, texts, terms)), pa.string())
 
-    return rewritten(docs, _disclosing_spans(keyed_texts(docs), policy), lambda text, found: redact(text, found.terms))
+    return rewritten(docs, _disclosing_terms(keyed_texts(docs), policy), lambda text, found: redact(text, found.terms))
 
 
-def _disclosing_spans(texts: DataFrame, policy: Policy) -> DataFrame:
-    """Per document that has any, the places of its disclosing ``terms``."""
+def _disclosing_terms(texts: DataFrame, policy: Policy) -> DataFrame:
+    """Per document that has any, the hashes of its disclosing ``terms``."""
     with Workspace(texts.sparkSession) as work:
-        schema = f"{KEY_SCHEMA}, sketch array<int>, entity long, term long, start long, end long, new boolean"
+        schema = f"{KEY_SCHEMA}, sketch array<int>, entities array<long>, terms array<long>"
         sightings = work.save(map_chunks(texts, partial(_sightings, policy), schema))
-        ties = _disclosures(texts, sightings).where(F.col("disclosure") > policy.max_disclosure)
-        disclosing = work.save(lookup(sightings, ties, ["entity", "term"], "left_semi"))
-        places = disclosing.select(*KEY, "start", "end")
+        disclosing = work.save(_disclosing_pairs(work, texts, sightings, policy.max_disclosure))
+        found = disclosing.select(*KEY, "term")
         established = work.save(_established_terms(disclosing, sightings, policy.min_support))
         if not established.isEmpty():
-            places = places.union(_places_of(texts, established))
-        return work.keep(places.groupBy(*KEY).agg(F.collect_set(F.struct("start", "end")).alias("terms")))
+            found = found.union(_documents_with(texts, established))
+        return work.keep(found.groupBy(*KEY).agg(F.collect_set("term").alias("terms")))
 
 
-def _disclosures(texts: DataFrame, sightings: DataFrame) -> DataFrame:
-    """The ``disclosure`` of every entity by every term seen near it."""
-    pairs = sightings.where("new").groupBy("entity", "term").agg(F.count("*").alias("with_both"))
-    entities = pairs.where(F.isnull("term")).selectExpr("entity", "with_both AS with_entity")
-    terms = count_hashes(texts.select("text"), _once_per_document).withColumnRenamed("count", "with_term")
-    joined = lookup(lookup(pairs, terms, ["term"]), entities, ["entity"])
-    information = F.log(texts.count() / F.col("with_entity"))
-    left_uncertain = F.log(F.col("with_term") / F.col("with_both"))
-    return joined.withColumn("disclosure", 1 - F.try_divide(left_uncertain, information))
+def _disclosing_pairs(work: Workspace, texts: DataFrame, sightings: DataFrame, max_disclosure: float) -> DataFrame:
+    """Each document's pairs of an ``entity`` and a ``term`` that discloses it.
+
+    The two share at most the documents of the rarer one. A pair that would not disclose even then
+    needs no counting, which spares pairing every entity with all the common words of its texts.
+    """
+    total = texts.count()
+
+    def discloses(with_entity: Column, with_both: Column) -> Column:
+        information = F.log(total / with_entity)
+        left_uncertain = F.log(F.col("with_term") / with_both)
+        return 1 - F.try_divide(left_uncertain, information) > max_disclosure
+
+    def may_disclose(with_entity: Column) -> Column:
+        return discloses(with_entity, F.least(with_entity, "with_term"))
+
+    entities = work.save(_entities(sightings).where(F.col("with_entity") < total))
+    commonest = F.lit(entities.agg(F.max("with_entity")).first()[0]).cast("long")
+    counts = count_hashes(texts.select("text"), _once_per_document).withColumnRenamed("count", "with_term")
+    terms = sightings.select(*KEY, F.explode("terms").alias("term"))
+    suspects = lookup(terms, counts.where(may_disclose(commonest)), ["term"])
+    pairs = work.save(with_findings(suspects, entities, "inner").where(may_disclose(F.col("with_entity"))))
+    counted = pairs.groupBy("entity", "term", "with_entity", "with_term").agg(F.count("*").alias("with_both"))
+    ties = counted.where(discloses(F.col("with_entity"), F.col("with_both")))
+    return lookup(pairs.select(*KEY, "entity", "term"), ties, ["entity", "term"], "left_semi")
+
+
+def _entities(sightings: DataFrame) -> DataFrame:
+    """One row per ``KEY`` and ``entity``, with the number of documents that mention it, ``with_entity``.
+
+    Entities that stand in exactly the same documents are disclosed by the same terms, so they go under
+    one hash, that of those documents. A long list of addresses then costs no more than one of them.
+    """
+    named = sightings.select(*KEY, F.explode("entities").alias("name")).groupBy(*KEY, "name").count()
+    totals = named.groupBy("name").agg(F.bit_xor(F.xxhash64(*KEY)).alias("entity"), F.sum("count").alias("with_entity"))
+    return lookup(named, totals, ["name"]).select(*KEY, "entity", "with_entity").distinct()
 
 
 def _established_terms(disclosing: DataFrame, sightings: DataFrame, min_support: int) -> DataFrame:
     """The terms tied to an entity by enough different texts, no majority of which shares a value of its sketch."""
     tie = ["entity", "term"]
-    sketches = sightings.where(F.isnull("term")).select(*KEY, "sketch").distinct()
+    sketches = sightings.select(*KEY, "sketch").distinct()
     texts = with_findings(disclosing.select(*KEY, *tie), sketches).select(*tie, "text_key", "sketch").distinct()
     families = texts.select(*tie, F.posexplode("sketch")).groupBy(*tie, "pos", "col").count()
     support = F.sum("count") / _SKETCH.bands
@@ -139,18 +166,17 @@ def _once_per_document(chunk: pa.RecordBatch) -> np.ndarray:
     return pairs.group_by(pairs.column_names, use_threads=False).aggregate([])["term"].to_numpy()
 
 
-def _places_of(texts: DataFrame, terms: DataFrame) -> DataFrame:
-    """Every place in the corpus where one of the terms stands."""
+def _documents_with(texts: DataFrame, terms: DataFrame) -> DataFrame:
+    """``KEY`` and ``term`` for every place in the corpus where one of the terms stands."""
     wanted = share(texts.sparkSession, HashFilter.of(terms, "term"))
 
     def candidates(chunk: pa.RecordBatch) -> Columns:
         words = _terms(encoded(chunk))
         places = wanted.value.passing(words.hashes)
-        starts, ends = words.code_point_spans(places)
-        return picked(chunk, KEY, words.owner[places]) | {"term": words.hashes[places], "start": starts, "end": ends}
+        return picked(chunk, KEY, words.owner[places]) | {"term": words.hashes[places]}
 
-    found = map_chunks(texts, candidates, f"{KEY_SCHEMA}, term long, start long, end long")
-    return lookup(found, terms, ["term"], "left_semi").select(*KEY, "start", "end")
+    found = map_chunks(texts, candidates, f"{KEY_SCHEMA}, term long")
+    return lookup(found, terms, ["term"], "left_semi").select(*KEY, "term")
 
 
 def _terms(texts: list[bytes]) -> Words:
@@ -158,43 +184,41 @@ def _terms(texts: list[bytes]) -> Words:
 
 
 def _sightings(policy: Policy, chunk: pa.RecordBatch) -> Columns:
-    """A row for each mention, with a null term, and one for each term near it.
+    """A row for each document with a mention: its distinct ``entities``, and the distinct ``terms`` of its whole text.
 
-    ``new`` marks a document's first row for that entity and term. A mention has the document's MinHash
-    ``sketch``, most of which near copies share.
+    It also has the document's MinHash ``sketch``, most of which near copies share.
     """
     found = policy.mentions(chunk["text"])
     words = _terms([text.encode() for text, _ in found.values()])
-    sketches = _SKETCH.signatures(*words.shingles(_SKETCH.shingle_words)).view(np.int32).tolist()
-    all_starts, all_ends = words.code_point_spans(np.arange(len(words)))
-
-    rows = []
-    for number, (row, (text, mentions)) in enumerate(found.items()):
-        own = slice(*words.bounds[number : number + 2])
-        terms, starts, ends = words.hashes[own].view(np.int64), all_starts[own], all_ends[own]
-        firsts = np.searchsorted(ends, [mention.start for mention in mentions], "right")
-        lasts = np.searchsorted(starts, [mention.end for mention in mentions])
-        ordinary = np.flatnonzero(~covered(len(terms), firsts, lasts))
-        seen = set()
-        for mention, middle in zip(mentions, np.searchsorted(ordinary, firsts)):
-            entity = xxhash.xxh3_64_intdigest(identity(mention, text).encode()) >> 1
-            near = ordinary[max(middle - policy.context_words, 0) : middle + policy.context_words]
-            neighbours = zip(terms[near].tolist(), starts[near].tolist(), ends[near].tolist())
-            for term, start, end in [(None, mention.start, mention.end), *neighbours]:
-                sketch = sketches[number] if term is None else None
-                rows.append((row, sketch, entity, term, start, end, (entity, term) not in seen))
-                seen.add((entity, term))
-    columns = by_column(_SIGHTING, rows)
-    return picked(chunk, KEY, columns["row"]) | columns
+    return picked(chunk, KEY, list(found)) | {
+        "sketch": _SKETCH.signatures(*words.shingles(_SKETCH.shingle_words)).view(np.int32).tolist(),
+        "entities": [
+            sorted({xxhash.xxh3_64_intdigest(identity(mention, text).encode()) >> 1 for mention in mentions})
+            for text, mentions in found.values()
+        ],
+        "terms": [np.unique(words.hashes[first:last]).view(np.int64) for first, last in pairwise(words.bounds)],
+    }
 
 
 def _all_spans(policy: Policy, texts: pa.Array, terms: pa.Array) -> list[list[Mention]]:
-    spans = [sorted(Mention("term", **place) for place in places or ()) for places in terms.to_pylist()]
+    spans = [[] for _ in range(len(texts))]
     for row, (_, mentions) in policy.mentions(texts).items():
-        spans[row] = mentions + spans[row]
+        spans[row] = mentions
+    for row, hashes in enumerate(terms.to_pylist()):
+        if hashes:
+            spans[row] += _term_spans(texts[row].as_py(), hashes, spans[row])
     return spans
 
 
+def _term_spans(text: str, hashes: list[int], mentions: list[Mention]) -> list[Mention]:
+    """Every occurrence of the terms in a text, less what its mentions cover already."""
+    words = _terms([text.encode()])
+    places = words.code_point_spans(np.flatnonzero(np.isin(words.hashes.view(np.int64), hashes)))
+    masked = np.array([(mention.start, mention.end) for mention in mentions], np.int64).reshape(-1, 2)
+    starts, ends = true_runs(covered(len(text), *places) & ~covered(len(text), *masked.T))
+    return [Mention("term", *span) for span in zip(starts.tolist(), ends.tolist())]
+
+
 def _replaced(text: str, spans: list[Mention]) -> str:
     """Spans that overlap share the placeholder of the one that starts first."""
     parts, done = [], 0

@@ -1,6 +1,8 @@
 """Personal data and the terms that disclose it. All names, addresses and numbers are made up for the tests."""
 
 import hashlib
+import math
+import random
 import re
 
 from hypothesis import given, settings
@@ -64,6 +66,53 @@ def test_a_word_seen_only_beside_an_identifier_goes_and_one_seen_elsewhere_stays
     assert sanitised(spark, endings) == expected
 
 
+def test_a_disclosing_word_goes_from_the_whole_text_however_far_from_the_identifier(spark):
+    gap = " ".join(COMMON * 10)
+    endings = [f"kim@mail.example zyx {gap} zyx", f"Quillon {gap} 10.0.0.1 {gap} 77 shared", "shared"]
+    expected = [f"[EMAIL] [REMOVED] {gap} [REMOVED]", f"[NAME] {gap} [IP] {gap} [NUMBER] shared", "shared"]
+    assert sanitised(spark, endings) == expected
+
+
+def test_the_words_of_an_identifier_count_as_words_of_its_text(spark):
+    endings = ["Kim at kim@mail.example", "kim@mail.example", "zoëk@mail.example"]
+    assert sanitised(spark, endings) == ["[NAME] at [EMAIL]", "[EMAIL]", "[REMOVED][EMAIL]"]
+
+
+def test_the_terms_are_those_found_by_scoring_every_word_against_every_entity(spark):
+    chance, addresses = random.Random(7), [f"u{number}@h{number}.x{number}" for number in range(12)]
+    texts = []
+    for _ in range(80):
+        named = chance.choices(range(12), [1 / (rank + 1) for rank in range(12)], k=chance.randrange(3))
+        words = [f"w{int(chance.paretovariate(0.6))}" for _ in range(40)]
+        words += [addresses[number] for number in named] + [f"t{number}" for number in named if chance.random() < 0.7]
+        texts.append(" ".join(chance.sample(words, len(words))))
+    rows = [*enumerate(texts), *enumerate(texts[:9])]
+    holders = {}
+    for number, (_, text) in enumerate(rows):
+        for word in text.split():
+            holders.setdefault(word, set()).add(number)
+
+    def disclosure(term: str, entity: str) -> float:
+        left_uncertain = math.log(len(holders[term]) / len(holders[term] & holders[entity]))
+        return 1 - left_uncertain / math.log(len(rows) / len(holders[entity]))
+
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = find_personal_data(docs, Policy(max_disclosure=0.7, min_support=len(rows))).collect()
+    assert len(found) == len(rows)
+    for doc_id, spans in found:
+        entities = set(texts[doc_id].split()) & set(addresses)
+        words = [word for word in re.finditer(r"\S+", texts[doc_id]) if word[0] not in entities]
+        expected = [word.span() for word in words if any(disclosure(word[0], entity) > 0.7 for entity in entities)]
+        assert [(start, end) for kind, start, end in spans if kind == "term"] == expected
+
+
+def test_a_long_list_of_addresses_loses_all_its_names(spark):
+    names = " ".join(f"Name{number}" for number in range(10_000))
+    addresses = " ".join(f"u{number}@mail.example" for number in range(10_000))
+    (found,) = sanitised(spark, [f"{names} {addresses}"])
+    assert (found.count("[NAME]"), found.count("[EMAIL]")) == (10_000, 10_000)
+
+
 def test_a_tie_shown_by_different_texts_is_removed_even_where_the_entity_is_absent(spark):
     endings = [f"{name} at kim@MAIL.example" for name in ["Quillon", "quillon"] * 5] + ["é, ask Quillon"]
     # In so small a corpus the disclosure is 1 - log(11 / 10) / log(41 / 10), or 0.93.
