@@ -50,13 +50,11 @@ def stream_author_schedule(spark: SparkSession, data_dir: str, *, polls: int = P
     return tallies.author_schedules(spark, f"{work}/result").read()
 
 
-def stream_comment_volume(
-    spark: SparkSession, data_dir: str, *, polls: int = POLLS, horizon_days: int = 3
-) -> DataFrame:
-    """Each community's comments per hour that arrive within a horizon, after which the stream forgets their ids."""
+def stream_comment_volume(spark: SparkSession, data_dir: str, *, polls: int = POLLS) -> DataFrame:
+    """Each community's distinct comments per hour, late comments included."""
     data, work = DataFolder(spark, data_dir), scratch_folder(spark, "volume")
     for feed in _polls(data, work, polls):
-        tallies.track_volume(spark, feed, f"{work}/result", horizon_days)
+        tallies.track_volume(spark, feed, f"{work}/result")
     return tallies.comment_volume(spark, f"{work}/result").read()
 
 

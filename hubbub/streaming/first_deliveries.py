@@ -7,7 +7,8 @@ memory of what was seen. A running job looks them up through an index.
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hubbub.operators.cleaning import normalize_comments
@@ -20,16 +21,26 @@ from hubbub.streaming.intake import admitted_stream
 
 
 def for_first_deliveries(
-    spark: SparkSession, feed: Feed, name: str, columns: Sequence[str], handle: Callable[[DataFrame, int], None]
+    spark: SparkSession,
+    feed: Feed,
+    name: str,
+    columns: Sequence[str],
+    handle: Callable[[DataFrame, int], None],
+    per: Sequence[Column] = (),
 ) -> StreamingQuery:
     """Run ``handle`` on the cleaned comments that each batch delivers for the first time, however late.
 
     They have their id, their times and the given ``columns``. A repeated batch has the same rows. Only
     their ids are kept afterwards.
+
+    Raw deliveries that differ in the text expressions ``per`` are not repeats. Those values become part
+    of the id, at its end, so that a batch's ids still lie close together in the log.
     """
     seen, index = BatchLog(feed, IDS, remember=True), IdIndex(spark)
 
     def pass_on(batch: DataFrame, batch_id: int) -> None:
+        if per:
+            batch = batch.withColumn("id", F.when(F.isnotnull("id"), F.to_json(F.array("id", *per))))
         with Workspace(batch.sparkSession) as work:
             firsts = work.save(unseen_comments(batch, columns, seen, index, batch_id))
             index.add(seen.write(firsts, batch_id))

@@ -9,7 +9,7 @@ import json
 import logging
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -27,16 +27,12 @@ BATCHES_PER_CLEANUP = 50
 
 
 def admitted_stream(
-    spark: SparkSession,
-    feed: Feed,
-    recorded: BatchLog,
-    record: Callable[[DataFrame, int], None],
-    expired: Column | None = None,
+    spark: SparkSession, feed: Feed, recorded: BatchLog, record: Callable[[DataFrame, int], None]
 ) -> tuple[StreamingQuery, DataFrame]:
     """Start the intake. Returns that query, and the stream of what it records.
 
     ``record`` gets each batch's admitted raw deliveries, and writes what the job needs of them to
-    ``recorded``. Deliveries for which ``expired`` holds are too late as well.
+    ``recorded``.
     """
     files.make_folder(spark, recorded.folder)
 
@@ -45,7 +41,7 @@ def admitted_stream(
         read, latest = _progress(session, feed, batch_id - 1)
         behind = F.col("arrived_at") <= from_micros(F.lit(latest).cast("long")) - F.expr(f"INTERVAL {feed.disorder}")
         closed = files.exists(session, _last_heartbeat(feed))
-        late = F.coalesce(behind | closed if expired is None else behind | closed | expired, F.lit(False))
+        late = F.coalesce(behind | closed, F.lit(False))
         size, refused, newest = batch.agg(F.count("*"), F.count_if(late), to_micros(F.max("arrived_at"))).first()
         if refused:
             log.warning("%d deliveries came too late to count; they are in %s", refused, feed.quarantine)

@@ -9,24 +9,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hubbub.functions.text import author_key, strip_nul
-from hubbub.functions.times import MICROS_PER_SECOND, PLAUSIBLE_TIMES, from_epoch, period_key, to_micros
+from hubbub.functions.times import PLAUSIBLE_TIMES, from_epoch, period_key
 from hubbub.operators.cleaning import normalize_comments
 from hubbub.operators.loading import new_rows
 from hubbub.operators.profiles import count_by_dow_hour
 from hubbub.operators.watchlist import Watchlist
 from hubbub.sources import files, schemas
 from hubbub.sources.id_index import IDS, IdIndex
-from hubbub.sources.scratch import cached
 from hubbub.sources.tables import read_table, scan_comments
-from hubbub.streaming.batch_log import BatchLog
-from hubbub.streaming.feed import Feed, claim_output, dedupe_stream, for_each_batch
+from hubbub.streaming.feed import Feed, claim_output
 from hubbub.streaming.first_deliveries import for_first_deliveries
-from hubbub.streaming.intake import admitted_stream
 from hubbub.streaming.results import ResultTable
 
 _STARTING_IDS = "_counted/ids"
-_SIGHTINGS = schemas.struct(id=schemas.TEXT, subreddit=schemas.TEXT, period=schemas.TEXT, arrived_at=schemas.TIME)
-_MICROS_PER_HOUR = 3600 * MICROS_PER_SECOND
 
 
 def comment_volume(spark: SparkSession, path: str) -> ResultTable:
@@ -35,32 +30,21 @@ def comment_volume(spark: SparkSession, path: str) -> ResultTable:
     return ResultTable(spark, path, schema, ["subreddit", "period"], merge=F.sum)
 
 
-def track_volume(spark: SparkSession, feed: Feed, output: str, horizon_days: int = 3) -> list[StreamingQuery]:
-    """Keep each community's distinct comments per hour for a live display, without consulting any table.
+def track_volume(spark: SparkSession, feed: Feed, output: str) -> list[StreamingQuery]:
+    """Keep each community's distinct comments per hour for a live display.
 
-    A delivery counts if it arrives within ``horizon_days`` of the start of the hour in which it was
-    written. Others are quarantined as too late. So an id can be forgotten once its hour is that old,
-    and no replay ever counts twice. A batch's replays are merged before they reach the state.
+    A comment counts in the hour in which it was written, however late or out of order it lands, and no
+    replay ever counts twice. What was counted is remembered in the log of first deliveries, not in state.
     """
     claim_output(spark, feed, "volume", output)
-    recorded, written = BatchLog(feed, _SIGHTINGS), from_epoch("created_utc")
-    hour_start = to_micros(written) - F.pmod(to_micros(written), F.lit(_MICROS_PER_HOUR))
-    expired = F.abs(to_micros("arrived_at") - hour_start) > horizon_days * 24 * _MICROS_PER_HOUR
-
-    def record(batch: DataFrame, batch_id: int) -> None:
-        timed = normalize_comments(batch).where(PLAUSIBLE_TIMES.contains("created_utc"))
-        placed = timed.groupBy("id", "subreddit", period_key("created_utc", "hour").alias("period"))
-        recorded.write(placed.agg(F.max("arrived_at").alias("arrived_at")), batch_id)
 
     def add(comments: DataFrame, batch_id: int) -> None:
-        table = comment_volume(comments.sparkSession, output)
-        # The batch must be consumed even if the table has it already, or its state is not saved.
-        with cached(comments):
-            table.update(batch_id, comments.groupBy(*table.keys).count())
-
-    intake, sightings = admitted_stream(spark, feed, recorded, record, expired)
-    firsts = dedupe_stream(sightings, f"{2 * horizon_days} days {feed.disorder}", ["subreddit", "period"])
-    return [intake, for_each_batch(firsts, feed, "volume", add)]
+        timed = comments.where(PLAUSIBLE_TIMES.contains("created_utc"))
+        added = timed.groupBy("subreddit", period_key("created_utc", "hour").alias("period")).count()
+        comment_volume(comments.sparkSession, output).update(batch_id, added)
+
+    cell = [F.lower("subreddit"), period_key(from_epoch("created_utc"), "hour")]
+    return [for_first_deliveries(spark, feed, "volume", ["subreddit"], add, per=cell)]
 
 
 def topic_counts(spark: SparkSession, path: str) -> ResultTable:

@@ -162,17 +162,28 @@ def test_a_polling_monitor_quarantines_what_lands_too_far_out_of_order(spark, fe
     assert tuples(spark.read.parquet(output).select("hour_start", "deliveries")) == [(minute(240), 1), (minute(300), 1)]
 
 
-def test_volume_forgets_old_ids_yet_never_counts_a_replay(spark, feed, output):
+def test_volume_holds_no_ids_in_state_yet_never_counts_a_replay(spark, feed, output):
     day, sizes = 24 * 60, []
     replays = [delivery("a", arrival, created_utc=epoch(START)) for arrival in (day, 20 * day)]
     for rows in ([delivery(name, 0) for name in "aabc"], [replays[0], delivery("d", 19 * day)], replays[1:]):
         land(feed, *rows)
-        queries = tallies.track_volume(spark, feed, output, horizon_days=1)
+        queries = tallies.track_volume(spark, feed, output)
         sizes.append(rows_in_state(queries))
-    assert sizes[:2] == [3, 1]
+    assert sizes == [0, 0, 0]
     volume = tallies.comment_volume(spark, output).read()
     assert tuples(volume) == [("news", "2018031012", 3), ("news", "2018032912", 1)]
-    assert tuples(late_deliveries(spark, feed).select("arrived_at")) == [(minute(20 * day),)]
+    assert late_deliveries(spark, feed).isEmpty()
+
+
+def test_volume_counts_a_comment_once_however_late_or_out_of_order_it_lands(spark, feed, output):
+    year, old = 365 * 24 * 60, partial(delivery, created_utc=epoch(START))
+    for rows in (
+        [old("a", 0), delivery("untimed", 1, created_utc=None), old("late", year), old(None, year)],
+        [old("behind", 5), old("untimed", year + 1), old("late", 2 * year, subreddit="NEWS"), old("a", 2 * year)],
+    ):
+        land(feed, *rows)
+        tallies.track_volume(spark, feed, output)
+    assert tuples(tallies.comment_volume(spark, output).read()) == [("news", "2018031012", 4)]
 
 
 def test_cheap_deduplication_keeps_late_comments(spark, feed, output):
