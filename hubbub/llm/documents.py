@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 KEY = ("doc_id", "text_key")
 KEY_SCHEMA = "doc_id long, text_key int"
 
+_ID_SLOTS = 1 << 22
+
 
 def text_or_empty(name: str = "text") -> Column:
     """A text column with null read as empty, and bytes that are no UTF-8 as U+FFFD."""
@@ -30,6 +32,17 @@ def with_findings(keyed: DataFrame, findings: DataFrame, how: str = "left") -> D
     return left.join(right.drop(*KEY), "_key", how).drop("_key")
 
 
+def split_by_findings(docs: DataFrame, findings: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows of ``docs`` that may have findings, and the others, which have none. No text is shuffled.
+
+    Ids are hashed to a fixed number of slots, which bounds what is broadcast. The more of them are
+    taken, the more rows without findings land in the first part, which costs time but loses nothing.
+    """
+    name, slot = _unused_name(), F.pmod(F.xxhash64(F.col("doc_id").cast("long")), F.lit(_ID_SLOTS))
+    taken = F.broadcast(findings.select(slot.alias(name)).distinct())
+    return docs.join(taken, slot == F.col(name), "left_semi"), docs.join(taken, slot == F.col(name), "left_anti")
+
+
 def without(docs: DataFrame, findings: DataFrame) -> DataFrame:
     """The rows of ``docs``, with all their columns, whose ``KEY`` is not among the findings."""
     key = _unused_name()

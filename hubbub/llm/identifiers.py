@@ -5,8 +5,8 @@ import string
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
-# Every identifier holds one of these characters.
-TELLTALE = "[0-9@]"
+# Every identifier holds a match of this, whereas ordinary numbers such as years and prices do not.
+TELLTALE = r"@[A-Za-z0-9-]|[0-9]\.[0-9]+\.[0-9]+\.[0-9]|[0-9](?:[ -]?[0-9]){12}|\+[0-9]"
 
 _MAILBOX_CHARACTERS = string.ascii_letters + string.digits + "._%+-"
 _MAIL_DOMAIN = re.compile(r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+")

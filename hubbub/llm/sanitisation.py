@@ -12,9 +12,10 @@ however far apart.
 """
 
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import pairwise
+from itertools import chain, islice, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -24,12 +25,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hubbub.llm.arrays import covered, true_runs
-from hubbub.llm.batches import Columns, encoded, map_chunks, picked, share
-from hubbub.llm.documents import KEY, KEY_SCHEMA, keyed_texts, rewritten, with_findings
+from hubbub.llm.batches import Columns, encoded, map_chunks, map_partition, picked, share
+from hubbub.llm.documents import KEY, KEY_SCHEMA, keyed_texts, rewritten, split_by_findings, with_findings
 from hubbub.llm.hash_filter import HashFilter
 from hubbub.llm.identifiers import TELLTALE, Mention, find_identifiers, identity
 from hubbub.llm.minhash import Similarity
-from hubbub.llm.word_counts import count_hashes
 from hubbub.llm.words import Words
 from hubbub.operators.skew import lookup
 from hubbub.sources.scratch import Workspace
@@ -38,6 +38,10 @@ IDENTIFIER_KINDS = ("email", "ip", "card", "phone")
 KINDS = (*IDENTIFIER_KINDS, "protected", "term")
 
 _SKETCH = Similarity(bands=8, band_size=1)
+_SPANS = "array<struct<kind: string, start: long, end: long>>"
+_SURVEY_LISTS = {"sketch": "int", "entities": "long", "terms": "long", "term": "long", "count": "long"}
+_CHUNKS_PER_TALLY = 96
+_TERMS_PER_ROW = 256
 
 
 @dataclass(frozen=True)
@@ -78,10 +82,14 @@ def find_personal_data(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     and get equal results; ids may be null. An entity that every document mentions has no information
     to disclose. Texts of any length are read whole, other columns are ignored, and no rows give no rows.
     """
-    texts = keyed_texts(docs)
-    marked = with_findings(texts, _disclosing_terms(texts, policy))
-    schema = "doc_id long, spans array<struct<kind: string, start: long, end: long>>"
-    return map_chunks(marked, lambda chunk: {"spans": _all_spans(policy, chunk["text"], chunk["terms"])}, schema)
+
+    def spans(chunk: pa.RecordBatch) -> Columns:
+        return {"spans": _all_spans(policy, chunk["text"], chunk["terms"])}
+
+    findings = _disclosing_terms(keyed_texts(docs), policy)
+    suspects, clean = split_by_findings(docs, findings)
+    marked = map_chunks(with_findings(keyed_texts(suspects), findings), spans, f"doc_id long, spans {_SPANS}")
+    return marked.union(keyed_texts(clean).select("doc_id", F.array().cast(_SPANS)))
 
 
 def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
@@ -99,25 +107,55 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
 
 
 def _disclosing_terms(texts: DataFrame, policy: Policy) -> DataFrame:
-    """Per document that has any, the hashes of its disclosing ``terms``."""
+    """Per document with a mention or a disclosing term, the hashes of its disclosing ``terms``."""
     with Workspace(texts.sparkSession) as work:
-        schema = f"{KEY_SCHEMA}, sketch array<int>, entities array<long>, terms array<long>"
-        sightings = work.save(map_chunks(texts, partial(_sightings, policy), schema))
-        disclosing = work.save(_disclosing_pairs(work, texts, sightings, policy.max_disclosure))
-        found = disclosing.select(*KEY, "term")
+        sightings, counts = _survey(work, texts, policy)
+        disclosing = work.save(_disclosing_pairs(work, sightings, counts, texts.count(), policy.max_disclosure))
+        found = disclosing.select(*KEY, "term").union(sightings.select(*KEY, F.lit(None)))
         established = work.save(_established_terms(disclosing, sightings, policy.min_support))
         if not established.isEmpty():
             found = found.union(_documents_with(texts, established))
         return work.keep(found.groupBy(*KEY).agg(F.collect_set("term").alias("terms")))
 
 
-def _disclosing_pairs(work: Workspace, texts: DataFrame, sightings: DataFrame, max_disclosure: float) -> DataFrame:
+def _survey(work: Workspace, texts: DataFrame, policy: Policy) -> tuple[DataFrame, DataFrame]:
+    """From one reading of the corpus: its :func:`_sightings`, and each ``term`` with its documents, ``with_term``.
+
+    Both go into one table, where a row is either a sighting or a piece of a task's tally.
+    """
+
+    def padded(columns: Columns) -> Columns:
+        return dict.fromkeys([*KEY, *_SURVEY_LISTS], pa.nulls(max(map(len, columns.values())))) | columns
+
+    def read(chunks: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for first in chunks:
+            seen = []
+            for chunk in chain([first], islice(chunks, _CHUNKS_PER_TALLY - 1)):
+                seen.append(_once_per_document(chunk))
+                yield padded(_sightings(policy, chunk))
+            yield padded(_tally(np.concatenate(seen)))
+
+    schema = ", ".join([KEY_SCHEMA, *(f"{name} array<{kind}>" for name, kind in _SURVEY_LISTS.items())])
+    rows = work.save(map_partition(texts, read, schema))
+    counts = rows.select(F.inline(F.arrays_zip("term", "count"))).groupBy("term").agg(F.sum("count").alias("with_term"))
+    return rows.where(F.isnotnull("text_key")).drop("term", "count"), counts
+
+
+def _tally(hashes: np.ndarray) -> Columns:
+    """Each distinct ``term`` and its ``count``, in short lists, which are cheaper to store than a row for each."""
+    terms, counts = np.unique(hashes.view(np.int64), return_counts=True)
+    cuts = pa.array([*range(0, len(terms), _TERMS_PER_ROW), len(terms)], pa.int32())
+    return {"term": pa.ListArray.from_arrays(cuts, terms), "count": pa.ListArray.from_arrays(cuts, counts)}
+
+
+def _disclosing_pairs(
+    work: Workspace, sightings: DataFrame, counts: DataFrame, total: int, max_disclosure: float
+) -> DataFrame:
     """Each document's pairs of an ``entity`` and a ``term`` that discloses it.
 
     The two share at most the documents of the rarer one. A pair that would not disclose even then
     needs no counting, which spares pairing every entity with all the common words of its texts.
     """
-    total = texts.count()
 
     def discloses(with_entity: Column, with_both: Column) -> Column:
         information = F.log(total / with_entity)
@@ -129,7 +167,6 @@ def _disclosing_pairs(work: Workspace, texts: DataFrame, sightings: DataFrame, m
 
     entities = work.save(_entities(sightings).where(F.col("with_entity") < total))
     commonest = F.lit(entities.agg(F.max("with_entity")).first()[0]).cast("long")
-    counts = count_hashes(texts.select("text"), _once_per_document).withColumnRenamed("count", "with_term")
     terms = sightings.select(*KEY, F.explode("terms").alias("term"))
     suspects = lookup(terms, counts.where(may_disclose(commonest)), ["term"])
     pairs = work.save(with_findings(suspects, entities, "inner").where(may_disclose(F.col("with_entity"))))
@@ -162,8 +199,13 @@ def _established_terms(disclosing: DataFrame, sightings: DataFrame, min_support:
 
 def _once_per_document(chunk: pa.RecordBatch) -> np.ndarray:
     words = _terms(encoded(chunk))
-    pairs = pa.table({"document": words.owner, "term": words.hashes})
-    return pairs.group_by(pairs.column_names, use_threads=False).aggregate([])["term"].to_numpy()
+    hashes = words.hashes
+    for first, last in pairwise(words.bounds.tolist()):
+        hashes[first:last].sort()
+    fresh = np.ones(len(hashes) + 1, bool)
+    fresh[1:-1] = hashes[1:] != hashes[:-1]
+    fresh[words.bounds] = True
+    return hashes[fresh[:-1]]
 
 
 def _documents_with(texts: DataFrame, terms: DataFrame) -> DataFrame:
