@@ -61,12 +61,18 @@ def once_without(docs: DataFrame, findings: DataFrame) -> DataFrame:
 
 
 def rewritten(docs: DataFrame, findings: DataFrame, rewrite: Callable[[Column, Column], Column]) -> DataFrame:
-    """``docs`` with each text replaced by ``rewrite(text, its findings as a struct)``. A null text stays null."""
+    """``docs`` with each text that has findings replaced by ``rewrite(text, its findings as a struct)``.
+
+    Nearly all other rows are neither shuffled nor handed to ``rewrite``, which must leave a text with
+    null findings as it is. A null text stays null.
+    """
     key, found = _unused_name(), _unused_name()
+    suspects, clean = split_by_findings(docs, findings)
     listed = findings.select(_as_one(*KEY).alias(key), F.struct(*findings.drop(*KEY).columns).alias(found))
-    joined = docs.join(listed, _as_one(*_key_columns()) == F.col(key), "left")
-    text = F.when(F.isnotnull("text"), rewrite(text_or_empty(), F.col(found)))
-    return joined.withColumn("text", text).drop(key, found)
+    # As a join expression, the key would hash both texts anew for every comparison of the sort.
+    joined = suspects.withColumn(key, _as_one(*_key_columns())).join(listed, key, "left")
+    changed = joined.withColumn("text", F.when(F.isnotnull("text"), rewrite(text_or_empty(), F.col(found))))
+    return changed.drop(key, found).union(clean.withColumn("text", F.when(F.isnotnull("text"), text_or_empty())))
 
 
 def _key_columns() -> list[Column]:
