@@ -44,14 +44,14 @@ def author_circles(comments: DataFrame, seed: int = 0) -> DataFrame:
         _with_circles(ties, modular_circles(ties, seed))
         .groupBy(F.col("node").alias("author"), "circle")
         .agg(F.sum("weight").alias("replies"), (or_zero(F.sum(inside)) / F.sum("weight")).alias("inside_share"))
-        .join(homes, "author", "left")
+        .join(homes.hint("shuffle_hash"), "author", "left")
     )
     circles = members.groupBy("circle").agg(
         F.min("author").alias("name"),
         F.count("*").alias("circle_size"),
         F.count_distinct("home_subreddit").alias("circle_communities"),
     )
-    return lookup(members, circles, ["circle"]).selectExpr(
+    return _attach(members, circles, "circle").selectExpr(
         "author", "name AS circle", "circle_size", "circle_communities", "home_subreddit", "replies", "inside_share"
     )
 
@@ -63,7 +63,7 @@ def modular_circles(ties: DataFrame, seed: int = 0) -> DataFrame:
         for level in itertools.count():
             state, rise = _move_nodes(work, ties, f"{seed}/{level}")
             moves, outdated = state.select("node", "circle"), (circles, ties, state)
-            widened = lookup(circles, moves.toDF("circle", "wider"), ["circle"]).selectExpr("node", "wider AS circle")
+            widened = _attach(circles, moves.toDF("circle", "wider"), "circle").selectExpr("node", "wider AS circle")
             if rise <= _TOLERANCE:
                 return work.keep(widened)
             shrunk = _with_circles(ties, moves).groupBy("circle", "neighbor_circle").sum("weight")
@@ -95,7 +95,7 @@ def _sweep(ties: DataFrame, state: DataFrame, total: int, seed: str) -> DataFram
     """
     neighbors = state.selectExpr("node AS neighbor", "circle")
     pulls = (
-        lookup(ties, neighbors, ["neighbor"])
+        _attach(ties, neighbors, "neighbor")
         .selectExpr("node", "circle", "if(node = neighbor, 0, weight) AS pull")
         .union(state.selectExpr("node", "circle", "0"))
         .groupBy("node", "circle")
@@ -103,7 +103,7 @@ def _sweep(ties: DataFrame, state: DataFrame, total: int, seed: str) -> DataFram
     )
     volumes = state.groupBy("circle").agg(F.sum("degree").alias("volume"))
     homes = state.selectExpr("node", "degree", "circle AS home")
-    offers = lookup(lookup(pulls, volumes, ["circle"]), homes, ["node"])
+    offers = _attach(_attach(pulls, volumes, "circle"), homes, "node")
 
     degree, volume, at_home = F.col("degree"), F.col("volume"), F.col("circle") == F.col("home")
     worth = F.col("pull") - degree * (F.when(at_home, volume - degree).otherwise(volume) / total)
@@ -119,4 +119,12 @@ def _sweep(ties: DataFrame, state: DataFrame, total: int, seed: str) -> DataFram
 
 
 def _with_circles(ties: DataFrame, circles: DataFrame) -> DataFrame:
-    return lookup(lookup(ties, circles, ["node"]), circles.toDF("neighbor", "neighbor_circle"), ["neighbor"])
+    return _attach(_attach(ties, circles, "node"), circles.toDF("neighbor", "neighbor_circle"), "neighbor")
+
+
+def _attach(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """Join a table with a row per node or circle, on the executors alone.
+
+    Such a table compresses so well that Spark would otherwise broadcast it through the driver, in every sweep.
+    """
+    return lookup(rows, table.hint("shuffle_hash"), [key])
