@@ -13,15 +13,18 @@ from pyspark.sql import functions as F
 from hubbub.functions.text import DELETED_BODIES
 from hubbub.functions.times import PLAUSIBLE_TIMES, week_key
 from hubbub.models.outputs import UNLIMITED_ITERATIONS, save_and_reload
-from hubbub.operators.skew import lookup, top_k
+from hubbub.operators.skew import lookup, tasks_for, top_k
 from hubbub.operators.vocabulary import word_uses
-from hubbub.session import shuffle_partitions
+from hubbub.session import SHUFFLE_PARTITIONS, settings, shuffle_partitions
 from hubbub.sources.scratch import Workspace
 from hubbub.sources.versions import write_report
 
 _LABEL_WORDS = 8
 _FEATURES = 1 << 16
 
+# A thread's word takes a few bytes in a file or a shuffle, but about a hundred once a task groups or sorts it.
+_SMALL_TASKS = {"spark.sql.files.maxPartitionBytes": "8m", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m"}
+
 
 def discover_topics(
     comments: DataFrame,
@@ -40,31 +43,40 @@ def discover_topics(
     No stop list is needed: words found in more than ``max_thread_share`` of the threads tell nothing.
     """
     spark, texts = comments.sparkSession, _thread_texts(comments, submissions)
+    width = shuffle_partitions(spark)
+    small_tasks = _SMALL_TASKS | {SHUFFLE_PARTITIONS: str(max(width, tasks_for(texts)))}
     with Workspace(spark) as work:
-        threads, size = work.save_measured(_threads(texts), F.count("*"))
-        all_uses = work.save(word_uses(texts, "thread"))
-        common = all_uses.groupBy("word").count().where(F.col("count") > max(size * max_thread_share, 1))
-        uses = lookup(all_uses, work.save(common), ["word"], "left_anti")
-        if uses.isEmpty():
+        with settings(spark, small_tasks):
+            threads, size = work.save_measured(_threads(texts), F.count("*"))
+            all_uses = work.save(word_uses(texts, "thread"))
+            common = all_uses.groupBy("word").count().where(F.col("count") > max(size * max_thread_share, 1))
+            uses = lookup(all_uses, work.save(common), ["word"], "left_anti")
+            documents = work.save(_documents(uses, width))
+        if documents.isEmpty():
             members = spark.createDataFrame([], "thread string, topic int")
         else:
-            members = work.save(_cluster(work.save(_documents(uses)), topics, seed, output))
-        placed = lookup(uses, members, ["thread"])
-        typical = work.save(_typical_words(placed))
-        strengths = (
-            lookup(placed, typical, ["topic", "word"], "left")
-            .groupBy("thread", "topic")
-            .agg((F.count("excess") / F.count("*")).alias("strength"))
-        )
-        totals = [F.count("*").alias("threads"), F.sum("comments").alias("comments")]
-        chart = (
-            threads.join(strengths, "thread", "left")
-            .groupBy("topic", "subreddit", "period")
-            .agg(*totals, F.round(F.avg("strength"), 6).alias("strength"))
-            .join(write_report(_labels(typical), f"{output}/topics"), "topic", "left")
-            .select("topic", "label", "subreddit", "period", "threads", "comments", "strength")
-        )
-        return write_report(chart, f"{output}/chart")
+            members = work.save(_cluster(documents, topics, seed, output))
+        with settings(spark, small_tasks):
+            placed = lookup(uses, members, ["thread"])
+            typical = work.save(_typical_words(placed))
+            labels = write_report(_labels(typical), f"{output}/topics")
+            return write_report(_chart(threads, placed, typical, labels), f"{output}/chart")
+
+
+def _chart(threads: DataFrame, placed: DataFrame, typical: DataFrame, labels: DataFrame) -> DataFrame:
+    strengths = (
+        lookup(placed, typical, ["topic", "word"], "left")
+        .groupBy("thread", "topic")
+        .agg((F.count("excess") / F.count("*")).alias("strength"))
+    )
+    totals = [F.count("*").alias("threads"), F.sum("comments").alias("comments")]
+    return (
+        threads.join(strengths, "thread", "left")
+        .groupBy("topic", "subreddit", "period")
+        .agg(*totals, F.round(F.avg("strength"), 6).alias("strength"))
+        .join(labels, "topic", "left")
+        .select("topic", "label", "subreddit", "period", "threads", "comments", "strength")
+    )
 
 
 def _thread_texts(comments: DataFrame, submissions: DataFrame) -> DataFrame:
@@ -90,7 +102,7 @@ def _threads(texts: DataFrame) -> DataFrame:
     )
 
 
-def _documents(uses: DataFrame) -> DataFrame:
+def _documents(uses: DataFrame, width: int) -> DataFrame:
     """Each thread's bag of word codes. Even a giant thread's is bounded: one code per feature, its count damped."""
     coded = uses.withColumn("code", F.hash("word"))
     features = coded.groupBy("thread", F.pmod(F.hash("code"), F.lit(_FEATURES))).agg(
@@ -99,7 +111,7 @@ def _documents(uses: DataFrame) -> DataFrame:
     spread = features.repartition(shuffle_partitions(uses.sparkSession), "thread")
     bags = spread.groupBy("thread").agg(F.flatten(F.collect_list("codes")).alias("codes"))
     # The seed only fixes the starting centers if the threads lie in a fixed order.
-    return bags.sortWithinPartitions("thread")
+    return bags.repartition(width, "thread").sortWithinPartitions("thread")
 
 
 def _cluster(documents: DataFrame, topics: int, seed: int, output: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """Joins, rankings and medians that stay spread out when one key holds much of the data."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -11,6 +12,7 @@ from hubbub.sources.scratch import materialize
 
 _SALTS = 64
 _LARGEST_UNSALTED_K = 100
+_ROWS_PER_TASK = 50_000
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -32,6 +34,15 @@ def dealt_out(rows: DataFrame) -> DataFrame:
     return rows.repartition(shuffle_partitions(rows.sparkSession))
 
 
+def tasks_for(rows: DataFrame) -> int:
+    """How many tasks to give a step that turns each of these rows into many, so that no task grows with them.
+
+    Adaptive execution goes by the bytes that a task reads, and cannot see what it makes of them.
+    This counts the rows, so they should be little more than a scan.
+    """
+    return max(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(rows.count() / _ROWS_PER_TASK))
+
+
 def top_k(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], k: int) -> DataFrame:
     """The first ``k`` rows of each group, with their ``rank``.
 

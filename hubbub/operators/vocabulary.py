@@ -10,7 +10,7 @@ from hubbub.functions.text import message_text, words
 from hubbub.functions.times import TimeRange, day_of, week_key, week_start
 from hubbub.operators.periods import Periods
 from hubbub.operators.profiles import by_author
-from hubbub.operators.skew import lookup, top_k
+from hubbub.operators.skew import lookup, tasks_for, top_k
 from hubbub.sources.scratch import materialize
 from hubbub.sources.tables import within
 
@@ -20,12 +20,13 @@ def word_uses(rows: DataFrame, group: str) -> DataFrame:
 
     Counting distinct ids directly would shuffle a row for every word of every comment. Nearly all
     comments have a single wording, so once their copies are merged their words can simply be added
-    up inside each task. Only those whose copies differ take the costly way.
+    up inside each task, which gets a bounded number of them. Only those whose copies differ take the costly way.
     """
     keys = [group, "id"]
     texts = rows.select(*keys, "body").where(F.isnotnull(group) & F.isnotnull("id") & F.isnotnull("body"))
     digest = F.xxhash64("body")
-    merged = texts.groupBy(*keys).agg(
+    spread = texts.repartition(tasks_for(rows), *keys)
+    merged = spread.groupBy(*keys).agg(
         F.min("body").alias("body"), F.min(digest).alias("least"), F.max(digest).alias("greatest")
     )
     same = (digest == F.col("least")) & (digest == F.col("greatest"))
