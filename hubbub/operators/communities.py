@@ -8,7 +8,7 @@ from hubbub.functions.times import PLAUSIBLE_TIMES, month_label, month_start, pe
 from hubbub.operators.copies import authored, merged_comments
 from hubbub.operators.overlap import shared_members
 from hubbub.operators.profiles import by_author
-from hubbub.operators.skew import leader, lookup
+from hubbub.operators.skew import leader, lookup, tasks_for
 from hubbub.sources.scratch import materialize
 
 
@@ -17,6 +17,7 @@ def activity_rollup(comments: DataFrame) -> DataFrame:
 
     A cube with five distinct counts would shuffle every comment twenty times. Here each counted
     value is brought to one task, where it is credited to its totals without a further shuffle.
+    That takes four times the memory of what the task reads, so the tasks grow in number with the comments.
     """
     counted = {
         "comments": F.col("id"),
@@ -32,7 +33,7 @@ def activity_rollup(comments: DataFrame) -> DataFrame:
         values.select("subreddit", "month", F.posexplode("values").alias("figure", "value"))
         .where(F.col("value").isNotNull())
         .distinct()
-        .repartition("figure", "value")
+        .repartition(tasks_for(comments), "figure", "value")
     )
     for dimension in ("subreddit", "month"):
         sightings = sightings.withColumn(dimension, F.explode(F.array(dimension, F.lit(None))))
