@@ -24,18 +24,26 @@ _QUARANTINED_LINES = "file string, line string, copies long, reason string"
 
 
 def read_landed(
-    spark: SparkSession, path: str, schema: StructType, file_format: str = "parquet", quarantine: str | None = None
+    spark: SparkSession,
+    path: str,
+    schema: StructType,
+    file_format: str = "parquet",
+    quarantine: str | None = None,
+    needs_number: bool = True,
 ) -> DataFrame:
     """The readable records at or under ``path``. The other lines are logged, and kept in the ``quarantine``."""
-    records = open_landed(spark.read, path, schema, file_format)
+    records = open_landed(spark.read, path, schema, file_format, needs_number)
     set_aside_unreadable(records, quarantine)
     return readable(records)
 
 
 def open_landed(
-    reader: DataFrameReader | DataStreamReader, path: str, schema: StructType, file_format: str
+    reader: DataFrameReader | DataStreamReader, path: str, schema: StructType, file_format: str, needs_number: bool = True
 ) -> DataFrame:
-    """All records of a batch or stream. An unreadable line has only ``unreadable``: its file and its text."""
+    """All records of a batch or stream. An unreadable line has only ``unreadable``: its file and its text.
+
+    A job that has no use for the landing number can accept lines without one.
+    """
     if file_format not in FORMATS:
         raise ValueError(f"format must be one of {', '.join(FORMATS)}; got {file_format!r}")
     reader = reader.option("recursiveFileLookup", "true")
@@ -48,7 +56,7 @@ def open_landed(
     lines = reader.text(path).where(F.col("value").rlike(r"\S"))
     records = lines.select("value", "_metadata.file_path", F.explode(F.array(parsed)).alias("record"))
     record = F.col("record")
-    sound = record["_damaged"].isNull() & record[schema.names[0]].isNotNull()
+    sound = record["_damaged"].isNull() & (record[schema.names[0]] if needs_number else record).isNotNull()
     origin = F.struct(F.col("file_path").alias("file"), F.col("value").alias("line"))
     fields = (F.when(sound, record[name]).alias(name) for name in schema.names)
     return records.select(*fields, F.when(~sound, origin).alias(UNREADABLE))
